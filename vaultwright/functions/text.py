@@ -1,0 +1,17 @@
+"""SQL for text literals and for lists of findings."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+
+def quoted(text: str) -> str:
+    """SQL for a string literal with any content."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
+    return f"'{escaped}'"
+
+
+def faults_sql(conditions: Mapping[str, str]) -> str:
+    """SQL for the names of the conditions that hold, sorted and joined by commas."""
+    named = [f"CASE WHEN {conditions[name]} THEN '{name}' END" for name in sorted(conditions)]
+    return f"concat_ws(',', {', '.join(named)})"

@@ -1,0 +1,23 @@
+"""Arithmetic on zone-less timestamps that does not depend on the session's time zone."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+
+def timestamp_sql(moment: datetime) -> str:
+    """SQL for a zone-less timestamp literal."""
+    if moment.tzinfo is not None:
+        raise ValueError(f"vault timestamps have no time zone, got {moment.isoformat()}")
+    return f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'"
+
+
+def microseconds_sql(expression: str) -> str:
+    """SQL for a zone-less timestamp as microseconds since the start of year 1."""
+    elapsed = f"{expression} - {timestamp_sql(datetime.min)}"
+    return f"CAST(CAST({elapsed} AS DECIMAL(19,6)) * 1000000 AS BIGINT)"
+
+
+def month_sql(expression: str) -> str:
+    """SQL for the first day of the month of a date or timestamp."""
+    return f"trunc(CAST({expression} AS DATE), 'month')"

@@ -1,0 +1,107 @@
+"""The views and reports, ready to run on a data folder or on the target folder of a load.
+
+Jobs that publish a table write to `target`, or else to a new folder in the shared scratch space.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from vaultwright.reports import sales, trends, views
+from vaultwright.reports.dashboard import dashboard_panels
+from vaultwright.reports.positions import fact_table
+from vaultwright.sources.staging import read_feed
+from vaultwright.sources.warehouse import Warehouse
+from vaultwright.vault import Vault
+
+
+def current_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Show each customer with present name, segment and location."""
+    return views.current_customers(Vault.from_folder(spark, folder))
+
+
+def current_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Show each product with present name, category and sub-category."""
+    return views.current_products(Vault.from_folder(spark, folder))
+
+
+def current_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Show each order with its ship mode and its customer's present name and segment."""
+    return views.current_orders(Vault.from_folder(spark, folder))
+
+
+def order_details(spark: SparkSession, folder: str) -> DataFrame:
+    """Show each order position with its present product attributes and measures."""
+    return views.order_details(Vault.from_folder(spark, folder))
+
+
+def customer_lookup(spark: SparkSession, folder: str, customer_id: str = "CU-000000000") -> DataFrame:
+    """Fetch one customer's current record by business key."""
+    return views.find_customer(Vault.from_folder(spark, folder), customer_id)
+
+
+def order_lookup(spark: SparkSession, folder: str, order_id: str = "SO-000000000") -> DataFrame:
+    """Fetch one order's current positions by business key, in row order."""
+    return views.find_order(Vault.from_folder(spark, folder), order_id)
+
+
+def business_views_publish(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
+    """Refresh the four current-state views as tables for reporting tools and count their rows."""
+    return views.publish_views(Vault.from_folder(spark, folder), Warehouse.at(spark, target))
+
+
+def sales_fact_mart(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
+    """Publish the whole vault as one reporting table with exactly one row per order position."""
+    facts = fact_table(Vault.from_folder(spark, folder))
+    return Warehouse.at(spark, target).publish("sales_facts", facts)
+
+
+def sales_dashboard(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
+    """Publish the figures of every panel of the sales dashboard."""
+    panels = dashboard_panels(Vault.from_folder(spark, folder))
+    return Warehouse.at(spark, target).publish("sales_dashboard", panels)
+
+
+def sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Report sales, profit and quantity by current sub-category, the most profitable first."""
+    return sales.by_category(Vault.from_folder(spark, folder))
+
+
+def category_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Report sales, profit and the exact number of orders per current category."""
+    return sales.category_orders(Vault.from_folder(spark, folder))
+
+
+def sales_by_region_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Report sales and profit by customer region and segment, with subtotals and a grand total."""
+    return sales.by_region_and_segment(Vault.from_folder(spark, folder))
+
+
+def top_products(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
+    """Rank the most profitable products of each current category."""
+    return sales.top_products(Vault.from_folder(spark, folder), count)
+
+
+def product_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Find products that are bought together in at least two orders."""
+    return sales.product_pairs(Vault.from_folder(spark, folder))
+
+
+def approx_sales_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimate the median and tail of position sales in each current sub-category."""
+    return sales.sales_quantiles(Vault.from_folder(spark, folder))
+
+
+def discount_margin_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit per sub-category how the margin falls with the discount, and where it reaches zero."""
+    return sales.discount_margin_fit(Vault.from_folder(spark, folder))
+
+
+def monthly_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Report corrected sales per category and order month, with previous month and year to date."""
+    return trends.monthly_sales(read_feed(spark, folder))
+
+
+def approx_category_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimate distinct orders and customers per category and month, and over all months."""
+    return trends.estimated_reach(read_feed(spark, folder))

@@ -1,0 +1,279 @@
+"""The load jobs, ready to run on a data folder that holds one `<table>.parquet` per input.
+
+Inputs are only read. Each job writes to `target`, or else to a new folder in the shared scratch
+space, and answers from what it wrote.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+from datetime import datetime
+from importlib.resources import files
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from vaultwright.loads import extensions, extract, feed
+from vaultwright.loads.backfill import backfill
+from vaultwright.loads.declared import load_declared
+from vaultwright.loads.deploy import deploy
+from vaultwright.loads.merge import merge_into
+from vaultwright.loads.tables import observations
+from vaultwright.operators.frames import union_all
+from vaultwright.operators.numbering import number_rows
+from vaultwright.operators.versions import merge_versions
+from vaultwright.plans import retail
+from vaultwright.plans.declaration import read_declaration
+from vaultwright.plans.model import Table
+from vaultwright.reports import sales, views
+from vaultwright.session import scratch_folder
+from vaultwright.sources.staging import read_extract, read_feed
+from vaultwright.sources.warehouse import Warehouse
+from vaultwright.vault import Vault
+
+EXTRACT_LOAD_DATE = datetime(2024, 1, 1)
+EXTRACT_SOURCE = "sales_extract"
+SECOND_RUN_FROM = datetime(2024, 7, 1)
+
+
+def extract_hash_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Derive the three business keys and their hash keys for every row of the extract."""
+    return extract.business_keys(read_extract(spark, folder))
+
+
+def extract_row_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Number the extract's rows by content alone, so that a reload numbers them alike."""
+    return number_rows(read_extract(spark, folder))
+
+
+def extract_hub_customer(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
+    """Load the customer hub from the extract: one row per segment and place."""
+    return _extract_table(spark, folder, target, retail.HUB_CUSTOMER)
+
+
+def extract_hub_product(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
+    """Load the product hub from the extract: one row per category and sub-category."""
+    return _extract_table(spark, folder, target, retail.HUB_PRODUCT)
+
+
+def extract_hub_order(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
+    """Load the order hub from the extract: one row per ship mode, city and postal code."""
+    return _extract_table(spark, folder, target, retail.HUB_ORDER)
+
+
+def extract_link_order_customer(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
+    """Link the orders and customers that occur together in a row of the extract."""
+    return _extract_table(spark, folder, target, retail.LINK_ORDER_CUSTOMER)
+
+
+def extract_link_order_product(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
+    """Load one numbered order position per extract row that has an order and a product."""
+    return _extract_table(spark, folder, target, retail.LINK_ORDER_PRODUCT)
+
+
+def extract_sat_customer(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
+    """Load the customer satellite from the extract, whose segment stands in for the name."""
+    return _extract_table(spark, folder, target, retail.SAT_CUSTOMER)
+
+
+def extract_sat_customer_location(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
+    """Load one location per customer from the extract; of several regions the least wins."""
+    return _extract_table(spark, folder, target, retail.SAT_CUSTOMER_LOCATION)
+
+
+def extract_sat_product(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
+    """Load the product satellite from the extract, whose sub-category stands in for the name."""
+    return _extract_table(spark, folder, target, retail.SAT_PRODUCT)
+
+
+def extract_sat_order(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
+    """Load each order's ship mode from the extract."""
+    return _extract_table(spark, folder, target, retail.SAT_ORDER)
+
+
+def extract_sat_order_product(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
+    """Load the extract's positions and their typed measures, and show each with its link row."""
+    link, satellite = retail.LINK_ORDER_PRODUCT, retail.SAT_ORDER_PRODUCT
+    vault = _extract_vault(spark, folder, target, [link, satellite])
+    positions = vault.stored(link).drop("load_date", "record_source")
+    return positions.join(vault.stored(satellite), link.key)
+
+
+def extract_vault_load(
+    spark: SparkSession,
+    folder: str,
+    target: str = "",
+    load_date: datetime = EXTRACT_LOAD_DATE,
+    record_source: str = EXTRACT_SOURCE,
+) -> DataFrame:
+    """Load all ten tables from the extract, reconcile them with it and count their rows."""
+    warehouse = Warehouse.at(spark, target)
+    return extract.load_vault(read_extract(spark, folder), warehouse, load_date, record_source)
+
+
+def extract_to_category_sales(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
+    """Load the extract into a vault and report sales by category from its order details."""
+    vault = _extract_vault(spark, folder, target, views.ORDER_DETAIL_TABLES)
+    return sales.category_totals(views.order_details(vault))
+
+
+def extract_current_customers(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
+    """Load the extract's customers and show them through the current-customers view."""
+    return views.current_customers(_extract_vault(spark, folder, target, views.CUSTOMER_TABLES))
+
+
+def extract_current_orders(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
+    """Load the extract's orders and customers and show them through the current-orders view."""
+    return views.current_orders(_extract_vault(spark, folder, target, views.ORDER_TABLES))
+
+
+def feed_hash_stage(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
+    """Write every hub key, link key and change fingerprint of each distinct feed row."""
+    hashed = feed.hashed_stage(read_feed(spark, folder))
+    return Warehouse.at(spark, target).publish("hashed_order_feed", hashed)
+
+
+def feed_vault_initial_load(
+    spark: SparkSession, folder: str, target: str = "", run: str = "initial"
+) -> DataFrame:
+    """Build a vault with full history from the feed; further runs can add to the same target."""
+    return feed.load_vault(read_feed(spark, folder), Warehouse.at(spark, target), run)
+
+
+def feed_vault_merge(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
+    """Merge the feed into the stored vault and count the rows inserted and closed per table."""
+    stored = Vault.from_folder(spark, folder)
+    return feed.merge_vault(read_feed(spark, folder), stored, Warehouse.at(spark, target))
+
+
+def feed_load_restart(
+    spark: SparkSession, folder: str, target: str = "", second_run_from: datetime = SECOND_RUN_FROM
+) -> DataFrame:
+    """Rehearse a load that is broken off, resumed and repeated; return the order history it leaves."""
+    root = Warehouse.at(spark, target).root
+    vault = feed.rehearse_restart(read_feed(spark, folder), root, second_run_from)
+    return vault.stored(retail.SAT_ORDER)
+
+
+def hub_merge(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
+    """Add the feed's unseen customers, products and orders to the stored hubs and list them."""
+    return union_all(
+        rows.where("action = 'insert'").selectExpr(
+            f"'{hub.name}' AS hub",
+            f"{hub.key} AS hash_key",
+            f"{hub.business_key.name} AS business_key",
+            "load_date",
+            "record_source",
+        )
+        for hub, rows in _merge_feed(spark, folder, target, *retail.HUBS).items()
+    )
+
+
+def hub_multi_source(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
+    """Build the customer hub from all source systems and track which of them know each customer."""
+    sources = [read_feed(spark, folder)]
+    return extensions.integrate_sources(sources, Warehouse.at(spark, target), retail.HUB_CUSTOMER)
+
+
+def link_order_customer_merge(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
+    """Add the feed's unseen pairs of order and customer to the stored link and list them."""
+    return _inserted(spark, folder, target, retail.LINK_ORDER_CUSTOMER)
+
+
+def link_order_product_merge(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
+    """Add the feed's unseen order positions to the stored link and list them."""
+    return _inserted(spark, folder, target, retail.LINK_ORDER_PRODUCT)
+
+
+def sat_customer_delta(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
+    """Write the feed's real changes of customer name or segment as an insert-only delta."""
+    satellite = retail.SAT_CUSTOMER
+    stored = Vault.from_folder(spark, folder).stored(satellite)
+    observed = observations(read_feed(spark, folder), retail.FEED_PLAN, satellite)
+    inserts = merge_versions(stored, observed, satellite.key).where("action = 'insert'")
+    delta = inserts.drop("load_end_date", "action")
+    return Warehouse.at(spark, target).publish(f"{satellite.name}_delta", delta)
+
+
+def sat_customer_location_merge(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
+    """Merge the feed's customer moves into the location history and return the whole of it."""
+    satellite, warehouse = retail.SAT_CUSTOMER_LOCATION, Warehouse.at(spark, target)
+    plan = retail.FEED_PLAN.into(satellite)
+    merge_into(warehouse, read_feed(spark, folder), plan, Vault.from_folder(spark, folder))
+    return warehouse.read(satellite.name)
+
+
+def sat_order_product_merge(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
+    """Merge new and corrected measures into their history; list the versions inserted or closed."""
+    satellite = retail.SAT_ORDER_PRODUCT
+    written = _merge_feed(spark, folder, target, satellite)[satellite]
+    values = [name for name in satellite.columns if name not in satellite.primary_key]
+    return written.where("action != 'keep'").select(*satellite.primary_key, "action", *values)
+
+
+def sat_product_backfill(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
+    """Fit late deliveries into the product history and return the histories that were rewritten."""
+    stored, warehouse = Vault.from_folder(spark, folder), Warehouse.at(spark, target)
+    return backfill(read_feed(spark, folder), stored, warehouse, retail.SAT_PRODUCT)
+
+
+def sat_order_dates_load(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
+    """Load a new satellite of order and ship dates, which is declared and needs no load code."""
+    warehouse = Warehouse.at(spark, target)
+    merge_into(warehouse, read_feed(spark, folder), retail.FEED_PLAN.into(extensions.SAT_ORDER_DATES))
+    return warehouse.read(extensions.SAT_ORDER_DATES.name)
+
+
+def link_customer_product_load(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
+    """Derive a new link, customer bought product, from the two stored links."""
+    links = extensions.customer_product_links(Vault.from_folder(spark, folder))
+    return Warehouse.at(spark, target).publish(extensions.LINK_CUSTOMER_PRODUCT.name, links)
+
+
+def customer_same_as(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
+    """Link the ids under which one buyer is registered to a master id, also through chains."""
+    same_as = extensions.customer_same_as(read_feed(spark, folder))
+    return Warehouse.at(spark, target).publish("link_customer_same_as", same_as)
+
+
+def declared_model_load(
+    spark: SparkSession, folder: str, target: str = "", model_file: str = ""
+) -> DataFrame:
+    """Load the model declared in a TOML file, by default the assortment vault, and count it."""
+    model = Path(model_file) if model_file else files("vaultwright.plans") / "assortment.toml"
+    return load_declared(
+        read_declaration(model.read_text(encoding="utf-8")),
+        lambda source: spark.read.parquet(f"{folder}/{source}.parquet"),
+        Warehouse.at(spark, target),
+    )
+
+
+def vault_deploy(spark: SparkSession, folder: str, target: str = "", schema: str = "") -> DataFrame:
+    """Deploy the stored vault to a catalog schema, by default a new one, and describe its tables."""
+    return deploy(
+        Vault.from_folder(spark, folder),
+        schema or f"vault_{uuid.uuid4().hex}",
+        target or scratch_folder(spark, "deployment"),
+    )
+
+
+def _extract_vault(spark: SparkSession, folder: str, target: str, tables: Sequence[Table]) -> Vault:
+    staged, warehouse = read_extract(spark, folder), Warehouse.at(spark, target)
+    return extract.load_tables(staged, warehouse, EXTRACT_LOAD_DATE, EXTRACT_SOURCE, tables)
+
+
+def _extract_table(spark: SparkSession, folder: str, target: str, table: Table) -> DataFrame:
+    return _extract_vault(spark, folder, target, [table]).stored(table)
+
+
+def _merge_feed(
+    spark: SparkSession, folder: str, target: str, *tables: Table
+) -> dict[Table, DataFrame]:
+    plan, stored = retail.FEED_PLAN.into(*tables), Vault.from_folder(spark, folder)
+    return merge_into(Warehouse.at(spark, target), read_feed(spark, folder), plan, stored)
+
+
+def _inserted(spark: SparkSession, folder: str, target: str, table: Table) -> DataFrame:
+    written = _merge_feed(spark, folder, target, table)[table]
+    return written.where("action = 'insert'").drop("action")

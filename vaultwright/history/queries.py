@@ -1,0 +1,85 @@
+"""The history jobs, ready to run on a data folder or on the target folder of a load.
+
+Jobs that write tables do so to `target`, or else to a new folder in the shared scratch space.
+"""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from vaultwright.history import changes, maintenance, point_in_time
+from vaultwright.sources.warehouse import Warehouse
+from vaultwright.vault import Vault
+
+
+def product_history(spark: SparkSession, folder: str, product_id: str = "PR-000000000") -> DataFrame:
+    """Show all versions of one product with their validity periods."""
+    return changes.product_history(Vault.from_folder(spark, folder), product_id)
+
+
+def product_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """List the versions of all products and name what each one changed."""
+    return changes.product_change_log(Vault.from_folder(spark, folder))
+
+
+def sales_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit how corrections changed loaded sales, by month of first load and of correction."""
+    return changes.restatements(Vault.from_folder(spark, folder))
+
+
+def load_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """Trace what each source loaded into each vault table, and when."""
+    return changes.lineage(Vault.from_folder(spark, folder))
+
+
+def customers_as_of(
+    spark: SparkSession, folder: str, moment: datetime = datetime(2022, 12, 5, 2)
+) -> DataFrame:
+    """Reconstruct all customers as the warehouse knew them at a past moment."""
+    return point_in_time.customers_as_of(Vault.from_folder(spark, folder), moment)
+
+
+def category_sales_as_of(
+    spark: SparkSession, folder: str, moment: datetime = datetime(2023, 7, 3, 2)
+) -> DataFrame:
+    """Reproduce category sales as they stood at a past moment."""
+    return point_in_time.category_sales_as_of(Vault.from_folder(spark, folder), moment)
+
+
+def category_sales_reclassified(spark: SparkSession, folder: str) -> DataFrame:
+    """Show how much revenue has moved from one category to another since it was earned."""
+    return point_in_time.reclassified_sales(Vault.from_folder(spark, folder))
+
+
+def order_customer_point_in_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Attach to each order its customer's name, segment and location at the time it was loaded."""
+    return point_in_time.orders_with_customer_then(Vault.from_folder(spark, folder))
+
+
+def customer_snapshot_index(
+    spark: SparkSession,
+    folder: str,
+    target: str = "",
+    first: datetime = datetime(2021, 2, 1),
+    last: datetime = datetime(2024, 1, 1),
+) -> DataFrame:
+    """Publish a monthly point-in-time table that points each customer to both valid versions."""
+    snapshots = point_in_time.customer_snapshots(Vault.from_folder(spark, folder), first, last)
+    return Warehouse.at(spark, target).publish("pit_customer", snapshots)
+
+
+def customer_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Combine the two customer satellites into one history of non-overlapping periods."""
+    return point_in_time.customer_timeline(Vault.from_folder(spark, folder))
+
+
+def sat_end_date_repair(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
+    """Write the satellites with every version ended by its successor, and list the repairs."""
+    return maintenance.repair_end_dates(Vault.from_folder(spark, folder), Warehouse.at(spark, target))
+
+
+def sat_compaction(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
+    """Write the satellites without versions that changed nothing, and list what was collapsed."""
+    return maintenance.compact(Vault.from_folder(spark, folder), Warehouse.at(spark, target))

@@ -1,0 +1,110 @@
+"""The quality checks, ready to run on a data folder.
+
+Checks that keep evidence write it to `target`, or else to a new folder in the shared scratch space.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from vaultwright.quality import conflicts, constraints, values
+from vaultwright.sources.staging import read_extract, read_feed
+from vaultwright.sources.warehouse import Warehouse
+from vaultwright.vault import Vault
+
+
+def feed_validation(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
+    """Split the feed into clean rows and a quarantine, and list each faulty row's faults."""
+    quarantine = values.validate_feed(read_feed(spark, folder), Warehouse.at(spark, target))
+    return quarantine.select("row_id", "load_date", "record_source", "faults")
+
+
+def dq_stage_domains(
+    spark: SparkSession, folder: str, domains: values.Domains = values.DOMAINS
+) -> DataFrame:
+    """List staged ship modes, segments, regions and categories that are outside their domains."""
+    return values.domain_violations(_staging_tables(spark, folder), domains)
+
+
+def dq_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Count staged measures that are missing, malformed, too large or out of range."""
+    return values.measure_faults(_staging_tables(spark, folder))
+
+
+def dq_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Count staged values and extract keys that are too long for their vault column."""
+    return values.length_faults(read_extract(spark, folder), read_feed(spark, folder))
+
+
+def dq_hash_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """List hash keys that several ids of the feed share, as spellings or as true collisions."""
+    return conflicts.hash_collisions(read_feed(spark, folder))
+
+
+def extract_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """List the hash keys for which a load of the extract has to choose between different rows."""
+    return conflicts.key_conflicts(read_extract(spark, folder))
+
+
+def extract_fingerprint_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Find measure changes that the extract's fingerprint cannot see."""
+    return conflicts.fingerprint_collisions(read_extract(spark, folder))
+
+
+def feed_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """List customers, products and orders that one load date describes in contradictory ways."""
+    return conflicts.attribute_conflicts(read_feed(spark, folder))
+
+
+def feed_vault_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Count per delivery the positions that are new to the vault, already in it or changed."""
+    return conflicts.reconcile_deliveries(read_feed(spark, folder), Vault.from_folder(spark, folder))
+
+
+def dq_primary_keys(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
+    """Check the ten primary keys and keep the repeated keys for review."""
+    return constraints.primary_keys(Vault.from_folder(spark, folder), Warehouse.at(spark, target))
+
+
+def dq_foreign_keys(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
+    """Check the nine foreign keys and keep the rows without a parent for review."""
+    return constraints.foreign_keys(Vault.from_folder(spark, folder), Warehouse.at(spark, target))
+
+
+def dq_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Count nulls in every required vault column."""
+    return constraints.required_columns(Vault.from_folder(spark, folder))
+
+
+def dq_hub_business_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Find business keys that a hub holds under more than one hash key."""
+    return constraints.hub_business_keys(Vault.from_folder(spark, folder))
+
+
+def dq_link_uniqueness(spark: SparkSession, folder: str) -> DataFrame:
+    """Find relationships that the links hold more than once."""
+    return constraints.link_uniqueness(Vault.from_folder(spark, folder))
+
+
+def dq_one_current(spark: SparkSession, folder: str) -> DataFrame:
+    """Find satellite keys that do not have exactly one open version."""
+    return constraints.one_current_version(Vault.from_folder(spark, folder))
+
+
+def dq_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Find validity periods that are empty, overlap or leave a gap."""
+    return constraints.validity_periods(Vault.from_folder(spark, folder))
+
+
+def dq_hash_recompute(spark: SparkSession, folder: str) -> DataFrame:
+    """Find stored hash keys and fingerprints that do not match the values they stand for."""
+    return constraints.stored_hashes(Vault.from_folder(spark, folder))
+
+
+def dq_view_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """Explain which positions the order-details view loses or counts more than once."""
+    return constraints.view_losses(Vault.from_folder(spark, folder))
+
+
+def _staging_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {"sales_extract": read_extract(spark, folder), "order_feed": read_feed(spark, folder)}

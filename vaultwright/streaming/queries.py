@@ -1,0 +1,70 @@
+"""The streaming jobs, ready to run on the `order_feed` of a data folder.
+
+Each call takes the files that are new since the last call with the same `target`, then answers from
+the written tables. Without a target it starts afresh in the shared scratch space. With `every`, a
+job keeps running at that interval instead.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from vaultwright.plans.model import attribute_names
+from vaultwright.plans.retail import FEED_PLAN, SAT_CUSTOMER
+from vaultwright.sources.warehouse import Warehouse
+from vaultwright.streaming import category_sales, delivery_monitor, new_keys, vault_load
+from vaultwright.streaming.feed import read_feed_stream
+from vaultwright.vault import Vault
+
+
+def stream_vault_load(spark: SparkSession, folder: str, target: str = "", every: str = "") -> DataFrame:
+    """Keep all ten vault tables up to date and show the current orders from them."""
+    start = partial(vault_load.start, plan=FEED_PLAN, every=every)
+    written = _catch_up(start, read_feed_stream(spark, folder), target)
+    return vault_load.live_orders(Vault.from_warehouse(written))
+
+
+def stream_customer_history(
+    spark: SparkSession, folder: str, target: str = "", every: str = ""
+) -> DataFrame:
+    """Keep the customer satellite's versions and end dates right, in whatever order rows come."""
+    needed = ("row_id", "customer_id", *attribute_names(SAT_CUSTOMER), "load_date", "record_source")
+    start = partial(vault_load.start, plan=FEED_PLAN.into(SAT_CUSTOMER), every=every)
+    written = _catch_up(start, read_feed_stream(spark, folder).select(*needed), target)
+    return written.read(SAT_CUSTOMER.name)
+
+
+def stream_new_hub_keys(
+    spark: SparkSession, folder: str, target: str = "", every: str = ""
+) -> DataFrame:
+    """Announce each customer, product and order that the stored hubs do not know, exactly once."""
+    start = partial(new_keys.start, stored=Vault.from_folder(spark, folder), every=every)
+    return _catch_up(start, read_feed_stream(spark, folder), target).read(new_keys.TABLE)
+
+
+def stream_category_sales(
+    spark: SparkSession, folder: str, target: str = "", every: str = ""
+) -> DataFrame:
+    """Keep live sales totals per sub-category, in which a correction replaces earlier figures."""
+    start = partial(category_sales.start, every=every)
+    return category_sales.read_totals(_catch_up(start, read_feed_stream(spark, folder), target))
+
+
+def stream_delivery_monitor(
+    spark: SparkSession, folder: str, target: str = "", every: str = ""
+) -> DataFrame:
+    """Count arriving, repeated, late and unkeyed rows per source and day."""
+    start = partial(delivery_monitor.start, every=every)
+    return delivery_monitor.read_days(_catch_up(start, read_feed_stream(spark, folder), target))
+
+
+def _catch_up(
+    start: Callable[[DataFrame, str], StreamingQuery], stream: DataFrame, target: str
+) -> Warehouse:
+    root = Warehouse.at(stream.sparkSession, target).root
+    start(stream, root).awaitTermination()
+    return Warehouse(stream.sparkSession, root)

@@ -67,8 +67,8 @@ def rehearse_restart(feed: DataFrame, folder: str, second_run_from: datetime) ->
         LoadCheckError: if repeating the finished run changes a table.
     """
     spark = feed.sparkSession
-    cutoff = timestamp_sql(second_run_from)
-    early, rest = feed.where(f"arrived_at < {cutoff}"), feed.where(f"arrived_at >= {cutoff}")
+    is_early = f"arrived_at < {timestamp_sql(second_run_from)}"
+    early, rest = feed.where(is_early), feed.where(f"({is_early}) IS NOT true")
 
     def attempt(run: str, rows: DataFrame, tables: tuple = TABLES) -> Vault:
         target = Warehouse(spark, folder)

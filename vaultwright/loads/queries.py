@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 from importlib.resources import files
 from pathlib import Path
 
@@ -28,7 +29,7 @@ from vaultwright.plans.declaration import read_declaration
 from vaultwright.plans.model import Table
 from vaultwright.reports import sales, views
 from vaultwright.session import scratch_folder
-from vaultwright.sources.staging import read_extract, read_feed
+from vaultwright.sources.staging import read_extract, read_feed, read_table
 from vaultwright.sources.warehouse import Warehouse
 from vaultwright.vault import Vault
 
@@ -244,7 +245,7 @@ def declared_model_load(
     model = Path(model_file) if model_file else files("vaultwright.plans") / "assortment.toml"
     return load_declared(
         read_declaration(model.read_text(encoding="utf-8")),
-        lambda source: spark.read.parquet(f"{folder}/{source}.parquet"),
+        partial(read_table, Warehouse(spark, folder)),
         Warehouse.at(spark, target),
     )
 

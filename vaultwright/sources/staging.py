@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vaultwright.functions.numbers import number_sql
-from vaultwright.sources.warehouse import Columns, schema_sql
+from vaultwright.sources.warehouse import Columns, Warehouse, schema_sql
 
 # The measures arrive as text; these are the types they are read as.
 MEASURE_TYPES = {
@@ -59,7 +59,7 @@ FEED_COLUMNS = {
     "arrived_at": "timestamp_ntz",
 }
 
-IS_LATE = "arrived_at > load_date + INTERVAL 24 HOURS"
+IS_LATE = "coalesce(arrived_at > load_date + INTERVAL 24 HOURS, false)"
 LACKS_AN_ID = "(order_id IS NULL OR customer_id IS NULL OR product_id IS NULL)"
 
 
@@ -68,16 +68,28 @@ def measure_sql(measure: str) -> str:
     return number_sql(measure, MEASURE_TYPES[measure])
 
 
-def read_table(spark: SparkSession, folder: str, name: str, columns: Columns) -> DataFrame:
-    """Read `<folder>/<name>.parquet`, a file or a folder of files, with declared column types."""
-    return spark.read.schema(schema_sql(columns)).parquet(f"{folder}/{name}.parquet")
+def read_table(folder: Warehouse, name: str, columns: Columns | None = None) -> DataFrame:
+    """A table of a data folder, with the declared columns if given; those it lacks are null.
+
+    That is the table which a job has written there or else `<name>.parquet`, a file or a folder.
+    """
+    if name not in folder.tables:
+        reader = folder.spark.read.schema(schema_sql(columns)) if columns else folder.spark.read
+        return reader.parquet(f"{folder.root}/{name}.parquet")
+    rows = folder.read(name)
+    return rows.selectExpr(
+        *[
+            f"CAST({column if column in rows.columns else 'NULL'} AS {kind}) AS {column}"
+            for column, kind in (columns or dict(rows.dtypes)).items()
+        ]
+    )
 
 
 def read_extract(spark: SparkSession, folder: str) -> DataFrame:
     """The `sales_extract` table of a data folder."""
-    return read_table(spark, folder, "sales_extract", EXTRACT_COLUMNS)
+    return read_table(Warehouse(spark, folder), "sales_extract", EXTRACT_COLUMNS)
 
 
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """The `order_feed` table of a data folder."""
-    return read_table(spark, folder, "order_feed", FEED_COLUMNS)
+    """The `order_feed` table of a data folder. Imported deliveries have a null `arrived_at`."""
+    return read_table(Warehouse(spark, folder), "order_feed", FEED_COLUMNS)

@@ -33,9 +33,7 @@ class Vault:
     def from_folder(cls, spark: SparkSession, folder: str) -> Vault:
         """The vault in a folder: either the target of a load, or one `<table>.parquet` per table."""
         warehouse = Warehouse(spark, folder)
-        if warehouse.tables:
-            return cls.from_warehouse(warehouse)
-        return cls(spark, lambda table: read_table(spark, folder, table.name, table.columns))
+        return cls(spark, lambda table: read_table(warehouse, table.name, table.columns))
 
     @classmethod
     def from_warehouse(cls, warehouse: Warehouse) -> Vault:

@@ -10,19 +10,19 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultwright.history import queries as history
-from vaultwright.loads import queries as loads
-from vaultwright.quality import queries as quality
-from vaultwright.reports import queries as reports
+from vaultwright.history import jobs as history
+from vaultwright.loads import jobs as loads
+from vaultwright.quality import jobs as quality
+from vaultwright.reports import jobs as reports
 from vaultwright.session import build_session
-from vaultwright.sources import queries as sources
-from vaultwright.streaming import queries as streaming
+from vaultwright.sources import jobs as sources
+from vaultwright.streaming import jobs as streaming
 
 Job = Callable[..., DataFrame]
 
 
 def jobs() -> dict[str, Job]:
-    """Every public function of the packages' `queries` modules, by name."""
+    """Every public function of the packages' `jobs` modules, by name."""
     return {
         name: function
         for module in (sources, loads, reports, history, quality, streaming)
@@ -40,13 +40,9 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
         command.set_defaults(job=job)
         command.add_argument("folder", help="the folder to read from")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            command.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
-                type=_reader(parameter.default),
-                default=parameter.default,
-                help="default: %(default)s" if parameter.default else None,
-            )
+        for parameter in inspect.signature(job).parameters.values():
+            if parameter.default is not parameter.empty:
+                _add_option(command, parameter.name, parameter.default)
         command.add_argument("--output", help="write the result to this new folder, as Parquet")
         command.add_argument("--show", type=int, default=20, help="rows to print otherwise")
     return parser
@@ -63,7 +59,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(show, truncate=40)
 
 
-def _reader(default: object) -> Callable[[str], object]:
-    if isinstance(default, datetime):
-        return datetime.fromisoformat
-    return json.loads if isinstance(default, Mapping) else type(default)
+def _add_option(command: argparse.ArgumentParser, name: str, default: object) -> None:
+    if isinstance(default, bool):
+        reading = {"action": argparse.BooleanOptionalAction}
+    elif isinstance(default, datetime):
+        reading = {"type": datetime.fromisoformat}
+    else:
+        reading = {"type": json.loads if isinstance(default, Mapping) else type(default)}
+    hint = None if default == "" else "default: %(default)s"
+    command.add_argument(f"--{name.replace('_', '-')}", default=default, help=hint, **reading)

@@ -102,6 +102,7 @@ def version_at(satellite: str, row: str, moment: str) -> str:
 
 POSTAL_TEXT = "coalesce(CAST(postal_code AS VARCHAR), 'NULL')"
 
+# Rows are numbered in the order of the file, which DuckDB keeps.
 KEYED_EXTRACT = f"""(
     SELECT *, {", ".join(f"{hashed(f'{name}_key')} AS hub_{name}_id" for name in ENTITIES)}
     FROM (
@@ -110,10 +111,7 @@ KEYED_EXTRACT = f"""(
                 AS customer_key,
             category || '|' || sub_category AS product_key,
             ship_mode || '|' || city || '|' || {POSTAL_TEXT} AS order_key,
-            row_number() OVER (
-                ORDER BY ship_mode, segment, country, city, state, postal_code, region, category,
-                    sub_category, sales, quantity, discount, profit
-            ) AS row_id
+            row_number() OVER () AS row_id
         FROM sales_extract
     )
 )"""

@@ -1 +1 @@
-"""Column expressions: hash keys, number parsing and time arithmetic."""
+"""Column expressions: hash keys, number parsing, timestamps and validity periods."""

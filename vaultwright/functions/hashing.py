@@ -2,10 +2,7 @@
 
 A hash is the lower-case hex MD5 of its parts, each trimmed of outer spaces (U+0020 only) and
 upper-cased by the full Unicode rules. Case and padding therefore never make a new key or a new
-version, while tabs and no-break spaces do.
-
-Arguments are Spark SQL expressions, the simplest being a column name, so that load plans, catalog
-functions and DataFrame code all share one definition.
+version, while tabs and no-break spaces do. Numbers and dates are hashed as their text.
 """
 
 from __future__ import annotations
@@ -13,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from vaultwright.functions.columns import ColumnOrName
+
 # What stands for a null part, and what separates parts. Every stored hash depends on both.
 NULL_TOKEN = "<NULL>"
 SEPARATOR = "^^"
@@ -20,37 +19,23 @@ SEPARATOR = "^^"
 EMPTY_KEY_MESSAGE = "a hash key needs at least one part"
 
 
-def normalized_sql(expression: str) -> str:
-    """SQL for text without outer spaces and in upper case; null stays null."""
-    return f"upper(trim({expression}))"
-
-
-def hash_part_sql(expression: str) -> str:
-    """SQL for a value of any type as it enters a hash; never null."""
-    return normalized_sql(f"coalesce(CAST({expression} AS STRING), '{NULL_TOKEN}')")
+def normalized(text: ColumnOrName) -> Column:
+    """Text without outer spaces and in upper case; null stays null."""
+    return F.upper(F.trim(text))
 
 
-def hash_input_sql(*expressions: str) -> str:
-    """SQL for the text that is hashed. Grouping by it is grouping by the hash, only cheaper."""
-    if not expressions:
+def hash_input(*parts: ColumnOrName) -> Column:
+    """The text that is hashed; never null. Grouping by it is grouping by the hash, only cheaper."""
+    if not parts:
         raise ValueError(EMPTY_KEY_MESSAGE)
-    parts = f", '{SEPARATOR}', ".join(map(hash_part_sql, expressions))
-    return f"concat({parts})"
-
-
-def hash_key_sql(*expressions: str) -> str:
-    """SQL for the hash of one or more values, whose order matters."""
-    return f"md5({hash_input_sql(*expressions)})"
-
-
-def normalized(expression: str) -> Column:
-    """Text without outer spaces and in upper case; null stays null."""
-    return F.expr(normalized_sql(expression))
+    null_token = F.lit(NULL_TOKEN)
+    tokens = [F.coalesce(normalized(part), null_token) for part in parts]
+    return F.concat_ws(SEPARATOR, *tokens) if len(tokens) > 1 else tokens[0]
 
 
-def hash_key(*expressions: str) -> Column:
-    """The hash of one or more values: 32 characters, never null."""
-    return F.expr(hash_key_sql(*expressions))
+def hash_key(*parts: ColumnOrName) -> Column:
+    """The hash of one or more values, whose order matters: 32 characters, never null."""
+    return F.md5(hash_input(*parts))
 
 
 def create_hash_functions(spark: SparkSession, schema: str) -> None:
@@ -58,10 +43,11 @@ def create_hash_functions(spark: SparkSession, schema: str) -> None:
 
     Both are SQL functions, which Spark inlines into the calling query.
     """
+    token = f"coalesce(upper(trim(part)), '{NULL_TOKEN}')"
     spark.sql(f"""
         CREATE OR REPLACE FUNCTION {schema}.generate_hash_key(part STRING) RETURNS STRING
         COMMENT 'Hash key of one business key'
-        RETURN {hash_key_sql("part")}
+        RETURN md5({token})
     """)
     spark.sql(f"""
         CREATE OR REPLACE FUNCTION {schema}.generate_composite_hash_key(parts ARRAY<STRING>)
@@ -69,7 +55,7 @@ def create_hash_functions(spark: SparkSession, schema: str) -> None:
         COMMENT 'Hash key of several values, in the given order'
         RETURN CASE
             WHEN size(parts) > 0
-            THEN md5(array_join(transform(parts, part -> {hash_part_sql("part")}), '{SEPARATOR}'))
+            THEN md5(array_join(transform(parts, part -> {token}), '{SEPARATOR}'))
             ELSE raise_error('{EMPTY_KEY_MESSAGE}')
         END
     """)

@@ -1,40 +1,53 @@
-"""Reading numbers that arrive as text, without failing on the ones that are not."""
+"""Reading numbers that arrive as text, without failing on the ones that are not, and summing."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType, IntegralType, StringType
 
-WHOLE_TYPES = ("tinyint", "smallint", "int", "bigint")
+from vaultwright.functions.columns import ColumnOrName
 
 # Plain notation only: a cast alone would also accept "1e3", "5." and tab-padded text.
 WHOLE_PATTERN = r"\A[+-]?[0-9]+\z"
 DECIMAL_PATTERN = r"\A[+-]?(?:[0-9]*[.])?[0-9]+\z"
 
+MONEY_TOTAL = DecimalType(38, 2)
 
-def well_formed_sql(expression: str, data_type: str) -> str:
-    """SQL for whether text, outer spaces aside, is written like a number of the type."""
-    pattern = WHOLE_PATTERN if data_type in WHOLE_TYPES else DECIMAL_PATTERN
-    return f"(trim({expression}) RLIKE r'{pattern}')"
 
+def is_well_formed(text: ColumnOrName, number_type: DataType) -> Column:
+    """Whether text, outer spaces aside, is written like a number of the type."""
+    pattern = WHOLE_PATTERN if isinstance(number_type, IntegralType) else DECIMAL_PATTERN
+    return F.regexp_like(F.trim(text), F.lit(pattern))
 
-def number_sql(expression: str, data_type: str) -> str:
-    """SQL for text as a number, rounded half away from zero; null if malformed or too large."""
-    return (
-        f"CASE WHEN {well_formed_sql(expression, data_type)} "
-        f"THEN try_cast(trim({expression}) AS {data_type}) END"
-    )
 
+def parse_number(text: ColumnOrName, number_type: DataType) -> Column:
+    """Text as a number, rounded half away from zero; null if it is malformed or too large."""
+    return F.when(is_well_formed(text, number_type), F.trim(text).try_cast(number_type))
 
-def conversion_sql(expression: str, from_type: str, to_type: str) -> str:
-    """SQL for a value in another type, or null if it cannot be read as such."""
-    if from_type == to_type:
-        return expression
-    if from_type == "string" and (to_type in WHOLE_TYPES or to_type.startswith("decimal")):
-        return number_sql(expression, to_type)
-    return f"try_cast({expression} AS {to_type})"
 
+def convert(value: Column, given: DataType, wanted: DataType) -> Column:
+    """A value in another type, or null if it cannot be read as such."""
+    if given == wanted:
+        return value
+    if isinstance(given, StringType) and isinstance(wanted, IntegralType | DecimalType):
+        return parse_number(value, wanted)
+    return value.try_cast(wanted)
 
-def money_total(expression: str) -> Column:
-    """The exact sum of an amount as decimal(38,2); null if there is no value to add."""
-    return F.expr(f"CAST(sum({expression}) AS DECIMAL(38,2))")
+
+def money_total(amount: ColumnOrName) -> Column:
+    """The exact sum of an amount; null if there is no value to add."""
+    return F.sum(amount).cast(MONEY_TOTAL)
+
+
+def subtotals(*measures: str) -> list[Column]:
+    """Sums that keep their measure's name, to be summed again later."""
+    return [F.sum(measure).alias(measure) for measure in measures]
+
+
+def totals(*measures: str) -> list[Column]:
+    """Final sums named `total_<measure>`: a whole number for the quantity, otherwise money."""
+    return [
+        (F.sum(name) if name == "quantity" else money_total(name)).alias(f"total_{name}")
+        for name in measures
+    ]

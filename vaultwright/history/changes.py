@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultwright.functions.hashing import normalized_sql
+from vaultwright.functions.columns import month_of, names_where, timestamp
+from vaultwright.functions.hashing import normalized
 from vaultwright.functions.numbers import money_total
-from vaultwright.functions.time import month_sql, timestamp_sql
-from vaultwright.loads.counts import for_satellites_sql
+from vaultwright.functions.periods import END_OF_TIME, is_open
 from vaultwright.operators.frames import union_all
 from vaultwright.operators.timeline import Timeline, previous, running_count, running_min
-from vaultwright.plans.model import attribute_names
 from vaultwright.plans.retail import (
     HUB_PRODUCT,
     HUBS,
@@ -22,82 +19,85 @@ from vaultwright.plans.retail import (
     SAT_PRODUCT,
     SATELLITES,
 )
-from vaultwright.reports.views import narrow
 from vaultwright.vault import Vault
 
-END_OF_TIME = datetime(9999, 12, 31)
-PRODUCT = attribute_names(SAT_PRODUCT)
-
 
 def product_history(vault: Vault, product_id: str) -> DataFrame:
     """All versions of one product, oldest first, with their periods as stored."""
-    vault = narrow(vault, HUB_PRODUCT, product_id, SAT_PRODUCT)
-    versions = _with_product_id(vault, vault.rows(SAT_PRODUCT))
-    valid_to = f"coalesce(load_end_date, {timestamp_sql(END_OF_TIME)}) AS valid_to"
-    periods = versions.selectExpr("product_id", *PRODUCT, "load_date AS valid_from", valid_to)
+    vault = vault.with_business_key(HUB_PRODUCT, product_id)
+    vault = vault.following(HUB_PRODUCT, HUB_PRODUCT.key, SAT_PRODUCT)
+    periods = _with_product_id(vault, vault.rows(SAT_PRODUCT)).select(
+        "product_id",
+        *SAT_PRODUCT.attribute_names,
+        F.col("load_date").alias("valid_from"),
+        F.coalesce("load_end_date", timestamp(END_OF_TIME)).alias("valid_to"),
+    )
     return periods.orderBy("valid_from")
 
 
 def product_change_log(vault: Vault) -> DataFrame:
     """Every product version, numbered, with the attributes that differ from the version before."""
-    key = HUB_PRODUCT.key
-    versions = Timeline.of(vault.stored(SAT_PRODUCT), [key]).scan(
-        vault.rows(SAT_PRODUCT),
-        number=running_count(),
-        before=previous(f"struct({', '.join(PRODUCT)})"),
+    key, attributes = SAT_PRODUCT.key, SAT_PRODUCT.attribute_names
+    versions = Timeline.of(vault.stored(SAT_PRODUCT), [key]).add(
+        vault.rows(SAT_PRODUCT), number=running_count(), before=previous(F.struct(*attributes))
     )
-    differences = ", ".join(
-        f"if({normalized_sql(name)} <=> {normalized_sql(f'before.{name}')}, NULL, '{name}')"
-        for name in PRODUCT
+    changed = names_where(
+        {name: ~F.equal_null(normalized(name), normalized(f"before.{name}")) for name in attributes}
     )
-    return _with_product_id(vault, versions).selectExpr(
+    return _with_product_id(vault, versions).select(
         key,
         "product_id",
-        *PRODUCT,
+        *attributes,
         "load_date",
         "load_end_date",
-        "CAST(number AS INT) AS version_no",
-        f"CASE WHEN number > 1 THEN concat_ws(',', {differences}) END AS changed",
+        F.col("number").cast("int").alias("version_no"),
+        F.when(F.isnotnull("before"), changed).alias("changed"),
     )
 
 
 def restatements(vault: Vault) -> DataFrame:
     """How corrections changed loaded measures, by month of first load and month of correction."""
     satellite = SAT_ORDER_PRODUCT
-    measures = f"struct({', '.join(attribute_names(satellite))})"
-    versions = Timeline.of(vault.stored(satellite), [satellite.key]).scan(
+    measures = F.struct(*satellite.attribute_names)
+    versions = Timeline.of(vault.stored(satellite), [satellite.key]).add(
         vault.rows(satellite), before=previous(measures), first_load=running_min("load_date")
     )
-
-    def change(measure: str) -> str:
-        return f"coalesce({measure}, 0L) - coalesce(before.{measure}, 0L)"
-
-    restated = versions.where(f"before IS NOT NULL AND NOT before <=> {measures}")
-    return restated.groupBy(
-        F.expr(f"{month_sql('first_load')} AS first_month"),
-        F.expr(f"{month_sql('load_date')} AS restated_month"),
-    ).agg(
-        F.expr("count(*) AS restatements"),
-        F.expr(f"count(DISTINCT {satellite.key}) AS positions"),
-        money_total(change("sales")).alias("sales_change"),
-        money_total(change("profit")).alias("profit_change"),
-        F.expr(f"sum({change('quantity')}) AS quantity_change"),
+    zero = F.lit(0).cast("bigint")
+
+    def change(measure: str) -> Column:
+        return F.coalesce(measure, zero) - F.coalesce(f"before.{measure}", zero)
+
+    months = month_of("first_load").alias("first_month"), month_of("load_date").alias("restated_month")
+    return (
+        versions.where(F.isnotnull("before") & ~F.equal_null("before", measures))
+        .groupBy(*months)
+        .agg(
+            F.count("*").alias("restatements"),
+            F.count_distinct(satellite.key).alias("positions"),
+            money_total(change("sales")).alias("sales_change"),
+            money_total(change("profit")).alias("profit_change"),
+            F.sum(change("quantity")).alias("quantity_change"),
+        )
     )
 
 
 def lineage(vault: Vault) -> DataFrame:
-    """Per table, source and load date: the rows loaded, the keys that were new, the rows still open."""
+    """Per table, source and load date: the rows loaded, the new keys and the rows still open."""
     keys = vault.stacked(HUBS + LINKS, "record_source", "load_date").distinct()
     stored = vault.stacked(SATELLITES, "record_source", "load_date", "load_end_date")
-    timeline = Timeline.of(stored, ["table_name", "hash_key"])
-    versions = timeline.scan(stored.distinct(), earlier_load=previous("load_date"))
-
-    still_open = for_satellites_sql(SATELLITES, "count_if(load_end_date IS NULL)")
-    loads = union_all([keys, versions]).groupBy("table_name", "record_source", "load_date")
-    return loads.agg(
-        F.expr("count(*) AS loaded_rows"),
-        F.expr("count_if(earlier_load IS NULL) AS new_keys"),
-        F.expr(f"{still_open} AS still_open"),
+    versions = (
+        Timeline.of(stored, ["table_name", "hash_key"])
+        .add(stored.distinct(), earlier_load=previous("load_date"))
+        .withColumn("open", is_open().cast("int"))
+    )
+    return (
+        union_all([keys, versions])
+        .groupBy("table_name", "record_source", "load_date")
+        .agg(
+            F.count("*").alias("loaded_rows"),
+            F.count_if(F.isnull("earlier_load")).alias("new_keys"),
+            F.sum("open").alias("still_open"),
+        )
     )
 
 

@@ -67,7 +67,7 @@ def customer_snapshot_index(
 ) -> DataFrame:
     """Publish a monthly point-in-time table that points each customer to both valid versions."""
     snapshots = point_in_time.customer_snapshots(Vault.from_folder(spark, folder), first, last)
-    return Warehouse.at(spark, target).publish("pit_customer", snapshots)
+    return Warehouse.at(spark, target).replace("pit_customer", snapshots)
 
 
 def customer_timeline(spark: SparkSession, folder: str) -> DataFrame:

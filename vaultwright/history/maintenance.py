@@ -6,35 +6,33 @@ an audit table. It then applies them to all five satellites, which become visibl
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vaultwright.operators.frames import union_all
 from vaultwright.operators.timeline import Timeline, following, previous, running_count
 from vaultwright.plans.model import Satellite
 from vaultwright.plans.retail import SATELLITES
-from vaultwright.session import run_together
-from vaultwright.sources.warehouse import Update, Warehouse
+from vaultwright.session import materialize
+from vaultwright.sources.warehouse import Warehouse
 from vaultwright.vault import Vault
 
+HISTORY = ("hash_key", "table_name")
 VERSION = ("table_name", "hash_key", "load_date")
 
 
 def periods(vault: Vault) -> DataFrame:
     """The stored period of every satellite version, with its key's `next_load_date`."""
     stored = vault.stacked(SATELLITES, "load_date", "load_end_date")
-    timeline = Timeline.of(stored, ["table_name", "hash_key"])
-    return timeline.scan(stored.distinct(), next_load_date=following("load_date"))
+    return Timeline.of(stored, HISTORY).add(stored.distinct(), next_load_date=following("load_date"))
 
 
 def repair_end_dates(vault: Vault, target: Warehouse) -> DataFrame:
     """End every version that has a successor exactly there, and list the versions that changed."""
-    wrong = periods(vault).where("next_load_date IS NOT NULL AND NOT load_end_date <=> next_load_date")
-    repairs = wrong.toDF(*VERSION, "old_end_date", "new_end_date")
-    with target.update() as update:
-        repairs = update.replace("end_date_repairs", repairs)
-        _apply(vault, update, repairs.selectExpr("*", "true AS is_kept"))
+    is_wrong = F.isnotnull("next_load_date") & ~F.equal_null("load_end_date", "next_load_date")
+    wrong = periods(vault).where(is_wrong).toDF(*VERSION, "old_end_date", "new_end_date")
+    repairs = target.replace("end_date_repairs", wrong)
+    _write_corrected(vault, target, repairs.withColumn("is_kept", F.lit(True)))
     return repairs
 
 
@@ -44,43 +42,50 @@ def compact(vault: Vault, target: Warehouse) -> DataFrame:
     A run's first version stays and takes the end date of its last.
     """
     stored = vault.stacked(SATELLITES, "load_date", "load_end_date", "hash_diff")
-    timeline = Timeline.of(stored, ["table_name", "hash_key"])
-    neighbors = timeline.scan(
-        stored.distinct(),
-        before=previous("hash_diff"),
-        after=following("hash_diff"),
-        number=running_count(),
+    timeline = Timeline.of(stored, HISTORY)
+    repeats = materialize(_versions_in_runs(stored.distinct(), timeline), "repeated-versions")
+
+    ends = repeats.where("is_first OR is_last")
+    length = F.col("last.number") - F.col("number") + 1
+    runs = target.replace(
+        "compacted_runs",
+        timeline.add(ends, last=following(F.struct("load_end_date", "number")))
+        .where("is_first")
+        .select(*VERSION, "last.load_end_date", "hash_diff", length.alias("versions")),
     )
-    repeats = neighbors.where("hash_diff IN (before, after)").selectExpr(
-        *stored.columns,
+    kept = runs.withColumnRenamed("load_end_date", "new_end_date").withColumn("is_kept", F.lit(True))
+    dropped = repeats.where("NOT is_first").select(*VERSION, F.lit(False).alias("is_kept"))
+    _write_corrected(vault, target, union_all([kept, dropped]))
+    return runs
+
+
+def _versions_in_runs(versions: DataFrame, timeline: Timeline) -> DataFrame:
+    """The versions that share their `hash_diff` with a neighbor, and where in the run they stand."""
+    neighbors = timeline.add(
+        versions, before=previous("hash_diff"), after=following("hash_diff"), number=running_count()
+    )
+    return neighbors.where("hash_diff IN (before, after)").select(
+        *versions.columns,
         "number",
-        "NOT hash_diff <=> before AS is_first",
-        "NOT hash_diff <=> after AS is_last",
+        (~F.equal_null("hash_diff", "before")).alias("is_first"),
+        (~F.equal_null("hash_diff", "after")).alias("is_last"),
     )
-    with target.update() as update:
-        repeats = update.replace("repeated_versions", repeats)
-        ends = repeats.where("is_first OR is_last")
-        runs = timeline.scan(ends, last=following("struct(load_end_date, number)")).where("is_first")
-        length = "last.number - number + 1 AS versions"
-        runs = runs.selectExpr(*VERSION, "last.load_end_date", "hash_diff", length)
-        runs = update.replace("compacted_runs", runs)
-
-        kept = runs.selectExpr(*VERSION, "load_end_date AS new_end_date", "true AS is_kept")
-        dropped = repeats.where("NOT is_first").selectExpr(*VERSION, "false AS is_kept")
-        _apply(vault, update, union_all([kept, dropped]))
-    return runs
 
 
-def _apply(vault: Vault, update: Update, corrections: DataFrame) -> None:
+def _write_corrected(vault: Vault, target: Warehouse, corrections: DataFrame) -> None:
     """Write the satellites with each corrected version dropped or given its `new_end_date`."""
+    end_date = F.when(F.col("is_kept"), F.col("new_end_date")).otherwise(F.col("load_end_date"))
 
-    def write(satellite: Satellite) -> None:
-        own = corrections.where(f"table_name = '{satellite.name}'").selectExpr(
-            f"hash_key AS {satellite.key}", "load_date", "is_kept", "new_end_date"
+    def corrected(satellite: Satellite) -> DataFrame:
+        own = corrections.where(F.col("table_name") == satellite.name).select(
+            F.col("hash_key").alias(satellite.key), "load_date", "is_kept", "new_end_date"
+        )
+        return (
+            vault.rows(satellite)
+            .join(own, satellite.primary_key, "left")
+            .where("is_kept IS NOT FALSE")
+            .withColumn("load_end_date", end_date)
+            .select(*satellite.columns)
         )
-        matched = vault.rows(satellite).join(own, list(satellite.primary_key), "left")
-        end_date = "if(is_kept, new_end_date, load_end_date) AS load_end_date"
-        columns = [end_date if name == "load_end_date" else name for name in satellite.columns]
-        update.replace(satellite.name, matched.where("is_kept IS NOT false").selectExpr(*columns))
 
-    run_together(vault.spark, [partial(write, satellite) for satellite in SATELLITES])
+    target.replace_together({satellite.name: corrected(satellite) for satellite in SATELLITES})

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultwright.functions.time import timestamp_sql
+from vaultwright.functions.columns import stack, timestamp
+from vaultwright.functions.numbers import subtotals, totals
 from vaultwright.operators.frames import union_all
 from vaultwright.operators.joins import lookup_join
 from vaultwright.operators.timeline import Timeline, following
-from vaultwright.operators.validity import with_valid_version
-from vaultwright.plans.model import Satellite, Table, attribute_names
+from vaultwright.operators.validity import Histories
+from vaultwright.plans.model import Satellite
 from vaultwright.plans.retail import (
     HUB_CUSTOMER,
     HUB_ORDER,
@@ -25,69 +27,72 @@ from vaultwright.plans.retail import (
     SAT_PRODUCT,
 )
 from vaultwright.reports.positions import positions
-from vaultwright.reports.sales import sums, totals
 from vaultwright.vault import Vault
 
-PERSON = attribute_names(SAT_CUSTOMER)
-PLACE = attribute_names(SAT_CUSTOMER_LOCATION)
+PERSON = SAT_CUSTOMER.attribute_names
+PLACE = SAT_CUSTOMER_LOCATION.attribute_names
 
 
 def customers_as_of(vault: Vault, moment: datetime) -> DataFrame:
     """Each customer with the name, segment and location that were valid at a moment."""
     key = HUB_CUSTOMER.key
-    people = vault.versions_at(SAT_CUSTOMER, moment, *PERSON)
-    places = vault.versions_at(SAT_CUSTOMER_LOCATION, moment, *PLACE)
+    people = vault.versions_at(SAT_CUSTOMER, moment)
+    places = vault.versions_at(SAT_CUSTOMER_LOCATION, moment)
     return (
         vault.rows(HUB_CUSTOMER)
         .join(people.withColumnRenamed("load_date", "sat_load_date"), key)
         .join(places.withColumnRenamed("load_date", "location_load_date"), key, "left")
-        .selectExpr(key, "customer_id", *PERSON, *PLACE, "sat_load_date", "location_load_date")
+        .select(key, "customer_id", *PERSON, *PLACE, "sat_load_date", "location_load_date")
     )
 
 
 def category_sales_as_of(vault: Vault, moment: datetime) -> DataFrame:
     """Sales by sub-category at a moment, before later orders, corrections and reclassifications."""
     link, measures = LINK_ORDER_PRODUCT, ("sales", "profit", "quantity")
-    known = vault.stored(link).where(f"load_date <= {timestamp_sql(moment)}")
-    per_product = (
-        known.dropDuplicates([link.key])
-        .join(vault.versions_at(SAT_ORDER_PRODUCT, moment, *measures), link.key)
+    return (
+        vault.stored(link)
+        .where(F.col("load_date") <= timestamp(moment))
+        .dropDuplicates(link.primary_key)
+        .join(vault.versions_at(SAT_ORDER_PRODUCT, moment), link.key)
         .groupBy(HUB_PRODUCT.key)
-        .agg(F.expr("count(*) AS positions"), *sums(*measures))
+        .agg(F.count("*").alias("positions"), *subtotals(*measures))
+        .join(vault.versions_at(SAT_PRODUCT, moment), HUB_PRODUCT.key)
+        .groupBy("category", "sub_category")
+        .agg(*subtotals("positions"), *totals(*measures))
     )
-    products = vault.versions_at(SAT_PRODUCT, moment, "category", "sub_category")
-    classified = per_product.join(products, HUB_PRODUCT.key)
-    return classified.groupBy("category", "sub_category").agg(*sums("positions"), *totals(*measures))
 
 
 def reclassified_sales(vault: Vault) -> DataFrame:
     """Current sales by each product's category when it was sold and its category today."""
-    link, key = LINK_ORDER_PRODUCT, HUB_PRODUCT.key
+    key, links = HUB_PRODUCT.key, vault.stored(LINK_ORDER_PRODUCT)
     per_load = (
-        positions(vault, "sales", "profit")
+        positions(vault)
         .groupBy(key, "load_date")
-        .agg(F.expr("count(*) AS positions"), *sums("sales", "profit"))
+        .agg(F.count("*").alias("positions"), *subtotals("sales", "profit"))
+    )
+    histories = _histories(vault, {SAT_PRODUCT: ["category"]})
+    sold = histories.pick(histories.attach(per_load, links), "load_date")
+    return (
+        lookup_join(sold, vault.current_versions(SAT_PRODUCT), key, "left", profile=links)
+        .groupBy(
+            F.col("sat_product.category").alias("sold_category"),
+            F.col("category").alias("current_category"),
+        )
+        .agg(*subtotals("positions"), *totals("sales", "profit"))
     )
-    today = vault.current_versions(SAT_PRODUCT, "category AS current_category")
-    sold = lookup_join(per_load, today, key, "left", profile=vault.stored(link))
-    sold = _with_version(vault, link, sold, "load_date", SAT_PRODUCT, "category")
-    moves = sold.groupBy(F.expr("sat_product.category AS sold_category"), "current_category")
-    return moves.agg(*sums("positions"), *totals("sales", "profit"))
 
 
 def orders_with_customer_then(vault: Vault) -> DataFrame:
     """Each order-customer link with the customer as they were when the link was loaded."""
     link, place = LINK_ORDER_CUSTOMER, ("region", "state", "city")
-    own = (link.key, HUB_ORDER.key, HUB_CUSTOMER.key, "load_date")
-    links = vault.rows(link).select(*own)
-    links = _with_version(vault, link, links, "load_date", SAT_CUSTOMER, *PERSON)
-    links = _with_version(vault, link, links, "load_date", SAT_CUSTOMER_LOCATION, *place)
-    return links.selectExpr(
-        *own,
+    links = vault.rows(link).select(link.key, HUB_ORDER.key, HUB_CUSTOMER.key, "load_date")
+    histories = _histories(vault, {SAT_CUSTOMER: PERSON, SAT_CUSTOMER_LOCATION: place})
+    return histories.pick(histories.attach(links, vault.stored(link)), "load_date").select(
+        *links.columns,
         *[f"sat_customer.{name}" for name in PERSON],
-        "sat_customer.load_date AS customer_load_date",
+        F.col("sat_customer.load_date").alias("customer_load_date"),
         *[f"sat_customer_location.{name}" for name in place],
-        "sat_customer_location.load_date AS location_load_date",
+        F.col("sat_customer_location.load_date").alias("location_load_date"),
     )
 
 
@@ -96,45 +101,47 @@ def customer_snapshots(vault: Vault, first: datetime, last: datetime) -> DataFra
 
     With this table, a past state is an equi-join on key and load date.
     """
-    hub = HUB_CUSTOMER
-    months = f"sequence({timestamp_sql(first)}, {timestamp_sql(last)}, INTERVAL 1 MONTH)"
-    snapshots = vault.rows(hub).selectExpr("*", f"explode({months}) AS snapshot_at")
-    snapshots = snapshots.where("snapshot_at >= load_date").select(hub.key, "snapshot_at")
-    for satellite in (SAT_CUSTOMER, SAT_CUSTOMER_LOCATION):
-        snapshots = _with_version(vault, hub, snapshots, "snapshot_at", satellite)
-    return snapshots.selectExpr(
-        hub.key,
+    months = F.sequence(timestamp(first), timestamp(last), F.expr("INTERVAL 1 MONTH"))
+    customers = vault.rows(HUB_CUSTOMER).select(HUB_CUSTOMER.key, "load_date")
+    histories = _histories(vault, {SAT_CUSTOMER: [], SAT_CUSTOMER_LOCATION: []})
+    snapshots = (
+        histories.attach(customers, vault.stored(HUB_CUSTOMER))
+        .withColumn("snapshot_at", F.explode(months))
+        .where("snapshot_at >= load_date")
+    )
+    return histories.pick(snapshots, "snapshot_at").select(
+        HUB_CUSTOMER.key,
         "snapshot_at",
-        "sat_customer.load_date AS customer_load_date",
-        "sat_customer_location.load_date AS location_load_date",
+        F.col("sat_customer.load_date").alias("customer_load_date"),
+        F.col("sat_customer_location.load_date").alias("location_load_date"),
     )
 
 
 def customer_timeline(vault: Vault) -> DataFrame:
-    """Both customer satellites as one history, cut wherever either of them starts or ends a version."""
-    key = HUB_CUSTOMER.key
-    boundaries = union_all(
-        vault.stored(satellite).selectExpr(key, "stack(2, load_date, load_end_date) AS valid_from")
-        for satellite in (SAT_CUSTOMER, SAT_CUSTOMER_LOCATION)
-    ).where("valid_from IS NOT NULL")
-    timeline = Timeline.of(boundaries, [key], "valid_from")
-    periods = timeline.scan(boundaries.distinct(), valid_to=following("valid_from"))
-    for satellite, attributes in ((SAT_CUSTOMER, PERSON), (SAT_CUSTOMER_LOCATION, PLACE)):
-        periods = _with_version(vault, satellite, periods, "valid_from", satellite, *attributes)
-    return periods.where("sat_customer IS NOT NULL OR sat_customer_location IS NOT NULL").selectExpr(
-        key,
-        "valid_from",
-        "valid_to",
-        *[f"sat_customer.{name}" for name in PERSON],
-        *[f"sat_customer_location.{name}" for name in PLACE],
+    """Both customer satellites as one history, cut wherever either starts or ends a version."""
+    key, wanted = HUB_CUSTOMER.key, {SAT_CUSTOMER: PERSON, SAT_CUSTOMER_LOCATION: PLACE}
+    both_ends = stack([{"valid_from": "load_date"}, {"valid_from": "load_end_date"}])
+    boundaries = union_all(vault.stored(each).select(key, both_ends) for each in wanted).dropna()
+    periods = Timeline.of(boundaries, [key], "valid_from").add(
+        boundaries.distinct(), valid_to=following("valid_from")
+    )
+    histories = _histories(vault, wanted)
+    return (
+        histories.pick(histories.attach(periods, boundaries), "valid_from")
+        .where("sat_customer IS NOT NULL OR sat_customer_location IS NOT NULL")
+        .select(
+            *periods.columns,
+            *[f"sat_customer.{name}" for name in PERSON],
+            *[f"sat_customer_location.{name}" for name in PLACE],
+        )
     )
 
 
-def _with_version(
-    vault: Vault, origin: Table, rows: DataFrame, moment: str, satellite: Satellite, *attributes: str
-) -> DataFrame:
-    """Add to rows drawn from `origin` the version valid at `moment`, named after its satellite."""
-    versions = vault.stored(satellite).select(*satellite.primary_key, "load_end_date", *attributes)
-    return with_valid_version(
-        rows, versions, satellite.key, moment, satellite.name, profile=vault.stored(origin)
-    )
+def _histories(vault: Vault, wanted: Mapping[Satellite, Sequence[str]]) -> Histories:
+    """The periods and some attributes of satellites that share their parent."""
+    [key] = {satellite.key for satellite in wanted}
+    versions = {
+        satellite.name: vault.stored(satellite).select(key, "load_date", "load_end_date", *columns)
+        for satellite, columns in wanted.items()
+    }
+    return Histories(key, versions)

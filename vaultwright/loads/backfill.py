@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vaultwright.loads.merge import merge_table
-from vaultwright.loads.tables import observations
+from vaultwright.loads.tables import candidates
 from vaultwright.operators.joins import lookup_join
+from vaultwright.operators.sizing import spread
 from vaultwright.operators.versions import merge_versions, one_per_load
 from vaultwright.plans.model import Satellite
 from vaultwright.plans.retail import FEED_PLAN
 from vaultwright.session import materialize, run_together
-from vaultwright.sources.staging import IS_LATE
+from vaultwright.sources.staging import is_late
 from vaultwright.sources.warehouse import Warehouse
 from vaultwright.vault import Vault
 
@@ -26,23 +28,23 @@ def backfill(feed: DataFrame, stored: Vault, target: Warehouse, satellite: Satel
     Returns:
         The rewritten histories, with an `origin` of 'stored' or 'feed'.
     """
-    key = satellite.key
-    late = observations(feed.where(IS_LATE), FEED_PLAN, satellite)
-    punctual = feed.where(f"NOT ({IS_LATE})")
-    late_keys, _ = run_together(
+    key, punctual = satellite.key, spread(feed.where(~is_late()))
+    _, observed = run_together(
         target.spark,
         [
-            lambda: materialize(late.select(key).distinct(), "late-keys"),
-            lambda: merge_table(target, punctual, FEED_PLAN, satellite, stored=stored),
+            lambda: merge_table(target, punctual, FEED_PLAN, satellite, stored),
+            lambda: materialize(_observations_of_late_keys(feed, satellite), "late-keys"),
         ],
     )
-    observed = one_per_load(observations(feed, FEED_PLAN, satellite), key)
-    histories = merge_versions(
-        stored.join(satellite, stored.stored(satellite), late_keys, key, "left_semi"),
-        lookup_join(observed, late_keys, key, "left_semi"),
-        key,
-        mend_end_dates=True,
-    )
-    with target.update() as update:
-        written = update.patch(satellite.name, histories, key, "action")
-    return written.selectExpr(*satellite.columns, "if(action = 'insert', 'feed', 'stored') AS origin")
+    before = lookup_join(stored.stored(satellite), observed.select(key).distinct(), key, "left_semi")
+    histories = merge_versions(before, observed, key, mend_end_dates=True)
+    written = target.upsert(satellite.name, histories, tag="action")
+    origin = F.when(F.col("action") == "insert", "feed").otherwise("stored")
+    return written.select(*satellite.columns, origin.alias("origin"))
+
+
+def _observations_of_late_keys(feed: DataFrame, satellite: Satellite) -> DataFrame:
+    key = satellite.key
+    late_keys = candidates(feed.where(is_late()), FEED_PLAN, satellite).select(key).distinct()
+    observed = candidates(spread(feed), FEED_PLAN, satellite)
+    return lookup_join(one_per_load(observed, key), late_keys, key, "left_semi", profile=observed)

@@ -1,75 +1,53 @@
-"""Counts and checksums of written tables, each in one pass over all of them."""
+"""The counts that loads report, taken from the tables as written."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultwright.operators.frames import label_rows, union_all
+from vaultwright.functions.periods import is_open
+from vaultwright.operators.frames import union_all
 from vaultwright.plans.model import Satellite, Table
 from vaultwright.vault import Vault
 
 
-def count_rows(vault: Vault, tables: Sequence[Table]) -> DataFrame:
-    """Per table: `table_name`, `row_count` and, for satellites, `open_rows`."""
-    rows = vault.stacked(tables, "load_end_date").selectExpr(
-        "table_name", "load_end_date IS NULL AS is_open"
-    )
-    return per_table(vault.spark, rows, tables).agg(
-        F.expr("count(is_open) AS row_count"),
-        F.expr(f"{for_satellites_sql(tables, 'count_if(is_open)')} AS open_rows"),
+def count_rows(vault: Vault, tables: Iterable[Table]) -> DataFrame:
+    """Per table: its rows and, for a satellite, the open ones."""
+    return union_all(
+        vault.stored(table).agg(_name(table), F.count("*").alias("row_count"), _open_rows(table))
+        for table in tables
     )
 
 
-def count_actions(spark: SparkSession, written: Mapping[Table, DataFrame]) -> DataFrame:
-    """Per table that `merge_into` wrote: `table_name`, `inserted_rows` and `closed_rows`."""
-    changes = union_all(
-        rows.where("action != 'keep'").selectExpr(f"'{table.name}' AS table_name", "action")
-        for table, rows in written.items()
-    )
-    return per_table(spark, changes, list(written)).agg(
-        F.expr("count_if(action = 'insert') AS inserted_rows"),
-        F.expr("count_if(action = 'close') AS closed_rows"),
-    )
+def count_actions(written: Mapping[Table, DataFrame]) -> DataFrame:
+    """Per table that `merge_into` wrote: the rows inserted and the rows closed."""
+    action = F.col("action")
+    inserted = F.count_if(action == "insert").alias("inserted_rows")
+    closed = F.count_if(action == "close").alias("closed_rows")
+    return union_all(rows.agg(_name(table), inserted, closed) for table, rows in written.items())
 
 
-def describe_tables(vault: Vault, tables: Sequence[Table]) -> DataFrame:
+def describe_tables(vault: Vault, tables: Iterable[Table]) -> DataFrame:
     """Per table: its rows, keys and open rows, and its first and last load date."""
-    keys = vault.stacked(tables, "load_date", "load_end_date").groupBy("table_name", "hash_key")
-    per_key = keys.agg(
-        F.expr("count(*) AS rows"),
-        F.expr("count_if(load_end_date IS NULL) AS open"),
-        F.expr("min(load_date) AS first_load"),
-        F.expr("max(load_date) AS last_load"),
-    )
-    return per_table(vault.spark, per_key, tables).agg(
-        F.expr("coalesce(sum(rows), 0) AS row_count"),
-        F.expr("count(hash_key) AS key_count"),
-        F.expr(f"{for_satellites_sql(tables, 'coalesce(sum(open), 0)')} AS open_rows"),
-        F.expr("min(first_load) AS first_load"),
-        F.expr("max(last_load) AS last_load"),
-    )
-
-
-def checksums(vault: Vault, tables: Sequence[Table]) -> dict[str, tuple]:
-    """Per non-empty table: its row count and a sum over all its values that ignores row order."""
-    digests = union_all(
-        vault.stored(table).selectExpr(f"'{table.name}' AS table_name", "xxhash64(*) AS digest")
+    return union_all(
+        vault.stored(table).agg(
+            _name(table),
+            F.count("*").alias("row_count"),
+            F.count_distinct(table.key).alias("key_count"),
+            _open_rows(table),
+            F.min("load_date").alias("first_load"),
+            F.max("load_date").alias("last_load"),
+        )
         for table in tables
     )
-    totals = F.expr("struct(count(*), sum(CAST(digest AS DECIMAL(28))))")
-    return {name: tuple(sums) for name, sums in digests.groupBy("table_name").agg(totals).collect()}
 
 
-def per_table(spark: SparkSession, rows: DataFrame, tables: Sequence[Table]):
-    """Group by `table_name`, with one all-null row added per table so that none goes missing."""
-    names = label_rows(spark, [{"table_name": table.name} for table in tables])
-    return union_all([rows, names]).groupBy("table_name")
+def _name(table: Table) -> Column:
+    return F.lit(table.name).alias("table_name")
 
 
-def for_satellites_sql(tables: Sequence[Table], value: str) -> str:
-    """SQL for a value where `table_name` is a satellite, and null for hubs and links."""
-    names = [f"'{table.name}'" for table in tables if isinstance(table, Satellite)] or ["NULL"]
-    return f"CASE WHEN table_name IN ({', '.join(names)}) THEN {value} END"
+def _open_rows(table: Table) -> Column:
+    count = F.count_if(is_open()) if isinstance(table, Satellite) else F.lit(None).cast("bigint")
+    return count.alias("open_rows")

@@ -26,7 +26,9 @@ def load_declared(
     for plan in plans:
         merge_into(target, read_source(plan.name), plan)
     tables = dict.fromkeys(table for plan in plans for table in plan.tables)
-    rows = Vault.from_warehouse(target).stacked(tables, "record_source")
-    return rows.groupBy("table_name", "record_source").agg(
-        F.expr("count(*) AS row_count"), F.expr("count(DISTINCT hash_key) AS key_count")
+    return (
+        Vault.from_warehouse(target)
+        .stacked(tables, "record_source")
+        .groupBy("table_name", "record_source")
+        .agg(F.count("*").alias("row_count"), F.count_distinct("hash_key").alias("key_count"))
     )

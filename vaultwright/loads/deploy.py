@@ -3,67 +3,128 @@
 from __future__ import annotations
 
 import math
+import re
 import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vaultwright.functions.hashing import create_hash_functions
-from vaultwright.functions.text import quoted
-from vaultwright.loads.counts import describe_tables
+from vaultwright.operators.joins import salts_per_key
 from vaultwright.operators.sizing import shuffle_partitions, stored_bytes
-from vaultwright.plans.model import Table
+from vaultwright.operators.timeline import may_have_long_histories
+from vaultwright.plans.model import Satellite, Table
 from vaultwright.plans.retail import TABLES
-from vaultwright.reports.views import CATALOG_VIEWS
 from vaultwright.session import run_together
-from vaultwright.sources.warehouse import schema_sql
 from vaultwright.vault import Vault
 
 BYTES_PER_BUCKET = 256 * 1024 * 1024
 BYTES_WORTH_A_BUCKET = 1024 * 1024
 MAX_BUCKETS = 2**16
 
+# The views of `reports.views`, for tables that hold no copies.
+VIEWS = {
+    "v_current_customers": """
+        SELECT hub_customer_id, customer_id, customer_name, segment,
+               country, region, state, city, postal_code,
+               hub.load_date AS hub_load_date, version.load_date AS sat_load_date
+        FROM (SELECT * FROM {schema}.sat_customer WHERE load_end_date IS NULL) AS version
+        JOIN {schema}.hub_customer AS hub USING (hub_customer_id)
+        LEFT JOIN (SELECT * FROM {schema}.sat_customer_location WHERE load_end_date IS NULL)
+            USING (hub_customer_id)
+    """,
+    "v_current_products": """
+        SELECT hub_product_id, product_id, product_name, category, sub_category,
+               hub.load_date AS hub_load_date, version.load_date AS sat_load_date
+        FROM (SELECT * FROM {schema}.sat_product WHERE load_end_date IS NULL) AS version
+        JOIN {schema}.hub_product AS hub USING (hub_product_id)
+    """,
+    "v_current_orders": """
+        SELECT hub_order_id, order_id, ship_mode, customer_id, customer_name, segment,
+               hub.load_date AS hub_load_date, version.load_date AS sat_load_date
+        FROM (SELECT * FROM {schema}.sat_order WHERE load_end_date IS NULL) AS version
+        JOIN {schema}.hub_order AS hub USING (hub_order_id)
+        JOIN {schema}.link_order_customer USING (hub_order_id)
+        JOIN (
+            SELECT hub_customer_id, customer_id, customer_name, segment
+            FROM {schema}.sat_customer JOIN {schema}.hub_customer USING (hub_customer_id)
+            WHERE load_end_date IS NULL
+        ) USING (hub_customer_id)
+    """,
+    "v_order_details": """
+        SELECT order_id, ship_mode, product_id, product_name, category, sub_category,
+               quantity, sales, discount, profit, row_id
+        FROM (SELECT * FROM {schema}.sat_order_product WHERE load_end_date IS NULL)
+        JOIN {schema}.link_order_product USING (link_order_product_id)
+        JOIN (
+            SELECT hub_order_id, order_id, ship_mode
+            FROM {schema}.sat_order JOIN {schema}.hub_order USING (hub_order_id)
+            WHERE load_end_date IS NULL
+        ) USING (hub_order_id)
+        JOIN {schema}.v_current_products USING (hub_product_id)
+    """,
+}
 
-def deploy(stored: Vault, schema: str, folder: str) -> DataFrame:
-    """Create the schema, tables, views and hash functions, move a vault in and describe it.
+
+def deploy(stored: Vault, schema: str, folder: str) -> Vault:
+    """Create the schema, tables, views and hash functions, move a vault in and return it.
 
     Tables are bucketed by hash key, so that a hub or link meets its satellites without a shuffle.
     Rows are written to new subfolders of `folder`, and the tables are pointed there once all ten
     are complete. Deploying again thus replaces the rows, and a failed write leaves the old ones.
     """
+    if not re.fullmatch(r"\w+", schema):
+        raise ValueError(f"{schema!r} is not a schema name")
     spark = stored.spark
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {quoted(folder)}")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION :folder", {"folder": folder})
     buckets = _bucket_count(spark, max(stored_bytes(stored.stored(table)) for table in TABLES))
-    locations = run_together(
-        spark, [partial(_fill, stored, table, schema, folder, buckets) for table in TABLES]
-    )
+
+    def fill(table: Table) -> str:
+        declared_buckets = _create_table(spark, table, schema, folder, buckets)
+        return _write_buckets(stored, table, schema, folder, declared_buckets)
+
+    locations = run_together(spark, [partial(fill, table) for table in TABLES])
     for table, location in zip(TABLES, locations):
-        spark.sql(f"ALTER TABLE {schema}.{table.name} SET LOCATION {quoted(location)}")
+        spark.sql(f"ALTER TABLE {schema}.{table.name} SET LOCATION :rows", {"rows": location})
 
     create_hash_functions(spark, schema)
-    for view, query in CATALOG_VIEWS.items():
+    for view, query in VIEWS.items():
         spark.sql(f"CREATE OR REPLACE VIEW {schema}.{view} AS {query.format(schema=schema)}")
-    return describe_tables(Vault.from_catalog(spark, schema), TABLES)
+    return Vault.from_catalog(spark, schema)
 
 
-def _fill(stored: Vault, table: Table, schema: str, folder: str, buckets: int) -> str:
-    """Create a table if it is absent, and write rows for it through a short-lived external twin."""
-    spark, name = stored.spark, f"{schema}.{table.name}"
-    spark.sql(f"""
-        CREATE TABLE IF NOT EXISTS {name} ({schema_sql(table.columns)}) USING parquet
+def _create_table(spark: SparkSession, table: Table, schema: str, folder: str, buckets: int) -> int:
+    """Create a table if it is absent, and tell how many buckets it was created with."""
+    columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in table.schema)
+    spark.sql(
+        f"""
+        CREATE TABLE IF NOT EXISTS {schema}.{table.name} ({columns}) USING parquet
         CLUSTERED BY ({table.key}) SORTED BY ({table.key}) INTO {buckets} BUCKETS
-        COMMENT {quoted(table.description)}
-        LOCATION {quoted(f"{folder}/{table.name}/empty")}
-        TBLPROPERTIES (buckets = {buckets})
-    """)
-    declared_buckets = int(spark.sql(f"SHOW TBLPROPERTIES {name} (buckets)").first()["value"])
+        COMMENT :description LOCATION :location TBLPROPERTIES (buckets = {buckets})
+        """,
+        {"description": table.description, "location": f"{folder}/{table.name}/empty"},
+    )
+    return int(spark.sql(f"SHOW TBLPROPERTIES {schema}.{table.name} (buckets)").first()["value"])
+
+
+def _write_buckets(stored: Vault, table: Table, schema: str, folder: str, buckets: int) -> str:
+    """Write a table's rows to a new folder, one task per bucket, and return that folder.
+
+    The versions of a hot key are dealt out to several tasks, which each add a file to its bucket.
+    Spark only writes buckets through the catalog, hence the short-lived external table.
+    """
+    task = F.hash(table.key).cast("bigint")
+    if isinstance(table, Satellite) and may_have_long_histories(stored.stored(table)):
+        salts = salts_per_key(stored.stored(table), [table.key])
+        task = task if salts is None else task + F.pmod(F.hash("load_date"), salts)
+    rows = stored.rows(table).repartitionById(buckets, F.pmod(task, F.lit(buckets)).cast("int"))
 
     suffix = uuid.uuid4().hex
-    twin, location = f"{name}_{suffix}", f"{folder}/{table.name}/rows-{suffix}"
-    rows = stored.stored(table).distinct().repartition(declared_buckets, table.key)
-    writer = rows.write.bucketBy(declared_buckets, table.key).sortBy(table.key)
+    twin, location = f"{schema}.{table.name}_{suffix}", f"{folder}/{table.name}/rows-{suffix}"
+    writer = rows.write.bucketBy(buckets, table.key).sortBy(table.key)
     writer.saveAsTable(twin, format="parquet", path=location)
-    spark.sql(f"DROP TABLE {twin}")
+    stored.spark.sql(f"DROP TABLE {twin}")
     return location
 
 

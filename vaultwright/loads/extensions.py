@@ -6,13 +6,17 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
-from vaultwright.functions.hashing import hash_key_sql, normalized_sql
+from vaultwright.functions.hashing import hash_key, normalized
+from vaultwright.loads.tables import candidates
 from vaultwright.operators.components import group_by_shared_traits
 from vaultwright.operators.frames import first_per_key, union_all
 from vaultwright.operators.joins import lookup_join
-from vaultwright.plans.model import Attribute, Hub, Link, Satellite, key_parts, key_sql
+from vaultwright.operators.versions import build_versions
+from vaultwright.plans.model import Attribute, Hub, Link, Satellite
 from vaultwright.plans.retail import (
+    FEED_PLAN,
     HUB_CUSTOMER,
     HUB_ORDER,
     HUB_PRODUCT,
@@ -23,7 +27,9 @@ from vaultwright.sources.warehouse import Warehouse
 from vaultwright.vault import Vault
 
 SAT_ORDER_DATES = Satellite(
-    "sat_order_dates", HUB_ORDER, (Attribute("order_date", "date"), Attribute("ship_date", "date"))
+    "sat_order_dates",
+    HUB_ORDER,
+    (Attribute("order_date", DateType()), Attribute("ship_date", DateType())),
 )
 LINK_CUSTOMER_PRODUCT = Link("link_customer_product", (HUB_CUSTOMER, HUB_PRODUCT))
 
@@ -41,25 +47,44 @@ def customer_product_links(vault: Vault) -> DataFrame:
         HUB_ORDER.key,
         profile=vault.stored(LINK_ORDER_PRODUCT),
     )
-    pair = key_parts(LINK_CUSTOMER_PRODUCT)
-    known = F.expr("min(greatest(product_known, customer_known)) AS load_date")
+    pair = (HUB_CUSTOMER.key, HUB_PRODUCT.key)
     return (
         pairings.groupBy(*pair)
-        .agg(known)
-        .selectExpr(
-            f"{hash_key_sql(*pair)} AS {LINK_CUSTOMER_PRODUCT.key}", "*", "'derived' AS record_source"
-        )
+        .agg(F.min(F.greatest("product_known", "customer_known")).alias("load_date"))
+        .withColumns({LINK_CUSTOMER_PRODUCT.key: hash_key(*pair), "record_source": F.lit("derived")})
+        .select(*LINK_CUSTOMER_PRODUCT.columns)
+    )
+
+
+def order_customer_periods(feed: DataFrame) -> DataFrame:
+    """When each order-customer link was in effect.
+
+    Links are never closed, so an order that changed hands keeps both. Here a link's period ends
+    when the order is next delivered with another customer, and a new one starts if it comes back.
+    """
+    link = LINK_ORDER_CUSTOMER
+    buyer = Satellite("sat_order_buyer", HUB_ORDER, (HUB_CUSTOMER.business_key,))
+    observed = candidates(feed.where(F.isnotnull("customer_id")), FEED_PLAN, buyer)
+    return (
+        build_versions(observed, HUB_ORDER.key)
+        .withColumn(HUB_CUSTOMER.key, HUB_CUSTOMER.key_from_ids())
+        .withColumn(link.key, hash_key(HUB_ORDER.key, HUB_CUSTOMER.key))
+        .select(link.key, HUB_ORDER.key, HUB_CUSTOMER.key, "load_date", "load_end_date")
     )
 
 
 def customer_same_as(feed: DataFrame) -> DataFrame:
-    """Tie each customer to the master of all ids that ever shared a name and postal code with it."""
-    name, postal_code = normalized_sql("customer_name"), normalized_sql("postal_code")
-    seen = feed.where("customer_id IS NOT NULL").select("customer_id", "customer_name", "postal_code")
-    traits = seen.distinct().selectExpr(
-        f"{key_sql(HUB_CUSTOMER)} AS member",
-        f"CASE WHEN {name} != '' AND {postal_code} != ''"
-        f" THEN struct({name} AS name, {postal_code} AS postal_code) END AS trait",
+    """Tie each customer to the master of all ids that ever shared a name and postal code."""
+    name, postal_code = normalized("customer_name"), normalized("postal_code")
+    identity = F.struct(name.alias("name"), postal_code.alias("postal_code"))
+    traits = (
+        feed.where(F.isnotnull("customer_id"))
+        .select("customer_id", "customer_name", "postal_code")
+        .distinct()
+        .select(
+            HUB_CUSTOMER.key_from_ids().alias("member"),
+            F.when((name != "") & (postal_code != ""), identity).alias("trait"),
+        )
     )
     return group_by_shared_traits(traits).toDF(HUB_CUSTOMER.key, "master_customer_id", "group_size")
 
@@ -74,18 +99,17 @@ def integrate_sources(sources: Iterable[DataFrame], target: Warehouse, hub: Hub)
         The hub's rows with their `sources`, joined by commas, and their `last_load_date`.
     """
     arrival = ["arrived_at", "load_date", "record_source", hub.business_key.name]
-    rows = union_all(source.select(*arrival) for source in sources)
-    rows = rows.where(f"{hub.business_key.name} IS NOT NULL").distinct()
-    per_source = rows.groupBy(F.expr(key_sql(hub)).alias(hub.key), "record_source").agg(
-        F.min(F.struct(*arrival)).alias("first"), F.max("load_date").alias("last_load_date")
+    per_source = (
+        union_all(source.select(*arrival) for source in sources)
+        .where(F.isnotnull(hub.business_key.name))
+        .groupBy(hub.key_from_ids().alias(hub.key), "record_source")
+        .agg(F.min(F.struct(*arrival)).alias("first"), F.max("load_date").alias("last_load_date"))
+        .select(hub.key, "first.*", "last_load_date")
     )
-    with target.update() as update:
-        tracked = per_source.select(hub.key, "first.*", "last_load_date")
-        tracked = update.replace(f"{hub.name}_sources", tracked)
-        winners = first_per_key(tracked, [hub.key], arrival).select(*hub.columns)
-        written = update.replace(hub.name, winners)
+    tracked = target.replace(f"{hub.name}_sources", per_source)
+    written = target.replace(hub.name, first_per_key(tracked, [hub.key], arrival).select(hub.columns))
     summary = tracked.groupBy(hub.key).agg(
-        F.expr("array_join(array_sort(collect_list(record_source)), ',') AS sources"),
-        F.expr("max(last_load_date) AS last_load_date"),
+        F.array_join(F.sort_array(F.collect_list("record_source")), ",").alias("sources"),
+        F.max("last_load_date").alias("last_load_date"),
     )
     return written.join(summary, hub.key)

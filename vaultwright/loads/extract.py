@@ -1,7 +1,8 @@
 """The initial load from the flat sales extract.
 
 An extract has no ids: its keys are made of attributes and its positions are numbered here. Those
-numbers mean nothing outside the extract, so each one is loaded into a vault of its own.
+numbers mean nothing outside the extract, so it is loaded into a vault of its own. All tables appear
+together, and loading again replaces them.
 """
 
 from __future__ import annotations
@@ -12,19 +13,22 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultwright.functions.hashing import hash_key_sql
-from vaultwright.functions.time import timestamp_sql
+from vaultwright.functions.columns import any_of, timestamp
+from vaultwright.functions.hashing import hash_key
 from vaultwright.loads.counts import count_rows
-from vaultwright.loads.merge import LoadCheckError, merge_into
+from vaultwright.loads.merge import LoadCheckError
+from vaultwright.loads.rejects import rejects
+from vaultwright.loads.tables import candidates, first_sightings, source_values, with_hashes
 from vaultwright.operators.numbering import number_rows
 from vaultwright.operators.sizing import spread
-from vaultwright.plans.model import Table
+from vaultwright.operators.versions import one_per_load
+from vaultwright.plans.model import LOAD_END_DATE, Satellite, Table
 from vaultwright.plans.retail import (
-    CUSTOMER_KEY,
     EXTRACT_PLAN,
+    HUB_CUSTOMER,
+    HUB_ORDER,
+    HUB_PRODUCT,
     LINK_ORDER_PRODUCT,
-    ORDER_KEY,
-    PRODUCT_KEY,
     SAT_ORDER_PRODUCT,
     SATELLITES,
     TABLES,
@@ -33,12 +37,21 @@ from vaultwright.session import run_together
 from vaultwright.sources.warehouse import Warehouse
 from vaultwright.vault import Vault
 
+BUSINESS_KEYS = {"customer_key": HUB_CUSTOMER, "product_key": HUB_PRODUCT, "order_key": HUB_ORDER}
+POSITION_TABLES = (LINK_ORDER_PRODUCT, SAT_ORDER_PRODUCT)
+
 
 def business_keys(extract: DataFrame) -> DataFrame:
-    """The three business keys of each extract row, and their hash keys."""
-    keys = {"customer": CUSTOMER_KEY, "product": PRODUCT_KEY, "order": ORDER_KEY}
-    texts = spread(extract).selectExpr(*[f"{sql} AS {name}_key" for name, sql in keys.items()])
-    return texts.selectExpr("*", *[f"{hash_key_sql(f'{name}_key')} AS hub_{name}_id" for name in keys])
+    """The three business keys of each extract row."""
+    return extract.select(
+        *[EXTRACT_PLAN.source(hub.business_key).alias(name) for name, hub in BUSINESS_KEYS.items()]
+    )
+
+
+def hashed_business_keys(extract: DataFrame) -> DataFrame:
+    """`business_keys` with their hash keys. A missing key has the hash of null."""
+    hashes = {hub.key: hash_key(name) for name, hub in BUSINESS_KEYS.items()}
+    return business_keys(spread(extract)).withColumns(hashes)
 
 
 def load_tables(
@@ -48,17 +61,25 @@ def load_tables(
     record_source: str,
     tables: Sequence[Table],
 ) -> Vault:
-    """Load some vault tables from an extract and return the vault as written.
+    """Load some vault tables from an extract, fill the quarantine and log, and return the vault.
 
-    Rows are numbered once and by content, so a position's link and satellite row share their key,
-    and loading the same extract again, in whatever order, adds nothing.
+    Rows are numbered once, so that a position's link and satellite row share their key.
+
+    Raises:
+        ValueError: if the load would overwrite another source's vault or break up positions.
     """
-    if LINK_ORDER_PRODUCT in tables or SAT_ORDER_PRODUCT in tables:
-        extract = number_rows(extract)
-    stamps = {"load_date": F.expr(timestamp_sql(load_date)), "record_source": F.lit(record_source)}
-    if "row_id" not in extract.columns:
-        extract = extract.selectExpr("CAST(NULL AS BIGINT) AS row_id", "*")
-    merge_into(target, extract.withColumns(stamps), EXTRACT_PLAN.into(*tables))
+    _require_replaceable(target, tables)
+    if set(tables) & set(POSITION_TABLES):
+        numbered = number_rows(extract)
+    else:
+        numbered = extract.select(F.lit(None).cast("bigint").alias("row_id"), "*")
+    stamps = {"load_date": timestamp(load_date), "record_source": F.lit(record_source)}
+    staged = numbered.withColumns(stamps)
+
+    for table in tables:
+        target.create(table.name, table.schema)
+    contents = {table.name: _table_rows(staged, table) for table in tables}
+    target.replace_together(contents | rejects(staged, EXTRACT_PLAN.into(*tables)))
     return Vault.from_warehouse(target)
 
 
@@ -72,19 +93,44 @@ def load_vault(
             not have one row per row of its parent.
     """
     vault = load_tables(extract, target, load_date, record_source, TABLES)
-    quarantine = target.read(EXTRACT_PLAN.quarantine_table)
-    report, staged, skipped = run_together(
-        target.spark,
-        [
-            lambda: target.publish("load_report", count_rows(vault, TABLES).drop("open_rows")),
-            extract.count,
-            quarantine.where(f"{ORDER_KEY} IS NULL OR {PRODUCT_KEY} IS NULL").count,
-        ],
+    position_ids = [EXTRACT_PLAN.source(each) for each in LINK_ORDER_PRODUCT.ids]
+    skipped = target.read(EXTRACT_PLAN.quarantine_table).where(any_of(map(F.isnull, position_ids)))
+    counts = count_rows(vault, TABLES).drop("open_rows")
+    report, staged_rows, skipped_rows = run_together(
+        target.spark, [lambda: target.replace("load_report", counts), extract.count, skipped.count]
     )
+
     written = dict(report.collect())
     expected = {satellite.name: written[satellite.parent.name] for satellite in SATELLITES}
-    expected[LINK_ORDER_PRODUCT.name] = staged - skipped
+    expected[LINK_ORDER_PRODUCT.name] = staged_rows - skipped_rows
     for table, rows in expected.items():
         if written[table] != rows:
             raise LoadCheckError(f"{table} has {written[table]} rows, but should have {rows}")
     return report
+
+
+def _table_rows(staged: DataFrame, table: Table) -> DataFrame:
+    """A table's whole content.
+
+    Numbered positions are unique, so they need no shuffle. All other values repeat over and over,
+    so their repeats are dropped before anything is hashed.
+    """
+    is_satellite = isinstance(table, Satellite)
+    if table in POSITION_TABLES:
+        rows = candidates(staged, EXTRACT_PLAN, table)
+    else:
+        rows = with_hashes(source_values(staged, EXTRACT_PLAN, table).distinct(), table)
+        rows = one_per_load(rows, table.key) if is_satellite else first_sightings(rows, table)
+    if is_satellite:
+        rows = rows.withColumn(LOAD_END_DATE.name, F.lit(None).cast(LOAD_END_DATE.type))
+    return rows.select(*table.columns)
+
+
+def _require_replaceable(target: Warehouse, tables: Sequence[Table]) -> None:
+    is_extract_vault = bool(target.writes(EXTRACT_PLAN.quarantine_table))
+    for table in tables:
+        if not is_extract_vault and target.writes(table.name):
+            raise ValueError(f"{table.name} in {target.root} was loaded from another source")
+    left_out = [table for table in POSITION_TABLES if table not in tables]
+    if len(left_out) == 1 and target.writes(left_out[0].name):
+        raise ValueError(f"positions get new numbers, so {left_out[0].name} must be loaded too")

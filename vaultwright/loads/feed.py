@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from vaultwright.functions.hashing import hash_key_sql
-from vaultwright.functions.time import timestamp_sql
-from vaultwright.loads.counts import checksums, count_actions, count_rows
+from vaultwright.functions.columns import timestamp
+from vaultwright.loads.counts import count_actions, count_rows
 from vaultwright.loads.merge import LoadCheckError, merge_into, require_nothing_to_merge
 from vaultwright.loads.runs import RunLoader
 from vaultwright.plans import retail
+from vaultwright.plans.model import Table
 from vaultwright.plans.retail import FEED_PLAN, HUBS, LINKS, TABLES
-from vaultwright.sources.warehouse import Warehouse
+from vaultwright.sources.warehouse import Warehouse, Write
 from vaultwright.vault import Vault
 
 FINGERPRINT_COLUMNS = {
@@ -27,24 +29,28 @@ FINGERPRINT_COLUMNS = {
 
 def hashed_stage(feed: DataFrame) -> DataFrame:
     """Every hub key, link key and fingerprint of each distinct feed row."""
-    keys = [f"{FEED_PLAN.key_sql(table)} AS {table.key}" for table in HUBS + LINKS]
+    keys = [table.key_from_ids().alias(table.key) for table in HUBS + LINKS]
     fingerprints = [
-        f"{hash_key_sql(*FEED_PLAN.fingerprint_parts(satellite))} AS {name}"
+        F.md5(FEED_PLAN.fingerprint_input(satellite)).alias(name)
         for name, satellite in FINGERPRINT_COLUMNS.items()
     ]
     rows = feed.drop("order_date", "ship_date", "arrived_at").distinct()
-    return rows.selectExpr("row_id", "load_date", "record_source", *keys, *fingerprints)
+    return rows.select("row_id", "load_date", "record_source", *keys, *fingerprints)
 
 
-def load_vault(feed: DataFrame, target: Warehouse, run: str = "initial") -> DataFrame:
-    """Load feed rows as one run, with full history, and count the tables as they then stand."""
+def load_vault(feed: DataFrame, target: Warehouse) -> DataFrame:
+    """Build a vault with the feed's full history, and count the tables as written."""
+    merge_into(target, feed, FEED_PLAN)
+    return count_rows(Vault.from_warehouse(target), TABLES)
+
+
+def load_run(feed: DataFrame, target: Warehouse, run: str) -> DataFrame:
+    """Load feed rows as one restartable run, and count the tables as they then stand."""
     RunLoader(target, FEED_PLAN).load(run, feed)
     return count_rows(Vault.from_warehouse(target), TABLES)
 
 
-def merge_vault(
-    feed: DataFrame, stored: Vault | None, target: Warehouse, *, verify: bool = True
-) -> DataFrame:
+def merge_vault(feed: DataFrame, stored: Vault, target: Warehouse, verify: bool = True) -> DataFrame:
     """Merge the feed into a stored vault and count the rows inserted and closed per table.
 
     The stored vault is only read; the target receives the merged one and takes later merges in
@@ -54,31 +60,29 @@ def merge_vault(
     written = merge_into(target, feed, FEED_PLAN, stored)
     if verify:
         require_nothing_to_merge(Vault.from_warehouse(target), feed, FEED_PLAN)
-    return count_actions(target.spark, written)
+    return count_actions(written)
 
 
-def rehearse_restart(feed: DataFrame, folder: str, second_run_from: datetime) -> Vault:
+def rehearse_restart(feed: DataFrame, target: Warehouse, second_run_from: datetime) -> Vault:
     """A recovery drill: load the feed in two runs, breaking off and repeating the second.
 
     The second run, with the rows that arrived from `second_run_from` on, stops after its hubs and
-    links. Each attempt opens the folder anew, so it knows only what is on disk.
+    links. Each attempt has a loader of its own, which knows only what is on disk.
 
     Raises:
-        LoadCheckError: if repeating the finished run changes a table.
+        LoadCheckError: if repeating the finished run writes to any table.
     """
-    spark = feed.sparkSession
-    is_early = f"arrived_at < {timestamp_sql(second_run_from)}"
-    early, rest = feed.where(is_early), feed.where(f"({is_early}) IS NOT true")
+    is_early = F.coalesce(F.col("arrived_at") < timestamp(second_run_from), F.lit(False))
+    early, rest = feed.where(is_early), feed.where(~is_early)
 
-    def attempt(run: str, rows: DataFrame, tables: tuple = TABLES) -> Vault:
-        target = Warehouse(spark, folder)
+    def attempt(run: str, rows: DataFrame, tables: Sequence[Table] = TABLES) -> list[list[Write]]:
         RunLoader(target, FEED_PLAN).load(run, rows, only=tables)
-        return Vault.from_warehouse(target)
+        return [target.writes(table.name) for table in TABLES]
 
     attempt("first", early)
     attempt("second", rest, HUBS + LINKS)
-    resumed = checksums(attempt("second", rest), TABLES)
+    resumed = attempt("second", rest)
     repeated = attempt("second", rest)
-    if checksums(repeated, TABLES) != resumed:
+    if repeated != resumed:
         raise LoadCheckError("repeating a finished run changed the vault")
-    return repeated
+    return Vault.from_warehouse(target)

@@ -14,15 +14,18 @@ from importlib.resources import files
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vaultwright.loads import extensions, extract, feed
 from vaultwright.loads.backfill import backfill
+from vaultwright.loads.counts import describe_tables
 from vaultwright.loads.declared import load_declared
 from vaultwright.loads.deploy import deploy
 from vaultwright.loads.merge import merge_into
-from vaultwright.loads.tables import observations
+from vaultwright.loads.tables import candidates
 from vaultwright.operators.frames import union_all
-from vaultwright.operators.numbering import number_rows
+from vaultwright.operators.numbering import number_rows_by_content
+from vaultwright.operators.sizing import spread
 from vaultwright.operators.versions import merge_versions
 from vaultwright.plans import retail
 from vaultwright.plans.declaration import read_declaration
@@ -40,12 +43,12 @@ SECOND_RUN_FROM = datetime(2024, 7, 1)
 
 def extract_hash_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Derive the three business keys and their hash keys for every row of the extract."""
-    return extract.business_keys(read_extract(spark, folder))
+    return extract.hashed_business_keys(read_extract(spark, folder))
 
 
 def extract_row_numbers(spark: SparkSession, folder: str) -> DataFrame:
     """Number the extract's rows by content alone, so that a reload numbers them alike."""
-    return number_rows(read_extract(spark, folder))
+    return number_rows_by_content(read_extract(spark, folder))
 
 
 def extract_hub_customer(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
@@ -132,38 +135,45 @@ def extract_current_orders(spark: SparkSession, folder: str, target: str = "") -
 def feed_hash_stage(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
     """Write every hub key, link key and change fingerprint of each distinct feed row."""
     hashed = feed.hashed_stage(read_feed(spark, folder))
-    return Warehouse.at(spark, target).publish("hashed_order_feed", hashed)
+    return Warehouse.at(spark, target).replace("hashed_order_feed", hashed)
 
 
-def feed_vault_initial_load(
-    spark: SparkSession, folder: str, target: str = "", run: str = "initial"
-) -> DataFrame:
-    """Build a vault with full history from the feed; further runs can add to the same target."""
-    return feed.load_vault(read_feed(spark, folder), Warehouse.at(spark, target), run)
+def feed_vault_initial_load(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
+    """Build a vault with full history from the feed and count its rows."""
+    return feed.load_vault(read_feed(spark, folder), Warehouse.at(spark, target))
 
 
-def feed_vault_merge(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
+def feed_vault_merge(
+    spark: SparkSession, folder: str, target: str = "", verify: bool = True
+) -> DataFrame:
     """Merge the feed into the stored vault and count the rows inserted and closed per table."""
     stored = Vault.from_folder(spark, folder)
-    return feed.merge_vault(read_feed(spark, folder), stored, Warehouse.at(spark, target))
+    return feed.merge_vault(read_feed(spark, folder), stored, Warehouse.at(spark, target), verify)
+
+
+def feed_run_load(
+    spark: SparkSession, folder: str, target: str = "", run: str = "initial"
+) -> DataFrame:
+    """Load the feed as a named run that can be resumed and may overtake others; count the vault."""
+    return feed.load_run(read_feed(spark, folder), Warehouse.at(spark, target), run)
 
 
 def feed_load_restart(
     spark: SparkSession, folder: str, target: str = "", second_run_from: datetime = SECOND_RUN_FROM
 ) -> DataFrame:
-    """Rehearse a load that is broken off, resumed and repeated; return the order history it leaves."""
-    root = Warehouse.at(spark, target).root
-    vault = feed.rehearse_restart(read_feed(spark, folder), root, second_run_from)
+    """Rehearse a load that is broken off, resumed and repeated; return its order history."""
+    warehouse = Warehouse.at(spark, target)
+    vault = feed.rehearse_restart(read_feed(spark, folder), warehouse, second_run_from)
     return vault.stored(retail.SAT_ORDER)
 
 
 def hub_merge(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
     """Add the feed's unseen customers, products and orders to the stored hubs and list them."""
     return union_all(
-        rows.where("action = 'insert'").selectExpr(
-            f"'{hub.name}' AS hub",
-            f"{hub.key} AS hash_key",
-            f"{hub.business_key.name} AS business_key",
+        rows.where("action = 'insert'").select(
+            F.lit(hub.name).alias("hub"),
+            F.col(hub.key).alias("hash_key"),
+            F.col(hub.business_key.name).alias("business_key"),
             "load_date",
             "record_source",
         )
@@ -172,7 +182,7 @@ def hub_merge(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
 
 
 def hub_multi_source(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
-    """Build the customer hub from all source systems and track which of them know each customer."""
+    """Build the customer hub from all source systems and track which of them know each key."""
     sources = [read_feed(spark, folder)]
     return extensions.integrate_sources(sources, Warehouse.at(spark, target), retail.HUB_CUSTOMER)
 
@@ -191,10 +201,10 @@ def sat_customer_delta(spark: SparkSession, folder: str, target: str = "") -> Da
     """Write the feed's real changes of customer name or segment as an insert-only delta."""
     satellite = retail.SAT_CUSTOMER
     stored = Vault.from_folder(spark, folder).stored(satellite)
-    observed = observations(read_feed(spark, folder), retail.FEED_PLAN, satellite)
+    observed = candidates(spread(read_feed(spark, folder)), retail.FEED_PLAN, satellite)
     inserts = merge_versions(stored, observed, satellite.key).where("action = 'insert'")
     delta = inserts.drop("load_end_date", "action")
-    return Warehouse.at(spark, target).publish(f"{satellite.name}_delta", delta)
+    return Warehouse.at(spark, target).replace(f"{satellite.name}_delta", delta)
 
 
 def sat_customer_location_merge(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
@@ -206,7 +216,7 @@ def sat_customer_location_merge(spark: SparkSession, folder: str, target: str =
 
 
 def sat_order_product_merge(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
-    """Merge new and corrected measures into their history; list the versions inserted or closed."""
+    """Merge new and corrected measures into their history and list the inserts and closures."""
     satellite = retail.SAT_ORDER_PRODUCT
     written = _merge_feed(spark, folder, target, satellite)[satellite]
     values = [name for name in satellite.columns if name not in satellite.primary_key]
@@ -214,28 +224,36 @@ def sat_order_product_merge(spark: SparkSession, folder: str, target: str = "")
 
 
 def sat_product_backfill(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
-    """Fit late deliveries into the product history and return the histories that were rewritten."""
+    """Fit late deliveries into the product history and return the rewritten histories."""
     stored, warehouse = Vault.from_folder(spark, folder), Warehouse.at(spark, target)
     return backfill(read_feed(spark, folder), stored, warehouse, retail.SAT_PRODUCT)
 
 
 def sat_order_dates_load(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
     """Load a new satellite of order and ship dates, which is declared and needs no load code."""
-    warehouse = Warehouse.at(spark, target)
-    merge_into(warehouse, read_feed(spark, folder), retail.FEED_PLAN.into(extensions.SAT_ORDER_DATES))
-    return warehouse.read(extensions.SAT_ORDER_DATES.name)
+    satellite, warehouse = extensions.SAT_ORDER_DATES, Warehouse.at(spark, target)
+    merge_into(warehouse, read_feed(spark, folder), retail.FEED_PLAN.into(satellite))
+    return warehouse.read(satellite.name)
+
+
+def sat_order_customer_periods_load(
+    spark: SparkSession, folder: str, target: str = ""
+) -> DataFrame:
+    """Load a new satellite that tells from when to when an order belonged to which customer."""
+    periods = extensions.order_customer_periods(spread(read_feed(spark, folder)))
+    return Warehouse.at(spark, target).replace("sat_order_customer_periods", periods)
 
 
 def link_customer_product_load(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
     """Derive a new link, customer bought product, from the two stored links."""
     links = extensions.customer_product_links(Vault.from_folder(spark, folder))
-    return Warehouse.at(spark, target).publish(extensions.LINK_CUSTOMER_PRODUCT.name, links)
+    return Warehouse.at(spark, target).replace(extensions.LINK_CUSTOMER_PRODUCT.name, links)
 
 
 def customer_same_as(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
     """Link the ids under which one buyer is registered to a master id, also through chains."""
     same_as = extensions.customer_same_as(read_feed(spark, folder))
-    return Warehouse.at(spark, target).publish("link_customer_same_as", same_as)
+    return Warehouse.at(spark, target).replace("link_customer_same_as", same_as)
 
 
 def declared_model_load(
@@ -251,12 +269,13 @@ def declared_model_load(
 
 
 def vault_deploy(spark: SparkSession, folder: str, target: str = "", schema: str = "") -> DataFrame:
-    """Deploy the stored vault to a catalog schema, by default a new one, and describe its tables."""
-    return deploy(
+    """Deploy the stored vault to a catalog schema, by default a new one, and describe it."""
+    deployed = deploy(
         Vault.from_folder(spark, folder),
         schema or f"vault_{uuid.uuid4().hex}",
         target or scratch_folder(spark, "deployment"),
     )
+    return describe_tables(deployed, retail.TABLES)
 
 
 def _extract_vault(spark: SparkSession, folder: str, target: str, tables: Sequence[Table]) -> Vault:

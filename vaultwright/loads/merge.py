@@ -9,9 +9,13 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from vaultwright.loads.rejects import keep_rejects, rejects
-from vaultwright.loads.tables import merged_keys, new_keys, observations
+from vaultwright.loads.rejects import rejects
+from vaultwright.loads.tables import candidates, merged_keys, new_keys
+from vaultwright.operators.frames import union_all
+from vaultwright.operators.joins import lookup_join
+from vaultwright.operators.sizing import spread
 from vaultwright.operators.versions import merge_versions
 from vaultwright.plans.load_plan import LoadPlan
 from vaultwright.plans.model import Satellite, Table
@@ -38,9 +42,9 @@ def merge_into(
     Returns:
         Per table, the rows written, with an `action` of 'insert', 'close' or 'keep'.
     """
-    target.create({table.name: table.columns for table in plan.tables})
-    loads = [partial(merge_table, target, rows, plan, table, stored=stored) for table in plan.tables]
-    logs = [partial(keep_rejects, target, *side_table) for side_table in rejects(rows, plan).items()]
+    logs = [partial(_keep_rejects, target, *side_table) for side_table in rejects(rows, plan).items()]
+    rows = spread(rows) if len(plan.tables) == 1 else rows
+    loads = [partial(merge_table, target, rows, plan, table, stored) for table in plan.tables]
     return dict(zip(plan.tables, run_together(target.spark, loads + logs)))
 
 
@@ -49,41 +53,47 @@ def merge_table(
     rows: DataFrame,
     plan: LoadPlan,
     table: Table,
-    *steps: str,
     stored: Vault | None = None,
+    step: str = "",
 ) -> DataFrame:
-    """Load one table in one atomic update that records `steps` as done.
+    """Load one table in one atomic write. It needs no other table, so any order of loads will do.
 
     The first load writes the whole table. Later ones write only new hub and link rows, or the
     histories of the satellite keys that the source mentions.
     """
-    is_first = not target.is_written(table.name)
-    before = stored if is_first and stored else Vault.from_warehouse(target)
-    with target.update(*steps) as update:
-        if not isinstance(table, Satellite):
-            build = merged_keys if is_first else new_keys
-            return update.append(table.name, build(rows, plan, table, before.stored(table)), "action")
-        observed = observations(rows, plan, table)
-        versions = before.stored(table)
-        if not is_first:
-            mentioned = observed.select(table.key).distinct()
-            versions = before.join(table, versions, mentioned, table.key, "left_semi")
-        merged = merge_versions(versions, observed, table.key)
-        return update.patch(table.name, merged, table.key, "action")
+    target.create(table.name, table.schema)
+    is_first = not target.writes(table.name)
+    before = stored.stored(table) if is_first and stored else target.read(table.name)
+    arriving = candidates(rows, plan, table)
+    if not isinstance(table, Satellite):
+        merge = merged_keys if is_first else new_keys
+        return target.append(table.name, merge(before, arriving, table), step, tag="action")
+    if not is_first:
+        before = lookup_join(before, arriving.select(table.key).distinct(), table.key, "left_semi")
+    return target.upsert(table.name, merge_versions(before, arriving, table.key), step, tag="action")
 
 
 def require_nothing_to_merge(vault: Vault, rows: DataFrame, plan: LoadPlan) -> None:
-    """Rehearse a merge without writing, and raise if it would insert any row."""
-
-    def would_insert(table: Table) -> int:
-        if not isinstance(table, Satellite):
-            return new_keys(rows, plan, table, vault.stored(table)).count()
-        compared = [*table.primary_key, "hash_diff"]
-        versions = vault.stored(table).select(*compared, "load_end_date")
-        observed = observations(rows, plan, table).select(*compared, "precedence")
-        return merge_versions(versions, observed, table.key).where("action = 'insert'").count()
-
-    counts = run_together(vault.spark, [partial(would_insert, table) for table in plan.tables])
-    pending = {table.name: count for table, count in zip(plan.tables, counts) if count}
-    if pending:
+    """Rehearse a merge on keys and fingerprints alone, and raise if it would insert any row."""
+    arriving = Vault(vault.spark, partial(candidates, rows, plan))
+    keyed = [table for table in plan.tables if not isinstance(table, Satellite)]
+    identity = ("table_name", "hash_key")
+    inserts = []
+    if keyed:
+        both = union_all([vault.stacked(keyed, "load_date"), arriving.stacked(keyed)])
+        known = both.groupBy(*identity).agg(F.count("load_date").alias("stored_rows"))
+        inserts.append(known.where("stored_rows = 0").select("table_name"))
+    if plan.satellites:
+        versions = merge_versions(
+            vault.stacked(plan.satellites, "load_date", "load_end_date", "hash_diff"),
+            arriving.stacked(plan.satellites, "load_date", "hash_diff", "precedence"),
+            *identity,
+        )
+        inserts.append(versions.where("action = 'insert'").select("table_name"))
+    if pending := dict(union_all(inserts).groupBy("table_name").count().collect()):
         raise LoadCheckError(f"merging {plan.name} again would still insert rows: {pending}")
+
+
+def _keep_rejects(target: Warehouse, table: str, rows: DataFrame) -> None:
+    """Append rows to a side table, except those that an earlier load has put there."""
+    target.append(table, rows.exceptAll(target.read(table)) if target.exists(table) else rows)

@@ -4,51 +4,45 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from vaultwright.functions.numbers import conversion_sql
-from vaultwright.functions.text import faults_sql
-from vaultwright.operators.joins import lookup_join
+from vaultwright.functions.columns import any_of, names_where
+from vaultwright.functions.numbers import convert
 from vaultwright.plans.load_plan import LoadPlan
-from vaultwright.plans.model import LOAD_DATE, key_attributes
-from vaultwright.sources.warehouse import Warehouse
+from vaultwright.plans.model import LOAD_DATE
 
 
 def rejects(rows: DataFrame, plan: LoadPlan) -> dict[str, DataFrame]:
-    """The source rows for each side table, unchanged, with the `faulty_columns` that put them there.
+    """The source rows for each side table, unchanged but for a list of their `faulty_columns`.
 
     A quarantined row lacks a key. It is skipped by the tables that need this key and still loaded
-    into the others. An unreadable value is loaded as null.
+    into the others. An unreadable value is loaded as null, and its row is logged.
     """
-    required = {LOAD_DATE, *(column for table in plan.tables for column in key_attributes(table))}
-    missing = {column.name: f"{plan.source_sql(column)} IS NULL" for column in required}
-
-    unreadable = {}
-    for table in plan.tables:
-        for column in table.attributes:
-            if column.type == "string":
-                continue
-            given = plan.source_sql(column)
-            [(_, given_type)] = rows.selectExpr(given).dtypes
-            if given_type != column.type:
-                value = conversion_sql(given, given_type, column.type)
-                unreadable[column.name] = f"({given} IS NOT NULL AND {value} IS NULL)"
-
-    side_tables = {plan.quarantine_table: missing, plan.unreadable_table: unreadable}
-    return {name: _faulty(rows, checks) for name, checks in side_tables.items() if checks}
-
-
-def keep_rejects(target: Warehouse, table: str, rows: DataFrame, *steps: str) -> None:
-    """Append rows to a side table, except those that an earlier load has put there."""
-    if target.is_written(table):
-        digest = "sha2(to_json(struct(*)), 256) AS _digest"
-        known = target.read(table).select(*rows.columns).selectExpr(digest).distinct()
-        unknown = lookup_join(rows.selectExpr("*", digest), known, "_digest", "left_anti")
-        rows = unknown.drop("_digest")
-    with target.update(*steps) as update:
-        update.append(table, rows)
-
-
-def _faulty(rows: DataFrame, checks: Mapping[str, str]) -> DataFrame:
-    faulty = rows.where(" OR ".join(checks[name] for name in sorted(checks)))
-    return faulty.selectExpr("*", f"{faults_sql(checks)} AS faulty_columns")
+    side_tables = {
+        plan.quarantine_table: _missing_ids(plan),
+        plan.unreadable_table: _unreadable_values(rows, plan),
+    }
+    return {name: _faulty_rows(rows, faults) for name, faults in side_tables.items() if faults}
+
+
+def _missing_ids(plan: LoadPlan) -> dict[str, Column]:
+    required = {LOAD_DATE, *(each for table in plan.tables for each in table.ids)}
+    return {each.name: F.isnull(plan.source(each)) for each in required}
+
+
+def _unreadable_values(rows: DataFrame, plan: LoadPlan) -> dict[str, Column]:
+    attributes = {each for table in plan.tables for each in table.attributes}
+    typed = {each: plan.source(each) for each in attributes if each.type != StringType()}
+    faults = {}
+    for (attribute, value), given in zip(typed.items(), rows.select(*typed.values()).schema):
+        if given.dataType != attribute.type:
+            converted = convert(value, given.dataType, attribute.type)
+            faults[attribute.name] = F.isnotnull(value) & F.isnull(converted)
+    return faults
+
+
+def _faulty_rows(rows: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
+    faults = {name: faults[name] for name in sorted(faults)}
+    return rows.where(any_of(faults.values())).withColumn("faulty_columns", names_where(faults))

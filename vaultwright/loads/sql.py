@@ -92,10 +92,12 @@ EXTRACT_HASH_KEYS = f"""
     FROM {KEYED_EXTRACT}
 """
 
-EXTRACT_ROW_NUMBERS = f"""
-    SELECT row_id, ship_mode, segment, country, city, state, postal_code, region, category,
-        sub_category, sales, quantity, discount, profit
-    FROM {KEYED_EXTRACT}
+EXTRACT_ROW_NUMBERS = """
+    SELECT row_number() OVER (
+        ORDER BY ship_mode, segment, country, city, state, postal_code, region, category,
+            sub_category, sales, quantity, discount, profit
+    ) AS row_id, *
+    FROM sales_extract
 """
 
 EXTRACT_HUB_CUSTOMER = _extract_hub("customer")
@@ -204,6 +206,8 @@ FEED_VAULT_INITIAL_LOAD = union(
     ]
 )
 
+FEED_RUN_LOAD = FEED_VAULT_INITIAL_LOAD
+
 FEED_VAULT_MERGE = union(
     [
         f"""SELECT '{table}' AS table_name, count(*) AS inserted_rows, 0 AS closed_rows
@@ -272,6 +276,20 @@ SAT_ORDER_DATES_LOAD = f"""
     SELECT {VERSION_COLUMNS} FROM {merged_history("hub_order_id", ["order_date", "ship_date"])}
 """
 
+SAT_ORDER_CUSTOMER_PERIODS_LOAD = f"""
+    WITH observed AS (
+        SELECT link_order_customer_id, hub_order_id, hub_customer_id, load_date
+        FROM {KEYED_FEED} WHERE link_order_customer_id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY hub_order_id, load_date ORDER BY row_id DESC) = 1
+    ), handovers AS (
+        SELECT * FROM observed
+        QUALIFY hub_customer_id IS DISTINCT FROM
+            lag(hub_customer_id) OVER (PARTITION BY hub_order_id ORDER BY load_date)
+    )
+    SELECT *, lead(load_date) OVER (PARTITION BY hub_order_id ORDER BY load_date) AS load_end_date
+    FROM handovers
+"""
+
 LINK_CUSTOMER_PRODUCT_LOAD = f"""
     SELECT {hashed("hub_customer_id", "hub_product_id")} AS link_customer_product_id,
         hub_customer_id, hub_product_id, min(greatest(c.load_date, p.load_date)) AS load_date,

@@ -2,95 +2,63 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from vaultwright.functions.hashing import hash_key_sql
-from vaultwright.functions.numbers import conversion_sql
+from vaultwright.functions.numbers import convert
 from vaultwright.operators.frames import first_per_key, union_all
-from vaultwright.operators.sizing import spread
 from vaultwright.plans.load_plan import LoadPlan
-from vaultwright.plans.model import (
-    LOAD_DATE,
-    RECORD_SOURCE,
-    Hub,
-    Link,
-    Satellite,
-    Table,
-    attribute_names,
-    key_attributes,
-    key_sql,
-)
-
-
-def new_keys(rows: DataFrame, plan: LoadPlan, table: Hub | Link, stored: DataFrame) -> DataFrame:
-    """One hub or link row, with the `action` 'insert', for each key that `stored` lacks."""
-    firsts = _first_sightings(_sightings(rows, plan, table), table)
-    unseen = firsts.join(stored.select(table.key), table.key, "left_anti")
-    return unseen.selectExpr(*table.columns, "'insert' AS action")
-
-
-def merged_keys(rows: DataFrame, plan: LoadPlan, table: Hub | Link, stored: DataFrame) -> DataFrame:
-    """`new_keys` together with each stored row, once and with the `action` 'keep'."""
-    firsts = _first_sightings(union_all([stored, _sightings(rows, plan, table)]), table)
-    return firsts.selectExpr(*table.columns, "if(precedence IS NULL, 'keep', 'insert') AS action")
+from vaultwright.plans.model import LOAD_DATE, RECORD_SOURCE, Hub, Link, Satellite, Table
 
 
-def observations(rows: DataFrame, plan: LoadPlan, satellite: Satellite) -> DataFrame:
-    """What the source rows say about a satellite's keys, in the form `merge_versions` takes."""
-    parts = {f"_part_{index}": sql for index, sql in enumerate(plan.fingerprint_parts(satellite))}
-    values = _source_values(rows, plan, satellite, [f"{sql} AS {name}" for name, sql in parts.items()])
-    return values.selectExpr(
-        f"{key_sql(satellite)} AS {satellite.key}",
-        f"{hash_key_sql(*parts)} AS hash_diff",
-        *_typed_values(values, satellite),
-    )
+def source_values(rows: DataFrame, plan: LoadPlan, table: Table) -> DataFrame:
+    """The values that a table needs, under their vault names, from the rows that have its key."""
+    required = [*table.ids, LOAD_DATE]
+    needed = {each.name: plan.source(each) for each in (*required, *table.attributes, RECORD_SOURCE)}
+    if isinstance(table, Satellite):
+        needed["fingerprint_input"] = plan.fingerprint_input(table)
+        needed["precedence"] = plan.precedence(table)
+    values = rows.select(*needed.values()).toDF(*needed)
+    return values.dropna(subset=[each.name for each in required])
 
 
-def _sightings(rows: DataFrame, plan: LoadPlan, table: Hub | Link) -> DataFrame:
-    values = _source_values(rows, plan, table)
-    keys = [f"{key_sql(keyed)} AS {keyed.key}" for keyed in (table, *table.parents)]
-    return values.selectExpr(*keys, *_typed_values(values, table))
+def with_hashes(values: DataFrame, table: Table) -> DataFrame:
+    """Turn `source_values` into candidate rows: hash the keys and give the values their types."""
+    derived = {table.key: table.key_from_ids()}
+    if isinstance(table, Satellite):
+        derived["hash_diff"] = F.md5("fingerprint_input")
+        columns = [*(name for name in table.columns if name != "load_end_date"), "precedence"]
+    else:
+        derived.update({hub.key: hub.key_from_ids() for hub in table.parents})
+        columns = table.columns
+    for each in (*table.attributes, LOAD_DATE, RECORD_SOURCE):
+        given = values.schema[each.name].dataType
+        if given != each.type:
+            derived[each.name] = convert(F.col(each.name), given, each.type)
+    return values.withColumns(derived).select(*columns)
 
 
-def _first_sightings(sightings: DataFrame, table: Hub | Link) -> DataFrame:
-    order = ["precedence", "load_date", "record_source", *attribute_names(table)]
-    return first_per_key(sightings, [table.key], order)
+def candidates(rows: DataFrame, plan: LoadPlan, table: Table) -> DataFrame:
+    """A candidate table row for every source row that has the table's key.
 
+    Those of a satellite are observations, in the form that `merge_versions` takes.
+    """
+    return with_hashes(source_values(rows, plan, table), table)
 
-def _source_values(
-    rows: DataFrame, plan: LoadPlan, table: Table, more: Sequence[str] = ()
-) -> DataFrame:
-    """The values that a table needs, under their vault names, from the rows that have its key."""
-    required = [*key_attributes(table), LOAD_DATE]
-    needed = {column.name: column for column in (*required, *table.attributes, RECORD_SOURCE)}
-    values = rows.selectExpr(
-        *[f"{plan.source_sql(column)} AS {name}" for name, column in needed.items()],
-        f"{_precedence_sql(plan, table)} AS precedence",
-        *more,
-    ).where(" AND ".join(f"{column.name} IS NOT NULL" for column in required))
-    return values.distinct() if _values_repeat(plan, table) else spread(values)
-
-
-def _values_repeat(plan: LoadPlan, table: Table) -> bool:
-    """Whether no needed value singles out a source row, so that repeats can go before hashing."""
-    if isinstance(table, Satellite):
-        return plan.sequence is None and _values_repeat(plan, table.parent)
-    return isinstance(table, Hub) or not table.attributes
 
+def first_sightings(sightings: DataFrame, table: Hub | Link) -> DataFrame:
+    """Each key's candidate with the earliest load date, then the least source and spelling."""
+    return first_per_key(sightings, [table.key], ["load_date", "record_source"])
 
-def _precedence_sql(plan: LoadPlan, table: Table) -> str:
-    order = [f"({sql}) IS NULL, {sql}" for sql in plan.prefer.get(table.name, ())]
-    if plan.sequence and isinstance(table, Satellite):
-        order.append(f"~({plan.sequence})")
-    return f"struct({', '.join(order)})" if order else "0"
 
+def new_keys(stored: DataFrame, sightings: DataFrame, table: Hub | Link) -> DataFrame:
+    """The first sighting of each key that `stored` lacks, with the `action` 'insert'."""
+    unseen = first_sightings(sightings, table).join(stored.select(table.key), table.key, "left_anti")
+    return unseen.withColumn("action", F.lit("insert"))
 
-def _typed_values(values: DataFrame, table: Table) -> list[str]:
-    given = dict(values.dtypes)
-    typed = [
-        f"{conversion_sql(column.name, given[column.name], column.type)} AS {column.name}"
-        for column in (*table.attributes, LOAD_DATE, RECORD_SOURCE)
-    ]
-    return [*typed, "precedence"]
+
+def merged_keys(stored: DataFrame, sightings: DataFrame, table: Hub | Link) -> DataFrame:
+    """`new_keys` together with each stored row, once and with the `action` 'keep'."""
+    both = union_all([stored, sightings.withColumn("action", F.lit("insert"))])
+    firsts = first_per_key(both, [table.key], ["action", "load_date", "record_source"])
+    return firsts.fillna({"action": "keep"})

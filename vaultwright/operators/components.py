@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultwright.operators.frames import union_all
+from vaultwright.functions.columns import stack
 from vaultwright.operators.joins import lookup_join
 from vaultwright.session import materialize
 
@@ -20,55 +20,61 @@ def group_by_shared_traits(traits: DataFrame) -> DataFrame:
         One row per member: `member`, `master` (the least member of its group) and `group_size`.
     """
     traits = materialize(traits.select("member", "trait").distinct(), "traits")
-    held = traits.where("trait IS NOT NULL")
-    shared = held.groupBy("trait").agg(F.expr("min(member) AS other"), F.expr("count(*) AS holders"))
-    ties = lookup_join(held, shared.where("holders > 1"), "trait").where("member != other")
-    roots = _component_roots(ties.selectExpr("member AS node", "other"))
+    held = traits.where(F.isnotnull("trait"))
+    shared = (
+        held.groupBy("trait")
+        .agg(F.min("member").alias("other"), F.count("*").alias("holders"))
+        .where("holders > 1")
+    )
+    ties = lookup_join(held, shared, "trait").where("member != other")
+    roots = _component_roots(ties.select("member", "other"))
 
-    groups = roots.groupBy("root").agg(F.expr("min(node) AS master"), F.expr("count(*) AS size"))
-    matched = lookup_join(roots, groups, "root").selectExpr("node AS member", "master", "size")
+    groups = roots.groupBy("root").agg(F.min("member").alias("master"), F.count("*").alias("size"))
+    matched = lookup_join(roots, groups, "root")
     members = traits.select("member").distinct()
-    return members.join(matched, "member", "left").selectExpr(
-        "member", "coalesce(master, member) AS master", "coalesce(size, 1L) AS group_size"
+    return members.join(matched, "member", "left").select(
+        "member",
+        F.coalesce("master", "member").alias("master"),
+        F.coalesce("size", F.lit(1)).alias("group_size"),
     )
 
 
 def _component_roots(edges: DataFrame) -> DataFrame:
-    """Give every end of the (`node`, `other`) edges a `root` that its whole component shares.
+    """Give every end of the (`member`, `other`) edges a `root` that its whole component shares.
 
     This is randomized contraction (Boegeholz, Brand and Todor, ICDE 2020). In each pass every node
     moves to whichever of itself and its neighbors hashes lowest. A constant share of the nodes is
     expected to go, whatever the graph's shape, and finished components drop out of later passes.
     """
-    moves: list[DataFrame] = []
-    edges = materialize(edges.distinct(), "edges")
+    passes: list[DataFrame] = []
+    edges = materialize(edges, "edges")
     while not edges.isEmpty():
-        move = materialize(_lowest_neighbors(edges, seed=len(moves)), "moves")
-        moves.append(move)
-        edges = materialize(_contract(edges, move), "edges")
-    if not moves:
-        return edges.selectExpr("node", "other AS root")
+        moves = materialize(_lowest_neighbors(edges, seed=len(passes)), "moves")
+        passes.append(moves)
+        edges = materialize(_contract(edges, moves), "edges")
+    if not passes:
+        return edges.toDF("member", "root")
 
-    roots = moves.pop()
-    for move in reversed(moves):
-        later = roots.selectExpr("node AS root", "root AS final_root")
-        followed = lookup_join(move, later, "root", "left")
-        roots = materialize(followed.selectExpr("node", "nvl(final_root, root) AS root"), "roots")
-    return roots
+    roots = passes.pop()
+    for moves in reversed(passes):
+        followed = lookup_join(moves, roots.toDF("root", "final_root"), "root", "left")
+        roots = followed.select("member", F.coalesce("final_root", "root").alias("root"))
+    return materialize(roots, "roots")
 
 
 def _lowest_neighbors(edges: DataFrame, seed: int) -> DataFrame:
-    both_ways = union_all([edges, edges.selectExpr("other AS node", "node AS other")])
-    own, others = (f"struct(xxhash64({seed}, {end}) AS draw, {end} AS id)" for end in edges.columns)
-    return both_ways.groupBy("node").agg(F.expr(f"min(least({own}, {others})).id AS root"))
+    def drawn(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), node).alias("draw"), F.col(node).alias("node"))
+
+    lower_end = F.least(drawn("member"), drawn("other")).alias("lower_end")
+    ends = edges.select(lower_end, stack([{"member": "member"}, {"member": "other"}]))
+    return ends.groupBy("member").agg(F.min("lower_end")["node"].alias("root"))
 
 
-def _contract(edges: DataFrame, move: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, moves: DataFrame) -> DataFrame:
     moved = edges
-    for end in edges.columns:
-        target = move.selectExpr(f"node AS {end}", f"root AS {end}_root")
-        moved = lookup_join(moved, target, end, profile=edges)
-    apart = moved.where("node_root != other_root")
-    return apart.selectExpr(
-        "least(node_root, other_root) AS node", "greatest(node_root, other_root) AS other"
-    ).distinct()
+    for end in ("member", "other"):
+        moved = lookup_join(moved, moves.toDF(end, f"{end}_root"), end, profile=edges)
+    ends = ("member_root", "other_root")
+    apart = moved.where("member_root != other_root")
+    return apart.select(F.least(*ends).alias("member"), F.greatest(*ends).alias("other")).distinct()

@@ -1,12 +1,15 @@
-"""Small helpers for combining and reducing DataFrames."""
+"""Combining frames and reducing them to one row per key.
+
+The reductions are aggregates rather than windows, so a hot key shrinks to one row per input
+partition before the shuffle.
+"""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,39 +18,18 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda done, more: done.unionByName(more, allowMissingColumns=True), frames)
 
 
-def label_rows(spark: SparkSession, labels: Sequence[Mapping[str, str]]) -> DataFrame:
-    """One row of text columns per mapping.
-
-    Added to the input of an aggregate, these rows keep a group in a report when it has no data.
-    """
-    fields = ", ".join(f"{name}: string" for name in labels[0])
-    parsed = F.from_json(F.lit(json.dumps(labels)), f"array<struct<{fields}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(parsed))
-
-
-def unpivot_sql(rows: Iterable[Mapping[str, str]]) -> str:
-    """SQL that turns each input row into several, one per mapping of column names to SQL."""
-    rows = list(rows)
-    values = ", ".join(row[name] for row in rows for name in rows[0])
-    return f"stack({len(rows)}, {values}) AS ({', '.join(rows[0])})"
-
-
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's row with the least values of the `order` expressions, nulls first.
+    """Each key's row with the least values in the `order` columns, nulls first.
 
-    This is an aggregate, so a hot key shrinks to one row per input partition before the shuffle.
+    The remaining columns break ties, so the choice never depends on the order of the rows.
     """
-    return _extreme_per_key("min_by", rows, keys, order)
-
-
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's row with the greatest values of the `order` expressions."""
-    return _extreme_per_key("max_by", rows, keys, order)
+    rest = [name for name in rows.columns if name not in keys and name not in order]
+    first = F.min(F.struct(*order, *rest)).alias("first")
+    unpacked = [name if name in keys else f"first.{name}" for name in rows.columns]
+    return rows.groupBy(*keys).agg(first).select(*unpacked)
 
 
-def _extreme_per_key(
-    function: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    others = ", ".join(name for name in rows.columns if name not in keys)
-    chosen = F.expr(f"{function}(struct({others}), struct({', '.join(order)})) AS chosen")
-    return rows.groupBy(*keys).agg(chosen).selectExpr(*keys, "chosen.*")
+def latest_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """Each key's row with the greatest `load_date`. Rows equal in both must be copies."""
+    latest = [F.max_by(name, "load_date").alias(name) for name in rows.columns if name != key]
+    return rows.groupBy(key).agg(*latest)

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vaultwright.functions.columns import timestamp
 from vaultwright.operators.sizing import is_small, shuffle_partitions, stored_bytes
 
-PROFILE_BYTES = 8 * 1024 * 1024
+LOOKUP_JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
+SAMPLE_BYTES = 8 * 1024 * 1024
 MIN_HOT_ROWS = 1_000
 MAX_HOT_KEYS = 1_000
+SALTS_PER_TASK = 16
 MAX_FILTER_KEYS = 1_000
 
 
@@ -23,55 +27,60 @@ def lookup_join(
     how: str = "inner",
     *,
     profile: DataFrame | None = None,
-    spread_by: Sequence[str] | None = None,
+    salt_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Give the result of `facts.join(lookup, on, how)` without sending a hot key to one task.
 
     A lookup whose inputs fit the broadcast threshold is broadcast. Otherwise the facts of each hot
-    key are salted over all tasks, and only those keys' lookup rows are replicated.
+    key are salted over many tasks, and only those keys' lookup rows are replicated.
 
     Args:
         facts: the side with many rows per key.
         lookup: the side with few; it must not be larger than the tables it is derived from.
         on: the join columns.
-        how: inner, left, left_semi or left_anti.
+        how: one of `LOOKUP_JOIN_TYPES`.
         profile: a cheaper frame with the facts' key frequencies, usually their base table.
-        spread_by: columns that tell facts of one key apart; all columns by default. The salt is
-            a hash of these, so a retried task sends every row to the same place.
+        salt_by: columns that tell facts of one key apart; all columns by default. The salt is a
+            hash of these, so a retried task sends every row to the same place.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
+    if how not in LOOKUP_JOIN_TYPES:
         raise ValueError(f"a lookup join cannot be of type {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
 
-    hot = hot_key_hashes(facts if profile is None else profile, keys)
-    if not hot:
+    salts = salts_per_key(facts if profile is None else profile, keys)
+    if salts is None:
         return facts.join(lookup, keys, how)
 
-    salts = 4 * shuffle_partitions(facts.sparkSession)
-    is_hot = F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{key}L' for key in hot)})")
-    salt = F.pmod(F.xxhash64(*(spread_by or facts.columns)), F.lit(salts)).cast("int")
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    salted = facts.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-    replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*(salt_by or facts.columns)), salts))
+    replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The xxhash64 of each key that holds over half of one shuffle task's fair share of rows.
+def salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Into how many parts to split the rows of each key, or None if no key is hot.
 
-    Frequencies are estimated from a sample. They decide how evenly a join is spread, never what
-    it returns. A key left out by `MAX_HOT_KEYS` holds under a thousandth of the rows.
+    A key is hot if it holds over half of one shuffle task's fair share, and is then split in
+    proportion to its rows. Frequencies are estimated from a sample: they decide how evenly work is
+    spread, never its result. A key beyond `MAX_HOT_KEYS` holds under a thousandth of the rows.
     """
     size = stored_bytes(rows)
-    fraction = PROFILE_BYTES / size if PROFILE_BYTES < size < math.inf else 1.0
-    sample = rows.select(*keys).sample(fraction, seed=0)
-    counts = sample.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
-    frequent = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-    fair_share = frequent.pop(None, 0) / shuffle_partitions(rows.sparkSession)
-    threshold = max(fair_share / 2, MIN_HOT_ROWS * fraction)
-    return [key for key, count in frequent.items() if count > threshold]
+    fraction = SAMPLE_BYTES / size if SAMPLE_BYTES < size < math.inf else 1.0
+    key_hash = F.xxhash64(*keys)
+    sample = rows.select(key_hash.alias("key")).sample(fraction, seed=0)
+    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+
+    fair_share = counts.pop(None, 0) / shuffle_partitions(rows.sparkSession)
+    hot = {
+        key: math.ceil(SALTS_PER_TASK * count / fair_share)
+        for key, count in counts.items()
+        if count > max(fair_share / 2, MIN_HOT_ROWS * fraction)
+    }
+    if not hot:
+        return None
+    salts = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    return F.when(key_hash.isin(*hot), F.element_at(salts, key_hash)).otherwise(1)
 
 
 def restrict_to_keys(tables: Sequence[DataFrame], wanted: DataFrame, key: str) -> list[DataFrame]:
@@ -81,8 +90,9 @@ def restrict_to_keys(tables: Sequence[DataFrame], wanted: DataFrame, key: str) -
     one is matched by a semi-join.
     """
     keys = wanted.select(key).distinct()
-    values = [row[0] for row in keys.take(MAX_FILTER_KEYS + 1)]
-    if len(values) <= MAX_FILTER_KEYS:
-        is_wanted = F.col(key).isin(values)
-        return [table.where(is_wanted) for table in tables]
-    return [lookup_join(table, keys, key, "left_semi") for table in tables]
+    values = [row[key] for row in keys.take(MAX_FILTER_KEYS + 1)]
+    if len(values) > MAX_FILTER_KEYS:
+        return [lookup_join(table, keys, key, "left_semi") for table in tables]
+    literals = [timestamp(value) if isinstance(value, datetime) else value for value in values]
+    is_wanted = F.col(key).isin(literals)
+    return [table.where(is_wanted) for table in tables]

@@ -1,4 +1,9 @@
-"""Gapless row numbers in sort order, without a window over the whole table."""
+"""Gapless row numbers, without a window over the whole table.
+
+The rows are written once with their place in their partition, which fixes the numbers even if tasks
+run again. Only one count per partition is collected, to turn the places into numbers. Tables must
+come in the same order whenever a task reads them, as they do from files.
+"""
 
 from __future__ import annotations
 
@@ -7,28 +12,39 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultwright.operators.sizing import spread
 from vaultwright.session import materialize
 
-# monotonically_increasing_id() keeps the row's index in its lower 33 bits, the partition above.
+# monotonically_increasing_id() keeps a row's index in its lower 33 bits and the partition above.
 INDEX_BITS = 33
 
 
-def number_rows(rows: DataFrame, name: str = "row_id") -> DataFrame:
-    """Put a number from 1 to N before each row, following all columns, ascending with nulls last.
+def number_rows(table: DataFrame) -> DataFrame:
+    """Put a `row_id` from 1 to N before each row, in the order the table is read, without a sort."""
+    return _numbered(spread(_with_places(table)))
+
 
-    The numbers depend on content alone, and equal rows get consecutive ones. One range shuffle
-    sorts the rows; the input partition is the last sort key, so that a large group of equal rows
-    is split over several ranges. The sorted rows are written once, which fixes their places even
-    if tasks run again. Only one count per range is collected, to shift each range's places.
+def number_rows_by_content(table: DataFrame) -> DataFrame:
+    """`number_rows` in the order of all columns, ascending with nulls last.
+
+    Equal rows get consecutive numbers. Their place in the table is the last sort key, so that a
+    large group of them is split over several ranges of the sort.
     """
-    order = [F.asc_nulls_last(column) for column in rows.columns]
-    ordered = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin")
-    placed = ordered.drop("_origin").withColumn("_place", F.monotonically_increasing_id())
-    placed = materialize(placed, "numbered")
+    order = [F.asc_nulls_last(name) for name in table.columns]
+    return _numbered(_with_places(_with_places(table).orderBy(*order, "_place")))
 
-    range_index = f"CAST(shiftright(_place, {INDEX_BITS}) AS INT)"
-    sizes = dict(placed.groupBy(F.expr(range_index)).count().collect())
-    firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    first_number = f"array({', '.join(f'{first}L' for first in firsts)})[{range_index}]"
-    number = F.expr(f"{first_number} + (_place & {2**INDEX_BITS - 1}L)")
-    return placed.select(number.alias(name), *rows.columns)
+
+def _with_places(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_place", F.monotonically_increasing_id())
+
+
+def _numbered(placed: DataFrame) -> DataFrame:
+    placed = materialize(placed, "numbered")
+    partition = F.shiftright("_place", INDEX_BITS).cast("int")
+    index = F.col("_place").bitwiseAND(2**INDEX_BITS - 1)
+
+    sizes = dict(placed.groupBy(partition).count().collect())
+    earlier_sizes = (sizes.get(earlier, 0) for earlier in range(max(sizes, default=0)))
+    first_numbers = F.lit(list(accumulate(earlier_sizes, initial=1)))
+    row_id = F.get(first_numbers, partition) + index
+    return placed.select(row_id.alias("row_id"), "*").drop("_place")

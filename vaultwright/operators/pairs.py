@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultwright.operators.joins import lookup_join
-from vaultwright.session import materialize
+from vaultwright.operators.sizing import shuffle_partitions
+from vaultwright.session import materialize, run_together
 
 ITEMS_PER_BLOCK = 500
 
@@ -23,51 +24,57 @@ def frequent_pairs(memberships: DataFrame) -> DataFrame:
         `item_a` < `item_b`, `together`, `baskets_a`, `baskets_b` and `lift`.
     """
     members = materialize(memberships.select("basket", "item").distinct(), "baskets")
-    sizes = members.groupBy("basket").agg(F.expr("count(*) AS size"))
+    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     items = (
         lookup_join(members, sizes, "basket")
         .groupBy("item")
-        .agg(F.expr("count(*) AS baskets"), F.expr("max(struct(size, basket)) AS largest"))
+        .agg(F.count("*").alias("baskets"), F.max(F.struct("size", "basket")).alias("largest"))
     )
-    prefixes = lookup_join(members, items, "item").where("basket != largest.basket")
-    prefixes = prefixes.selectExpr("basket", "struct(item, baskets, largest) AS entry")
+    entries = (
+        lookup_join(members, items, "item")
+        .where("basket != largest.basket")
+        .select("basket", F.struct("item", "baskets", "largest").alias("entry"))
+    )
+    prefixes, all_baskets = run_together(
+        members.sparkSession, [lambda: materialize(entries, "prefixes"), sizes.count]
+    )
+    candidates = _pairs_in_blocks(prefixes).groupBy("a", "b").count()
 
-    # Only the smaller of the two left-out baskets can hold both items, so one probe completes the count.
-    candidates = (
-        _pairs_in_blocks(materialize(prefixes, "prefixes"))
-        .selectExpr(
-            "a.item AS item_a",
-            "b.item AS item_b",
-            "a.baskets AS baskets_a",
-            "b.baskets AS baskets_b",
-            "least(a.largest, b.largest).basket AS basket",
-            "if(a.largest < b.largest, b.item, a.item) AS item",
-        )
-        .groupBy("item_a", "item_b", "baskets_a", "baskets_b", "basket", "item")
-        .count()
+    # Of the two baskets left out only the smaller can hold both items, so one probe is enough.
+    a, b = F.col("a"), F.col("b")
+    probes = candidates.withColumns(
+        {
+            "basket": F.least(a["largest"], b["largest"])["basket"],
+            "item": F.when(a["largest"] < b["largest"], b["item"]).otherwise(a["item"]),
+        }
     )
-    probed = candidates.join(members.selectExpr("*", "1 AS found"), ["basket", "item"], "left")
-    counted = probed.selectExpr(
-        "item_a", "item_b", "count + coalesce(found, 0) AS together", "baskets_a", "baskets_b"
+    probed = probes.join(members.withColumn("found", F.lit(1)), ["basket", "item"], "left")
+    together = F.col("count") + F.zeroifnull("found")
+    lift = together * float(all_baskets) / (a["baskets"].cast("double") * b["baskets"])
+    return (
+        probed.where(together >= 2)
+        .select("a.item", "b.item", together, "a.baskets", "b.baskets", lift)
+        .toDF("item_a", "item_b", "together", "baskets_a", "baskets_b", "lift")
     )
-    lift = f"together * {sizes.count()}D / (CAST(baskets_a AS DOUBLE) * baskets_b) AS lift"
-    return counted.where("together >= 2").selectExpr("*", lift)
 
 
 def _pairs_in_blocks(prefixes: DataFrame) -> DataFrame:
     """Match the entries left in each basket, cut into blocks so that no task gets a long list."""
-    cuts = prefixes.groupBy("basket").count().where("count > 1")
-    cuts = cuts.selectExpr("basket", f"ceil(count / {ITEMS_PER_BLOCK}) AS blocks")
-    blocked = lookup_join(prefixes, cuts, "basket").selectExpr(
-        "*", "pmod(xxhash64(entry.item), blocks) AS block"
-    )
-    lower = blocked.selectExpr(
-        "basket", "entry AS one", "block AS low", "explode(sequence(block, blocks - 1)) AS high"
+    block, blocks = F.col("block"), F.col("blocks")
+    lengths = prefixes.groupBy("basket").count().where("count > 1")
+    cuts = lengths.select("basket", F.ceil(F.col("count") / ITEMS_PER_BLOCK).alias("blocks"))
+    blocked = lookup_join(prefixes, cuts, "basket").withColumn(
+        "block", F.pmod(F.xxhash64("entry.item"), blocks)
     )
-    upper = blocked.selectExpr(
-        "basket", "entry AS other", "explode(sequence(0L, block)) AS low", "block AS high"
-    )
-    met = lower.join(upper.hint("merge"), ["basket", "low", "high"])
-    return met.where("low < high OR one.item < other.item").selectExpr(
-        "least(one, other) AS a", "greatest(one, other) AS b"
+    lower = blocked.select("basket", block, F.explode(F.sequence(block, blocks - 1)), "entry")
+    upper = blocked.select("basket", F.explode(F.sequence(F.lit(0), block)), block, "entry")
+
+    # The task count is fixed because Spark would size tasks by the join's input, not its output.
+    meeting, tasks = ["basket", "low", "high"], shuffle_partitions(prefixes.sparkSession)
+    lower = lower.toDF(*meeting, "one").repartition(tasks, *meeting)
+    upper = upper.toDF(*meeting, "other").repartition(tasks, *meeting)
+    return (
+        lower.join(upper.hint("merge"), meeting)
+        .where("low < high OR one.item < other.item")
+        .select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
     )

@@ -6,6 +6,7 @@ import math
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 UNKNOWN_SIZE = 2**63 - 1
 BYTES_WORTH_A_TASK = 256 * 1024
@@ -28,6 +29,11 @@ def is_small(rows: DataFrame) -> bool:
     return stored_bytes(rows) <= limit
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a join side for broadcast if `is_small`; otherwise the join shuffles."""
+    return F.broadcast(rows) if is_small(rows) else rows
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is cut into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,158 +1,141 @@
 """Window functions over each key's rows in time order, without putting a long history in one task.
 
-Rows are expected to be unique per key and time, so a key has at most as many rows as there are
-distinct times. A warehouse normally has a few thousand load dates, and a plain window per key is
-then safe at any data volume. Where there are very many, time is cut into slices: the window runs
-per key and slice, and a second one over a summary row per slice carries values across the cuts.
+Rows must be unique per key and time, so a key has at most as many rows as there are distinct
+times. A warehouse normally has a few thousand load dates, and a plain window per key is then safe
+at any data volume. Where there are very many, the rows are cut into ranges: the window runs per key
+and range, and a second one over a summary row per range carries values across the cuts.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
 
-from vaultwright.functions.time import microseconds_sql
-from vaultwright.operators.sizing import is_small
+from vaultwright.functions.columns import ColumnOrName
+from vaultwright.operators.sizing import is_small, shuffle_partitions
 from vaultwright.session import materialize
 
-TIMES_PER_SLICE = 100_000
-MAX_SLICES = 4_096
+MAX_WINDOW_ROWS = 50_000
+RANGES_PER_TASK = 4
 
-UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
+@dataclass(frozen=True, eq=False)
+class Neighbor:
+    """A value from the row before (offset -1) or after (offset 1)."""
 
-@dataclass(frozen=True)
-class Scan:
-    """A window function, split into the SQL pieces needed to compute it slice by slice.
-
-    Attributes:
-        within: the function inside a slice, given the window's partitioning and order.
-        summary: an aggregate with all that other slices need to know of this one.
-        across: what a slice takes over from the others, given the summary column and the window.
-        combine: the final value, given the value within the slice and the one taken over.
-    """
+    value: ColumnOrName
+    offset: int
+
+    def over(self, rows: WindowSpec) -> Column:
+        """The result within an ordered window."""
+        return F.lead(self.value, self.offset).over(rows)
+
+    def summarize(self, time: str) -> Column:
+        """All that other ranges need to know of this one."""
+        return F.max_by(self.value, time) if self.offset < 0 else F.min_by(self.value, time)
+
+    def carry(self, summary: str, ranges: WindowSpec) -> Column:
+        """What a range takes over from the summaries of the others."""
+        return F.lead(summary, self.offset).over(ranges)
+
+    def combine(self, own: Column, carried: str) -> Column:
+        """The result over the whole history, given that within the range."""
+        return F.coalesce(own, carried)
+
+
+@dataclass(frozen=True, eq=False)
+class Running:
+    """An aggregate of the rows up to the present one. Its parts match those of `Neighbor`."""
 
-    within: Callable[[str], str]
-    summary: Callable[[str], str]
-    across: Callable[[str, str], str]
-    combine: Callable[[str, str], str]
+    value: ColumnOrName
+    aggregate: Callable[[ColumnOrName], Column]
+    combine: Callable[[Column, str], Column]
 
+    def over(self, rows: WindowSpec) -> Column:
+        return self.aggregate(self.value).over(rows.rowsBetween(Window.unboundedPreceding, 0))
 
-def previous(value: str) -> Scan:
+    def summarize(self, time: str) -> Column:
+        return self.aggregate(self.value)
+
+    def carry(self, summary: str, ranges: WindowSpec) -> Column:
+        return self.aggregate(summary).over(ranges.rowsBetween(Window.unboundedPreceding, -1))
+
+
+def previous(value: ColumnOrName) -> Neighbor:
     """`value` in the key's previous row. It must never be null; wrap it in a struct if it can."""
-    return _neighbor(value, "lag", "max_by")
+    return Neighbor(value, -1)
 
 
-def following(value: str) -> Scan:
+def following(value: ColumnOrName) -> Neighbor:
     """`value` in the key's next row. It must never be null; wrap it in a struct if it can."""
-    return _neighbor(value, "lead", "min_by")
+    return Neighbor(value, 1)
 
 
-def running_min(value: str) -> Scan:
+def running_min(value: ColumnOrName) -> Running:
     """The least `value` in the key's rows up to this one."""
-    return _running(value, "min", lambda own, taken: f"least({own}, {taken})")
+    return Running(value, F.min, F.least)
 
 
-def running_max(value: str) -> Scan:
+def running_max(value: ColumnOrName) -> Running:
     """The greatest `value` in the key's rows up to this one."""
-    return _running(value, "max", lambda own, taken: f"greatest({own}, {taken})")
+    return Running(value, F.max, F.greatest)
 
 
-def running_count() -> Scan:
+def running_count() -> Running:
     """The row's number within its key, from 1."""
-    return _running("1", "sum", lambda own, taken: f"{own} + coalesce({taken}, 0)")
+    return Running(F.lit(1), F.sum, lambda own, carried: own + F.zeroifnull(carried))
+
+
+def may_have_long_histories(rows: DataFrame, time: str = "load_date") -> bool:
+    """Whether there are so many distinct times that one key's rows could be too many for a task.
+
+    Only the time column is read, so pass the rows as they are before any deduplication.
+    """
+    if is_small(rows):
+        return False
+    return rows.select(F.approx_count_distinct(time)).first()[0] > MAX_WINDOW_ROWS
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """How rows are grouped, ordered and, if `slice_sql` is set, sliced."""
+    """How rows are grouped and ordered, and whether they have to be cut into ranges."""
 
     keys: tuple[str, ...]
     time: str
-    slice_sql: str | None = None
+    in_ranges: bool
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], time: str = "load_date") -> Timeline:
-        """Plan the slices from the `time` column, a timestamp or an integer.
-
-        Only that column is read, so pass the rows as they are before any deduplication.
-        """
-        whole = cls(tuple(keys), time)
-        if is_small(rows):
-            return whole
-        times = rows.select(time).distinct()
-        slices = min(math.ceil(times.count() / TIMES_PER_SLICE), MAX_SLICES)
-        if slices <= 1:
-            return whole
-        is_timestamp = isinstance(rows.schema[time].dataType, TimestampNTZType)
-        instant = microseconds_sql(time) if is_timestamp else time
-        shares = [index / slices for index in range(1, slices)]
-        instants = times.selectExpr(f"{instant} AS instant")
-        cuts = sorted({int(cut) for cut in instants.approxQuantile("instant", shares, 0.1 / slices)})
-        search = _binary_search_sql("instant", cuts, 0, len(cuts))
-        return cls(tuple(keys), time, f"transform(array({instant}), instant -> {search})[0]")
-
-    def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
-        """Add one column per scan to rows that are unique per non-null key and time."""
-        if self.slice_sql is None:
-            window = _window_sql(self.keys, self.time)
-            added = [f"{scan.within(window)} AS {name}" for name, scan in scans.items()]
-            return rows.selectExpr("*", *added)
-        return self._scan_in_slices(rows, scans)
-
-    def _scan_in_slices(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
-        sliced = materialize(rows.selectExpr("*", f"{self.slice_sql} AS _slice"), "timeline")
-        slice_keys = [*self.keys, "_slice"]
-        in_slice = _window_sql(slice_keys, self.time)
-        over_slices = _window_sql(self.keys, "_slice")
-
-        summaries = sliced.groupBy(*slice_keys).agg(
-            *[F.expr(scan.summary(self.time)).alias(name) for name, scan in scans.items()]
+        """The timeline for these rows, or for any subset of them."""
+        return cls(tuple(keys), time, may_have_long_histories(rows, time))
+
+    def add(self, rows: DataFrame, **functions: Neighbor | Running) -> DataFrame:
+        """Add one column per window function to rows that are unique per non-null key and time."""
+        if self.in_ranges:
+            return self._add_in_ranges(rows, functions)
+        history = Window.partitionBy(*self.keys).orderBy(self.time)
+        return rows.withColumns({name: each.over(history) for name, each in functions.items()})
+
+    def _add_in_ranges(
+        self, rows: DataFrame, functions: dict[str, Neighbor | Running]
+    ) -> DataFrame:
+        range_count = RANGES_PER_TASK * shuffle_partitions(rows.sparkSession)
+        ranges = rows.repartitionByRange(range_count, *self.keys, self.time)
+        ranges = materialize(ranges.withColumn("_range", F.spark_partition_id()), "timeline")
+        piece = [*self.keys, "_range"]
+
+        summaries = ranges.groupBy(*piece).agg(
+            *[each.summarize(self.time).alias(name) for name, each in functions.items()]
+        )
+        pieces = Window.partitionBy(*self.keys).orderBy("_range")
+        carried = summaries.select(
+            *piece, *[each.carry(name, pieces).alias(name) for name, each in functions.items()]
         )
-        taken_over = summaries.selectExpr(
-            *slice_keys,
-            *[f"{scan.across(name, over_slices)} AS _taken_{name}" for name, scan in scans.items()],
+        within = Window.partitionBy(*piece).orderBy(self.time)
+        return ranges.join(carried, piece).select(
+            *rows.columns,
+            *[each.combine(each.over(within), name).alias(name) for name, each in functions.items()],
         )
-        added = [
-            f"{scan.combine(scan.within(in_slice), f'_taken_{name}')} AS {name}"
-            for name, scan in scans.items()
-        ]
-        return sliced.join(taken_over, slice_keys).selectExpr(*rows.columns, *added)
-
-
-def _neighbor(value: str, offset: str, nearest: str) -> Scan:
-    return Scan(
-        within=lambda window: f"{offset}({value}) OVER ({window})",
-        summary=lambda time: f"{nearest}({value}, {time})",
-        across=lambda summary, window: f"{offset}({summary}) OVER ({window})",
-        combine=lambda own, taken: f"coalesce({own}, {taken})",
-    )
-
-
-def _running(value: str, aggregate: str, combine: Callable[[str, str], str]) -> Scan:
-    return Scan(
-        within=lambda window: f"{aggregate}({value}) OVER ({window} {UP_TO_HERE})",
-        summary=lambda time: f"{aggregate}({value})",
-        across=lambda summary, window: f"{aggregate}({summary}) OVER ({window} {BEFORE_HERE})",
-        combine=combine,
-    )
-
-
-def _window_sql(keys: Sequence[str], order: str) -> str:
-    return f"PARTITION BY {', '.join(keys)} ORDER BY {order}"
-
-
-def _binary_search_sql(value: str, cuts: Sequence[int], low: int, high: int) -> str:
-    """SQL for the number of cuts below a value, known to lie between `low` and `high`."""
-    if low == high:
-        return str(low)
-    middle = (low + high) // 2
-    below = _binary_search_sql(value, cuts, low, middle)
-    above = _binary_search_sql(value, cuts, middle + 1, high)
-    return f"if({value} <= {cuts[middle]}L, {below}, {above})"

@@ -1,18 +1,19 @@
 """Point-in-time joins: which version of a key was valid at a given moment.
 
-A version is valid from its `load_date` up to but excluding its `load_end_date`. Stored periods may
-overlap or leave gaps, so of several valid versions the latest wins, and an older one left open is
-valid again once a later one has ended.
+Stored periods may overlap or leave gaps. Of several valid versions the one loaded last wins, so an
+older one that was left open is valid again once a later one has ended.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultwright.functions.time import microseconds_sql
+from vaultwright.functions.columns import stack, timestamp
+from vaultwright.functions.periods import is_valid_at
 from vaultwright.operators.frames import union_all
 from vaultwright.operators.joins import lookup_join
 from vaultwright.operators.timeline import Timeline, running_max
@@ -21,58 +22,70 @@ from vaultwright.session import materialize
 MAX_PACKED_VERSIONS = 200
 NEVER = 2**62
 
+PERIOD = ("load_date", "load_end_date")
 
-def valid_at_sql(moment: str, prefix: str = "") -> str:
-    """SQL for whether a version, whose columns start with `prefix`, covers a moment."""
-    start, end = f"{prefix}load_date", f"{prefix}load_end_date"
-    return f"{start} <= {moment} AND ({end} IS NULL OR {moment} < {end})"
 
+class Histories:
+    """The versions of one or more satellites of the same key, ready for a point-in-time join.
 
-def with_valid_version(
-    facts: DataFrame,
-    versions: DataFrame,
-    key: str,
-    moment: str,
-    alias: str,
-    *,
-    profile: DataFrame | None = None,
-    spread_by: Sequence[str] | None = None,
-) -> DataFrame:
-    """Add a struct `alias` with the version valid at each fact's `moment`, or null.
+    The join has two halves: `attach` brings the histories to the facts, and `pick` chooses from
+    them. In between, a fact can be expanded to many moments without being shuffled again.
 
-    No fact is lost or multiplied. A history that is counted and found short travels as one array
-    to its facts. Longer ones are resolved by `_resolve_moments`, which never pairs every fact of a
-    key with every version. `profile` and `spread_by` are those of `lookup_join`.
+    A history that is counted and found short travels as one array. Longer ones are never collected;
+    `pick` resolves them without pairing every fact of a key with every version.
     """
-    others = [name for name in versions.columns if name not in (key, "load_date")]
-    packed = versions.selectExpr(key, f"struct(load_date, {', '.join(others)}) AS _version")
-    long_keys = versions.groupBy(key).count().where(f"count > {MAX_PACKED_VERSIONS}").select(key)
-
-    def from_arrays(short: DataFrame) -> DataFrame:
-        histories = short.groupBy(key).agg(F.expr("collect_set(_version) AS _history"))
-        joined = lookup_join(facts, histories, key, "left", profile=profile, spread_by=spread_by)
-        valid = f"filter(_history, _version -> {valid_at_sql(moment, '_version.')})"
-        return joined.selectExpr(*facts.columns, f"array_max({valid}) AS {alias}")
-
-    if long_keys.isEmpty():
-        return from_arrays(packed)
-
-    long_keys = materialize(long_keys, "long-histories")
-    partly = materialize(from_arrays(lookup_join(packed, long_keys, key, "left_anti")), "facts")
-    moments = partly.select(key, moment).where(f"{moment} IS NOT NULL").distinct()
-    resolved = _resolve_moments(
-        lookup_join(moments, long_keys, key, "left_semi"),
-        lookup_join(packed.distinct(), long_keys, key, "left_semi"),
-        key,
-        moment,
-    )
-    resolved = materialize(resolved, "resolved-moments")
-    joined = lookup_join(partly, resolved, [key, moment], "left", spread_by=spread_by)
-    return joined.selectExpr(*facts.columns, f"coalesce({alias}, _version) AS {alias}")
-
 
-def _resolve_moments(moments: DataFrame, versions: DataFrame, key: str, moment: str) -> DataFrame:
-    """Find the valid `_version` of each distinct key and moment with an interval tree.
+    def __init__(self, key: str, satellites: Mapping[str, DataFrame]) -> None:
+        self._key = key
+        self._names = list(satellites)
+        self._versions = union_all(_pack(rows, key, name) for name, rows in satellites.items())
+        lengths = self._versions.groupBy(key).count()
+        long_keys = lengths.where(F.col("count") > MAX_PACKED_VERSIONS).select(key)
+        self._long_keys = None if long_keys.isEmpty() else materialize(long_keys, "long-histories")
+
+    def attach(self, facts: DataFrame, profile: DataFrame | None = None) -> DataFrame:
+        """Add one column per satellite for `pick`. `profile` is that of `lookup_join`."""
+        short = self._versions
+        if self._long_keys is not None:
+            short = lookup_join(short, self._long_keys, self._key, "left_anti")
+        arrays = [F.collect_set(name).alias(name) for name in self._names]
+        histories = short.groupBy(self._key).agg(*arrays)
+        return lookup_join(facts, histories, self._key, "left", profile=profile)
+
+    def pick(self, attached: DataFrame, moment: str) -> DataFrame:
+        """Turn each attached column into the version valid at the row's `moment`, or null."""
+
+        def is_valid(version: Column) -> Column:
+            return is_valid_at(version, F.col(moment))
+
+        picked = attached.withColumns(
+            {name: F.array_max(F.filter(name, is_valid)) for name in self._names}
+        )
+        if self._long_keys is None:
+            return picked
+        return self._fill_in_long_histories(materialize(picked, "picked"), moment)
+
+    def _fill_in_long_histories(self, picked: DataFrame, moment: str) -> DataFrame:
+        key, names = self._key, self._names
+        asked = lookup_join(picked.select(key, moment).dropna(), self._long_keys, key, "left_semi")
+        versions = lookup_join(self._versions, self._long_keys, key, "left_semi")
+        answers = _sweep_interval_tree(asked.toDF(key, "moment").distinct(), versions, key, names)
+        found = answers.select(key, "moment", F.struct(*names)).toDF(key, moment, "found")
+        joined = lookup_join(picked, materialize(found, "valid-versions"), [key, moment], "left")
+        filled = joined.withColumns({name: F.coalesce(name, f"found.{name}") for name in names})
+        return filled.select(*picked.columns)
+
+
+def _pack(versions: DataFrame, key: str, name: str) -> DataFrame:
+    """Each version as a struct that starts with its load date, so that the greatest is the last."""
+    attributes = [column for column in versions.columns if column not in (key, *PERIOD)]
+    return versions.select(key, *PERIOD, F.struct(*PERIOD, *attributes).alias(name))
+
+
+def _sweep_interval_tree(
+    moments: DataFrame, versions: DataFrame, key: str, names: Sequence[str]
+) -> DataFrame:
+    """Find the valid versions for each distinct key and `moment`.
 
     Time is halved again and again into cells of 2**level microseconds. Each period crosses the
     border between an even cell and the next at exactly one level, that of the highest bit in which
@@ -80,35 +93,42 @@ def _resolve_moments(moments: DataFrame, versions: DataFrame, key: str, moment:
     moments from its start, in the odd cell all before its end. So a running maximum towards the
     border gives each moment its best version per level, and the best of those wins.
     """
-    periods = versions.selectExpr(
-        key,
-        "_version",
-        f"{microseconds_sql('_version.load_date')} AS opens",
-        f"coalesce({microseconds_sql('_version.load_end_date')}, {NEVER}L) AS closes",
-    ).where("opens < closes")
-    periods = periods.selectExpr("*", "length(bin(opens ^ closes)) - 1 AS level")
-    periods = materialize(periods, "periods")
-    used_levels = periods.selectExpr("coalesce(bit_or(shiftleft(1L, level)), 1)").first()[0]
-    levels = ", ".join(str(level) for level in range(63) if used_levels >> level & 1)
-
-    halves = periods.selectExpr(
-        key,
-        "_version",
-        "level",
-        "stack(2, shiftright(opens, level), opens, shiftright(closes, level), 1 - closes)"
-        " AS (cell, place)",
+    opens, closes, instant = F.col("opens"), F.col("closes"), F.col("instant")
+    periods = versions.withColumns(
+        {
+            "opens": _microseconds("load_date"),
+            "closes": F.coalesce(_microseconds("load_end_date"), F.lit(NEVER)),
+        }
     )
+    highest_bit = F.length(F.bin(opens.bitwiseXOR(closes))) - 1
+    periods = periods.where(opens < closes).withColumn("level", highest_bit)
+    levels = [row.level for row in periods.select("level").distinct().collect()] or [0]
+
+    def cell(time: Column) -> Column:
+        return F.call_function("shiftright", time, F.col("level"))
+
+    halves = [{"cell": cell(opens), "place": opens}, {"cell": cell(closes), "place": 1 - closes}]
+    towards_border = F.when(cell(instant) % 2 == 0, instant).otherwise(-instant)
     probes = (
-        moments.selectExpr("*", f"{microseconds_sql(moment)} AS instant")
-        .selectExpr("*", f"explode(array({levels})) AS level")
-        .selectExpr("*", "shiftright(instant, level) AS cell")
-        .selectExpr(key, moment, "level", "cell", "if(cell & 1 = 0, instant, -instant) AS place")
+        moments.withColumn("instant", _microseconds("moment"))
+        .withColumn("level", F.explode(F.lit(levels)))
+        .select(key, "moment", "level", cell(instant).alias("cell"), towards_border.alias("place"))
+    )
+    events = union_all([periods.select(key, *names, "level", stack(halves)), probes])
+
+    best = [F.max(name).alias(name) for name in names]
+    places = events.groupBy(key, "level", "cell", "place").agg(F.max("moment").alias("moment"), *best)
+    swept = Timeline.of(events, [key, "level", "cell"], "place").add(
+        places, **{f"best_{name}": running_max(name) for name in names}
     )
-    events = union_all([halves, probes])
-    cell = [key, "level", "cell"]
-    places = events.groupBy(*cell, "place").agg(
-        F.max("_version").alias("_version"), F.max(moment).alias(moment)
+    return (
+        swept.where(F.isnotnull("moment"))
+        .groupBy(key, "moment")
+        .agg(*[F.max(f"best_{name}").alias(name) for name in names])
     )
-    swept = Timeline.of(events, cell, "place").scan(places, best=running_max("_version"))
-    answers = swept.where(f"{moment} IS NOT NULL AND best IS NOT NULL")
-    return answers.groupBy(key, moment).agg(F.max("best").alias("_version"))
+
+
+def _microseconds(moment: str) -> Column:
+    """A zone-less timestamp as microseconds since year 1, whatever the session's time zone."""
+    seconds = (F.col(moment) - timestamp(datetime.min)).cast("decimal(19,6)")
+    return (seconds * 1_000_000).cast("bigint")

@@ -5,22 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultwright.operators.frames import union_all
+from vaultwright.operators.frames import first_per_key, union_all
 from vaultwright.operators.timeline import Timeline, following, previous
 
 
-def one_per_load(entries: DataFrame, key: str) -> DataFrame:
-    """Keep the entry with the least `precedence` for each key and load date, null being least.
+def one_per_load(entries: DataFrame, *keys: str) -> DataFrame:
+    """Keep the entry with the least `precedence` for each key and load date, null being least."""
+    return first_per_key(entries, [*keys, "load_date"], ["precedence"])
 
-    The other columns break ties, so the choice never depends on the order of the rows.
-    """
-    others = [name for name in entries.columns if name not in (key, "load_date", "precedence")]
-    chosen = F.expr(f"min(struct(precedence, {', '.join(others)})) AS chosen")
-    return entries.groupBy(key, "load_date").agg(chosen).selectExpr(key, "load_date", "chosen.*")
+
+def build_versions(observed: DataFrame, *keys: str) -> DataFrame:
+    """The history that observations make on their own; see `merge_versions`."""
+    no_end = F.lit(None).cast("timestamp_ntz")
+    nothing = observed.where("false").drop("precedence").withColumn("load_end_date", no_end)
+    return merge_versions(nothing, observed, *keys).drop("action")
 
 
 def merge_versions(
-    stored: DataFrame, observed: DataFrame, key: str, *, mend_end_dates: bool = False
+    stored: DataFrame, observed: DataFrame, *keys: str, mend_end_dates: bool = False
 ) -> DataFrame:
     """Merge observations into stored versions, wherever in time they belong.
 
@@ -32,23 +34,25 @@ def merge_versions(
         stored: satellite rows; exact copies count once.
         observed: the same columns without `load_end_date`, plus a non-null `precedence`, of which
             the least wins.
-        key: the satellite's hash key column.
+        keys: the columns that tell one history from another.
         mend_end_dates: end every stored version at its successor too, and leave the last one open.
 
     Returns:
         All versions, with an `action` of 'insert', 'close' or 'keep'.
     """
     entries = union_all([stored, observed])
-    timeline = Timeline.of(entries, [key])
-    entries = one_per_load(entries, key).selectExpr("*", "precedence IS NOT NULL AS is_new")
-
-    compared = timeline.scan(entries.drop("precedence"), previous_diff=previous("hash_diff"))
-    versions = compared.where("NOT (is_new AND hash_diff <=> previous_diff)")
-    chained = timeline.scan(versions, successor=following("struct(load_date, is_new)"))
-
-    ends_anew = "true" if mend_end_dates else "is_new OR successor.is_new"
-    end_date = f"if({ends_anew}, successor.load_date, load_end_date) AS load_end_date"
-    return chained.selectExpr(
-        *[end_date if name == "load_end_date" else name for name in stored.columns],
-        "CASE WHEN is_new THEN 'insert' WHEN successor.is_new THEN 'close' ELSE 'keep' END AS action",
-    )
+    timeline = Timeline.of(entries, keys)
+    entries = one_per_load(entries, *keys).withColumn("is_new", F.isnotnull("precedence"))
+
+    is_new = F.col("is_new")
+    compared = timeline.add(entries.drop("precedence"), previous_diff=previous("hash_diff"))
+    versions = compared.where(~(is_new & F.equal_null("hash_diff", "previous_diff")))
+    chained = timeline.add(versions, successor=following(F.struct("load_date", "is_new")))
+
+    is_superseded = F.col("successor.is_new")
+    end_date = F.col("successor.load_date")
+    if not mend_end_dates:
+        end_date = F.when(is_new | is_superseded, end_date).otherwise(F.col("load_end_date"))
+    action = F.when(is_new, "insert").when(is_superseded, "close").otherwise("keep")
+    merged = chained.withColumns({"load_end_date": end_date, "action": action})
+    return merged.select(*stored.columns, "action")

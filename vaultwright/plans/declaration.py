@@ -6,6 +6,8 @@ import re
 import tomllib
 from collections.abc import Mapping
 
+from pyspark.sql.types import DataType
+
 from vaultwright.plans.load_plan import LoadPlan
 from vaultwright.plans.model import Attribute, Hub, Link, Satellite, Table
 
@@ -24,67 +26,74 @@ OPTIONAL_FIELDS = {
 
 
 def read_declaration(text: str) -> list[LoadPlan]:
-    """One plan per declared source, in the order given.
+    """One plan per declared source, in the order given. Reading types needs an active session.
 
     Raises:
         ValueError: for an unknown or missing field, a bad name or a table that is not declared.
     """
     document = tomllib.loads(text)
     _check_fields(document)
-    tables: dict[str, Table] = {}
+    tables = _read_tables(document)
+    return [_read_plan(name, entry, tables) for name, entry in document.get("sources", {}).items()]
 
-    def find(name: str, *kinds: type) -> Table:
-        if not isinstance(tables.get(name), kinds):
-            raise ValueError(f"{name} is not a declared {' or '.join(k.__name__ for k in kinds)}")
-        return tables[name]
+
+def _check_fields(document: Mapping[str, Mapping[str, Mapping]]) -> None:
+    for section, entries in document.items():
+        if section not in REQUIRED_FIELDS:
+            raise ValueError(f"unknown section {section}; expected one of {list(REQUIRED_FIELDS)}")
+        for name, entry in entries.items():
+            _identifier(name)
+            if missing := REQUIRED_FIELDS[section] - set(entry):
+                raise ValueError(f"{section}.{name} lacks {sorted(missing)}")
+            if unknown := set(entry) - REQUIRED_FIELDS[section] - OPTIONAL_FIELDS[section]:
+                raise ValueError(f"{section}.{name} has unknown fields {sorted(unknown)}")
+
+
+def _read_tables(document: Mapping[str, Mapping[str, Mapping]]) -> dict[str, Table]:
+    tables: dict[str, Table] = {}
 
     def declare(table: Table) -> None:
-        if tables.setdefault(table.name, table) is not table:
+        if table.name in tables:
             raise ValueError(f"{table.name} is declared twice")
+        tables[table.name] = table
 
     for name, entry in document.get("hubs", {}).items():
         business_key = Attribute(_identifier(entry["business_key"]))
         declare(Hub(name, business_key, entry.get("description", "")))
     for name, entry in document.get("links", {}).items():
-        hubs = tuple(find(hub, Hub) for hub in entry["hubs"])
+        hubs = tuple(_find(tables, hub, Hub) for hub in entry["hubs"])
         declare(Link(name, hubs, _attributes(entry), entry.get("description", "")))
     for name, entry in document.get("satellites", {}).items():
-        parent = find(entry["parent"], Hub, Link)
+        parent = _find(tables, entry["parent"], Hub, Link)
         declare(Satellite(name, parent, _attributes(entry), entry.get("description", "")))
+    return tables
 
-    def per_table(lists: Mapping[str, list[str]], *kinds: type) -> dict[str, tuple[str, ...]]:
-        return {find(name, *kinds).name: tuple(parts) for name, parts in lists.items()}
 
-    return [
-        LoadPlan(
-            name,
-            tuple(find(table, Hub, Link, Satellite) for table in entry["tables"]),
-            columns=entry.get("columns", {}),
-            sequence=entry.get("sequence"),
-            prefer=per_table(entry.get("prefer", {}), Hub, Link, Satellite),
-            fingerprints=per_table(entry.get("fingerprints", {}), Satellite),
-        )
-        for name, entry in document.get("sources", {}).items()
-    ]
+def _read_plan(name: str, entry: Mapping, tables: Mapping[str, Table]) -> LoadPlan:
+    def per_satellite(field: str) -> dict[str, tuple[str, ...]]:
+        lists = entry.get(field, {})
+        return {_find(tables, table, Satellite).name: tuple(lists[table]) for table in lists}
 
+    return LoadPlan(
+        name,
+        tuple(_find(tables, table, Table) for table in entry["tables"]),
+        columns=entry.get("columns", {}),
+        prefer=per_satellite("prefer"),
+        sequence=entry.get("sequence"),
+        fingerprints=per_satellite("fingerprints"),
+    )
 
-def _check_fields(document: Mapping[str, Mapping[str, Mapping]]) -> None:
-    for section, entries in document.items():
-        if section not in REQUIRED_FIELDS:
-            raise ValueError(f"unknown section {section}; expected one of {list(REQUIRED_FIELDS)}")
-        for name, entry in entries.items():
-            _identifier(name)
-            if missing := REQUIRED_FIELDS[section] - set(entry):
-                raise ValueError(f"{section}.{name} lacks {sorted(missing)}")
-            if unknown := set(entry) - REQUIRED_FIELDS[section] - OPTIONAL_FIELDS[section]:
-                raise ValueError(f"{section}.{name} has unknown fields {sorted(unknown)}")
+
+def _find(tables: Mapping[str, Table], name: str, *kinds: type[Table]) -> Table:
+    if not isinstance(tables.get(name), kinds):
+        expected = " or ".join(kind.__name__.lower() for kind in kinds)
+        raise ValueError(f"{name} is not a declared {expected}")
+    return tables[name]
 
 
 def _attributes(entry: Mapping) -> tuple[Attribute, ...]:
-    declared = entry.get("attributes", {})
-    return tuple(
-        Attribute(_identifier(name), kind.lower().replace(" ", "")) for name, kind in declared.items()
-    )
+    types = entry.get("attributes", {})
+    return tuple(Attribute(_identifier(name), DataType.fromDDL(types[name])) for name in types)
 
 
 def _identifier(name: str) -> str:

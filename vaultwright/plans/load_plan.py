@@ -5,7 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
-from vaultwright.plans.model import Attribute, Satellite, Table, key_sql
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from vaultwright.functions.hashing import hash_input
+from vaultwright.plans.model import Attribute, Satellite, Table
 
 
 @dataclass(frozen=True)
@@ -16,19 +20,24 @@ class LoadPlan:
         name: names the source's side tables: its quarantine, its log and its staged rows.
         tables: the tables to fill.
         columns: expressions for vault columns that the source lacks under the same name.
-        sequence: a non-null integer; of rows describing one key at one load date, the greatest wins.
-        prefer: per table, expressions that decide first between competing rows: the least wins,
-            nulls last. After them, hubs and links take their earliest row.
+        prefer: per satellite, expressions that choose between rows describing one key at one load
+            date: the least wins, nulls last.
+        sequence: a non-null integer that decides next: the greatest wins.
         fingerprints: per satellite, the parts of `hash_diff`, if not all its attributes in order.
     """
 
     name: str
     tables: tuple[Table, ...]
     columns: Mapping[str, str] = field(default_factory=dict)
-    sequence: str | None = None
     prefer: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
+    sequence: str | None = None
     fingerprints: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
 
+    @property
+    def satellites(self) -> list[Satellite]:
+        """The tables that keep history."""
+        return [table for table in self.tables if isinstance(table, Satellite)]
+
     @property
     def quarantine_table(self) -> str:
         """Holds the rows that lack a key which one of the tables needs."""
@@ -48,15 +57,21 @@ class LoadPlan:
         """The same mapping, aimed at other tables."""
         return replace(self, tables=tables)
 
-    def source_sql(self, attribute: Attribute) -> str:
-        """SQL for an attribute as the source gives it."""
-        return f"({self.columns.get(attribute.name, attribute.name)})"
+    def source(self, attribute: Attribute) -> Column:
+        """An attribute as the source gives it."""
+        return F.expr(self.columns.get(attribute.name, attribute.name))
 
-    def key_sql(self, table: Table) -> str:
-        """SQL for a table's hash key. It needs no other table, so loads are independent."""
-        return key_sql(table, self.source_sql)
+    def fingerprint_input(self, satellite: Satellite) -> Column:
+        """The text behind a satellite's `hash_diff`: the source's values, readable or not."""
+        if satellite.name in self.fingerprints:
+            return hash_input(*map(F.expr, self.fingerprints[satellite.name]))
+        return hash_input(*map(self.source, satellite.attributes))
 
-    def fingerprint_parts(self, satellite: Satellite) -> tuple[str, ...]:
-        """SQL for the parts of a satellite's `hash_diff`: the source's text, readable or not."""
-        all_attributes = tuple(map(self.source_sql, satellite.attributes))
-        return self.fingerprints.get(satellite.name, all_attributes)
+    def precedence(self, satellite: Satellite) -> Column:
+        """`prefer` and `sequence` as one value that is never null and of which the least wins."""
+        order = []
+        for value in map(F.expr, self.prefer.get(satellite.name, ())):
+            order += [F.isnull(value), value]
+        if self.sequence:
+            order.append(F.bitwise_not(F.expr(self.sequence)))
+        return F.struct(*order) if order else F.lit(0)

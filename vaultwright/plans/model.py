@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
-from operator import attrgetter
 
-from vaultwright.functions.hashing import hash_key_sql
+from pyspark.sql import Column
+from pyspark.sql.types import DataType, StringType, StructField, StructType, TimestampNTZType
+
+from vaultwright.functions.hashing import hash_key
 
 
 @dataclass(frozen=True)
@@ -14,45 +16,88 @@ class Attribute:
     """A column that comes from a source. `max_length` is audited; values are never cut to it."""
 
     name: str
-    type: str = "string"
+    type: DataType = StringType()
     max_length: int | None = None
 
 
-LOAD_DATE = Attribute("load_date", "timestamp_ntz")
+LOAD_DATE = Attribute("load_date", TimestampNTZType())
+LOAD_END_DATE = Attribute("load_end_date", TimestampNTZType())
+HASH_DIFF = Attribute("hash_diff")
 RECORD_SOURCE = Attribute("record_source", max_length=50)
 
 
-@dataclass(frozen=True)
-class Hub:
-    """One row per business key, identified by the key's hash."""
+class Table(ABC):
+    """What hubs, links and satellites have in common."""
 
     name: str
-    business_key: Attribute
-    description: str = ""
+    attributes: tuple[Attribute, ...]
+    description: str
+
+    def __post_init__(self) -> None:
+        if len(set(self.columns)) < len(self.columns):
+            raise ValueError(f"{self.name} names a column twice: {self.columns}")
+
+    @property
+    @abstractmethod
+    def parents(self) -> tuple[Table, ...]:
+        """The tables whose hash keys this one refers to."""
 
     @property
     def key(self) -> str:
+        """The name of the hash key, which is always the first column."""
         return f"{self.name}_id"
 
     @property
-    def primary_key(self) -> tuple[str, ...]:
-        return (self.key,)
+    def primary_key(self) -> list[str]:
+        """The columns that identify a row."""
+        return [self.key]
+
+    @property
+    def attribute_names(self) -> list[str]:
+        """The names of the attributes, in table order."""
+        return [attribute.name for attribute in self.attributes]
+
+    @property
+    def ids(self) -> list[Attribute]:
+        """The source values without which a row has no key in this table."""
+        return [*(value for parent in self.parents for value in parent.ids), *self.attributes]
 
     @property
-    def parents(self) -> tuple[Hub, ...]:
+    def schema(self) -> StructType:
+        """The columns and their types. Required columns are marked as not nullable."""
+        keys = [self.key, *sorted(parent.key for parent in self.parents)]
+        columns = [*map(Attribute, keys), *self.attributes, LOAD_DATE, RECORD_SOURCE]
+        return StructType([StructField(column.name, column.type, False) for column in columns])
+
+    @property
+    def columns(self) -> list[str]:
+        """The column names, in table order."""
+        return self.schema.fieldNames()
+
+    def key_from_ids(self) -> Column:
+        """The hash key of a row that holds the `ids`. It needs no other table to be loaded."""
+        return hash_key(*[parent.key_from_ids() for parent in self.parents], *self.attribute_names)
+
+
+@dataclass(frozen=True)
+class Hub(Table):
+    """One row per business key, identified by the key's hash."""
+
+    name: str
+    business_key: Attribute
+    description: str = ""
+
+    @property
+    def parents(self) -> tuple[Table, ...]:
         return ()
 
     @property
     def attributes(self) -> tuple[Attribute, ...]:
         return (self.business_key,)
 
-    @property
-    def columns(self) -> dict[str, str]:
-        return _columns(Attribute(self.key), self.business_key, LOAD_DATE, RECORD_SOURCE)
-
 
 @dataclass(frozen=True)
-class Link:
+class Link(Table):
     """One row per relationship between hubs, never closed.
 
     Its key hashes the hubs' keys in the declared order, then `attributes`: values that tell apart
@@ -67,31 +112,16 @@ class Link:
     def __post_init__(self) -> None:
         if len(self.hubs) < 2:
             raise ValueError(f"{self.name} must connect at least two hubs")
+        super().__post_init__()
 
     @property
-    def key(self) -> str:
-        return f"{self.name}_id"
-
-    @property
-    def primary_key(self) -> tuple[str, ...]:
-        return (self.key,)
-
-    @property
-    def parents(self) -> tuple[Hub, ...]:
+    def parents(self) -> tuple[Table, ...]:
         return self.hubs
 
-    @property
-    def columns(self) -> dict[str, str]:
-        hub_keys = [Attribute(key) for key in sorted(hub.key for hub in self.hubs)]
-        return _columns(Attribute(self.key), *hub_keys, *self.attributes, LOAD_DATE, RECORD_SOURCE)
-
 
 @dataclass(frozen=True)
-class Satellite:
-    """One row per key of a hub or link and version of its attributes.
-
-    A version lasts from `load_date` up to but excluding `load_end_date`; a null end means open.
-    """
+class Satellite(Table):
+    """One row per key of a hub or link and version of its attributes."""
 
     name: str
     parent: Hub | Link
@@ -101,55 +131,30 @@ class Satellite:
     def __post_init__(self) -> None:
         if not self.attributes:
             raise ValueError(f"{self.name} must have at least one attribute")
+        super().__post_init__()
+
+    @property
+    def parents(self) -> tuple[Table, ...]:
+        return (self.parent,)
 
     @property
     def key(self) -> str:
         return self.parent.key
 
     @property
-    def primary_key(self) -> tuple[str, ...]:
-        return (self.key, LOAD_DATE.name)
+    def primary_key(self) -> list[str]:
+        return [self.key, LOAD_DATE.name]
 
     @property
-    def parents(self) -> tuple[Hub | Link, ...]:
-        return (self.parent,)
+    def ids(self) -> list[Attribute]:
+        return self.parent.ids
 
     @property
-    def columns(self) -> dict[str, str]:
-        version = (LOAD_DATE, Attribute("load_end_date", LOAD_DATE.type), Attribute("hash_diff"))
-        return _columns(Attribute(self.key), *version, *self.attributes, RECORD_SOURCE)
-
-
-Table = Hub | Link | Satellite
-
-
-def attribute_names(table: Table) -> list[str]:
-    """The names of a table's attributes, in table order."""
-    return [attribute.name for attribute in table.attributes]
-
-
-def key_parts(table: Hub | Link) -> list[str]:
-    """The table's own columns that its hash key is made from, in hashing order."""
-    return [parent.key for parent in table.parents] + attribute_names(table)
-
-
-def key_attributes(table: Table) -> list[Attribute]:
-    """The source values without which a row has no key in a table."""
-    if isinstance(table, Satellite):
-        return key_attributes(table.parent)
-    return [parent.business_key for parent in table.parents] + list(table.attributes)
-
-
-def key_sql(table: Table, value_sql: Callable[[Attribute], str] = attrgetter("name")) -> str:
-    """SQL for a table's hash key, given the SQL for each of its `key_attributes`."""
-    if isinstance(table, Satellite):
-        return key_sql(table.parent, value_sql)
-    parent_keys = [key_sql(parent, value_sql) for parent in table.parents]
-    return hash_key_sql(*parent_keys, *map(value_sql, table.attributes))
-
-
-def _columns(*attributes: Attribute) -> dict[str, str]:
-    columns = {attribute.name: attribute.type for attribute in attributes}
-    if len(columns) < len(attributes):
-        raise ValueError(f"a column is named twice in {[column.name for column in attributes]}")
-    return columns
+    def schema(self) -> StructType:
+        version = (LOAD_DATE, LOAD_END_DATE, HASH_DIFF)
+        columns = (Attribute(self.key), *version, *self.attributes, RECORD_SOURCE)
+        optional = (LOAD_END_DATE, *self.attributes)
+        return StructType([StructField(each.name, each.type, each in optional) for each in columns])
+
+    def key_from_ids(self) -> Column:
+        return self.parent.key_from_ids()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql.types import LongType
+
 from vaultwright.plans.load_plan import LoadPlan
 from vaultwright.plans.model import Attribute, Hub, Link, Satellite
 from vaultwright.sources.staging import MEASURE_TYPES
@@ -16,7 +18,7 @@ LINK_ORDER_CUSTOMER = Link(
 LINK_ORDER_PRODUCT = Link(
     "link_order_product",
     (HUB_ORDER, HUB_PRODUCT),
-    (Attribute("row_id", "bigint"),),
+    (Attribute("row_id", LongType()),),
     "The positions of each order",
 )
 
@@ -49,7 +51,10 @@ SAT_PRODUCT = Satellite(
     "Name and classification of a product over time",
 )
 SAT_ORDER = Satellite(
-    "sat_order", HUB_ORDER, (Attribute("ship_mode", max_length=50),), "Ship mode of an order over time"
+    "sat_order",
+    HUB_ORDER,
+    (Attribute("ship_mode", max_length=50),),
+    "Ship mode of an order over time",
 )
 SAT_ORDER_PRODUCT = Satellite(
     "sat_order_product",

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultwright.functions.hashing import hash_input_sql, hash_key, normalized_sql
-from vaultwright.operators.frames import last_per_key, unpivot_sql
+from vaultwright.functions.columns import any_of, stack
+from vaultwright.functions.hashing import hash_key, normalized
+from vaultwright.operators.frames import latest_per_key
 from vaultwright.operators.joins import lookup_join
-from vaultwright.plans.model import Hub, attribute_names
 from vaultwright.plans.retail import (
-    CUSTOMER_KEY,
     EXTRACT_PLAN,
     FEED_PLAN,
+    HUB_CUSTOMER,
     HUBS,
     LINK_ORDER_PRODUCT,
     SAT_CUSTOMER_LOCATION,
@@ -25,109 +25,120 @@ from vaultwright.vault import Vault
 
 def key_conflicts(extract: DataFrame) -> DataFrame:
     """Hash keys that the extract gives several spellings or, for a customer, several regions."""
-    keys = {hub.name: EXTRACT_PLAN.source_sql(hub.business_key) for hub in HUBS}
-    rules = [(name, key, key) for name, key in keys.items()]
-    rules.append((SAT_CUSTOMER_LOCATION.name, CUSTOMER_KEY, "region"))
-    claims = unpivot_sql(
-        {"table_name": f"'{name}'", "key": key, "variant": variant} for name, key, variant in rules
+    keys = {hub: EXTRACT_PLAN.source(hub.business_key) for hub in HUBS}
+    rules = [(hub, key, key) for hub, key in keys.items()]
+    rules.append((SAT_CUSTOMER_LOCATION, keys[HUB_CUSTOMER], "region"))
+    claims = stack(
+        {"table_name": F.lit(table.name), "key": key, "variant": variant}
+        for table, key, variant in rules
     )
-    keyed = extract.selectExpr(claims).where("key IS NOT NULL")
-    variants = keyed.groupBy("table_name", "key", "variant").count()
-    per_hash = variants.groupBy("table_name", hash_key("key").alias("hash_key")).agg(
-        F.expr("count(DISTINCT struct(variant)) AS variants"), F.expr("sum(count) AS staged_rows")
+    return (
+        extract.select(claims)
+        .where(F.isnotnull("key"))
+        .groupBy("table_name", "key", "variant")
+        .count()
+        .groupBy("table_name", hash_key("key").alias("hash_key"))
+        .agg(
+            F.count_distinct(F.struct("variant")).alias("variants"),
+            F.sum("count").alias("staged_rows"),
+        )
+        .where("variants > 1")
     )
-    return per_hash.where("variants > 1")
 
 
 def fingerprint_collisions(extract: DataFrame) -> DataFrame:
     """Measure fingerprints of the extract that stand for more than one set of measures."""
-    texts = extract.selectExpr(
-        f"{hash_input_sql(*EXTRACT_PLAN.fingerprint_parts(SAT_ORDER_PRODUCT))} AS run_together",
-        f"{hash_input_sql(*MEASURE_TYPES)} AS separated",
-        f"{' OR '.join(f'{measure} IS NULL' for measure in MEASURE_TYPES)} AS has_null",
-    )
-    shared = texts.groupBy("run_together").agg(
-        F.expr("count(DISTINCT separated) AS variants"),
-        F.expr("count(*) AS staged_rows"),
-        F.expr("count_if(has_null) AS rows_with_null"),
-    )
-    return shared.where("variants > 1").selectExpr(
-        "md5(run_together) AS hash_diff", "* EXCEPT (run_together)"
+    run_together = EXTRACT_PLAN.fingerprint_input(SAT_ORDER_PRODUCT)
+    separated = FEED_PLAN.fingerprint_input(SAT_ORDER_PRODUCT)
+    return (
+        extract.groupBy(run_together.alias("text"))
+        .agg(
+            F.count_distinct(separated).alias("variants"),
+            F.count("*").alias("staged_rows"),
+            F.count_if(any_of(map(F.isnull, MEASURE_TYPES))).alias("rows_with_null"),
+        )
+        .where("variants > 1")
+        .select(F.md5("text").alias("hash_diff"), "variants", "staged_rows", "rows_with_null")
     )
 
 
 def hash_collisions(feed: DataFrame) -> DataFrame:
-    """Hash keys reached by several ids; `distinct_keys` above 1 marks more than a spelling variant."""
-    ids = unpivot_sql({"hub": f"'{hub.name}'", "id": hub.business_key.name} for hub in HUBS)
-    spellings = feed.selectExpr(ids).distinct()
-    per_hash = spellings.groupBy("hub", hash_key("id").alias("hash_key")).agg(
-        F.expr("count(*) AS spellings"),
-        F.expr(f"count(DISTINCT struct({normalized_sql('id')})) AS distinct_keys"),
-        F.expr("min(id) AS least_spelling"),
-        F.expr("max(id) AS greatest_spelling"),
+    """Hash keys reached by several ids; `distinct_keys` above 1 marks more than a spelling."""
+    ids = stack({"hub": F.lit(hub.name), "id": hub.business_key.name} for hub in HUBS)
+    return (
+        feed.select(ids)
+        .distinct()
+        .groupBy("hub", hash_key("id").alias("hash_key"))
+        .agg(
+            F.count("*").alias("spellings"),
+            F.count_distinct(F.struct(normalized("id"))).alias("distinct_keys"),
+            F.min("id").alias("least_spelling"),
+            F.max("id").alias("greatest_spelling"),
+        )
+        .where("spellings > 1")
     )
-    return per_hash.where("spellings > 1")
 
 
 def attribute_conflicts(feed: DataFrame) -> DataFrame:
     """Keys that one load date describes in several ways, with the row that a load would keep."""
-    satellites = [satellite for satellite in SATELLITES if isinstance(satellite.parent, Hub)]
-    claims = unpivot_sql(
+    claims = stack(
         {
-            "table_name": f"'{satellite.name}'",
-            "key": hash_input_sql(satellite.parent.business_key.name),
-            "has_key": f"{satellite.parent.business_key.name} IS NOT NULL",
-            "variant": hash_input_sql(*attribute_names(satellite)),
+            "table_name": F.lit(satellite.name),
+            "key": normalized(satellite.parent.business_key.name),
+            "variant": FEED_PLAN.fingerprint_input(satellite),
         }
-        for satellite in satellites
+        for satellite in SATELLITES
+        if satellite.parent in HUBS
     )
-    rows = feed.drop("order_date", "ship_date", "arrived_at", *MEASURE_TYPES).distinct()
-    claimed = rows.selectExpr("row_id", "load_date", "record_source", claims).where("has_key")
-
     subject = ["table_name", "key", "load_date"]
     facets = [[*subject, "variant"], [*subject, "record_source"]]
-    tallies = claimed.groupingSets(facets, *subject, "variant", "record_source").agg(
-        F.expr("count(*) AS rows"), F.expr("max(row_id) AS last_row_id")
+    tallies = (
+        feed.drop("order_date", "ship_date", "arrived_at", *MEASURE_TYPES)
+        .distinct()
+        .select("row_id", "load_date", "record_source", claims)
+        .where(F.isnotnull("key"))
+        .groupingSets(facets, *subject, "variant", "record_source")
+        .agg(F.count("*").alias("rows"), F.max("row_id").alias("last_row_id"))
     )
-    of_variants = "FILTER (WHERE variant IS NOT NULL)"
+    is_variant = F.isnotnull("variant")
+    staged_rows = F.sum(F.when(is_variant, F.col("rows")))
+    agreeing_rows = F.max_by("rows", F.when(is_variant, F.col("last_row_id")))
     subjects = tallies.groupBy(*subject).agg(
-        F.expr("count(variant) AS variants"),
-        F.expr(f"sum(rows) {of_variants} AS staged_rows"),
-        F.expr("count(record_source) AS sources"),
-        F.expr("max(last_row_id) AS winning_row_id"),
-        F.expr(f"max_by(rows, last_row_id) {of_variants} AS agreeing_rows"),
-    )
-    return subjects.where("variants > 1").selectExpr(
-        "table_name",
-        "md5(key) AS hash_key",
-        "* EXCEPT (table_name, key, agreeing_rows)",
-        "staged_rows - agreeing_rows AS overruled_rows",
+        F.count("variant").alias("variants"),
+        staged_rows.alias("staged_rows"),
+        F.count("record_source").alias("sources"),
+        F.max("last_row_id").alias("winning_row_id"),
+        (staged_rows - agreeing_rows).alias("overruled_rows"),
     )
+    conflicts = subjects.where("variants > 1")
+    return conflicts.withColumn("key", F.md5("key")).withColumnRenamed("key", "hash_key")
 
 
 def reconcile_deliveries(feed: DataFrame, vault: Vault) -> DataFrame:
-    """Per delivery, how many of its positions the vault lacks, holds unchanged or holds otherwise."""
-    link, satellite = LINK_ORDER_PRODUCT, SAT_ORDER_PRODUCT
-    fingerprints = vault.stored(satellite).select(*satellite.primary_key, "hash_diff")
-    latest = last_per_key(fingerprints, [link.key], ["load_date"]).drop("load_date")
-    stored = vault.rows(link).selectExpr(link.key, "true AS is_linked").join(latest, link.key, "left")
-
-    key = f"{FEED_PLAN.key_sql(link)} AS {link.key}"
-    delivery = ("record_source", "load_date")
+    """Per delivery, how many of its positions the vault lacks, holds alike or holds otherwise."""
+    link, satellite, delivery = LINK_ORDER_PRODUCT, SAT_ORDER_PRODUCT, ("record_source", "load_date")
+    fingerprints = latest_per_key(vault.stored(satellite), link.key).select(link.key, "hash_diff")
+    links = vault.rows(link).select(link.key, F.lit(True).alias("is_linked"))
     rows = feed.select(*delivery, "row_id", "order_id", "product_id", *MEASURE_TYPES).distinct()
     matched = lookup_join(
-        rows.selectExpr("*", key), stored, link.key, "left", profile=feed.selectExpr(key)
+        rows.withColumn(link.key, link.key_from_ids()),
+        links.join(fingerprints, link.key, "left"),
+        link.key,
+        "left",
+        profile=feed.withColumn(link.key, link.key_from_ids()),
     )
+    # Each row falls in the first class that fits.
     classes = {
-        "unkeyed": "order_id IS NULL OR product_id IS NULL",
-        "absent": "is_linked IS NULL",
-        "undescribed": "hash_diff IS NULL",
-        "unchanged": f"hash_diff = md5({hash_input_sql(*MEASURE_TYPES)})",
-        "changed": "true",
+        "unkeyed": F.isnull("order_id") | F.isnull("product_id"),
+        "absent": F.isnull("is_linked"),
+        "undescribed": F.isnull("hash_diff"),
+        "unchanged": F.col("hash_diff") == F.md5(FEED_PLAN.fingerprint_input(satellite)),
+        "changed": F.lit(True),
     }
-    first_fit = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in classes.items())
-    classified = matched.selectExpr(*delivery, f"CASE {first_fit} END AS class")
-    return classified.groupBy(*delivery).agg(
-        F.expr("count(*) AS staged_rows"),
-        *[F.expr(f"count_if(class = '{name}') AS {name}") for name in classes],
+    first_fit = F.coalesce(*[F.when(fits, name) for name, fits in classes.items()])
+    counts = [F.count_if(F.col("class") == name).alias(name) for name in classes]
+    return (
+        matched.withColumn("class", first_fit)
+        .groupBy(*delivery)
+        .agg(F.count("*").alias("staged_rows"), *counts)
     )

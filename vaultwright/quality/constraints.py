@@ -5,15 +5,19 @@ The rules follow from the declared model. Each audit covers all its tables in on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from vaultwright.functions.hashing import hash_key_sql, normalized_sql
+from vaultwright.functions.columns import ColumnOrName, stack
+from vaultwright.functions.hashing import hash_key, normalized
+from vaultwright.functions.periods import is_open
 from vaultwright.history.maintenance import periods
-from vaultwright.loads.counts import per_table
-from vaultwright.operators.frames import label_rows, union_all, unpivot_sql
-from vaultwright.plans.model import Satellite, Table, attribute_names, key_parts
+from vaultwright.operators.frames import union_all
+from vaultwright.operators.joins import lookup_join
+from vaultwright.plans.model import Satellite, Table
 from vaultwright.plans.retail import (
+    HUB_CUSTOMER,
     HUB_ORDER,
     HUB_PRODUCT,
     HUBS,
@@ -26,23 +30,30 @@ from vaultwright.plans.retail import (
     SATELLITES,
     TABLES,
 )
-from vaultwright.quality.values import summarize
+from vaultwright.session import materialize
 from vaultwright.sources.warehouse import Warehouse
 from vaultwright.vault import Vault
 
 FOREIGN_KEYS = tuple((child, parent) for child in TABLES for parent in child.parents)
+FOREIGN_KEY_RULE = ("child_table", "column_name", "parent_table")
 
 
 def primary_keys(vault: Vault, target: Warehouse) -> DataFrame:
     """Count repeated primary keys per table, and write them to `duplicate_keys` for review."""
     keys = union_all([vault.stacked(HUBS + LINKS), vault.stacked(SATELLITES, "load_date")])
-    repeated = keys.groupBy(*keys.columns).agg(F.expr("count(*) AS copies")).where("copies > 1")
-    repeated = target.publish("duplicate_keys", repeated)
-    tallies = union_all([keys.selectExpr("table_name", "1 AS row"), repeated.drop("hash_key")])
-    return per_table(vault.spark, tallies, TABLES).agg(
-        F.expr("count(row) AS checked"),
-        F.expr("count(copies) AS duplicate_keys"),
-        F.expr("coalesce(sum(copies - 1), 0) AS surplus_rows"),
+    repeated = keys.groupBy(*keys.columns).agg(F.count("*").alias("copies")).where("copies > 1")
+    sizes = [
+        vault.stored(table).agg(F.lit(table.name), F.count("*")).toDF("table_name", "rows")
+        for table in TABLES
+    ]
+    return (
+        union_all([*sizes, target.replace("duplicate_keys", repeated)])
+        .groupBy("table_name")
+        .agg(
+            F.sum("rows").alias("checked"),
+            F.count("copies").alias("duplicate_keys"),
+            F.zeroifnull(F.sum(F.col("copies") - 1)).alias("surplus_rows"),
+        )
     )
 
 
@@ -51,118 +62,121 @@ def foreign_keys(vault: Vault, target: Warehouse) -> DataFrame:
 
     The missing keys are found from the key columns alone. Only then are whole rows fetched.
     """
-    mentions = [
-        vault.stored(child).selectExpr(f"'{parent.name}' AS table_name", f"{parent.key} AS hash_key")
-        for child, parent in FOREIGN_KEYS
-    ]
-    parents = vault.stacked(dict.fromkeys(parent for _, parent in FOREIGN_KEYS))
-    keys = union_all([*mentions, parents.selectExpr("*", "1 AS parent")])
-    missing = keys.groupBy("table_name", "hash_key").agg(F.expr("count(parent) AS parents"))
-
-    rules = [
-        {"child_table": child.name, "column_name": parent.key, "parent_table": parent.name}
-        for child, parent in FOREIGN_KEYS
-    ]
-    checked, orphans = [], []
-    with target.update() as update:
-        missing = update.replace("missing_parents", missing.where("parents = 0").drop("parents"))
-        for rule, (child, parent) in zip(rules, FOREIGN_KEYS):
-            labels = [f"'{value}' AS {name}" for name, value in rule.items()]
-            lost = missing.where(f"table_name = '{parent.name}'").selectExpr(f"hash_key AS {parent.key}")
-            rows = vault.join(child, vault.stored(child), lost, parent.key, "left_semi")
-            evidence = (f"{parent.key} AS missing_key", "to_json(struct(*)) AS orphan_row")
-            orphans.append(rows.selectExpr(*labels, *evidence))
-            checked.append(vault.stored(child).selectExpr(*labels, "1 AS row"))
-        written = update.replace("orphan_rows", union_all(orphans))
-
-    tallies = union_all([*checked, written, label_rows(vault.spark, rules)])
-    return tallies.groupBy(*rules[0]).agg(
-        F.expr("count(row) AS checked"),
-        F.expr("count(missing_key) AS orphan_rows"),
-        F.expr("count(DISTINCT missing_key) AS orphan_keys"),
+    missing = materialize(_missing_parents(vault), "missing-parents")
+    sizes, orphans = [], []
+    for child, parent in FOREIGN_KEYS:
+        rule = [F.lit(child.name), F.lit(parent.key), F.lit(parent.name)]
+        lost = missing.where(F.col("table_name") == parent.name).toDF("table_name", parent.key)
+        rows = lookup_join(vault.stored(child), lost, parent.key, "left_semi")
+        evidence = rows.select(*rule, parent.key, F.to_json(F.struct(*child.columns)))
+        orphans.append(evidence.toDF(*FOREIGN_KEY_RULE, "missing_key", "orphan_row"))
+        sizes.append(vault.stored(child).agg(*rule, F.count("*")).toDF(*FOREIGN_KEY_RULE, "rows"))
+    return (
+        union_all([*sizes, target.replace("orphan_rows", union_all(orphans))])
+        .groupBy(*FOREIGN_KEY_RULE)
+        .agg(
+            F.sum("rows").alias("checked"),
+            F.count("missing_key").alias("orphan_rows"),
+            F.count_distinct("missing_key").alias("orphan_keys"),
+        )
     )
 
 
 def required_columns(vault: Vault) -> DataFrame:
     """Count nulls in every required column: all but a satellite's attributes and end date."""
 
-    def report(table: Table) -> list[dict[str, str]]:
-        optional = ["load_end_date", *attribute_names(table)] if isinstance(table, Satellite) else []
-        return [
-            {"column_name": f"'{name}'", "checked": "count(*)", "null_rows": f"count(*) - count({name})"}
-            for name in table.columns
-            if name not in optional
-        ]
+    def report(table: Table) -> Column:
+        return stack(
+            {
+                "table_name": F.lit(table.name),
+                "column_name": F.lit(field.name),
+                "checked": F.count("*"),
+                "null_rows": F.count_if(F.isnull(field.name)),
+            }
+            for field in table.schema
+            if not field.nullable
+        )
 
-    return union_all(summarize(table.name, vault.stored(table), report(table)) for table in TABLES)
+    return union_all(vault.stored(table).agg(report(table)) for table in TABLES)
 
 
 def hub_business_keys(vault: Vault) -> DataFrame:
     """Business keys that a hub holds under more than one hash key."""
     keys = union_all(
-        vault.stored(hub).selectExpr(
-            f"'{hub.name}' AS table_name",
-            f"{normalized_sql(hub.business_key.name)} AS business_key",
-            f"{hub.key} AS hash_key",
-        )
+        vault.stored(hub)
+        .select(F.lit(hub.name), normalized(hub.business_key.name), hub.key)
+        .toDF("table_name", "business_key", "hash_key")
         for hub in HUBS
     )
-    pairs = keys.where("business_key IS NOT NULL").distinct()
-    per_key = pairs.groupBy("table_name", "business_key").agg(
-        F.expr("count(*) AS hash_keys"),
-        F.expr("min(hash_key) AS least_hash"),
-        F.expr("max(hash_key) AS greatest_hash"),
+    return (
+        keys.where(F.isnotnull("business_key"))
+        .distinct()
+        .groupBy("table_name", "business_key")
+        .agg(
+            F.count("*").alias("hash_keys"),
+            F.min("hash_key").alias("least_hash"),
+            F.max("hash_key").alias("greatest_hash"),
+        )
+        .where("hash_keys > 1")
     )
-    return per_key.where("hash_keys > 1")
 
 
 def link_uniqueness(vault: Vault) -> DataFrame:
-    """Relationships that the links hold more than once: a pair, an order's customer, a source row."""
-
-    def claims(link: Table, **rules: tuple[str, str]) -> DataFrame:
-        rows = unpivot_sql(
-            {"rule": f"'{rule}'", "subject": subject, "claim": claim}
-            for rule, (subject, claim) in rules.items()
+    """Relationships that the links hold twice or more: a pair, an order's customer, a source row."""
+
+    def claim(rule: str, subject: ColumnOrName, value: str) -> dict[str, ColumnOrName]:
+        return {"rule": F.lit(rule), "subject": subject, "value": value, "loaded": "load_date"}
+
+    pair = F.concat_ws("|", HUB_ORDER.key, HUB_CUSTOMER.key)
+    claims = {
+        LINK_ORDER_CUSTOMER: [
+            claim("pair_twice", pair, LINK_ORDER_CUSTOMER.key),
+            claim("order_with_several_customers", HUB_ORDER.key, HUB_CUSTOMER.key),
+        ],
+        LINK_ORDER_PRODUCT: [
+            claim("row_id_twice", F.col("row_id").cast("string"), LINK_ORDER_PRODUCT.key),
+        ],
+    }
+    return (
+        union_all(vault.stored(link).select(stack(rules)) for link, rules in claims.items())
+        .where(F.isnotnull("subject"))
+        .groupBy("rule", "subject")
+        .agg(
+            F.count_distinct("value").alias("found"),
+            F.min("loaded").alias("first_load"),
+            F.max("loaded").alias("last_load"),
         )
-        return vault.stored(link).selectExpr(rows, "load_date").where("subject IS NOT NULL")
-
-    customers = claims(
-        LINK_ORDER_CUSTOMER,
-        pair_twice=("concat(hub_order_id, '|', hub_customer_id)", LINK_ORDER_CUSTOMER.key),
-        order_with_several_customers=("hub_order_id", "hub_customer_id"),
+        .where("found > 1")
     )
-    positions = claims(LINK_ORDER_PRODUCT, row_id_twice=("string(row_id)", LINK_ORDER_PRODUCT.key))
-    subjects = union_all([customers, positions]).groupBy("rule", "subject")
-    return subjects.agg(
-        F.expr("count(DISTINCT claim) AS found"),
-        F.expr("min(load_date) AS first_load"),
-        F.expr("max(load_date) AS last_load"),
-    ).where("found > 1")
 
 
 def one_current_version(vault: Vault) -> DataFrame:
-    """Satellite keys with several open versions, which double view rows, or none, which lose them."""
-    versions = vault.stacked(SATELLITES, "load_date", "load_end_date").distinct()
-    keys = versions.groupBy("table_name", "hash_key").agg(
-        F.expr("count_if(load_end_date IS NULL) AS open_versions"),
-        F.expr("count(*) AS versions"),
-        F.expr("max(load_date) AS last_load"),
-    )
-    problem = "if(open_versions = 0, 'none_open', 'several_open') AS problem"
-    return keys.where("open_versions != 1").selectExpr(
-        "table_name", "hash_key", problem, "open_versions", "versions", "last_load"
+    """Satellite keys with several open versions, which double view rows, or with none at all."""
+    problem = F.when(F.col("open_versions") == 0, "none_open").otherwise("several_open")
+    return (
+        vault.stacked(SATELLITES, "load_date", "load_end_date")
+        .distinct()
+        .groupBy("table_name", "hash_key")
+        .agg(
+            F.count_if(is_open()).alias("open_versions"),
+            F.count("*").alias("versions"),
+            F.max("load_date").alias("last_load"),
+        )
+        .where("open_versions != 1")
+        .withColumn("problem", problem)
+        .select("table_name", "hash_key", "problem", "open_versions", "versions", "last_load")
     )
 
 
 def validity_periods(vault: Vault) -> DataFrame:
     """Versions whose period is empty, overlaps the next one or leaves a gap before it."""
-    problem = """
-        CASE WHEN load_end_date <= load_date THEN 'empty'
-             WHEN next_load_date IS NULL THEN NULL
-             WHEN load_end_date IS NULL OR load_end_date > next_load_date THEN 'overlap'
-             WHEN load_end_date < next_load_date THEN 'gap' END
-    """
-    return periods(vault).selectExpr("*", f"{problem} AS problem").where("problem IS NOT NULL")
+    end, next_start = F.col("load_end_date"), F.col("next_load_date")
+    problem = (
+        F.when(end <= F.col("load_date"), "empty")
+        .when(next_start.isNotNull() & (is_open() | (end > next_start)), "overlap")
+        .when(end < next_start, "gap")
+    )
+    return periods(vault).withColumn("problem", problem).where(F.isnotnull("problem"))
 
 
 def stored_hashes(vault: Vault) -> DataFrame:
@@ -170,23 +184,25 @@ def stored_hashes(vault: Vault) -> DataFrame:
 
     Satellites with typed attributes are left out: the text that was fingerprinted is gone.
     """
-    checks = [(table, table.key, key_parts(table)) for table in HUBS + LINKS]
-    checks += [
-        (satellite, "hash_diff", attribute_names(satellite))
+
+    def recomputed(table: Table) -> DataFrame:
+        if isinstance(table, Satellite):
+            stored, parts = "hash_diff", table.attribute_names
+        else:
+            stored, parts = table.key, [*(hub.key for hub in table.parents), *table.attribute_names]
+        return (
+            vault.stored(table)
+            .select(F.lit(table.name), table.key, "load_date", stored, hash_key(*parts))
+            .toDF("table_name", "hash_key", "load_date", "stored_hash", "expected_hash")
+        )
+
+    textual = [
+        satellite
         for satellite in SATELLITES
-        if all(attribute.type == "string" for attribute in satellite.attributes)
+        if all(attribute.type == StringType() for attribute in satellite.attributes)
     ]
-    compared = union_all(
-        vault.stored(table).selectExpr(
-            f"'{table.name}' AS table_name",
-            f"{table.key} AS hash_key",
-            "load_date",
-            f"{stored} AS stored_hash",
-            f"{hash_key_sql(*parts)} AS expected_hash",
-        )
-        for table, stored, parts in checks
-    )
-    return compared.where("NOT stored_hash <=> expected_hash").distinct()
+    compared = union_all(recomputed(table) for table in (*HUBS, *LINKS, *textual))
+    return compared.where(~F.equal_null("stored_hash", "expected_hash")).distinct()
 
 
 def view_losses(vault: Vault) -> DataFrame:
@@ -201,14 +217,39 @@ def view_losses(vault: Vault) -> DataFrame:
     }
     positions = vault.rows(link)
     for key in (link.key, HUB_ORDER.key, HUB_PRODUCT.key):
-        tables = {name: table for name, table in partners.items() if table.key == key}
-        rows = vault.stacked(tables.values(), "load_date", "load_end_date")
-        open_rows = rows.where("load_end_date IS NULL").distinct()
-        counts = open_rows.groupBy(F.expr(f"hash_key AS {key}")).agg(
-            *[F.expr(f"count_if(table_name = '{tables[name].name}') AS {name}") for name in tables]
-        )
-        positions = vault.join(link, positions, counts, key, "left")
-    counted = positions.selectExpr(
-        link.key, "row_id", *[f"coalesce({name}, 0) AS {name}" for name in partners]
+        sharing_key = {name: table for name, table in partners.items() if table.key == key}
+        positions = vault.join(link, positions, _open_rows(vault, key, sharing_key), key, "left")
+    return (
+        positions.select(link.key, "row_id", *partners)
+        .fillna(0, subset=list(partners))
+        .withColumn("view_rows", F.expr(" * ".join(partners)))
+        .where("view_rows != 1")
+    )
+
+
+def _missing_parents(vault: Vault) -> DataFrame:
+    """The `table_name` and `hash_key` of each parent row that is referred to but absent."""
+    parents = vault.stacked(dict.fromkeys(parent for _, parent in FOREIGN_KEYS))
+    mentions = [
+        vault.stored(child).select(F.lit(parent.name), parent.key).toDF(*parents.columns)
+        for child, parent in FOREIGN_KEYS
+    ]
+    return (
+        union_all([*mentions, parents.withColumn("is_parent", F.lit(True))])
+        .groupBy(*parents.columns)
+        .agg(F.count("is_parent").alias("parent_rows"))
+        .where("parent_rows = 0")
+        .select(*parents.columns)
     )
-    return counted.selectExpr("*", f"{' * '.join(partners)} AS view_rows").where("view_rows != 1")
+
+
+def _open_rows(vault: Vault, key: str, tables: dict[str, Table]) -> DataFrame:
+    """Per key, the number of distinct hub rows or open versions in each of the named tables."""
+
+    def marked(name: str, table: Table) -> DataFrame:
+        rows = vault.stored(table)
+        rows = rows.where(is_open()) if isinstance(table, Satellite) else rows
+        return rows.select(key, F.col("load_date").alias(name))
+
+    rows = union_all(marked(name, table) for name, table in tables.items())
+    return rows.distinct().groupBy(key).agg(*[F.count(name).alias(name) for name in tables])

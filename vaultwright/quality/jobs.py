@@ -7,8 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultwright.quality import conflicts, constraints, values
-from vaultwright.sources.staging import read_extract, read_feed
+from vaultwright.quality import audit, conflicts, constraints, values
+from vaultwright.sources.staging import EXTRACT_TABLE, FEED_TABLE, read_extract, read_feed
 from vaultwright.sources.warehouse import Warehouse
 from vaultwright.vault import Vault
 
@@ -106,5 +106,12 @@ def dq_view_losses(spark: SparkSession, folder: str) -> DataFrame:
     return constraints.view_losses(Vault.from_folder(spark, folder))
 
 
+def dq_vault_audit(
+    spark: SparkSession, folder: str, target: str = "", strict: bool = False
+) -> DataFrame:
+    """Run every audit of the stored vault and count the findings; if strict, fail on faults."""
+    return audit.audit_vault(Vault.from_folder(spark, folder), Warehouse.at(spark, target), strict)
+
+
 def _staging_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return {"sales_extract": read_extract(spark, folder), "order_feed": read_feed(spark, folder)}
+    return {EXTRACT_TABLE: read_extract(spark, folder), FEED_TABLE: read_feed(spark, folder)}

@@ -289,3 +289,20 @@ DQ_VIEW_LOSSES = f"""
     FROM (SELECT link_order_product_id, row_id, {_PARTNER_COUNTS} FROM {once("link_order_product")} l)
     WHERE view_rows != 1
 """
+
+DQ_VAULT_AUDIT = union(
+    f"""
+    SELECT '{audit}' AS audit, CAST(coalesce(sum({findings}), 0) AS BIGINT) AS findings
+    FROM ({report})
+    """
+    for audit, findings, report in [
+        ("primary_keys", "surplus_rows", DQ_PRIMARY_KEYS),
+        ("foreign_keys", "orphan_rows", DQ_FOREIGN_KEYS),
+        ("required_columns", "null_rows", DQ_NOT_NULL),
+        ("hub_business_keys", "1", DQ_HUB_BUSINESS_KEYS),
+        ("link_uniqueness", "1", DQ_LINK_UNIQUENESS),
+        ("one_current_version", "1", DQ_ONE_CURRENT),
+        ("validity_periods", "1", DQ_INTERVALS),
+        ("stored_hashes", "1", DQ_HASH_RECOMPUTE),
+    ]
+)

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultwright.functions.hashing import normalized_sql
-from vaultwright.functions.numbers import well_formed_sql
-from vaultwright.functions.text import faults_sql, quoted
-from vaultwright.operators.frames import union_all, unpivot_sql
-from vaultwright.plans import retail
+from vaultwright.functions.columns import any_of, names_where, stack
+from vaultwright.functions.hashing import normalized
+from vaultwright.functions.numbers import is_well_formed
+from vaultwright.loads.extract import BUSINESS_KEYS, business_keys
+from vaultwright.operators.frames import union_all
 from vaultwright.plans.model import RECORD_SOURCE
-from vaultwright.session import run_together
-from vaultwright.sources.staging import LACKS_AN_ID, MEASURE_TYPES, measure_sql
+from vaultwright.plans.retail import TABLES
+from vaultwright.sources.staging import (
+    EXTRACT_TABLE,
+    FEED_TABLE,
+    MEASURE_TYPES,
+    lacks_an_id,
+    measure,
+)
 from vaultwright.sources.warehouse import Warehouse
 
 Domains = Mapping[str, Sequence[str]]
@@ -28,106 +33,100 @@ DOMAINS = {
     "category": ("Furniture", "Office Supplies", "Technology"),
 }
 
-DISCOUNT_OUT_OF_RANGE = f"{measure_sql('discount')} NOT BETWEEN 0 AND 1"
-
 
 def validate_feed(feed: DataFrame, target: Warehouse, domains: Domains = DOMAINS) -> DataFrame:
-    """Split the distinct feed rows into a clean table and a quarantine, and return the latter.
+    """Split the distinct feed rows into clean ones and a quarantine, and return the latter.
 
-    Quarantined rows are unchanged but for a column `faults`. Case and outer spaces are forgiven in
-    coded values, as they are in hash keys.
+    The clean rows become the target's order feed, so loads can take the target as their data
+    folder. Quarantined rows are unchanged but for a list of their `faults`. Case and outer spaces
+    are forgiven in coded values, as they are in hash keys.
     """
-    unreadable = [f"{name} IS NOT NULL AND {measure_sql(name)} IS NULL" for name in MEASURE_TYPES]
-    unknown = [
-        f"NOT array_contains({_array_sql(values, normalized_sql)}, {normalized_sql(column)})"
-        for column, values in domains.items()
-    ]
     faults = {
-        "missing_key": LACKS_AN_ID,
-        "bad_measure": " OR ".join(unreadable),
-        "discount_range": DISCOUNT_OUT_OF_RANGE,
-        "unknown_value": " OR ".join(unknown) or "false",
-    }
-    judged = feed.distinct().selectExpr("*", f"{faults_sql(faults)} AS faults")
-    tables = {
-        "clean_order_feed": judged.where("faults = ''").drop("faults"),
-        "faulty_order_feed": judged.where("faults != ''"),
+        "bad_measure": any_of(F.isnotnull(name) & F.isnull(measure(name)) for name in MEASURE_TYPES),
+        "discount_range": _is_out_of_range("discount"),
+        "missing_key": lacks_an_id(),
+        "unknown_value": any_of(
+            F.isnotnull(column) & F.isnull(_spelled_as_in(values, column))
+            for column, values in domains.items()
+        ),
     }
-    with target.update() as update:
-        writes = [partial(update.replace, *table) for table in tables.items()]
-        _, quarantine = run_together(target.spark, writes)
-    return quarantine
+    judged = feed.distinct().withColumn("faults", names_where(faults))
+    quarantine = f"faulty_{FEED_TABLE}"
+    written = target.replace_together(
+        {FEED_TABLE: judged.where("faults = ''").drop("faults"), quarantine: judged.where("faults != ''")}
+    )
+    return written[quarantine]
 
 
 def domain_violations(tables: Mapping[str, DataFrame], domains: Domains = DOMAINS) -> DataFrame:
     """Each value that is not exactly in its domain, with the domain value it probably means."""
-    cells = unpivot_sql(
-        {
-            "column_name": f"'{column}'",
-            "value": f"if(array_contains({_array_sql(values)}, {column}), NULL, {column})",
-        }
-        for column, values in domains.items()
+    strays = stack(
+        {"column_name": F.lit(name), "value": F.when(~F.col(name).isin(*values), F.col(name))}
+        for name, values in domains.items()
     )
-    strays = union_all(rows.selectExpr(f"'{name}' AS table_name", cells) for name, rows in tables.items())
-    counted = (
-        strays.where("value IS NOT NULL")
+    suggestions = [
+        F.when(F.col("column_name") == name, _spelled_as_in(values, "value"))
+        for name, values in domains.items()
+    ]
+    return (
+        union_all(rows.select(F.lit(name).alias("table_name"), strays) for name, rows in tables.items())
+        .where(F.isnotnull("value"))
         .groupBy("table_name", "column_name", "value")
-        .agg(F.expr("count(*) AS staged_rows"))
+        .agg(F.count("*").alias("staged_rows"))
+        .withColumn("suggestion", F.coalesce(*suggestions))
     )
-    allowed = ", ".join(f"'{column}', {_array_sql(values)}" for column, values in domains.items())
-    alike = f"known -> {normalized_sql('known')} = {normalized_sql('value')}"
-    return counted.selectExpr("*", f"get(filter(map({allowed})[column_name], {alike}), 0) AS suggestion")
 
 
 def measure_faults(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and measure, how many texts are missing, malformed, too large or out of range."""
 
-    def counts(measure: str) -> dict[str, str]:
-        well_formed = well_formed_sql(measure, MEASURE_TYPES[measure])
-        return {
-            "measure": f"'{measure}'",
-            "checked": "count(*)",
-            "missing": f"count_if({measure} IS NULL)",
-            "malformed": f"count_if(NOT {well_formed})",
-            "overflow": f"count_if({well_formed} AND {measure_sql(measure)} IS NULL)",
-            "out_of_range": f"count_if({DISCOUNT_OUT_OF_RANGE})" if measure == "discount" else "0L",
-        }
-
-    report = [counts(measure) for measure in MEASURE_TYPES]
-    return union_all(summarize(name, rows, report) for name, rows in tables.items())
-
-
-def length_faults(extract: DataFrame, feed: DataFrame) -> DataFrame:
-    """Per feed column and extract key, how many values are longer than their vault column allows."""
-
-    def counts(name: str, value: str, limit: int) -> dict[str, str]:
+    def counts(name: str) -> dict[str, Column]:
+        well_formed = is_well_formed(name, MEASURE_TYPES[name])
         return {
-            "column_name": f"'{name}'",
-            "max_length": str(limit),
-            "checked": f"count({value})",
-            "too_long": f"count_if(length({value}) > {limit})",
-            "longest": f"max(length({value}))",
+            "measure": F.lit(name),
+            "checked": F.count("*"),
+            "missing": F.count_if(F.isnull(name)),
+            "malformed": F.count_if(~well_formed),
+            "overflow": F.count_if(well_formed & F.isnull(measure(name))),
+            "out_of_range": F.count_if(_is_out_of_range(name)),
         }
 
-    columns = [column for table in retail.TABLES for column in table.attributes] + [RECORD_SOURCE]
-    feed_report = [counts(c.name, c.name, c.max_length) for c in columns if c.max_length]
-    extract_report = [
-        counts(key.name.replace("_id", "_key"), retail.EXTRACT_PLAN.source_sql(key), key.max_length)
-        for key in (hub.business_key for hub in retail.HUBS)
-    ]
+    report = stack(counts(name) for name in MEASURE_TYPES)
     return union_all(
-        [summarize("order_feed", feed, feed_report), summarize("sales_extract", extract, extract_report)]
+        rows.agg(F.lit(name).alias("table_name"), report) for name, rows in tables.items()
     )
 
 
-def summarize(table_name: str, rows: DataFrame, report: Sequence[Mapping[str, str]]) -> DataFrame:
-    """One row per mapping of column names to aggregates, all from a single pass over a table."""
-    lines = ", ".join(
-        f"struct({', '.join(f'{sql} AS {name}' for name, sql in line.items())})" for line in report
-    )
-    summary = rows.selectExpr(f"array({lines}) AS report")
-    return summary.selectExpr(f"'{table_name}' AS table_name", "inline(report)")
-
-
-def _array_sql(values: Sequence[str], form: Callable[[str], str] = str) -> str:
-    return f"CAST(array({', '.join(form(quoted(value)) for value in values)}) AS ARRAY<STRING>)"
+def length_faults(extract: DataFrame, feed: DataFrame) -> DataFrame:
+    """Per feed column and extract key, how many values are too long for their vault column."""
+
+    def report(table_name: str, limits: Mapping[str, int]) -> Column:
+        return stack(
+            {
+                "table_name": F.lit(table_name),
+                "column_name": F.lit(name),
+                "max_length": F.lit(limit),
+                "checked": F.count(name),
+                "too_long": F.count_if(F.length(name) > limit),
+                "longest": F.max(F.length(name)),
+            }
+            for name, limit in limits.items()
+        )
+
+    attributes = [*(each for table in TABLES for each in table.attributes), RECORD_SOURCE]
+    feed_limits = {each.name: each.max_length for each in attributes if each.max_length}
+    key_limits = {name: hub.business_key.max_length for name, hub in BUSINESS_KEYS.items()}
+    of_feed = feed.agg(report(FEED_TABLE, feed_limits))
+    return of_feed.union(business_keys(extract).agg(report(EXTRACT_TABLE, key_limits)))
+
+
+def _is_out_of_range(name: str) -> Column:
+    """Only the discount has a range: it is a share of the list price."""
+    return ~measure(name).between(0, 1) if name == "discount" else F.lit(False)
+
+
+def _spelled_as_in(domain: Sequence[str], column: str) -> Column:
+    """The domain value that a column equals, case and outer spaces aside, or null."""
+    forms = F.array(*[normalized(F.lit(value)) for value in domain])
+    place = F.array_position(forms, normalized(column)).cast("int")
+    return F.get(F.lit(list(domain)).cast("array<string>"), place - 1)

@@ -2,20 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultwright.operators.frames import last_per_key, unpivot_sql
-from vaultwright.operators.joins import lookup_join
-from vaultwright.plans.retail import (
-    HUB_CUSTOMER,
-    HUB_ORDER,
-    LINK_ORDER_CUSTOMER,
-    LINK_ORDER_PRODUCT,
-)
+from vaultwright.functions.columns import stack
+from vaultwright.functions.numbers import subtotals, totals
+from vaultwright.plans.retail import HUB_CUSTOMER, HUB_ORDER, LINK_ORDER_PRODUCT
 from vaultwright.reports import views
-from vaultwright.reports.positions import order_customers
-from vaultwright.reports.sales import sums, totals
+from vaultwright.reports.positions import order_buyers
 from vaultwright.vault import Vault
 
 # Each panel's columns: the one that groups its bars, if any, and the one that labels them.
@@ -30,45 +24,55 @@ PANELS = {
     "discount_band": (None, "discount_band"),
 }
 
-DISCOUNT_BAND = """
-    CASE WHEN discount <= 0 THEN 'none' WHEN discount <= 0.2 THEN 'up to 20%'
-         WHEN discount <= 0.5 THEN 'up to 50%' WHEN discount > 0.5 THEN 'over 50%' END
-"""
-
 
 def dashboard_panels(vault: Vault) -> DataFrame:
     """Positions, sales, profit, quantity, margin and loss-making positions for every panel.
 
     Each row of the order-details view counts once per panel, under its order's last customer as
-    the current-customers view last describes them. So every panel adds up to the 'total' row.
+    the current-customers view last describes them. So every panel adds up to the 'total' row. The
+    details are summed once by all labels together, and the panels are rolled up from those cells.
     """
-    described = views.current_customers(vault).select(
-        HUB_CUSTOMER.key, "sat_load_date", "segment", "region", "state"
-    )
-    customers = last_per_key(described, [HUB_CUSTOMER.key], ["sat_load_date", "region", "state"])
-    buyers = lookup_join(
-        order_customers(vault), customers, HUB_CUSTOMER.key, profile=vault.stored(LINK_ORDER_CUSTOMER)
-    )
-    details = views.order_details(vault, LINK_ORDER_PRODUCT.key, HUB_ORDER.key)
-    details = vault.join(LINK_ORDER_PRODUCT, details, buyers, HUB_ORDER.key, "left")
-
+    measures = ("sales", "profit", "quantity")
     cells = (
-        details.selectExpr("*", f"{DISCOUNT_BAND} AS discount_band")
+        _details_with_buyers(vault)
+        .withColumn("discount_band", _discount_band())
         .groupBy(*[label for _, label in PANELS.values() if label])
         .agg(
-            F.expr("count(*) AS positions"),
-            F.expr("count_if(profit < 0) AS loss_positions"),
-            *sums("sales", "profit", "quantity"),
+            F.count("*").alias("positions"),
+            F.count_if(F.col("profit") < 0).alias("loss_positions"),
+            *subtotals(*measures),
         )
     )
-    bars = unpivot_sql(
-        {"panel": f"'{panel}'", "parent": parent or "NULL", "label": label or "NULL"}
+    bars = stack(
+        {"panel": F.lit(panel), "parent": parent or F.lit(None), "label": label or F.lit(None)}
         for panel, (parent, label) in PANELS.items()
     )
-    figures = (
-        cells.selectExpr("*", bars)
+    return (
+        cells.select("*", bars)
         .groupBy("panel", "parent", "label")
-        .agg(*sums("positions", "loss_positions"), *totals("sales", "profit", "quantity"))
+        .agg(*subtotals("positions", "loss_positions"), *totals(*measures))
+        .withColumn("margin", F.try_divide(F.col("total_profit").cast("double"), "total_sales"))
+    )
+
+
+def _details_with_buyers(vault: Vault) -> DataFrame:
+    last_description = F.max(F.struct("sat_load_date", "region", "state", "segment"))
+    customers = (
+        views.current_customers(vault)
+        .groupBy(HUB_CUSTOMER.key)
+        .agg(last_description.alias("last"))
+        .select(HUB_CUSTOMER.key, "last.region", "last.state", "last.segment")
+    )
+    lines, buyers = views.order_lines(vault), order_buyers(vault, customers)
+    lines = vault.join(LINK_ORDER_PRODUCT, lines, buyers, HUB_ORDER.key, "left")
+    return views.with_products(vault, lines)
+
+
+def _discount_band() -> Column:
+    percent = F.col("discount") * 100
+    return (
+        F.when(percent <= 0, "none")
+        .when(percent <= 20, "up to 20%")
+        .when(percent <= 50, "up to 50%")
+        .when(percent > 50, "over 50%")
     )
-    margin = "try_divide(CAST(total_profit AS DOUBLE), CAST(total_sales AS DOUBLE))"
-    return figures.selectExpr("*", f"{margin} AS margin")

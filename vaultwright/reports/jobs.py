@@ -53,13 +53,13 @@ def business_views_publish(spark: SparkSession, folder: str, target: str = "") -
 def sales_fact_mart(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
     """Publish the whole vault as one reporting table with exactly one row per order position."""
     facts = fact_table(Vault.from_folder(spark, folder))
-    return Warehouse.at(spark, target).publish("sales_facts", facts)
+    return Warehouse.at(spark, target).replace("sales_facts", facts)
 
 
 def sales_dashboard(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
     """Publish the figures of every panel of the sales dashboard."""
     panels = dashboard_panels(Vault.from_folder(spark, folder))
-    return Warehouse.at(spark, target).publish("sales_dashboard", panels)
+    return Warehouse.at(spark, target).replace("sales_dashboard", panels)
 
 
 def sales_by_category(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,10 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from vaultwright.functions.time import microseconds_sql
-from vaultwright.operators.frames import first_per_key
 from vaultwright.operators.joins import lookup_join
-from vaultwright.plans.model import attribute_names
+from vaultwright.operators.sizing import broadcast_if_small
 from vaultwright.plans.retail import (
     HUB_CUSTOMER,
     HUB_ORDER,
@@ -27,50 +25,48 @@ from vaultwright.plans.retail import (
 from vaultwright.vault import Vault
 
 
-def positions(vault: Vault, *measures: str) -> DataFrame:
-    """The link row of each position with the given current measures."""
-    current = vault.current_versions(SAT_ORDER_PRODUCT, *measures)
-    return vault.rows(LINK_ORDER_PRODUCT).join(current, LINK_ORDER_PRODUCT.key)
+def positions(vault: Vault) -> DataFrame:
+    """The link row of each position with its current measures."""
+    measures = broadcast_if_small(vault.current_versions(SAT_ORDER_PRODUCT))
+    return vault.rows(LINK_ORDER_PRODUCT).join(measures, LINK_ORDER_PRODUCT.key)
 
 
-def classified_positions(vault: Vault, *measures: str) -> DataFrame:
-    """The positions whose product has a current version, with its category and sub-category."""
-    products = vault.current_versions(SAT_PRODUCT, "category", "sub_category")
-    return vault.join(LINK_ORDER_PRODUCT, positions(vault, *measures), products, HUB_PRODUCT.key)
+def classified_positions(vault: Vault) -> DataFrame:
+    """The positions whose product has a current version, with that version's attributes."""
+    products = vault.current_versions(SAT_PRODUCT)
+    return vault.join(LINK_ORDER_PRODUCT, positions(vault), products, HUB_PRODUCT.key)
 
 
 def order_customers(vault: Vault) -> DataFrame:
     """Each order's customer: the one linked last, then the one with the least hash key."""
-    links = vault.stored(LINK_ORDER_CUSTOMER).select(HUB_ORDER.key, HUB_CUSTOMER.key, "load_date")
-    newest_first = f"-{microseconds_sql('load_date')}"
-    return first_per_key(links, [HUB_ORDER.key], [newest_first, HUB_CUSTOMER.key]).drop("load_date")
+    return vault.current_values(HUB_ORDER, {LINK_ORDER_CUSTOMER: [HUB_CUSTOMER.key]})
+
+
+def order_buyers(vault: Vault, customers: DataFrame) -> DataFrame:
+    """`order_customers` with each customer's row from a frame that has at most one."""
+    links = vault.stored(LINK_ORDER_CUSTOMER)
+    return lookup_join(order_customers(vault), customers, HUB_CUSTOMER.key, profile=links)
 
 
 def fact_table(vault: Vault) -> DataFrame:
     """The whole vault flattened to one row per position; whatever is missing is null."""
-    link, measures = LINK_ORDER_PRODUCT, attribute_names(SAT_ORDER_PRODUCT)
-    customers = vault.current_attributes(
+    orders = vault.current_values(HUB_ORDER, {HUB_ORDER: ["order_id"], SAT_ORDER: ["ship_mode"]})
+    customers = vault.current_values(
+        HUB_CUSTOMER,
         {
             HUB_CUSTOMER: ["customer_id"],
             SAT_CUSTOMER: ["segment"],
             SAT_CUSTOMER_LOCATION: ["region", "state"],
-        }
-    )
-    products = vault.current_attributes(
-        {HUB_PRODUCT: ["product_id"], SAT_PRODUCT: ["category", "sub_category"]}
+        },
     )
-    orders = vault.current_attributes({HUB_ORDER: ["order_id"], SAT_ORDER: ["ship_mode"]})
-    buyers = lookup_join(
-        order_customers(vault),
-        customers,
-        HUB_CUSTOMER.key,
-        "left",
-        profile=vault.stored(LINK_ORDER_CUSTOMER),
+    products = vault.current_values(
+        HUB_PRODUCT, {HUB_PRODUCT: ["product_id"], SAT_PRODUCT: ["category", "sub_category"]}
     )
+    orders = orders.join(order_buyers(vault, customers), HUB_ORDER.key, "full")
 
-    facts = positions(vault, *measures)
-    for dimension, hub in ((orders, HUB_ORDER), (buyers, HUB_ORDER), (products, HUB_PRODUCT)):
-        facts = vault.join(link, facts, dimension, hub.key, "left")
+    link = LINK_ORDER_PRODUCT
+    facts = vault.join(link, positions(vault), orders, HUB_ORDER.key, "left")
+    facts = vault.join(link, facts, products, HUB_PRODUCT.key, "left")
     ids = ("row_id", "order_id", "product_id", "customer_id")
     attributes = ("ship_mode", "category", "sub_category", "segment", "region", "state")
-    return facts.selectExpr(link.key, *ids, *attributes, *measures)
+    return facts.select(link.key, *ids, *attributes, *SAT_ORDER_PRODUCT.attribute_names)

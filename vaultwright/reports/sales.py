@@ -6,11 +6,12 @@ joined, so that a best-seller or a key account is a single row by then.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultwright.functions.numbers import money_total
+from vaultwright.functions.numbers import subtotals, totals
 from vaultwright.operators.pairs import frequent_pairs
+from vaultwright.operators.sizing import broadcast_if_small
 from vaultwright.plans.retail import (
     HUB_CUSTOMER,
     HUB_ORDER,
@@ -24,64 +25,70 @@ from vaultwright.reports import views
 from vaultwright.reports.positions import classified_positions, order_customers, positions
 from vaultwright.vault import Vault
 
+QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 QUANTILE_ACCURACY = 2_000
 FLAT_SLOPE = 1e-6
 
+# The levels of a cube over region and segment, in the order of their grouping ids.
+CUBE_LEVELS = ["region_segment", "region", "segment", "total"]
 
-def sums(*measures: str) -> list[Column]:
-    """Subtotals that keep their measure's name, to be summed again later."""
-    return [F.expr(f"sum({measure}) AS {measure}") for measure in measures]
 
-
-def totals(*measures: str) -> list[Column]:
-    """Final sums named `total_<measure>`: bigint for the quantity, decimal(38,2) for amounts."""
-    return [
-        (F.sum(measure) if measure == "quantity" else money_total(measure)).alias(f"total_{measure}")
-        for measure in measures
-    ]
+def by_category(vault: Vault) -> DataFrame:
+    """The order-details view summed by sub-category, the most profitable first."""
+    key, measures = HUB_PRODUCT.key, ("sales", "profit", "quantity")
+    return (
+        views.order_lines(vault)
+        .groupBy(key)
+        .agg(*subtotals(*measures))
+        .join(broadcast_if_small(views.current_products(vault)), key)
+        .transform(category_totals)
+    )
 
 
 def category_totals(details: DataFrame) -> DataFrame:
     """Sum order details, or subtotals of them, by sub-category, the most profitable first."""
-    summed = details.groupBy("category", "sub_category").agg(*totals("sales", "profit", "quantity"))
-    return summed.orderBy(F.desc_nulls_first("total_profit"))
-
-
-def by_category(vault: Vault) -> DataFrame:
-    """`category_totals` of the order-details view."""
-    lines = views.order_lines(vault)
-    per_product = lines.groupBy(HUB_PRODUCT.key).agg(*sums("sales", "profit", "quantity"))
-    return category_totals(per_product.join(views.current_products(vault), HUB_PRODUCT.key))
+    return (
+        details.groupBy("category", "sub_category")
+        .agg(*totals("sales", "profit", "quantity"))
+        .orderBy(F.desc_nulls_first("total_profit"))
+    )
 
 
 def category_orders(vault: Vault) -> DataFrame:
     """Sales, profit and the exact number of orders per category of the order-details view."""
-    orders = F.expr("count(DISTINCT order_id) AS num_orders")
-    return views.order_details(vault).groupBy("category").agg(*totals("sales", "profit"), orders)
+    return (
+        views.order_details(vault)
+        .groupBy("category")
+        .agg(*totals("sales", "profit"), F.count_distinct("order_id").alias("num_orders"))
+    )
 
 
 def by_region_and_segment(vault: Vault) -> DataFrame:
     """Positions, customers, sales and profit per region and segment, with all subtotals."""
-    per_order = (
-        positions(vault, "sales", "profit")
-        .groupBy(HUB_ORDER.key)
-        .agg(F.expr("count(*) AS positions"), *sums("sales", "profit"))
+    customers = vault.current_values(
+        HUB_CUSTOMER, {SAT_CUSTOMER_LOCATION: ["region"], SAT_CUSTOMER: ["segment"]}
     )
     per_customer = (
-        per_order.join(order_customers(vault), HUB_ORDER.key, "left")
+        positions(vault)
+        .groupBy(HUB_ORDER.key)
+        .agg(F.count("*").alias("positions"), *subtotals("sales", "profit"))
+        .join(broadcast_if_small(order_customers(vault)), HUB_ORDER.key, "left")
         .groupBy(HUB_CUSTOMER.key)
-        .agg(*sums("positions", "sales", "profit"))
+        .agg(*subtotals("positions", "sales", "profit"))
     )
-    customers = vault.current_attributes({SAT_CUSTOMER_LOCATION: ["region"], SAT_CUSTOMER: ["segment"]})
-    levels = "array('region_segment', 'region', 'segment', 'total')"
-    cube = per_customer.join(customers, HUB_CUSTOMER.key, "left").cube("region", "segment")
-    figures = cube.agg(
-        F.expr(f"{levels}[CAST(grouping_id() AS INT)] AS level"),
-        *sums("positions"),
-        F.count(HUB_CUSTOMER.key).alias("customers"),
-        *totals("sales", "profit"),
+    figures = (
+        per_customer.join(broadcast_if_small(customers), HUB_CUSTOMER.key, "left")
+        .cube("region", "segment")
+        .agg(
+            F.get(F.lit(CUBE_LEVELS), F.grouping_id().cast("int")).alias("level"),
+            *subtotals("positions"),
+            F.count(HUB_CUSTOMER.key).alias("customers"),
+            *totals("sales", "profit"),
+        )
+    )
+    return figures.select(
+        "level", "region", "segment", "positions", "customers", "total_sales", "total_profit"
     )
-    return figures.selectExpr("level", "* EXCEPT (level)")
 
 
 def top_products(vault: Vault, count: int) -> DataFrame:
@@ -91,25 +98,26 @@ def top_products(vault: Vault, count: int) -> DataFrame:
     its local leaders to the final ranking.
     """
     key = HUB_PRODUCT.key
-    earners = positions(vault, "sales", "profit").groupBy(key).agg(*totals("sales", "profit"))
-    products = (
-        earners.where("total_profit IS NOT NULL")
-        .join(vault.rows(HUB_PRODUCT).select(key, "product_id"), key)
-        .join(vault.current_versions(SAT_PRODUCT, "product_name", "category"), key)
+    ranking = Window.partitionBy("category").orderBy(F.desc("total_profit"), key)
+    product = (key, "product_id", "product_name")
+    return (
+        positions(vault)
+        .groupBy(key)
+        .agg(*totals("sales", "profit"))
+        .where(F.isnotnull("total_profit"))
+        .join(vault.rows(HUB_PRODUCT), key)
+        .join(vault.current_versions(SAT_PRODUCT), key)
+        .withColumn("position_no", F.row_number().over(ranking))
+        .where(F.col("position_no") <= count)
+        .select("category", "position_no", *product, "total_sales", "total_profit")
     )
-    rank = f"row_number() OVER (PARTITION BY category ORDER BY total_profit DESC, {key})"
-    shown = (key, "product_id", "product_name", "total_sales", "total_profit")
-    ranked = products.selectExpr("category", f"{rank} AS position_no", *shown)
-    return ranked.where(F.col("position_no") <= count)
 
 
 def product_pairs(vault: Vault) -> DataFrame:
     """Products found together in at least two orders, and how far above chance that is."""
-    baskets = vault.stored(LINK_ORDER_PRODUCT).selectExpr(
-        f"{HUB_ORDER.key} AS basket", f"{HUB_PRODUCT.key} AS item"
-    )
-    names = ("product_a", "product_b", "orders_together", "orders_a", "orders_b", "lift")
-    return frequent_pairs(baskets).toDF(*names)
+    baskets = vault.stored(LINK_ORDER_PRODUCT).select(HUB_ORDER.key, HUB_PRODUCT.key)
+    pairs = frequent_pairs(baskets.toDF("basket", "item"))
+    return pairs.toDF("product_a", "product_b", "orders_together", "orders_a", "orders_b", "lift")
 
 
 def sales_quantiles(vault: Vault) -> DataFrame:
@@ -117,26 +125,30 @@ def sales_quantiles(vault: Vault) -> DataFrame:
 
     Each is an actual sales value whose rank is off by at most one in `QUANTILE_ACCURACY`.
     """
-    priced = classified_positions(vault, "sales").where("sales IS NOT NULL")
-    sketched = priced.groupBy("category", "sub_category").agg(
-        F.expr("count(*) AS positions"),
-        F.expr(f"percentile_approx(sales, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY}) AS cuts"),
+    sketch = F.percentile_approx("sales", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    return (
+        classified_positions(vault)
+        .where(F.isnotnull("sales"))
+        .groupBy("category", "sub_category")
+        .agg(F.count("*").alias("positions"), sketch.alias("quantiles"))
+        .withColumns({name: F.get("quantiles", index) for index, name in enumerate(QUANTILES)})
+        .drop("quantiles")
     )
-    return sketched.selectExpr("* EXCEPT (cuts)", "cuts[0] AS p50", "cuts[1] AS p90", "cuts[2] AS p99")
 
 
 def discount_margin_fit(vault: Vault) -> DataFrame:
     """Per sub-category, the least-squares line of margin on discount and where it reaches zero."""
-    training = (
-        classified_positions(vault, "sales", "discount", "profit")
+    margin = F.col("profit").cast("double") / F.col("sales").cast("double")
+    discounts_vary = F.min("discount") < F.max("discount")
+    intercept, slope = F.col("intercept"), F.col("slope")
+    return (
+        classified_positions(vault)
         .where("sales > 0 AND discount IS NOT NULL AND profit IS NOT NULL")
-        .selectExpr("*", "CAST(profit AS DOUBLE) / CAST(sales AS DOUBLE) AS margin")
-    )
-    varies = "min(discount) < max(discount)"
-    lines = training.groupBy("category", "sub_category").agg(
-        F.expr("count(*) AS positions"),
-        F.expr(f"CASE WHEN {varies} THEN regr_intercept(margin, discount) END AS intercept"),
-        F.expr(f"CASE WHEN {varies} THEN regr_slope(margin, discount) END AS slope"),
+        .groupBy("category", "sub_category")
+        .agg(
+            F.count("*").alias("positions"),
+            F.when(discounts_vary, F.regr_intercept(margin, "discount")).alias("intercept"),
+            F.when(discounts_vary, F.regr_slope(margin, "discount")).alias("slope"),
+        )
+        .withColumn("break_even_discount", F.when(slope < -FLAT_SLOPE, -intercept / slope))
     )
-    break_even = f"CASE WHEN slope < -{FLAT_SLOPE} THEN -intercept / slope END"
-    return lines.selectExpr("*", f"{break_even} AS break_even_discount")

@@ -2,36 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultwright.functions.hashing import normalized_sql
+from vaultwright.functions.columns import month_of
+from vaultwright.functions.hashing import normalized
 from vaultwright.functions.numbers import money_total
-from vaultwright.functions.time import month_sql
-from vaultwright.operators.frames import last_per_key
-from vaultwright.sources.staging import measure_sql
+from vaultwright.operators.frames import latest_per_key
+from vaultwright.sources.staging import measure
 
 # Sketches keep 2**14 hashes: exact up to that many keys, with a standard error of 0.8% beyond.
 SKETCH_BITS = 14
 
-GROUP = (f"{normalized_sql('category')} AS category", f"{month_sql('order_date')} AS order_month")
-
 
 def monthly_sales(feed: DataFrame) -> DataFrame:
-    """Sales per category and month as last corrected, with the month before and the year to date."""
-    sent = feed.select("row_id", "load_date", "order_date", "category", "sales")
-    latest = last_per_key(sent, ["row_id"], ["load_date"]).where("order_date IS NOT NULL")
+    """Sales per category and month as last corrected, with the month before and year to date."""
     months = (
-        latest.selectExpr(*GROUP, f"coalesce({measure_sql('sales')}, 0) AS sales")
+        _by_order_month(latest_per_key(feed, "row_id"))
         .groupBy("category", "order_month")
-        .agg(F.expr("count(*) AS positions"), money_total("sales").alias("total_sales"))
+        .agg(
+            F.count("*").alias("positions"),
+            money_total(F.zeroifnull(measure("sales"))).alias("total_sales"),
+        )
     )
-    by_month = "PARTITION BY category ORDER BY 12 * year(order_month) + month(order_month)"
-    in_year = "PARTITION BY category, year(order_month) ORDER BY order_month"
-    previous = f"max(total_sales) OVER ({by_month} RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
-    return months.selectExpr("*", f"{previous} AS previous_month_sales").selectExpr(
-        "*", f"sum(total_sales) OVER ({in_year}) AS year_to_date_sales"
+    year = F.year("order_month")
+    month_before = (
+        Window.partitionBy("category").orderBy(12 * year + F.month("order_month")).rangeBetween(-1, -1)
     )
+    year_so_far = Window.partitionBy("category", year).orderBy("order_month")
+    return months.withColumn(
+        "previous_month_sales", F.max("total_sales").over(month_before)
+    ).withColumn("year_to_date_sales", F.sum("total_sales").over(year_so_far))
 
 
 def estimated_reach(feed: DataFrame) -> DataFrame:
@@ -40,23 +41,33 @@ def estimated_reach(feed: DataFrame) -> DataFrame:
     The all-months rows, whose `order_month` is null, merge the monthly theta sketches instead of
     reading the feed again. An estimate depends on the set of keys only, not on repeats or order.
     """
-
-    def sketch(key: str) -> str:
-        hashed = f"CASE WHEN {key} IS NOT NULL THEN xxhash64({normalized_sql(key)}) END"
-        return f"theta_sketch_agg({hashed}, {SKETCH_BITS})"
-
-    def estimate(sketches: str) -> str:
-        return f"theta_sketch_estimate(theta_union_agg({sketches}, {SKETCH_BITS}))"
-
-    dated = feed.where("order_date IS NOT NULL").selectExpr(*GROUP, "order_id", "customer_id")
-    months = dated.groupBy("category", "order_month").agg(
-        F.expr("count(*) AS staged_rows"),
-        F.expr(f"{sketch('order_id')} AS orders"),
-        F.expr(f"{sketch('customer_id')} AS customers"),
+    months = (
+        _by_order_month(feed)
+        .groupBy("category", "order_month")
+        .agg(
+            F.count("*").alias("staged_rows"),
+            _sketch("order_id").alias("orders"),
+            _sketch("customer_id").alias("customers"),
+        )
     )
     levels = [["category", "order_month"], ["category"]]
     return months.groupingSets(levels, "category", "order_month").agg(
-        F.expr("sum(staged_rows) AS staged_rows"),
-        F.expr(f"{estimate('orders')} AS approx_orders"),
-        F.expr(f"{estimate('customers')} AS approx_customers"),
+        F.sum("staged_rows").alias("staged_rows"),
+        _estimate("orders").alias("approx_orders"),
+        _estimate("customers").alias("approx_customers"),
     )
+
+
+def _by_order_month(feed: DataFrame) -> DataFrame:
+    groups = {"category": normalized("category"), "order_month": month_of("order_date")}
+    return feed.where(F.isnotnull("order_date")).withColumns(groups)
+
+
+def _sketch(key: str) -> Column:
+    """Keys are hashed first, because a sketch would skip empty text."""
+    hashed = F.when(F.isnotnull(key), F.xxhash64(normalized(key)))
+    return F.theta_sketch_agg(hashed, SKETCH_BITS)
+
+
+def _estimate(sketches: str) -> Column:
+    return F.theta_sketch_estimate(F.theta_union_agg(sketches, SKETCH_BITS))

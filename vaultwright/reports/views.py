@@ -7,14 +7,11 @@ versions multiply it. `quality.constraints.view_losses` explains each such case,
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultwright.operators.frames import union_all
-from vaultwright.operators.joins import restrict_to_keys
-from vaultwright.plans.model import Hub, Satellite, Table, attribute_names
+from vaultwright.plans.model import Satellite
 from vaultwright.plans.retail import (
     HUB_CUSTOMER,
     HUB_ORDER,
@@ -27,7 +24,6 @@ from vaultwright.plans.retail import (
     SAT_ORDER_PRODUCT,
     SAT_PRODUCT,
 )
-from vaultwright.session import run_together
 from vaultwright.sources.warehouse import Warehouse
 from vaultwright.vault import Vault
 
@@ -42,143 +38,93 @@ ORDER_DETAIL_TABLES = (
     SAT_ORDER_PRODUCT,
 )
 
+CUSTOMER = ("customer_id", "customer_name", "segment")
+LOCATION = ("country", "region", "state", "city", "postal_code")
+PRODUCT = ("product_id", "product_name", "category", "sub_category")
+ORDER = ("order_id", "ship_mode")
+MEASURES = ("quantity", "sales", "discount", "profit")
 LOAD_DATES = ("hub_load_date", "sat_load_date")
 
-# The same views for a deployed vault, whose tables hold no copies.
-CATALOG_VIEWS = {
-    "v_current_customers": """
-        SELECT hub_customer_id, customer_id, customer_name, segment,
-               country, region, state, city, postal_code,
-               hub.load_date AS hub_load_date, version.load_date AS sat_load_date
-        FROM (SELECT * FROM {schema}.sat_customer WHERE load_end_date IS NULL) AS version
-        JOIN {schema}.hub_customer AS hub USING (hub_customer_id)
-        LEFT JOIN (SELECT * FROM {schema}.sat_customer_location WHERE load_end_date IS NULL)
-            USING (hub_customer_id)
-    """,
-    "v_current_products": """
-        SELECT hub_product_id, product_id, product_name, category, sub_category,
-               hub.load_date AS hub_load_date, version.load_date AS sat_load_date
-        FROM (SELECT * FROM {schema}.sat_product WHERE load_end_date IS NULL) AS version
-        JOIN {schema}.hub_product AS hub USING (hub_product_id)
-    """,
-    "v_current_orders": """
-        SELECT hub_order_id, order_id, ship_mode, customer_id, customer_name, segment,
-               hub.load_date AS hub_load_date, version.load_date AS sat_load_date
-        FROM (SELECT * FROM {schema}.sat_order WHERE load_end_date IS NULL) AS version
-        JOIN {schema}.hub_order AS hub USING (hub_order_id)
-        JOIN {schema}.link_order_customer USING (hub_order_id)
-        JOIN (
-            SELECT hub_customer_id, customer_id, customer_name, segment
-            FROM {schema}.sat_customer JOIN {schema}.hub_customer USING (hub_customer_id)
-            WHERE load_end_date IS NULL
-        ) USING (hub_customer_id)
-    """,
-    "v_order_details": """
-        SELECT order_id, ship_mode, product_id, product_name, category, sub_category,
-               quantity, sales, discount, profit, row_id
-        FROM (SELECT * FROM {schema}.sat_order_product WHERE load_end_date IS NULL)
-        JOIN {schema}.link_order_product USING (link_order_product_id)
-        JOIN (
-            SELECT hub_order_id, order_id, ship_mode
-            FROM {schema}.sat_order JOIN {schema}.hub_order USING (hub_order_id)
-            WHERE load_end_date IS NULL
-        ) USING (hub_order_id)
-        JOIN {schema}.v_current_products USING (hub_product_id)
-    """,
-}
-
-
-def described(vault: Vault, satellite: Satellite) -> DataFrame:
-    """Each hub row with each of its open versions in a satellite, and the load dates of both."""
-    hub = satellite.parent
-    keys = vault.rows(hub).selectExpr(hub.key, hub.business_key.name, "load_date AS hub_load_date")
-    joined = vault.join(satellite, vault.open_versions(satellite), keys, hub.key)
-    attributes = [*attribute_names(hub), *attribute_names(satellite)]
-    return joined.selectExpr(hub.key, *attributes, "hub_load_date", "load_date AS sat_load_date")
-
-
-def order_buyers(vault: Vault) -> DataFrame:
-    """Each order-customer link with its order's hub row and open versions."""
-    link = LINK_ORDER_CUSTOMER
-    return vault.join(link, vault.rows(link), described(vault, SAT_ORDER), HUB_ORDER.key)
-
-
-def order_lines(vault: Vault) -> DataFrame:
-    """The order details before their products are attached; reports sum these per product first."""
-    link, satellite = LINK_ORDER_PRODUCT, SAT_ORDER_PRODUCT
-    links = vault.rows(link).drop("load_date", "record_source")
-    measured = vault.join(satellite, vault.open_versions(satellite), links, link.key)
-    return vault.join(link, measured, described(vault, SAT_ORDER).drop(*LOAD_DATES), HUB_ORDER.key)
-
 
 def current_customers(vault: Vault) -> DataFrame:
     """Each customer with present name and segment, and the present location if there is one."""
-    key, place = HUB_CUSTOMER.key, attribute_names(SAT_CUSTOMER_LOCATION)
-    customers = described(vault, SAT_CUSTOMER).selectExpr("*", "sat_load_date AS load_date")
-    locations = vault.open_versions(SAT_CUSTOMER_LOCATION).select(key, *place)
-    located = vault.join(SAT_CUSTOMER, customers, locations, key, "left")
-    return located.selectExpr(key, "customer_id", "customer_name", "segment", *place, *LOAD_DATES)
+    key = HUB_CUSTOMER.key
+    locations = vault.open_versions(SAT_CUSTOMER_LOCATION).select(key, *LOCATION)
+    located = vault.join(SAT_CUSTOMER, _described(vault, SAT_CUSTOMER), locations, key, "left")
+    return located.select(key, *CUSTOMER, *LOCATION, *LOAD_DATES)
 
 
 def current_products(vault: Vault) -> DataFrame:
     """Each product with present name, category and sub-category."""
-    return described(vault, SAT_PRODUCT)
+    return _described(vault, SAT_PRODUCT).select(HUB_PRODUCT.key, *PRODUCT, *LOAD_DATES)
 
 
 def current_orders(vault: Vault) -> DataFrame:
     """Each order with its ship mode, once per customer it has ever been linked to."""
-    customers = described(vault, SAT_CUSTOMER).drop(*LOAD_DATES)
-    orders = vault.join(LINK_ORDER_CUSTOMER, order_buyers(vault), customers, HUB_CUSTOMER.key)
-    customer = ("customer_id", "customer_name", "segment")
-    return orders.selectExpr(HUB_ORDER.key, "order_id", "ship_mode", *customer, *LOAD_DATES)
+    link = LINK_ORDER_CUSTOMER
+    orders = _described(vault, SAT_ORDER).select(HUB_ORDER.key, *ORDER, *LOAD_DATES)
+    customers = _described(vault, SAT_CUSTOMER).select(HUB_CUSTOMER.key, *CUSTOMER)
+    rows = vault.join(link, vault.rows(link), orders, HUB_ORDER.key)
+    rows = vault.join(link, rows, customers, HUB_CUSTOMER.key)
+    return rows.select(HUB_ORDER.key, *ORDER, *CUSTOMER, *LOAD_DATES)
 
 
-def order_details(vault: Vault, *hash_keys: str) -> DataFrame:
-    """Each order position with present product attributes and measures, plus any hash keys named."""
-    lines, products = order_lines(vault), current_products(vault)
-    details = vault.join(LINK_ORDER_PRODUCT, lines, products, HUB_PRODUCT.key)
-    product = ("product_id", "product_name", "category", "sub_category")
-    measures = ("quantity", "sales", "discount", "profit")
-    return details.selectExpr("order_id", "ship_mode", *product, *measures, "row_id", *hash_keys)
+def order_details(vault: Vault) -> DataFrame:
+    """Each order position with its present product attributes and measures."""
+    return with_products(vault, order_lines(vault)).select(*ORDER, *PRODUCT, *MEASURES, "row_id")
 
 
-def narrow(vault: Vault, hub: Hub, business_key: str, *children: Table) -> Vault:
-    """The vault with a hub cut down to one business key, exactly as spelled, and its children too."""
-    found = vault.stored(hub).where(F.col(hub.business_key.name) == business_key)
-    return _follow(vault.replacing({hub: found}), hub, hub.key, *children)
+def order_lines(vault: Vault) -> DataFrame:
+    """The order details with their hash keys, before the products are attached."""
+    link, satellite = LINK_ORDER_PRODUCT, SAT_ORDER_PRODUCT
+    links = vault.rows(link).drop("load_date", "record_source")
+    measured = vault.join(satellite, vault.open_versions(satellite), links, link.key)
+    orders = _described(vault, SAT_ORDER).select(HUB_ORDER.key, *ORDER)
+    return vault.join(link, measured, orders, HUB_ORDER.key)
+
+
+def with_products(vault: Vault, lines: DataFrame) -> DataFrame:
+    """Complete `order_lines` to order details."""
+    return vault.join(LINK_ORDER_PRODUCT, lines, current_products(vault), HUB_PRODUCT.key)
 
 
 def find_customer(vault: Vault, customer_id: str) -> DataFrame:
     """One customer's rows of the current-customers view."""
-    satellites = (SAT_CUSTOMER, SAT_CUSTOMER_LOCATION)
-    return current_customers(narrow(vault, HUB_CUSTOMER, customer_id, *satellites))
+    vault = vault.with_business_key(HUB_CUSTOMER, customer_id)
+    vault = vault.following(HUB_CUSTOMER, HUB_CUSTOMER.key, SAT_CUSTOMER, SAT_CUSTOMER_LOCATION)
+    return current_customers(vault)
 
 
 def find_order(vault: Vault, order_id: str) -> DataFrame:
     """One order's rows of the order-details view, in row order."""
-    link = LINK_ORDER_PRODUCT
-    vault = narrow(vault, HUB_ORDER, order_id, SAT_ORDER, link)
-    vault = _follow(vault, link, link.key, SAT_ORDER_PRODUCT)
-    vault = _follow(vault, link, HUB_PRODUCT.key, HUB_PRODUCT, SAT_PRODUCT)
+    vault = (
+        vault.with_business_key(HUB_ORDER, order_id)
+        .following(HUB_ORDER, HUB_ORDER.key, SAT_ORDER, LINK_ORDER_PRODUCT)
+        .following(LINK_ORDER_PRODUCT, LINK_ORDER_PRODUCT.key, SAT_ORDER_PRODUCT)
+        .following(LINK_ORDER_PRODUCT, HUB_PRODUCT.key, HUB_PRODUCT, SAT_PRODUCT)
+    )
     return order_details(vault).orderBy(F.asc_nulls_last("row_id"))
 
 
 def publish_views(vault: Vault, target: Warehouse) -> DataFrame:
-    """Replace the published copies of all four views at once; return `view_name` and `row_count`."""
-    views = {
-        "v_current_customers": current_customers(vault),
-        "v_current_products": current_products(vault),
-        "v_current_orders": current_orders(vault),
-        "v_order_details": order_details(vault),
-    }
-    with target.update() as update:
-        written = run_together(vault.spark, [partial(update.replace, *view) for view in views.items()])
+    """Replace the published copies of all four views at once, and count their rows."""
+    published = target.replace_together(
+        {
+            "v_current_customers": current_customers(vault),
+            "v_current_products": current_products(vault),
+            "v_current_orders": current_orders(vault),
+            "v_order_details": order_details(vault),
+        }
+    )
     return union_all(
-        rows.selectExpr(f"'{name}' AS view_name", "count(*) AS row_count")
-        for name, rows in zip(views, written)
+        rows.agg(F.lit(name).alias("view_name"), F.count("*").alias("row_count"))
+        for name, rows in published.items()
     )
 
 
-def _follow(vault: Vault, start: Table, key: str, *tables: Table) -> Vault:
-    matching = restrict_to_keys([vault.stored(table) for table in tables], vault.stored(start), key)
-    return vault.replacing(dict(zip(tables, matching)))
+def _described(vault: Vault, satellite: Satellite) -> DataFrame:
+    """Each open version in a satellite with its hub's business key, and the load dates of both."""
+    hub = satellite.parent
+    keys = vault.rows(hub).drop("record_source").withColumnRenamed("load_date", "hub_load_date")
+    versions = vault.open_versions(satellite).withColumn("sat_load_date", F.col("load_date"))
+    return vault.join(satellite, versions, keys, hub.key)

@@ -12,16 +12,19 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-
-from vaultwright.sources.files import Folder
-from vaultwright.sources.staging import EXTRACT_COLUMNS, ORDER_FILE_COLUMNS
-from vaultwright.sources.warehouse import Columns, Warehouse, schema_sql
-
-EXTRACT_TABLE = "sales_extract"
-DELIVERIES_TABLE = "order_feed"
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from vaultwright.sources.staging import (
+    EXTRACT_SCHEMA,
+    EXTRACT_TABLE,
+    FEED_TABLE,
+    ORDER_FILE_SCHEMA,
+)
+from vaultwright.sources.warehouse import Warehouse
 
-# The header of an extract file, in the order of EXTRACT_COLUMNS.
+# The header of an extract file, in the order of EXTRACT_SCHEMA.
 EXTRACT_HEADER = (
     "Ship Mode",
     "Segment",
@@ -39,13 +42,15 @@ EXTRACT_HEADER = (
 )
 
 DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "dateFormat": "yyyy-MM-dd"}
+DELIVERY_STAMPS = ("record_source", "load_date")
 
 
 def import_extract(folder: str, staging: Warehouse) -> DataFrame:
     """Replace the staged extract by the CSV files of a folder and return the table's rows."""
-    columns = dict(zip(EXTRACT_HEADER, EXTRACT_COLUMNS.values(), strict=True))
-    records = _strict_reader(staging.spark, columns).csv(folder)
-    return staging.publish(EXTRACT_TABLE, records.toDF(*EXTRACT_COLUMNS))
+    fields = zip(EXTRACT_HEADER, EXTRACT_SCHEMA, strict=True)
+    schema = StructType([StructField(title, field.dataType) for title, field in fields])
+    records = _read_strictly(staging.spark, folder, schema)
+    return staging.replace(EXTRACT_TABLE, records.toDF(*EXTRACT_SCHEMA.names))
 
 
 def import_deliveries(folder: str, staging: Warehouse) -> DataFrame:
@@ -53,33 +58,29 @@ def import_deliveries(folder: str, staging: Warehouse) -> DataFrame:
 
     A delivery is a complete subfolder `record_source=<source>/load_date=<stamp>` of order files,
     named as Spark's `partitionBy` names it. The source is URL-encoded first, so that any name fits
-    any file system. A delivery is recorded in the same update that appends its rows.
+    any file system. The staged table itself tells which deliveries are in; their files are skipped
+    by partition pruning.
     """
-    spark = staging.spark
-    stamps = {"load_date": "timestamp_ntz", "record_source": "string"}
-    staging.create({DELIVERIES_TABLE: {**ORDER_FILE_COLUMNS, **stamps}})
-
-    found = Folder(spark, folder).matching("record_source=*/load_date=*")
-    deliveries = {f"imported {'/'.join(path.split('/')[-2:])}": path for path in found}
-    pending = sorted(deliveries.keys() - set(staging.steps))
-    if pending:
-        reader = _strict_reader(spark, {**ORDER_FILE_COLUMNS, **dict.fromkeys(stamps, "string")})
-        records = reader.option("basePath", folder).csv([deliveries[step] for step in pending])
-        stamped = records.selectExpr(
-            *ORDER_FILE_COLUMNS,
-            "coalesce(try_cast(load_date AS TIMESTAMP_NTZ),"
-            " raise_error('a delivery folder has no valid load_date')) AS load_date",
-            "url_decode(coalesce(record_source, '')) AS record_source",
-        )
-        with staging.update(*pending) as update:
-            update.append(DELIVERIES_TABLE, stamped)
-    return staging.read(DELIVERIES_TABLE)
+    stamp_fields = [StructField(name, StringType()) for name in DELIVERY_STAMPS]
+    records = _read_strictly(staging.spark, folder, StructType([*ORDER_FILE_SCHEMA, *stamp_fields]))
+    no_stamp = F.raise_error("a delivery folder has no valid load_date")
+    stamped = records.select(
+        *ORDER_FILE_SCHEMA.names,
+        F.coalesce(F.col("load_date").try_cast("timestamp_ntz"), no_stamp).alias("load_date"),
+        F.url_decode(F.coalesce("record_source", F.lit(""))).alias("record_source"),
+    )
+    if staging.exists(FEED_TABLE):
+        delivery = F.concat_ws(" ", *DELIVERY_STAMPS)
+        imported = [row[0] for row in staging.read(FEED_TABLE).select(delivery).distinct().collect()]
+        stamped = stamped.where(~delivery.isin(imported))
+    staging.append(FEED_TABLE, stamped)
+    return staging.read(FEED_TABLE)
 
 
-def _strict_reader(spark: SparkSession, columns: Columns) -> DataFrameReader:
+def _read_strictly(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     # Spark reads every field equal to `nullValue` as null, by default the quoted empty one too. A
     # value that no file can hold leaves only unquoted empty fields null.
-    return spark.read.schema(schema_sql(columns)).options(
+    reader = spark.read.schema(schema).options(
         **DIALECT,
         nullValue=uuid.uuid4().hex,
         multiLine=True,
@@ -88,3 +89,4 @@ def _strict_reader(spark: SparkSession, columns: Columns) -> DataFrameReader:
         unescapedQuoteHandling="RAISE_ERROR",
         enableDateTimeParsingFallback=False,
     )
+    return reader.csv(folder)

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
 from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -17,29 +17,28 @@ class Folder:
         self._path = self._path_class(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self, name: str) -> bool:
+        """Whether there is a file or folder of that name."""
+        return self._system.exists(self._child(name))
+
     def matching(self, pattern: str) -> list[str]:
         """The full paths that match a glob pattern below this folder, in name order."""
-        return [entry.getPath().toString() for entry in self._glob(pattern)]
-
-    def read_last(self, pattern: str) -> str | None:
-        """The text of the matching file whose name sorts last, if there is one."""
-        entries = self._glob(pattern)
-        if not entries:
-            return None
-        with closing(self._system.open(entries[-1].getPath())) as stream:
+        entries = self._system.globStatus(self._child(pattern)) or []
+        return [entry.getPath().toString() for entry in entries]
+
+    def read_text(self, name: str) -> str:
+        """The content of a small text file."""
+        with closing(self._system.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def write_new(self, name: str, text: str) -> None:
-        """Make a file appear whole under a name that must not be taken yet."""
+    def write_text(self, name: str, text: str) -> None:
+        """Make a small text file appear whole, under a name that must not be taken yet."""
         final = self._child(name)
-        draft = self._child(f".{uuid.uuid4().hex}.draft")
+        draft = self._path_class(final.getParent(), f".{uuid.uuid4().hex}.draft")
         with closing(self._system.create(draft, False)) as stream:
             stream.write(text.encode())
         if self._system.exists(final) or not self._system.rename(draft, final):
             raise FileExistsError(final.toString())
 
-    def _child(self, name: str):
+    def _child(self, name: str) -> JavaObject:
         return self._path_class(self._path, name)
-
-    def _glob(self, pattern: str) -> Sequence:
-        return self._system.globStatus(self._child(pattern)) or []

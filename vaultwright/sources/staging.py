@@ -2,94 +2,98 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-from vaultwright.functions.numbers import number_sql
-from vaultwright.sources.warehouse import Columns, Warehouse, schema_sql
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    DateType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+from vaultwright.functions.numbers import parse_number
+from vaultwright.sources.warehouse import Warehouse
+
+EXTRACT_TABLE = "sales_extract"
+FEED_TABLE = "order_feed"
 
 # The measures arrive as text; these are the types they are read as.
 MEASURE_TYPES = {
-    "sales": "decimal(15,2)",
-    "quantity": "int",
-    "discount": "decimal(5,4)",
-    "profit": "decimal(15,2)",
+    "sales": DecimalType(15, 2),
+    "quantity": IntegerType(),
+    "discount": DecimalType(5, 4),
+    "profit": DecimalType(15, 2),
 }
 
+
+def _text_fields(*names: str) -> list[StructField]:
+    return [StructField(name, StringType()) for name in names]
+
+
 # One row per order position, without ids or dates.
-EXTRACT_COLUMNS = {
-    "ship_mode": "string",
-    "segment": "string",
-    "country": "string",
-    "city": "string",
-    "state": "string",
-    "postal_code": "int",
-    "region": "string",
-    "category": "string",
-    "sub_category": "string",
-    **dict.fromkeys(MEASURE_TYPES, "string"),
-}
+EXTRACT_SCHEMA = StructType(
+    [
+        *_text_fields("ship_mode", "segment", "country", "city", "state"),
+        StructField("postal_code", IntegerType()),
+        *_text_fields("region", "category", "sub_category", *MEASURE_TYPES),
+    ]
+)
 
 # The full order file. A position comes again, under the same row_id, whenever it is sent again.
-ORDER_FILE_COLUMNS = {
-    "row_id": "bigint",
-    "order_id": "string",
-    "order_date": "date",
-    "ship_date": "date",
-    "ship_mode": "string",
-    "customer_id": "string",
-    "customer_name": "string",
-    "segment": "string",
-    "country": "string",
-    "city": "string",
-    "state": "string",
-    "postal_code": "string",
-    "region": "string",
-    "product_id": "string",
-    "category": "string",
-    "sub_category": "string",
-    "product_name": "string",
-    **dict.fromkeys(MEASURE_TYPES, "string"),
-}
+ORDER_FILE_SCHEMA = StructType(
+    [
+        StructField("row_id", LongType()),
+        StructField("order_id", StringType()),
+        StructField("order_date", DateType()),
+        StructField("ship_date", DateType()),
+        *_text_fields("ship_mode", "customer_id", "customer_name", "segment"),
+        *_text_fields("country", "city", "state", "postal_code", "region"),
+        *_text_fields("product_id", "category", "sub_category", "product_name", *MEASURE_TYPES),
+    ]
+)
 
 # Order file rows with their delivery's stamps. Rows equal in row_id and load_date are copies.
-FEED_COLUMNS = {
-    **ORDER_FILE_COLUMNS,
-    "load_date": "timestamp_ntz",
-    "record_source": "string",
-    "arrived_at": "timestamp_ntz",
-}
+FEED_SCHEMA = StructType(
+    [
+        *ORDER_FILE_SCHEMA,
+        StructField("load_date", TimestampNTZType()),
+        StructField("record_source", StringType()),
+        StructField("arrived_at", TimestampNTZType()),
+    ]
+)
+
+
+def measure(name: str) -> Column:
+    """A staged measure as a number; null if it cannot be read."""
+    return parse_number(name, MEASURE_TYPES[name])
 
-IS_LATE = "coalesce(arrived_at > load_date + INTERVAL 24 HOURS, false)"
-LACKS_AN_ID = "(order_id IS NULL OR customer_id IS NULL OR product_id IS NULL)"
 
+def is_late() -> Column:
+    """Whether a feed row arrived more than a day after its delivery's stamp."""
+    return F.expr("(arrived_at > load_date + INTERVAL 24 HOURS) IS TRUE")
 
-def measure_sql(measure: str) -> str:
-    """SQL for a staged measure as a number; null if it cannot be read."""
-    return number_sql(measure, MEASURE_TYPES[measure])
 
+def lacks_an_id() -> Column:
+    """Whether a feed row has no order, customer or product."""
+    return F.isnull("order_id") | F.isnull("customer_id") | F.isnull("product_id")
 
-def read_table(folder: Warehouse, name: str, columns: Columns | None = None) -> DataFrame:
-    """A table of a data folder, with the declared columns if given; those it lacks are null.
 
-    That is the table which a job has written there or else `<name>.parquet`, a file or a folder.
-    """
-    if name not in folder.tables:
-        reader = folder.spark.read.schema(schema_sql(columns)) if columns else folder.spark.read
-        return reader.parquet(f"{folder.root}/{name}.parquet")
-    rows = folder.read(name)
-    return rows.selectExpr(
-        *[
-            f"CAST({column if column in rows.columns else 'NULL'} AS {kind}) AS {column}"
-            for column, kind in (columns or dict(rows.dtypes)).items()
-        ]
-    )
+def read_table(folder: Warehouse, name: str, schema: StructType | None = None) -> DataFrame:
+    """A table of a data folder: the one that a job has written there, or else `<name>.parquet`."""
+    if folder.exists(name):
+        return folder.read(name, schema)
+    return folder.spark.read.load(f"{folder.root}/{name}.parquet", "parquet", schema)
 
 
 def read_extract(spark: SparkSession, folder: str) -> DataFrame:
-    """The `sales_extract` table of a data folder."""
-    return read_table(Warehouse(spark, folder), "sales_extract", EXTRACT_COLUMNS)
+    """The sales extract of a data folder."""
+    return read_table(Warehouse(spark, folder), EXTRACT_TABLE, EXTRACT_SCHEMA)
 
 
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """The `order_feed` table of a data folder. Imported deliveries have a null `arrived_at`."""
-    return read_table(Warehouse(spark, folder), "order_feed", FEED_COLUMNS)
+    """The order feed of a data folder. Deliveries imported from CSV have a null `arrived_at`."""
+    return read_table(Warehouse(spark, folder), FEED_TABLE, FEED_SCHEMA)

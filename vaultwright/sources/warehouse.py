@@ -1,220 +1,179 @@
-"""Parquet tables under one folder that a failed or repeated job cannot damage.
+"""A folder of Parquet tables that a failed or repeated job cannot damage.
 
-Plain Parquet can neither update rows nor replace a table atomically. So every write goes to a new
-subfolder, and a small numbered manifest says which subfolders make up each table and which steps
-are done. A job that stops before its manifest appears has changed nothing. One writer at a time is
-assumed; a second one fails when it finds its manifest's number taken.
+Plain Parquet can neither update rows nor replace a table atomically, so nothing is overwritten.
+Each write goes to a new numbered subfolder of its table, and counts once Spark has marked it with
+`_SUCCESS`:
+
+    sat_order/_schema.json
+    sat_order/000001-replace-3f9c0a1e-monday/
+    sat_order/000002-upsert-b27d44c0-tuesday/
+
+A write can be named as a step, like `monday`. A step is written once per table: doing it again only
+returns the rows from the first time. One job at a time may write to a table.
 """
 
 from __future__ import annotations
 
-import copy
 import json
-import threading
+import re
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
-from dataclasses import dataclass
-from typing import Literal
+from collections.abc import Mapping, Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vaultwright.operators.frames import union_all
 from vaultwright.operators.joins import lookup_join
-from vaultwright.session import scratch_folder
+from vaultwright.session import run_together, scratch_folder
 from vaultwright.sources.files import Folder
 
-MAX_PATCHES = 8
+MAX_UPSERTS = 16
 
-Columns = Mapping[str, str]
-Effect = Literal["append", "replace", "patch"]
 
+class Write(NamedTuple):
+    """One complete subfolder of a table, as its name describes it."""
 
-@dataclass(frozen=True)
-class Part:
-    """A written subfolder that no manifest names yet."""
-
-    table: str
-    folder: str
-    columns: Columns
-    effect: Effect
-    key: str | None
+    number: int
+    mode: str
+    attempt: str
+    step: str
+    path: str
 
 
 class Warehouse:
-    """The tables as of the manifest found on opening, plus this object's own updates."""
+    """The tables under `root`. Every write runs at once and returns its rows as read back."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self._manifests = Folder(spark, f"{self.root}/_manifests")
-        self._lock = threading.Lock()
-        text = self._manifests.read_last("*.json")
-        self._state = json.loads(text) if text else {"number": 0, "tables": {}, "steps": []}
+        self._folder = Folder(spark, self.root)
 
     @classmethod
     def at(cls, spark: SparkSession, root: str = "") -> Warehouse:
         """The warehouse in a folder or, given none, an empty one in the shared scratch space."""
         return cls(spark, root or scratch_folder(spark, "warehouse"))
 
-    @property
-    def steps(self) -> list[str]:
-        """The steps recorded as done, oldest first."""
-        return list(self._state["steps"])
-
-    @property
-    def tables(self) -> list[str]:
-        """The names of all declared or written tables."""
-        return list(self._state["tables"])
-
-    def pinned(self) -> Warehouse:
-        """A reader of the present state that later updates do not affect."""
-        return copy.copy(self)
-
-    def is_written(self, table: str) -> bool:
-        """Whether a table has received a write, even an empty one."""
-        return bool(self._state["tables"].get(table, {}).get("folders"))
-
-    def create(self, tables: Mapping[str, Columns]) -> None:
-        """Declare tables by their column types. Those that exist must have the same columns."""
-        with self._next_state() as state:
-            for table, columns in tables.items():
-                _entry(state, table, columns)
-
-    def read(self, table: str) -> DataFrame:
-        """A table's rows. A key that has been patched is read from its newest patch only."""
-        entry = self._state["tables"][table]
-        rows = self._scan(entry["folders"], entry["columns"])
-        if not entry["patches"]:
-            return rows
-        key = entry["key"]
-        patches = union_all(
-            self._scan([folder], entry["columns"]).selectExpr("*", f"{age} AS _patch")
-            for age, folder in enumerate(entry["patches"])
-        )
-        newest = patches.groupBy(key).max("_patch").toDF(key, "_patch")
-        unpatched = lookup_join(rows, newest.select(key), key, "left_anti")
-        patched = lookup_join(patches, newest, [key, "_patch"], "left_semi")
-        return union_all([unpatched, patched]).select(*entry["columns"])
-
-    def read_appended(self, table: str, step: str) -> DataFrame:
-        """The rows that one step appended to a table."""
-        entry = self._state["tables"][table]
-        folders = [folder for folder, writer in entry["folders"].items() if writer == step]
-        return self._scan(folders, entry["columns"])
-
-    @contextmanager
-    def update(self, *steps: str) -> Iterator[Update]:
-        """Collect writes and make them visible together, recording `steps` as done.
-
-        Nothing changes if the block raises.
+    def exists(self, table: str) -> bool:
+        """Whether a table has been created."""
+        return self._folder.exists(f"{table}/_schema.json")
+
+    def schema(self, table: str) -> StructType:
+        """The schema that a table was created with."""
+        return StructType.fromJson(json.loads(self._folder.read_text(f"{table}/_schema.json")))
+
+    def create(self, table: str, schema: StructType) -> None:
+        """Create an empty table. If it exists, it must have the same columns and types."""
+        if not self.exists(table):
+            self._folder.write_text(f"{table}/_schema.json", schema.json())
+        elif (declared := self.schema(table).simpleString()) != schema.simpleString():
+            raise ValueError(f"{table} is declared as {declared}, not {schema.simpleString()}")
+
+    def writes(self, table: str) -> list[Write]:
+        """A table's complete writes, oldest first. The same writes always mean the same rows."""
+        found = []
+        for marker in self._folder.matching(f"{table}/*/_SUCCESS"):
+            path = marker.removesuffix("/_SUCCESS")
+            number, mode, attempt, *step = path.rpartition("/")[2].split("-", 3)
+            if mode != "joint" or self.is_marked(f"joint-{attempt}"):
+                found.append(Write(int(number), mode, attempt, "".join(step), path))
+        return sorted(found)
+
+    def has_step(self, table: str, step: str) -> bool:
+        """Whether a step has been written to a table."""
+        return any(write.step == step for write in self.writes(table))
+
+    def read(self, table: str, schema: StructType | None = None) -> DataFrame:
+        """A table's rows. Given a schema, columns that the table lacks are null."""
+        schema = schema or self.schema(table)
+        writes = self._live_writes(table)
+        if all(write.mode != "upsert" for write in writes):
+            return self._scan(writes, schema)
+
+        key = schema.names[0]
+        parts = [self._scan([each], schema).withColumn("_age", F.lit(each.number)) for each in writes]
+        upserted = union_all(rows for rows, each in zip(parts, writes) if each.mode == "upsert")
+        newest = upserted.groupBy(key).agg(F.max("_age").alias("_newest"))
+        rows = lookup_join(union_all(parts), newest, key, "left")
+        return rows.where("_newest IS NULL OR _age >= _newest").select(*schema.names)
+
+    def append(self, table: str, rows: DataFrame, step: str = "", tag: str = "") -> DataFrame:
+        """Add rows to a table.
+
+        `tag` names a column that is no part of the table. Rows are filed in subfolders by it and
+        come back with it, so that a job can report what it did without working it out again.
         """
-        update = Update(self)
-        yield update
-        with self._next_state() as state:
-            for part in update.parts:
-                _apply(state, part, steps[0] if steps else None)
-            state["steps"].extend(steps)
-        for part in update.parts:
-            if len(self._state["tables"][part.table]["patches"]) > MAX_PATCHES:
-                self.publish(part.table, self.read(part.table))
-
-    def record(self, step: str, superseding: Iterable[str] = ()) -> None:
-        """Record a step as done, and strike the smaller steps that it sums up."""
-        struck = set(superseding)
-        with self._next_state() as state:
-            state["steps"] = [done for done in state["steps"] if done not in struck] + [step]
-
-    def publish(self, table: str, rows: DataFrame) -> DataFrame:
-        """Replace one table and return its rows as read back."""
-        with self.update() as update:
-            return update.replace(table, rows)
-
-    def unused_folders(self) -> list[str]:
-        """Subfolders left by replaced tables and failed jobs, for a retention policy to remove."""
-        entries = self._state["tables"].values()
-        used = tuple(name for entry in entries for name in [*entry["folders"], *entry["patches"]])
-        found = Folder(self.spark, self.root).matching("*/rows-*")
-        return [folder for folder in found if not folder.endswith(used)]
-
-    @contextmanager
-    def _next_state(self) -> Iterator[dict]:
-        with self._lock:
-            state = copy.deepcopy(self._state)
-            yield state
-            if state != self._state:
-                state["number"] += 1
-                self._manifests.write_new(f"{state['number']:012}.json", json.dumps(state))
-                self._state = state
-
-    def _scan(self, folders: Iterable[str], columns: Columns) -> DataFrame:
-        paths = [f"{self.root}/{folder}" for folder in folders]
-        if not paths:
-            nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items()]
-            return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
-        reader = self.spark.read.schema(schema_sql(columns))
-        return reader.parquet(*paths, recursiveFileLookup=True)
-
-
-class Update:
-    """Writes that become visible together. Each runs at once and returns the rows it wrote.
-
-    `tag` names a column that is no part of the table. Rows are filed in subfolders by it and come
-    back with it, so a job can report what it did to each row without working it out again.
-    """
-
-    def __init__(self, warehouse: Warehouse) -> None:
-        self._warehouse = warehouse
-        self.parts: list[Part] = []
-
-    def append(self, table: str, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        """Add rows to a table."""
-        return self._write(table, rows, "append", None, tag)
-
-    def replace(self, table: str, rows: DataFrame, tag: str | None = None) -> DataFrame:
+        return self._write(table, rows, "append", step, tag)
+
+    def replace(self, table: str, rows: DataFrame, step: str = "", tag: str = "") -> DataFrame:
         """Make these rows the whole table."""
-        return self._write(table, rows, "replace", None, tag)
+        return self._write(table, rows, "replace", step, tag)
 
-    def patch(self, table: str, rows: DataFrame, key: str, tag: str | None = None) -> DataFrame:
-        """Replace all rows of the keys that occur in `rows`, without rewriting the other keys.
+    def upsert(self, table: str, rows: DataFrame, step: str = "", tag: str = "") -> DataFrame:
+        """Replace all rows of the keys in `rows`, the key being the first column.
 
-        The table is rewritten whole once it has gathered more than `MAX_PATCHES` patches.
+        Other keys are not rewritten until the table has gathered more than `MAX_UPSERTS` of these.
         """
-        effect = "patch" if self._warehouse.is_written(table) else "replace"
-        return self._write(table, rows, effect, key, tag)
+        earlier = self._live_writes(table)
+        written = self._write(table, rows, "upsert" if earlier else "replace", step, tag)
+        if len(earlier) > MAX_UPSERTS:
+            self.replace(table, self.read(table))
+        return written
+
+    def replace_together(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write several tables side by side. Readers see all the new rows or none of them."""
+        attempt = _new_attempt()
+        jobs = [partial(self._write, *table, "joint", attempt=attempt) for table in tables.items()]
+        written = run_together(self.spark, jobs)
+        self.mark(f"joint-{attempt}")
+        return dict(zip(tables, written))
+
+    def mark(self, name: str) -> None:
+        """Record that some work on several tables is finished."""
+        self._folder.write_text(f"_finished/{_checked_name(name)}", "")
+
+    def is_marked(self, name: str) -> bool:
+        """Whether `mark` has recorded a name."""
+        return self._folder.exists(f"_finished/{_checked_name(name)}")
+
+    def unused_folders(self, table: str) -> list[str]:
+        """Subfolders of replaced rows and failed writes, for a retention policy to remove."""
+        used = {write.path for write in self._live_writes(table)}
+        return [path for path in self._folder.matching(f"{table}/[0-9]*") if path not in used]
+
+    def _live_writes(self, table: str) -> list[Write]:
+        live: list[Write] = []
+        for write in self.writes(table):
+            live = [write] if write.mode in ("replace", "joint") else [*live, write]
+        return live
+
+    def _scan(self, writes: Sequence[Write], schema: StructType) -> DataFrame:
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        rows = reader.parquet(*[write.path for write in writes])
+        return rows if writes else rows.where("false")
 
     def _write(
-        self, table: str, rows: DataFrame, effect: Effect, key: str | None, tag: str | None
+        self, table: str, rows: DataFrame, mode: str, step: str = "", tag: str = "", attempt: str = ""
     ) -> DataFrame:
-        columns = {name: kind for name, kind in rows.dtypes if name != tag}
-        part = Part(table, f"{table}/rows-{uuid.uuid4().hex}", columns, effect, key)
-        path = f"{self._warehouse.root}/{part.folder}"
-        rows.write.parquet(path, partitionBy=tag)
-        self.parts.append(part)
-        return self._warehouse.spark.read.schema(rows.schema).parquet(path)
-
-
-def schema_sql(columns: Columns) -> str:
-    """Column names and types as a schema string."""
-    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
-
-
-def _entry(state: dict, table: str, columns: Columns) -> dict:
-    blank = {"columns": dict(columns), "folders": {}, "patches": [], "key": None}
-    entry = state["tables"].setdefault(table, blank)
-    if entry["columns"] != dict(columns):
-        raise ValueError(f"{table} has the columns {entry['columns']}, not {dict(columns)}")
-    return entry
-
-
-def _apply(state: dict, part: Part, step: str | None) -> None:
-    if part.effect == "replace":
-        state["tables"].pop(part.table, None)
-    entry = _entry(state, part.table, part.columns)
-    if entry["key"] not in (None, part.key):
-        raise ValueError(f"{part.table} can only be changed by its key {entry['key']}")
-    if part.effect == "patch":
-        entry["key"] = part.key
-        entry["patches"].append(part.folder)
-    else:
-        entry["folders"][part.folder] = step
+        self.create(table, StructType([field for field in rows.schema if field.name != tag]))
+        earlier = self.writes(table)
+        path = next((write.path for write in earlier if step and write.step == step), None)
+        if path is None:
+            number = earlier[-1].number + 1 if earlier else 1
+            path = f"{self.root}/{table}/{number:06}-{mode}-{attempt or _new_attempt()}"
+            path += f"-{_checked_name(step)}" if step else ""
+            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            writer.parquet(path, partitionBy=tag or None)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+
+def _new_attempt() -> str:
+    return uuid.uuid4().hex[:12]
+
+
+def _checked_name(name: str) -> str:
+    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", name):
+        raise ValueError(f"{name!r} must consist of letters, digits, '_', '.' and '-'")
+    return name

@@ -9,71 +9,83 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
-from vaultwright.functions.hashing import normalized_sql
-from vaultwright.operators.frames import last_per_key, union_all
+from vaultwright.functions.hashing import normalized
+from vaultwright.functions.numbers import MONEY_TOTAL
+from vaultwright.operators.frames import latest_per_key, union_all
 from vaultwright.operators.joins import lookup_join
-from vaultwright.sources.staging import MEASURE_TYPES, measure_sql
+from vaultwright.sources.staging import MEASURE_TYPES, measure
 from vaultwright.sources.warehouse import Warehouse
 from vaultwright.streaming.feed import follow
 
-GROUP = {"category": "string", "sub_category": "string"}
-SUM_TYPES = {"sales": "decimal(38,2)", "profit": "decimal(38,2)", "quantity": "bigint"}
-FIGURES = {**GROUP, **{measure: MEASURE_TYPES[measure] for measure in SUM_TYPES}}
+GROUP = StructType([StructField(name, StringType()) for name in ("category", "sub_category")])
+SUMS = {"sales": MONEY_TOTAL, "profit": MONEY_TOTAL, "quantity": LongType()}
+FIGURES = StructType([*GROUP, *(StructField(name, MEASURE_TYPES[name]) for name in SUMS)])
 
 LEDGER = "position_ledger"
-LEDGER_COLUMNS = {
-    "row_id": "bigint",
-    "load_date": "timestamp_ntz",
-    **FIGURES,
-    "replaced": f"struct<{','.join(f'{name}:{kind}' for name, kind in FIGURES.items())}>",
-}
+LEDGER_SCHEMA = StructType(
+    [
+        StructField("row_id", LongType()),
+        StructField("load_date", TimestampNTZType()),
+        StructField("figures", FIGURES),
+        StructField("replaced", FIGURES),
+    ]
+)
 
 # Beside each sum stands the number of values in it, which tells a sum of zero from no value at all.
+COUNTERS = {"positions": LongType(), **SUMS, **{f"{name}_values": LongType() for name in SUMS}}
 TOTALS = "category_sales"
-COUNTERS = {"positions": "bigint", **SUM_TYPES, **{f"{name}_values": "bigint" for name in SUM_TYPES}}
+TOTALS_SCHEMA = StructType([*GROUP, *(StructField(*counter) for counter in COUNTERS.items())])
 
 
-def start(stream: DataFrame, root: str, every: str = "") -> StreamingQuery:
-    """Start keeping the totals; each batch updates them and the ledger together."""
-    tables = {LEDGER: LEDGER_COLUMNS, TOTALS: {**GROUP, **COUNTERS}}
-    Warehouse(stream.sparkSession, root).create(tables)
-    return follow(stream.select("row_id", "load_date", *FIGURES), root, TOTALS, _apply, every)
+def start(stream: DataFrame, target: Warehouse, every: str = "") -> StreamingQuery:
+    """Start keeping the totals; each batch first adds to the ledger and then moves the totals."""
+    target.create(LEDGER, LEDGER_SCHEMA)
+    target.create(TOTALS, TOTALS_SCHEMA)
+    positions = stream.select("row_id", "load_date", *FIGURES.names)
+    return follow(positions, target, TOTALS, _apply, every)
 
 
 def read_totals(target: Warehouse) -> DataFrame:
     """Positions, sales, profit and quantity per category and sub-category, as of the last batch."""
-    totals = [f"CASE WHEN {name}_values > 0 THEN {name} END AS total_{name}" for name in SUM_TYPES]
-    return target.read(TOTALS).selectExpr(*GROUP, "positions", *totals)
+    totals = [F.when(F.col(f"{name}_values") > 0, F.col(name)).alias(f"total_{name}") for name in SUMS]
+    return target.read(TOTALS).select(*GROUP.names, "positions", *totals)
 
 
 def _apply(batch: DataFrame, target: Warehouse, step: str) -> None:
-    arrived = last_per_key(batch, ["row_id"], ["load_date"]).selectExpr(
-        "row_id",
-        "load_date",
-        *[f"{normalized_sql(name)} AS {name}" for name in GROUP],
-        *[f"{measure_sql(name)} AS {name}" for name in SUM_TYPES],
+    entries = target.append(LEDGER, _ledger_entries(batch, target.read(LEDGER)), step)
+    moves = [_moves(entries, "figures", 1), _moves(entries, "replaced", -1)]
+    totals = (
+        union_all([target.read(TOTALS), *moves])
+        .groupBy(*GROUP.names)
+        .agg(*[F.sum(name).cast(kind).alias(name) for name, kind in COUNTERS.items()])
     )
-    earlier = lookup_join(target.read(LEDGER), batch.select("row_id").distinct(), "row_id", "left_semi")
-    counted = last_per_key(earlier.drop("replaced"), ["row_id"], ["load_date"]).selectExpr(
-        "row_id", "load_date AS counted_at", f"struct({', '.join(FIGURES)}) AS replaced"
+    target.replace(TOTALS, totals.where("positions > 0"), step)
+
+
+def _ledger_entries(batch: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The batch's positions that are newer than what the ledger has counted for them."""
+    figures = F.struct(
+        *[normalized(name).alias(name) for name in GROUP.names],
+        *[measure(name).alias(name) for name in SUMS],
+    )
+    earlier = lookup_join(ledger, batch.select("row_id").distinct(), "row_id", "left_semi")
+    counted = latest_per_key(earlier.drop("replaced"), "row_id")
+    return (
+        latest_per_key(batch, "row_id")
+        .join(counted.toDF("row_id", "counted_at", "replaced"), "row_id", "left")
+        .where("counted_at IS NULL OR counted_at < load_date")
+        .select("row_id", "load_date", figures.alias("figures"), "replaced")
     )
-    newer = arrived.join(counted, "row_id", "left").where("counted_at IS NULL OR counted_at < load_date")
-
-    with target.update(step) as update:
-        entries = update.append(LEDGER, newer.drop("counted_at"))
-        taken_back = entries.where("replaced IS NOT NULL").select("replaced.*")
-        moves = union_all([target.read(TOTALS), _moves(entries, 1), _moves(taken_back, -1)])
-        totals = moves.groupBy(*GROUP).agg(
-            *[F.expr(f"CAST(sum({name}) AS {kind}) AS {name}") for name, kind in COUNTERS.items()]
-        )
-        update.replace(TOTALS, totals.where("positions > 0"))
-
-
-def _moves(figures: DataFrame, sign: int) -> DataFrame:
-    return figures.selectExpr(
-        *GROUP,
-        f"{sign}L AS positions",
-        *[f"{sign}L * {name} AS {name}" for name in SUM_TYPES],
-        *[f"if({name} IS NULL, 0L, {sign}L) AS {name}_values" for name in SUM_TYPES],
+
+
+def _moves(entries: DataFrame, figures: str, sign: int) -> DataFrame:
+    """What adding one side of the ledger entries, or taking it back, does to the counters."""
+    one = F.lit(sign).cast("bigint")
+    return entries.where(F.isnotnull(figures)).select(
+        *[f"{figures}.{name}" for name in GROUP.names],
+        one.alias("positions"),
+        *[(one * F.col(f"{figures}.{name}")).alias(name) for name in SUMS],
+        *[F.when(F.isnotnull(f"{figures}.{name}"), one).alias(f"{name}_values") for name in SUMS],
     )

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import (
+    DateType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
-from vaultwright.operators.frames import union_all
+from vaultwright.functions.numbers import subtotals
 from vaultwright.operators.joins import restrict_to_keys
-from vaultwright.sources.staging import IS_LATE, LACKS_AN_ID
+from vaultwright.sources.staging import is_late, lacks_an_id
 from vaultwright.sources.warehouse import Warehouse
 from vaultwright.streaming.feed import follow
 
@@ -18,26 +26,30 @@ COUNTS = ["received_rows", "repeated_rows", "late_rows", "unkeyed_rows"]
 
 # One row per batch and distinct feed row, by which a copy in a later batch is recognized.
 RECEIPTS = "feed_receipts"
+
+# One row of counts per delivery and day of arrival.
 MONITOR = "delivery_monitor"
-MONITOR_COLUMNS = {
-    "record_source": "string",
-    "arrival_day": "date",
-    "load_date": "timestamp_ntz",
-    **dict.fromkeys(COUNTS, "bigint"),
-}
+MONITOR_SCHEMA = StructType(
+    [
+        StructField("record_source", StringType()),
+        StructField("arrival_day", DateType()),
+        StructField("load_date", TimestampNTZType()),
+        *(StructField(name, LongType()) for name in COUNTS),
+    ]
+)
 
 
-def start(stream: DataFrame, root: str, every: str = "") -> StreamingQuery:
-    """Start keeping `MONITOR`, which has one row of counts per delivery and day of arrival."""
-    Warehouse(stream.sparkSession, root).create({MONITOR: MONITOR_COLUMNS})
-    arrivals = stream.selectExpr(
+def start(stream: DataFrame, target: Warehouse, every: str = "") -> StreamingQuery:
+    """Start keeping the counts; each batch first files its receipts and then adds them up."""
+    target.create(MONITOR, MONITOR_SCHEMA)
+    arrivals = stream.select(
         *ROW,
         "record_source",
-        "CAST(arrived_at AS DATE) AS arrival_day",
-        f"{IS_LATE} AS is_late",
-        f"{LACKS_AN_ID} AS is_unkeyed",
+        F.to_date("arrived_at").alias("arrival_day"),
+        is_late().alias("is_late"),
+        lacks_an_id().alias("is_unkeyed"),
     )
-    return follow(arrivals, root, MONITOR, _apply, every)
+    return follow(arrivals, target, MONITOR, _apply, every)
 
 
 def read_days(target: Warehouse) -> DataFrame:
@@ -45,31 +57,34 @@ def read_days(target: Warehouse) -> DataFrame:
     return (
         target.read(MONITOR)
         .groupBy(*DAY)
-        .agg(*_sums(), F.expr("count(*) AS deliveries"), F.expr("min(load_date) AS oldest_load_date"))
+        .agg(
+            *subtotals(*COUNTS),
+            F.count("*").alias("deliveries"),
+            F.min("load_date").alias("oldest_load_date"),
+        )
     )
 
 
 def _apply(batch: DataFrame, target: Warehouse, step: str) -> None:
-    receipts = batch.groupBy(*batch.columns).agg(F.expr("count(*) AS copies"))
-    is_first = "true"
-    if target.is_written(RECEIPTS):
-        [earlier] = restrict_to_keys([target.read(RECEIPTS).where("is_first")], batch, "load_date")
-        receipts = receipts.join(earlier.selectExpr(*ROW, "true AS was_seen"), ROW, "left")
-        is_first = "was_seen IS NULL"
-
-    with target.update(step) as update:
-        receipts = receipts.selectExpr(*batch.columns, "copies", f"{is_first} AS is_first")
-        counts = update.append(RECEIPTS, receipts).selectExpr(
-            *DAY,
-            "load_date",
-            "copies AS received_rows",
-            "copies - if(is_first, 1, 0) AS repeated_rows",
-            "if(is_first AND is_late, 1L, 0L) AS late_rows",
-            "if(is_first AND is_unkeyed, 1L, 0L) AS unkeyed_rows",
-        )
-        deliveries = union_all([target.read(MONITOR), counts]).groupBy(*DAY, "load_date")
-        update.replace(MONITOR, deliveries.agg(*_sums()))
+    copies, is_first = F.col("copies"), F.col("is_first")
+    counts = target.append(RECEIPTS, _receipts(batch, target), step).select(
+        *DAY,
+        "load_date",
+        copies.alias("received_rows"),
+        (copies - is_first.cast("int")).alias("repeated_rows"),
+        (is_first & F.col("is_late")).cast("int").alias("late_rows"),
+        (is_first & F.col("is_unkeyed")).cast("int").alias("unkeyed_rows"),
+    )
+    deliveries = target.read(MONITOR).unionByName(counts).groupBy(*DAY, "load_date")
+    target.replace(MONITOR, deliveries.agg(*subtotals(*COUNTS)), step)
 
 
-def _sums() -> list[Column]:
-    return [F.expr(f"sum({name}) AS {name}") for name in COUNTS]
+def _receipts(batch: DataFrame, target: Warehouse) -> DataFrame:
+    """The batch's distinct rows. Only receipts of the same load dates are searched for copies."""
+    receipts = batch.groupBy(*batch.columns).agg(F.count("*").alias("copies"))
+    if not target.writes(RECEIPTS):
+        return receipts.withColumn("is_first", F.lit(True))
+    [earlier] = restrict_to_keys([target.read(RECEIPTS).where("is_first")], batch, "load_date")
+    seen = earlier.select(*ROW, F.lit(True).alias("was_seen"))
+    is_first = F.isnull("was_seen").alias("is_first")
+    return receipts.join(seen, ROW, "left").select(*receipts.columns, is_first)

@@ -3,40 +3,39 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vaultwright.functions.hashing import hash_key_sql, normalized_sql
-from vaultwright.operators.frames import first_per_key, union_all, unpivot_sql
+from vaultwright.functions.columns import stack
+from vaultwright.functions.hashing import normalized
+from vaultwright.operators.frames import first_per_key
 from vaultwright.plans.retail import HUBS
 from vaultwright.sources.warehouse import Warehouse
 from vaultwright.streaming.feed import follow
 from vaultwright.vault import Vault
 
 TABLE = "new_hub_keys"
-COLUMNS = {
-    "hub": "string",
-    "hash_key": "string",
-    "business_key": "string",
-    "load_date": "timestamp_ntz",
-    "record_source": "string",
-}
-
-
-def start(stream: DataFrame, root: str, stored: Vault, every: str = "") -> StreamingQuery:
-    """Start appending new keys to `TABLE`, with the earliest stamps of the batch that brings them."""
-    Warehouse(stream.sparkSession, root).create({TABLE: COLUMNS})
-    stamps, subject = ["load_date", "record_source"], ["hub", "hash_key"]
-    ids = unpivot_sql({"hub": f"'{hub.name}'", "id": hub.business_key.name} for hub in HUBS)
-    stored_keys = stored.stacked(HUBS).toDF(*subject)
-
-    def announce(batch: DataFrame, target: Warehouse, step: str) -> None:
-        hashed = batch.distinct().selectExpr(
-            "hub", f"{hash_key_sql('id')} AS hash_key", f"{normalized_sql('id')} AS business_key", *stamps
-        )
-        known = union_all([stored_keys, target.read(TABLE).select(*subject)])
-        unseen = first_per_key(hashed, subject, stamps).join(known, subject, "left_anti")
-        with target.update(step) as update:
-            update.append(TABLE, unseen)
-
-    sightings = stream.selectExpr(ids, *stamps).where("id IS NOT NULL")
-    return follow(sightings, root, TABLE, announce, every)
+KEY = ["hash_key", "hub"]
+STAMPS = ["load_date", "record_source"]
+
+
+def start(stream: DataFrame, target: Warehouse, stored: Vault, every: str = "") -> StreamingQuery:
+    """Start appending new keys to `TABLE`, with the earliest stamps in the batch bringing them."""
+    ids = stack(
+        {"hub": F.lit(hub.name), "business_key": normalized(hub.business_key.name)} for hub in HUBS
+    )
+    sightings = stream.select(ids, *STAMPS).where(F.isnotnull("business_key"))
+    stored_keys = stored.stacked(HUBS).select("hash_key", "table_name").toDF(*KEY)
+    target.create(TABLE, _with_hash_key(sightings).schema)
+
+    def announce(batch: DataFrame, warehouse: Warehouse, step: str) -> None:
+        hashed = _with_hash_key(batch.distinct())
+        known = stored_keys.union(warehouse.read(TABLE).select(*KEY))
+        unseen = first_per_key(hashed, KEY, STAMPS).join(known, KEY, "left_anti")
+        warehouse.append(TABLE, unseen.select(*hashed.columns), step)
+
+    return follow(sightings, target, TABLE, announce, every)
+
+
+def _with_hash_key(sightings: DataFrame) -> DataFrame:
+    return sightings.select("hub", F.md5("business_key").alias("hash_key"), "business_key", *STAMPS)

@@ -9,11 +9,14 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultwright.functions.time import timestamp_sql
-from vaultwright.operators.frames import last_per_key, union_all
-from vaultwright.operators.joins import lookup_join
-from vaultwright.operators.validity import valid_at_sql
-from vaultwright.plans.model import Satellite, Table
+from vaultwright.functions.columns import timestamp
+from vaultwright.functions.periods import END_OF_TIME, is_open, is_valid_at
+from vaultwright.operators.frames import latest_per_key, union_all
+from vaultwright.operators.joins import lookup_join, restrict_to_keys
+from vaultwright.operators.sizing import broadcast_if_small, is_small
+from vaultwright.operators.timeline import may_have_long_histories
+from vaultwright.plans.model import Hub, Satellite, Table
+from vaultwright.session import materialize
 from vaultwright.sources.staging import read_table
 from vaultwright.sources.warehouse import Warehouse
 
@@ -22,33 +25,32 @@ class Vault:
     """One state of a vault: each table's files are listed once, when it is first used.
 
     Files enforce no constraints. Readers only rely on rows with equal primary keys being copies;
-    orphans, several open versions and overlapping periods are all expected.
+    orphans, several open versions and overlapping periods are all expected. Tables written by this
+    library hold no copies, which saves a shuffle per table.
     """
 
-    def __init__(self, spark: SparkSession, read: Callable[[Table], DataFrame]) -> None:
+    def __init__(
+        self, spark: SparkSession, read: Callable[[Table], DataFrame], has_copies: bool = True
+    ) -> None:
         self.spark = spark
         self._read = cache(read)
+        self._has_copies = has_copies
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Vault:
-        """The vault in a folder: either the target of a load, or one `<table>.parquet` per table."""
+        """The vault in a folder: one `<table>.parquet` per table, or the target of a load."""
         warehouse = Warehouse(spark, folder)
-        return cls(spark, lambda table: read_table(warehouse, table.name, table.columns))
+        return cls(spark, lambda table: read_table(warehouse, table.name, table.schema))
 
     @classmethod
     def from_warehouse(cls, warehouse: Warehouse) -> Vault:
-        """A vault written by this library's loads, as it stands now."""
-        state = warehouse.pinned()
-        return cls(warehouse.spark, lambda table: state.read(table.name))
+        """A vault written by this library's loads."""
+        return cls(warehouse.spark, lambda table: warehouse.read(table.name, table.schema), False)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, schema: str) -> Vault:
         """A vault deployed to a schema of the session's catalog."""
-        return cls(spark, lambda table: spark.table(f"{schema}.{table.name}"))
-
-    def replacing(self, tables: Mapping[Table, DataFrame]) -> Vault:
-        """This vault with other rows standing in for some tables."""
-        return Vault(self.spark, lambda table: tables[table] if table in tables else self._read(table))
+        return cls(spark, lambda table: spark.table(f"{schema}.{table.name}"), False)
 
     def stored(self, table: Table) -> DataFrame:
         """A table's rows as stored, copies included."""
@@ -56,59 +58,74 @@ class Vault:
 
     def rows(self, table: Table) -> DataFrame:
         """A table's rows, each once."""
-        return self.stored(table).dropDuplicates(list(table.primary_key))
+        return self._each_once(table, self.stored(table))
 
     def open_versions(self, satellite: Satellite) -> DataFrame:
         """Every version without an end date, each once. A key can have several."""
-        still_open = self.stored(satellite).where("load_end_date IS NULL")
-        return still_open.dropDuplicates(list(satellite.primary_key))
+        return self._each_once(satellite, self.stored(satellite).where(is_open()))
 
-    def current_versions(self, satellite: Satellite, *attributes: str) -> DataFrame:
-        """The key and the given attributes of each key's latest open version."""
-        return self._latest(satellite, "load_end_date IS NULL", attributes).drop("load_date")
+    def current_versions(self, satellite: Satellite) -> DataFrame:
+        """The key and the attributes of each key's latest open version."""
+        latest = latest_per_key(self.stored(satellite).where(is_open()), satellite.key)
+        return latest.select(satellite.key, *satellite.attribute_names)
 
-    def versions_at(self, satellite: Satellite, moment: datetime, *attributes: str) -> DataFrame:
-        """The key, `load_date` and the given attributes of each key's version valid at a moment."""
-        return self._latest(satellite, valid_at_sql(timestamp_sql(moment)), attributes)
+    def versions_at(self, satellite: Satellite, moment: datetime) -> DataFrame:
+        """The key, load date and attributes of each key's latest version valid at a moment."""
+        stored = self.stored(satellite)
+        latest = latest_per_key(stored.where(is_valid_at(stored, timestamp(moment))), satellite.key)
+        return latest.select(*satellite.primary_key, *satellite.attribute_names)
 
-    def current_attributes(self, wanted: Mapping[Table, Sequence[str]]) -> DataFrame:
-        """One row per key of a hub and its satellites, with the wanted attributes of each.
+    def current_values(self, hub: Hub, wanted: Mapping[Table, Sequence[str]]) -> DataFrame:
+        """One row per key of a hub, with some columns of each of several tables that hold the key.
 
-        A key is kept if any of the tables has a current row for it. One aggregate over all of them
-        takes the place of a chain of outer joins.
+        Each table gives its open row that was loaded last, and of those the least. A key is kept if
+        any table has such a row. One aggregate takes the place of a chain of outer joins.
         """
-        [key] = {table.key for table in wanted}
-        parts = []
-        for table, attributes in wanted.items():
-            is_current = "load_end_date IS NULL" if isinstance(table, Satellite) else "true"
-            packed = f"struct(load_date, {', '.join(attributes)}) AS {table.name}"
-            parts.append(self.stored(table).where(is_current).selectExpr(key, packed))
-        latest = [F.expr(f"max({table.name}) AS {table.name}") for table in wanted]
-        unpacked = [f"{table.name}.{name}" for table, names in wanted.items() for name in names]
-        return union_all(parts).groupBy(key).agg(*latest).selectExpr(key, *unpacked)
+        age = (timestamp(END_OF_TIME) - F.col("load_date")).alias("age")
+        candidates = []
+        for table, columns in wanted.items():
+            rows = self.stored(table)
+            rows = rows.where(is_open()) if isinstance(table, Satellite) else rows
+            candidates.append(rows.select(hub.key, F.struct(age, *columns).alias(table.name)))
+        youngest = [F.min(table.name).alias(table.name) for table in wanted]
+        values = [f"{table.name}.{name}" for table, columns in wanted.items() for name in columns]
+        return union_all(candidates).groupBy(hub.key).agg(*youngest).select(hub.key, *values)
 
     def stacked(self, tables: Iterable[Table], *columns: str) -> DataFrame:
-        """Stored rows of several tables in one frame, so that one pass can check them all.
-
-        Rows start with `table_name` and `hash_key`. A column that a table lacks is null.
-        """
-        return union_all(
-            self.stored(table).selectExpr(
-                f"'{table.name}' AS table_name",
-                f"{table.key} AS hash_key",
-                *[name if name in table.columns else f"NULL AS {name}" for name in columns],
-            )
-            for table in tables
-        )
+        """`table_name`, `hash_key` and some columns of several tables, to check all in one pass."""
+        frames = [self.stored(each).select(F.lit(each.name), each.key, *columns) for each in tables]
+        return union_all(rows.toDF("table_name", "hash_key", *columns) for rows in frames)
 
     def join(
-        self, table: Table, rows: DataFrame, lookup: DataFrame, on: str, how: str = "inner"
+        self, origin: Table, rows: DataFrame, lookup: DataFrame, on: str, how: str = "inner"
     ) -> DataFrame:
-        """`lookup_join` for rows drawn from `table`, whose stored keys tell which ones are hot."""
-        profile = self.stored(table)
-        return lookup_join(rows, lookup, on, how, profile=profile, spread_by=table.primary_key)
-
-    def _latest(self, satellite: Satellite, condition: str, attributes: Iterable[str]) -> DataFrame:
-        versions = self.stored(satellite).where(condition)
-        narrow = versions.selectExpr(*satellite.primary_key, *attributes)
-        return last_per_key(narrow, [satellite.key], ["load_date"])
+        """`lookup_join` for distinct rows of `origin`, whose stored keys tell which are hot."""
+        stored = self.stored(origin)
+        if on == origin.key and not (isinstance(origin, Satellite) and may_have_long_histories(stored)):
+            return rows.join(broadcast_if_small(lookup), on, how)
+        return lookup_join(rows, lookup, on, how, profile=stored, salt_by=origin.primary_key)
+
+    def with_business_key(self, hub: Hub, business_key: str) -> Vault:
+        """This vault with a hub cut down to one business key, exactly as spelled."""
+        found = self.stored(hub).where(F.col(hub.business_key.name) == business_key)
+        return self._cut_down({hub: found})
+
+    def following(self, start: Table, key: str, *tables: Table) -> Vault:
+        """This vault with some tables cut down to the values of `key` that occur in `start`."""
+        stored = [self.stored(table) for table in tables]
+        return self._cut_down(dict(zip(tables, restrict_to_keys(stored, self.stored(start), key))))
+
+    def _cut_down(self, tables: Mapping[Table, DataFrame]) -> Vault:
+        """Let other rows stand in for some tables. A large table is scanned for them only once."""
+        kept = {
+            table: rows if is_small(rows) else materialize(rows, table.name)
+            for table, rows in tables.items()
+        }
+
+        def read(table: Table) -> DataFrame:
+            return kept[table] if table in kept else self.stored(table)
+
+        return Vault(self.spark, read, self._has_copies)
+
+    def _each_once(self, table: Table, rows: DataFrame) -> DataFrame:
+        return rows.dropDuplicates(table.primary_key) if self._has_copies else rows

@@ -7,11 +7,14 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tests import messy_tables
+from tests.support import as_if_large
 from vaultwright.session import build_session
+from vaultwright.sources.staging import read_feed
 from vaultwright.sources.warehouse import Warehouse
+from vaultwright.vault import Vault
 
 
 @pytest.fixture(scope="session")
@@ -19,7 +22,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
+            # The jobs here are too short for the optimizing compiler to pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving time, to show that no result depends on it.
             "spark.sql.session.timeZone": "America/New_York",
@@ -39,9 +45,24 @@ def sample_folder() -> str:
 
 
 @pytest.fixture(scope="session")
-def messy_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
+def messy_rows() -> dict[str, messy_tables.Rows]:
     """Small tables in which nearly every row is odd in some way."""
-    return messy_tables.write_folder(tmp_path_factory.mktemp("messy"), messy_tables.build(seed=1))
+    return messy_tables.build(seed=1)
+
+
+@pytest.fixture(scope="session")
+def messy_folder(tmp_path_factory: pytest.TempPathFactory, messy_rows: dict) -> str:
+    return messy_tables.write_folder(tmp_path_factory.mktemp("messy"), messy_rows)
+
+
+@pytest.fixture(scope="session")
+def messy_vault(spark: SparkSession, messy_folder: str) -> Vault:
+    return Vault.from_folder(spark, messy_folder)
+
+
+@pytest.fixture(scope="session")
+def messy_feed(spark: SparkSession, messy_folder: str) -> DataFrame:
+    return read_feed(spark, messy_folder)
 
 
 @pytest.fixture(scope="session")
@@ -53,3 +74,16 @@ def empty_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def target(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "target"))
+
+
+@pytest.fixture
+def large_plans(spark: SparkSession) -> Iterator[None]:
+    with as_if_large(spark):
+        yield
+
+
+@pytest.fixture(params=["small", "large"])
+def either_plan(request: pytest.FixtureRequest) -> None:
+    """Runs a test once with the plans for small inputs and once with those for large ones."""
+    if request.param == "large":
+        request.getfixturevalue("large_plans")

@@ -13,27 +13,19 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tests.support import md5_key
 from vaultwright.plans import retail
-from vaultwright.plans.model import Satellite, attribute_names
-from vaultwright.sources.staging import EXTRACT_COLUMNS, FEED_COLUMNS, MEASURE_TYPES
+from vaultwright.plans.model import Satellite
+from vaultwright.sources.staging import EXTRACT_SCHEMA, FEED_SCHEMA, MEASURE_TYPES
 
 Rows = list[dict]
 
 SCHEMAS = {
-    "sales_extract": EXTRACT_COLUMNS,
-    "order_feed": FEED_COLUMNS,
-    **{table.name: table.columns for table in retail.TABLES},
-}
-ARROW_TYPES = {
-    "string": pa.string(),
-    "int": pa.int32(),
-    "bigint": pa.int64(),
-    "date": pa.date32(),
-    "timestamp_ntz": pa.timestamp("us"),
-    "decimal(15,2)": pa.decimal128(15, 2),
-    "decimal(5,4)": pa.decimal128(5, 4),
+    "sales_extract": EXTRACT_SCHEMA,
+    "order_feed": FEED_SCHEMA,
+    **{table.name: table.schema for table in retail.TABLES},
 }
 
 # These include the default report moments, a month's first instant and a daylight saving gap.
@@ -105,7 +97,7 @@ def build(seed: int) -> dict[str, Rows]:
 
 def write_table(path: Path, table: str, rows: Rows) -> None:
     """Write rows with a table's schema; columns that a row lacks are null."""
-    schema = pa.schema((name, ARROW_TYPES[kind]) for name, kind in SCHEMAS[table].items())
+    schema = to_arrow_schema(SCHEMAS[table].toNullable())
     pq.write_table(pa.Table.from_pylist(rows, schema), path)
 
 
@@ -126,8 +118,9 @@ def _stamps(dice: random.Random) -> dict:
 
 
 def _extract(dice: random.Random) -> Rows:
+    postal_codes = [9, 1234, 77001, None]
     return [
-        {**_draw(dice, TEXTS, EXTRACT_COLUMNS), "postal_code": dice.choice([9, 1234, 77001, None])}
+        {**_draw(dice, TEXTS, EXTRACT_SCHEMA.names), "postal_code": dice.choice(postal_codes)}
         for _ in range(400)
     ]
 
@@ -179,17 +172,20 @@ def _links(dice: random.Random, feed: Rows) -> dict[str, Rows]:
 
 
 def _satellite(dice: random.Random, satellite: Satellite, parents: Rows) -> Rows:
+    """The first parent is the one that lookups fetch by default; it has several open versions."""
     choices = NUMBERS if satellite is retail.SAT_ORDER_PRODUCT else TEXTS
     rows = []
     for parent in parents:
-        starts = sorted(dice.sample(STAMPS[:8], dice.choice([0, 1, 1, 2, 3, 3, 5, 6])))
+        length = 3 if parent is parents[0] else dice.choice([0, 1, 1, 2, 3, 3, 5, 6])
+        starts = sorted(dice.sample(STAMPS[:8], length))
         values = None
         for start, successor in zip(starts, [*starts[1:], None]):
             if values is None or dice.random() < 0.6:
-                values = _draw(dice, choices, attribute_names(satellite))
+                values = _draw(dice, choices, satellite.attribute_names)
                 own = md5_key(*values.values())
                 values["hash_diff"] = dice.choice([own, own, parent.get("sent_diff", md5_key(own))])
-            end = dice.choice([successor, successor, None, dice.choice(STAMPS)])
+            ends = [successor, successor, None, dice.choice(STAMPS)]
+            end = None if parent is parents[0] else dice.choice(ends)
             period = {**_stamps(dice), "load_date": start, "load_end_date": end}
             rows.append({satellite.key: parent[satellite.key], **values, **period})
     return rows

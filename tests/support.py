@@ -1,18 +1,58 @@
-"""Helpers for comparing results."""
+"""Helpers for building inputs and comparing results."""
 
 from __future__ import annotations
 
 import hashlib
+import io
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from vaultwright.operators import joins, pairs, timeline, validity
+from vaultwright.sources.warehouse import Warehouse
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+
+class Crash(Exception):
+    """Stands for a job that is killed."""
+
+
+def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """A frame with the given columns, like 'id int, name string'."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def largest_share(rows: DataFrame) -> float:
+    """The share of rows in the fullest task of the last stage."""
+    with settings(rows.sparkSession, NO_COALESCING):
+        sizes = bag(rows.select(F.spark_partition_id()))
+    return max(sizes.values()) / sizes.total()
+
+
+def file_contents(folder: str) -> dict[Path, bytes]:
+    """Every file below a folder."""
+    return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
 
 
 def md5_key(*parts: object) -> str:
@@ -72,3 +112,30 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Lower every size limit, so that small inputs get the plans for large and skewed ones."""
+    with pytest.MonkeyPatch.context() as patch, settings(spark, NO_BROADCAST):
+        patch.setattr(joins, "MIN_HOT_ROWS", 2)
+        patch.setattr(joins, "MAX_FILTER_KEYS", 2)
+        patch.setattr(pairs, "ITEMS_PER_BLOCK", 2)
+        patch.setattr(timeline, "MAX_WINDOW_ROWS", 4)
+        patch.setattr(validity, "MAX_PACKED_VERSIONS", 3)
+        yield
+
+
+@contextmanager
+def crash_before_writing(doomed: str) -> Iterator[None]:
+    """Make every write to one table raise `Crash`, and require the block to fail on it."""
+    write = Warehouse._write
+
+    def write_or_crash(warehouse: Warehouse, table: str, *arguments, **options) -> DataFrame:
+        if table == doomed:
+            raise Crash(f"killed before {table}")
+        return write(warehouse, table, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="killed before"):
+        patch.setattr(Warehouse, "_write", write_or_crash)
+        yield

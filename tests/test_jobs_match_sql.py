@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
-from tests.support import NO_BROADCAST, assert_matches_sql, run_sql, settings
+from tests.support import as_if_large, assert_matches_sql, run_sql
 from vaultwright.cli import jobs
-from vaultwright.operators import joins, pairs, timeline, validity
 
 JOBS = jobs()
 
@@ -25,30 +25,52 @@ every_job = pytest.mark.parametrize("name", [name for name in JOBS if name not i
 
 
 def statement(name: str) -> str:
-    package = JOBS[name].__module__.removesuffix(".queries")
+    package = JOBS[name].__module__.removesuffix(".jobs")
     return getattr(import_module(f"{package}.sql"), name.upper())
 
 
+def compare_selected_jobs(request, spark, folder: str) -> dict[str, Future]:
+    """Compare all jobs whose tests use the calling fixture, several at a time to fill the cores."""
+
+    def compare(name: str) -> None:
+        assert_matches_sql(JOBS[name](spark, folder), statement(name), folder)
+
+    selected = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in selected]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_sample_tables(request, spark, sample_folder):
+    return compare_selected_jobs(request, spark, sample_folder)
+
+
+@pytest.fixture(scope="module")
+def on_messy_tables(request, spark, messy_folder):
+    with as_if_large(spark):
+        return compare_selected_jobs(request, spark, messy_folder)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_folder):
+    return compare_selected_jobs(request, spark, empty_folder)
+
+
 @every_job
-def test_on_sample_tables(spark, sample_folder, name):
-    assert_matches_sql(JOBS[name](spark, sample_folder), statement(name), sample_folder)
+def test_on_sample_tables(on_sample_tables, name):
+    on_sample_tables[name].result()
 
 
 @every_job
-def test_on_messy_tables_with_the_plans_for_large_skewed_data(spark, messy_folder, monkeypatch, name):
-    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 2)
-    monkeypatch.setattr(joins, "MAX_FILTER_KEYS", 2)
-    monkeypatch.setattr(pairs, "ITEMS_PER_BLOCK", 2)
-    monkeypatch.setattr(timeline, "TIMES_PER_SLICE", 4)
-    monkeypatch.setattr(validity, "MAX_PACKED_VERSIONS", 3)
+def test_on_messy_tables_with_the_plans_for_large_skewed_data(on_messy_tables, messy_folder, name):
     assert run_sql(statement(name), messy_folder)[1], "the messy tables should give this job work"
-    with settings(spark, NO_BROADCAST):
-        assert_matches_sql(JOBS[name](spark, messy_folder), statement(name), messy_folder)
+    on_messy_tables[name].result()
 
 
 @every_job
-def test_on_empty_tables(spark, empty_folder, name):
-    assert_matches_sql(JOBS[name](spark, empty_folder), statement(name), empty_folder)
+def test_on_empty_tables(on_empty_tables, name):
+    on_empty_tables[name].result()
 
 
 @pytest.mark.parametrize(

@@ -42,7 +42,7 @@ STAMPS = [
     datetime(2024, 6, 30),
     datetime(2024, 9, 2, 5, 30),
 ]
-DELAYS = [timedelta(hours=1), timedelta(hours=24), timedelta(hours=24, microseconds=1), timedelta(900)]
+DELAYS = [timedelta(hours=1), timedelta(1), timedelta(1, microseconds=1), timedelta(900)]
 DATES = [date(2022, 12, 31), date(2023, 1, 1), date(2023, 2, 28), date(2023, 4, 9), None]
 
 IDS = {
@@ -51,19 +51,20 @@ IDS = {
     "order_id": [f"SO-{n:09}" for n in range(25)] + ["so-000000000 "],
 }
 ODD_IDS = [None, "", " ", "<null>"]
+TOO_LARGE = "9999999999999.995"
 TEXTS = {
     "ship_mode": ["First Class", "first class ", "Same Day", "Drone", "Same Day|Ash", None],
     "customer_name": ["Ada Weiß", "ADA WEISS", 'Bo "B", Jr\n', "Cy^^Dee", "Éva 📦", "", None],
     "segment": ["Consumer", " consumer", "Corporate", "Home\tOffice", "", None],
     "country": ["United States", "UNITED STATES", "United States", None],
-    "city": ["Ash", "ash ", "Ash|Oak", "Oak ", "L" * 120, None],
+    "city": ["Ash", "ash ", "Ash|Oak", "Oak\u00a0", "L" * 120, None],
     "state": ["Ohio", "Oak|Ohio", "Utah", None],
     "postal_code": ["01234", "1234", " 1234", "77001", "77002", "77003", "", None],
     "region": ["West", "west", "East", "<NULL>", None],
     "category": ["Furniture", "FURNITURE", "Furniture|Chairs", "Technology ", "", None],
     "sub_category": ["Chairs", "chairs ", "Chairs|Chairs", "Phones", "", None],
     "product_name": ["Stool", "STOOL ", "Lamp\\", "N" * 600, None],
-    "sales": ["1", "11", " 1 ", "1.005", "-2.675", ".5", "5.", "1e3", "$4.5", "9999999999999.995", None],
+    "sales": ["1", "11", " 1 ", "1.005", "-2.675", ".5", "5.", "1e3", "$4.5", TOO_LARGE, None],
     "quantity": ["1", "11", "+3", "-2147483648", "2147483648", "3.0", "2\n", "", None],
     "discount": ["0", "0.2", "1.00004", "1.00005", "-0.00004", "9.99995", "20%", None],
     "profit": ["0.5", "-0.005", "9999999999999.99", "4,5", "n/a", "N/A", "\t1", None],
@@ -114,7 +115,8 @@ def _draw(dice: random.Random, choices: Mapping[str, list], names) -> dict:
 
 
 def _stamps(dice: random.Random) -> dict:
-    return {"load_date": dice.choice(STAMPS[:8]), "record_source": dice.choice(["shop", "edi", None])}
+    load_date = dice.choice(STAMPS[:8])
+    return {"load_date": load_date, "record_source": dice.choice(["shop", "edi", None])}
 
 
 def _extract(dice: random.Random) -> Rows:
@@ -152,10 +154,11 @@ def _hub(dice: random.Random, key: str, business_key: str) -> Rows:
 def _links(dice: random.Random, feed: Rows) -> dict[str, Rows]:
     customers, products = {}, {}
     for row in dice.sample(feed, len(feed) // 2):
-        order, customer, product = (md5_key(row[f"{n}_id"]) for n in ("order", "customer", "product"))
+        customer, product, order = (md5_key(row[name]) for name in IDS)
         hubs = {"hub_order_id": order, "hub_customer_id": customer, "hub_product_id": product}
         if dice.random() < 0.3:
-            for key in [md5_key(order, customer), md5_key(customer, order)][: dice.choice([1, 1, 2])]:
+            right_and_wrong = [md5_key(order, customer), md5_key(customer, order)]
+            for key in right_and_wrong[: dice.choice([1, 1, 2])]:
                 customers[key] = {"link_order_customer_id": key, **hubs, **_stamps(dice)}
         key = md5_key(order, product, row["row_id"])
         products[key] = {

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from vaultwright.operators import joins, pairs, timeline, validity
+from vaultwright.operators import joins, pairs, skew, validity
 from vaultwright.sources.warehouse import Warehouse
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -118,10 +118,12 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Lower every size limit, so that small inputs get the plans for large and skewed ones."""
     with pytest.MonkeyPatch.context() as patch, settings(spark, NO_BROADCAST):
-        patch.setattr(joins, "MIN_HOT_ROWS", 2)
+        patch.setattr(skew, "HOT_SHARE_OF_A_TASK", 0)
+        patch.setattr(skew, "MIN_HOT_ROWS", 2)
+        patch.setattr(skew, "MAX_HOT_KEYS", 12)
         patch.setattr(joins, "MAX_FILTER_KEYS", 2)
         patch.setattr(pairs, "ITEMS_PER_BLOCK", 2)
-        patch.setattr(timeline, "MAX_WINDOW_ROWS", 4)
+        patch.setattr(skew, "LONG_HISTORY", 4)
         patch.setattr(validity, "MAX_PACKED_VERSIONS", 3)
         yield
 

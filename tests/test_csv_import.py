@@ -15,7 +15,9 @@ from vaultwright.sources.staging import ORDER_FILE_SCHEMA, read_extract
 
 HEADER = ",".join(EXTRACT_HEADER)
 RECORD = "Same Day,Consumer,US,{city},Ohio,0123,East,Furniture,Chairs,1.50,2,0,n/a"
-ORDER_RECORD = "{},SO-1,2024-01-02,,Same Day,CU-1,Ada,Consumer,US,Ash,Ohio,0123,East,PR-1,F,C,S,1,2,0,1"
+ORDER_RECORD = (
+    "{},SO-1,2024-01-02,,Same Day,CU-1,Ada,Consumer,US,Ash,Ohio,0123,East,PR-1,F,C,S,1,2,0,1"
+)
 
 # How a city is written in the file, and what it reads as.
 CITIES = {
@@ -54,7 +56,7 @@ def test_text_survives_and_only_the_postal_code_is_typed(spark, tmp_path):
 
 def test_a_spreadsheet_export_is_read(spark, tmp_path):
     record = RECORD.format(city="Ash")
-    folder = write(tmp_path / "export.csv", "﻿" + HEADER, record, record, line_end="\r\n")
+    folder = write(tmp_path / "export.csv", "\ufeff" + HEADER, record, record, line_end="\r\n")
     assert bag(import_extract(spark, folder).select("city", "profit")) == bag([("Ash", "n/a")] * 2)
 
 
@@ -70,7 +72,7 @@ def test_a_spreadsheet_export_is_read(spark, tmp_path):
     ],
     ids=["wrong header", "no header", "long record", "short record", "bad number", "bad quotes"],
 )
-def test_a_faulty_file_fails_and_leaves_the_table_as_it_was(spark, tmp_path, target, header, record):
+def test_a_faulty_file_fails_and_changes_nothing(spark, tmp_path, target, header, record):
     import_extract(spark, write(tmp_path / "good/a.csv", HEADER, RECORD, RECORD), target.root)
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         import_extract(spark, write(tmp_path / "bad/a.csv", header, record), target.root)

@@ -49,14 +49,16 @@ def test_a_new_model_is_loaded_with_history_quarantine_and_log(spark, tmp_path,
     ]
     columns = "line int, shop string, item int, day string, price string"
     frame(spark, columns, prices).write.parquet(str(tmp_path / "prices.parquet"))
-    (tmp_path / "model.toml").write_text(MODEL)
+    model_file = tmp_path / "model.toml"
+    model_file.write_text(MODEL)
 
     for _ in range(2):
-        counts = declared_model_load(spark, str(tmp_path), target.root, str(tmp_path / "model.toml"))
+        counts = declared_model_load(spark, str(tmp_path), target.root, str(model_file))
         assert bag(counts.drop("record_source")) == bag(
             [("hub_shop", 1, 1), ("hub_item", 2, 2), ("link_offer", 1, 1), ("sat_offer", 2, 1)]
         )
-    offer, first, third = md5_key(md5_key("north"), md5_key(7)), datetime(2024, 1, 1), datetime(2024, 1, 3)
+    offer = md5_key(md5_key("north"), md5_key(7))
+    first, third = datetime(2024, 1, 1), datetime(2024, 1, 3)
     assert bag(target.read("sat_offer")) == bag(
         [
             (offer, first, third, md5_key("1.255"), Decimal("1.26"), "list"),

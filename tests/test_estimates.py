@@ -22,7 +22,8 @@ def assert_ranks_are_close(estimates, values: list) -> None:
     assert estimates.positions == len(values)
     slack = 0.005 * len(values) + 1
     for name, share in QUANTILES.items():
-        first, last = bisect_left(values, estimates[name]) + 1, bisect_right(values, estimates[name])
+        estimate = estimates[name]
+        first, last = bisect_left(values, estimate) + 1, bisect_right(values, estimate)
         assert first <= last, "an estimate must be one of the values"
         assert first - slack <= share * len(values) <= last + slack
 
@@ -70,7 +71,8 @@ def test_quantiles_of_a_group_too_large_to_keep_have_nearly_the_right_rank(spark
         "TIMESTAMP_NTZ '2024-01-01' AS load_date",
         "NULL AS load_end_date",
         "CAST(id * id AS DECIMAL(15,2)) AS sales",
-        *[f"'x' AS {name}" for name in (*SAT_PRODUCT.attribute_names, "quantity", "discount", "profit")],
+        *[f"'any' AS {name}" for name in SAT_PRODUCT.attribute_names],
+        *[f"0 AS {name}" for name in ("quantity", "discount", "profit")],
     )
     tables = {LINK_ORDER_PRODUCT: rows.columns[:2], SAT_ORDER_PRODUCT: ["*"], SAT_PRODUCT: ["*"]}
     [estimates] = sales_quantiles(Vault(spark, lambda table: rows.select(tables[table]))).collect()

@@ -54,7 +54,7 @@ def test_the_vault_meets_its_constraints(spark, loaded, target):
 
 def test_each_row_without_a_key_is_quarantined_with_the_keys_it_lacks(loaded, messy_rows):
     lacking = [
-        ",".join(key for key, parts in KEY_PARTS.items() if any(row[part] is None for part in parts))
+        ",".join(key for key, parts in KEY_PARTS.items() if None in map(row.get, parts))
         for row in messy_rows["sales_extract"]
     ]
     quarantine = loaded.read("quarantine_sales_extract").select("faulty_columns")

@@ -12,7 +12,8 @@ from pyspark.errors import PySparkException
 from tests.support import bag, frame, md5_key
 from vaultwright.functions.hashing import EMPTY_KEY_MESSAGE, create_hash_functions, hash_key
 
-TEXTS = [None, "", " ", "<null>", "a|b", " A|B ", "a| b", "\ta|b", "a|b ", "Weiß", "ǆ 📦", "a^^"]
+SPELLINGS = ["a|b", " A|B ", "a| b", "\ta|b", "a|b "]
+TEXTS = [None, "", " ", "<null>", *SPELLINGS, "Weiß", "ǆ 📦", "a^^"]
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +40,7 @@ def test_case_and_outer_spaces_make_no_new_key(hashes, one, other):
     assert hashes[one] == hashes[other]
 
 
-@pytest.mark.parametrize("other", ["a| b", "\ta|b", "a|b "])
+@pytest.mark.parametrize("other", ["a| b", "\ta|b", "a|b\u00a0"])
 def test_other_white_space_makes_a_new_key(hashes, other):
     assert hashes["a|b"] != hashes[other]
 

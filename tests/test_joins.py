@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import NO_BROADCAST, bag, frame, largest_share, plan_of, settings
-from vaultwright.operators import joins
+from vaultwright.operators import skew
 from vaultwright.operators.joins import LOOKUP_JOIN_TYPES, lookup_join, restrict_to_keys
 from vaultwright.operators.sizing import is_small, spread, stored_bytes
 from vaultwright.session import materialize
@@ -33,9 +33,9 @@ def test_a_lookup_join_returns_what_a_plain_join_does(facts, lookup, how, either
     assert bag(lookup_join(facts, lookup, "key", how)) == bag(facts.join(lookup, "key", how))
 
 
-@pytest.mark.parametrize("sample_bytes", [joins.SAMPLE_BYTES, 10_000])
-def test_hot_and_null_keys_are_spread_over_the_tasks(spark, facts, lookup, monkeypatch, sample_bytes):
-    monkeypatch.setattr(joins, "SAMPLE_BYTES", sample_bytes)
+@pytest.mark.parametrize("sample_bytes", [skew.SAMPLE_BYTES, 10_000])
+def test_hot_and_null_keys_are_spread_over_tasks(spark, facts, lookup, monkeypatch, sample_bytes):
+    monkeypatch.setattr(skew, "SAMPLE_BYTES", sample_bytes)
     with settings(spark, NO_BROADCAST):
         assert largest_share(facts.join(lookup, "key", "left")) > 0.5
         assert largest_share(lookup_join(facts, lookup, "key", "left")) < 0.25

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import pytest
 from pyspark.sql import Row
@@ -17,8 +17,8 @@ def ending_at(version: Row, end_date) -> tuple:
 
 
 def repaired(history: list[Row]) -> list[tuple]:
-    chained = zip(history, history[1:])
-    return [*(ending_at(version, successor.load_date) for version, successor in chained), history[-1]]
+    chained = [ending_at(version, successor.load_date) for version, successor in pairwise(history)]
+    return [*chained, history[-1]]
 
 
 def compacted(history: list[Row]) -> list[tuple]:
@@ -26,8 +26,10 @@ def compacted(history: list[Row]) -> list[tuple]:
     return [ending_at(run[0], run[-1].load_end_date) for run in runs]
 
 
-@pytest.mark.parametrize("job, mend", [(sat_end_date_repair, repaired), (sat_compaction, compacted)])
-def test_the_written_satellites_are_mended_for_good(spark, messy_folder, messy_vault, target, job, mend):
+@pytest.mark.parametrize(
+    "job, mend", [(sat_end_date_repair, repaired), (sat_compaction, compacted)]
+)
+def test_satellites_are_mended_for_good(spark, messy_folder, messy_vault, target, job, mend):
     job(spark, messy_folder, target.root)
     for satellite in SATELLITES:
         versions = sorted(set(messy_vault.stored(satellite).collect()))

@@ -6,11 +6,12 @@ from datetime import datetime
 
 import pytest
 
+from tests import messy_tables
 from tests.support import assert_matches_sql, bag, file_contents, frame, md5_key
 from vaultwright.loads import sql
 from vaultwright.loads.backfill import backfill
 from vaultwright.loads.extensions import integrate_sources
-from vaultwright.loads.jobs import feed_vault_merge
+from vaultwright.loads.jobs import feed_vault_merge, hub_merge
 from vaultwright.loads.merge import LoadCheckError, merge_into, require_nothing_to_merge
 from vaultwright.plans.retail import (
     FEED_PLAN,
@@ -69,6 +70,13 @@ def test_a_second_merge_changes_neither_the_target_nor_the_inputs(spark, merged,
     assert state() == before
 
 
+def test_the_data_folder_can_be_its_own_target(spark, merged, messy_rows, tmp_path):
+    folder = messy_tables.write_folder(tmp_path, messy_rows)
+    hub_merge(spark, folder, folder)
+    in_place = Vault.from_folder(spark, folder).stored(HUB_ORDER)
+    assert bag(in_place) == bag(merged.read(HUB_ORDER.name))
+
+
 def test_successive_deliveries_merge_to_the_same_vault(merged, messy_feed, messy_vault, target):
     plan = FEED_PLAN.into(SAT_ORDER, HUB_ORDER)
     for delivered in ("year(load_date) < 2024", "year(load_date) >= 2024"):
@@ -93,7 +101,10 @@ def test_a_backfill_leaves_the_versions_of_a_single_merge(spark, sample_folder,
 
 
 def test_the_source_that_arrives_first_wins_the_hub_row(spark, target):
-    columns = "customer_id string, load_date timestamp_ntz, arrived_at timestamp_ntz, record_source string"
+    columns = (
+        "customer_id string, load_date timestamp_ntz, arrived_at timestamp_ntz,"
+        " record_source string"
+    )
     january, february, march = (datetime(2024, month, 1) for month in (1, 2, 3))
     late = frame(spark, columns, [("CU-1", january, march, "edi"), (None, january, january, "edi")])
     punctual = frame(spark, columns, [("cu-1 ", february, february, "shop")])

@@ -11,7 +11,7 @@ from tests.support import NO_COALESCING, bag, frame, settings
 from vaultwright.operators.numbering import number_rows, number_rows_by_content
 from vaultwright.session import materialize
 
-TEXTS = [None, "", " a", "B", "a", "é", "￿", "📦"]
+TEXTS = [None, "", " a", "B", "a", "é", "\uffff", "📦"]
 
 
 @pytest.fixture(scope="module")

@@ -74,7 +74,7 @@ def test_a_lookup_filters_every_scan_by_hash_key(spark, sample_folder):
 
 
 def test_top_products_are_cut_before_the_shuffle(spark, sample_folder):
-    assert re.search(r"row_number\(\), 3, Partial", plan_of(jobs.top_products(spark, sample_folder, 3)))
+    assert "row_number(), 3, Partial" in plan_of(jobs.top_products(spark, sample_folder, 3))
 
 
 @pytest.mark.parametrize(

@@ -21,7 +21,7 @@ SPLITS = {
 
 def content(warehouse: Warehouse) -> list:
     """All that must not depend on the runs. Hub stamps do: they tell which run saw a key first."""
-    whole = [SAT_CUSTOMER.name, SAT_ORDER_PRODUCT.name, PLAN.quarantine_table, PLAN.unreadable_table]
+    whole = [*(each.name for each in PLAN.satellites), PLAN.quarantine_table, PLAN.unreadable_table]
     hub_keys = warehouse.read(HUB_CUSTOMER.name).select(HUB_CUSTOMER.key)
     return [bag(hub_keys), *(bag(warehouse.read(table)) for table in whole)]
 

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from tests.support import bag, frame, largest_share
 from vaultwright.operators.timeline import (
+    SlicedTimeline,
     Timeline,
     following,
     previous,
@@ -52,6 +55,9 @@ def test_a_long_history_is_shared_between_tasks(spark, large_plans):
     assert largest_share(numbered.where("number > 0")) < 1 / 3
 
 
-def test_few_distinct_times_need_no_ranges_however_many_rows(spark, large_plans):
-    rows = spark.range(100_000).selectExpr("id AS key", "id % 3 AS time")
-    assert not Timeline.of(rows, ["key"], "time").in_ranges
+@pytest.mark.parametrize(
+    "key, time", [("0", "id % 3"), ("id", "id")], ids=["few times", "no hot key"]
+)
+def test_short_histories_are_not_sliced_however_many_rows(spark, large_plans, key, time):
+    rows = spark.range(100_000).selectExpr(f"{key} AS key", f"{time} AS time")
+    assert not isinstance(Timeline.of(rows, ["key"], "time"), SlicedTimeline)

@@ -34,16 +34,19 @@ def latest_valid(versions: list[tuple], key: str, moment: datetime | None) -> da
     if moment is None:
         return None
     own = [(start, end) for owner, start, end in versions if owner == key]
-    return max((start for start, end in own if start <= moment < (end or datetime.max)), default=None)
+    valid = [start for start, end in own if start <= moment < (end or datetime.max)]
+    return max(valid, default=None)
 
 
 def test_each_fact_gets_the_latest_version_that_covers_it(spark, either_plan):
     one, other = random_versions(1), random_versions(2)
     facts = [(key, moment) for key in LENGTHS for moment in [*MOMENTS, START, None]]
     histories = Histories(
-        "key", {"one": frame(spark, VERSION_COLUMNS, one), "other": frame(spark, VERSION_COLUMNS, other)}
+        "key",
+        {"one": frame(spark, VERSION_COLUMNS, one), "other": frame(spark, VERSION_COLUMNS, other)},
     )
-    picked = histories.pick(histories.attach(frame(spark, "key string, at timestamp_ntz", facts)), "at")
+    attached = histories.attach(frame(spark, "key string, at timestamp_ntz", facts))
+    picked = histories.pick(attached, "at")
     assert bag(picked.select("key", "at", "one.load_date", "other.load_date")) == bag(
         (*fact, latest_valid(one, *fact), latest_valid(other, *fact)) for fact in facts
     )

@@ -21,7 +21,9 @@ class Case(NamedTuple):
 CASES = {
     "a new key": Case([], [(1, "a")], [(1, None, "a", "insert")]),
     "no change": Case([(1, None, "a")], [(2, "a")], [(1, None, "a", "keep")]),
-    "a change": Case([(1, None, "a")], [(2, "b")], [(1, 2, "a", "close"), (2, None, "b", "insert")]),
+    "a change": Case(
+        [(1, None, "a")], [(2, "b")], [(1, 2, "a", "close"), (2, None, "b", "insert")]
+    ),
     "a change back": Case(
         [],
         [(1, "a"), (2, "b"), (3, "b"), (4, "a")],
@@ -60,8 +62,8 @@ def merge_all_cases(spark, **options) -> dict[str, list[tuple]]:
         "key",
         **options,
     )
-    in_days = versions.selectExpr("key", "day(load_date)", "day(load_end_date)", "hash_diff", "action")
-    for key, *version in sorted(in_days.collect()):
+    in_days = ["key", "day(load_date)", "day(load_end_date)", "hash_diff", "action"]
+    for key, *version in sorted(versions.selectExpr(*in_days).collect()):
         merged[key].append(tuple(version))
     return merged
 

@@ -9,6 +9,7 @@ from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
 ColumnOrName = Column | str
 
@@ -20,6 +21,11 @@ def timestamp(moment: datetime) -> Column:
     return F.to_timestamp_ntz(F.lit(moment.isoformat()))
 
 
+def array_literal(values: Iterable[object], element_type: DataType) -> Column:
+    """An array of numbers or timestamps, sent as one text. `lit` would send them one by one."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(ArrayType(element_type))
+
+
 def month_of(moment: ColumnOrName) -> Column:
     """The first day of the month of a date or timestamp."""
     return F.trunc(F.to_date(moment), "month")

@@ -9,8 +9,8 @@ from pyspark.sql.types import DataType, DecimalType, IntegralType, StringType
 from vaultwright.functions.columns import ColumnOrName
 
 # Plain notation only: a cast alone would also accept "1e3", "5." and tab-padded text.
-WHOLE_PATTERN = r"\A[+-]?[0-9]+\z"
-DECIMAL_PATTERN = r"\A[+-]?(?:[0-9]*[.])?[0-9]+\z"
+WHOLE_PATTERN = r"\A *[+-]?[0-9]+ *\z"
+DECIMAL_PATTERN = r"\A *[+-]?(?:[0-9]*[.])?[0-9]+ *\z"
 
 MONEY_TOTAL = DecimalType(38, 2)
 
@@ -18,7 +18,7 @@ MONEY_TOTAL = DecimalType(38, 2)
 def is_well_formed(text: ColumnOrName, number_type: DataType) -> Column:
     """Whether text, outer spaces aside, is written like a number of the type."""
     pattern = WHOLE_PATTERN if isinstance(number_type, IntegralType) else DECIMAL_PATTERN
-    return F.regexp_like(F.trim(text), F.lit(pattern))
+    return F.regexp_like(text, F.lit(pattern))
 
 
 def parse_number(text: ColumnOrName, number_type: DataType) -> Column:
@@ -28,8 +28,6 @@ def parse_number(text: ColumnOrName, number_type: DataType) -> Column:
 
 def convert(value: Column, given: DataType, wanted: DataType) -> Column:
     """A value in another type, or null if it cannot be read as such."""
-    if given == wanted:
-        return value
     if isinstance(given, StringType) and isinstance(wanted, IntegralType | DecimalType):
         return parse_number(value, wanted)
     return value.try_cast(wanted)

@@ -67,10 +67,10 @@ def restatements(vault: Vault) -> DataFrame:
     def change(measure: str) -> Column:
         return F.coalesce(measure, zero) - F.coalesce(f"before.{measure}", zero)
 
-    months = month_of("first_load").alias("first_month"), month_of("load_date").alias("restated_month")
+    first_month = month_of("first_load").alias("first_month")
     return (
         versions.where(F.isnotnull("before") & ~F.equal_null("before", measures))
-        .groupBy(*months)
+        .groupBy(first_month, month_of("load_date").alias("restated_month"))
         .agg(
             F.count("*").alias("restatements"),
             F.count_distinct(satellite.key).alias("positions"),
@@ -86,7 +86,7 @@ def lineage(vault: Vault) -> DataFrame:
     keys = vault.stacked(HUBS + LINKS, "record_source", "load_date").distinct()
     stored = vault.stacked(SATELLITES, "record_source", "load_date", "load_end_date")
     versions = (
-        Timeline.of(stored, ["table_name", "hash_key"])
+        Timeline.of(stored, ["hash_key", "table_name"])
         .add(stored.distinct(), earlier_load=previous("load_date"))
         .withColumn("open", is_open().cast("int"))
     )

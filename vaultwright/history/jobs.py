@@ -14,7 +14,9 @@ from vaultwright.sources.warehouse import Warehouse
 from vaultwright.vault import Vault
 
 
-def product_history(spark: SparkSession, folder: str, product_id: str = "PR-000000000") -> DataFrame:
+def product_history(
+    spark: SparkSession, folder: str, product_id: str = "PR-000000000"
+) -> DataFrame:
     """Show all versions of one product with their validity periods."""
     return changes.product_history(Vault.from_folder(spark, folder), product_id)
 
@@ -77,7 +79,8 @@ def customer_timeline(spark: SparkSession, folder: str) -> DataFrame:
 
 def sat_end_date_repair(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
     """Write the satellites with every version ended by its successor, and list the repairs."""
-    return maintenance.repair_end_dates(Vault.from_folder(spark, folder), Warehouse.at(spark, target))
+    stored = Vault.from_folder(spark, folder)
+    return maintenance.repair_end_dates(stored, Warehouse.at(spark, target))
 
 
 def sat_compaction(spark: SparkSession, folder: str, target: str = "") -> DataFrame:

@@ -24,7 +24,8 @@ VERSION = ("table_name", "hash_key", "load_date")
 def periods(vault: Vault) -> DataFrame:
     """The stored period of every satellite version, with its key's `next_load_date`."""
     stored = vault.stacked(SATELLITES, "load_date", "load_end_date")
-    return Timeline.of(stored, HISTORY).add(stored.distinct(), next_load_date=following("load_date"))
+    timeline = Timeline.of(stored, HISTORY)
+    return timeline.add(stored.distinct(), next_load_date=following("load_date"))
 
 
 def repair_end_dates(vault: Vault, target: Warehouse) -> DataFrame:
@@ -53,14 +54,14 @@ def compact(vault: Vault, target: Warehouse) -> DataFrame:
         .where("is_first")
         .select(*VERSION, "last.load_end_date", "hash_diff", length.alias("versions")),
     )
-    kept = runs.withColumnRenamed("load_end_date", "new_end_date").withColumn("is_kept", F.lit(True))
+    kept = runs.withColumns({"new_end_date": F.col("load_end_date"), "is_kept": F.lit(True)})
     dropped = repeats.where("NOT is_first").select(*VERSION, F.lit(False).alias("is_kept"))
     _write_corrected(vault, target, union_all([kept, dropped]))
     return runs
 
 
 def _versions_in_runs(versions: DataFrame, timeline: Timeline) -> DataFrame:
-    """The versions that share their `hash_diff` with a neighbor, and where in the run they stand."""
+    """The versions that share their `hash_diff` with a neighbor, and their place in the run."""
     neighbors = timeline.add(
         versions, before=previous("hash_diff"), after=following("hash_diff"), number=running_count()
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from vaultwright.functions.columns import stack, timestamp
 from vaultwright.functions.numbers import subtotals, totals
 from vaultwright.operators.frames import union_all
-from vaultwright.operators.joins import lookup_join
+from vaultwright.operators.joins import history_join
 from vaultwright.operators.timeline import Timeline, following
 from vaultwright.operators.validity import Histories
 from vaultwright.plans.model import Satellite
@@ -73,7 +73,7 @@ def reclassified_sales(vault: Vault) -> DataFrame:
     histories = _histories(vault, {SAT_PRODUCT: ["category"]})
     sold = histories.pick(histories.attach(per_load, links), "load_date")
     return (
-        lookup_join(sold, vault.current_versions(SAT_PRODUCT), key, "left", profile=links)
+        history_join(sold, vault.current_versions(SAT_PRODUCT), key, "left", profile=links)
         .groupBy(
             F.col("sat_product.category").alias("sold_category"),
             F.col("category").alias("current_category"),

@@ -19,13 +19,15 @@ from vaultwright.duckdb_sql import (
 )
 
 _VERSIONS = union(
-    f"""SELECT DISTINCT '{table}' AS table_name, {key} AS hash_key, load_date, load_end_date, hash_diff
+    f"""SELECT DISTINCT '{table}' AS table_name, {key} AS hash_key,
+            load_date, load_end_date, hash_diff
         FROM {table}"""
     for table, key in SATELLITE_KEYS.items()
 )
 
 ALL_VERSIONS = f"""(
-    SELECT *, lead(load_date) OVER history AS next_load_date, lag(hash_diff) OVER history AS last_diff
+    SELECT *, lead(load_date) OVER history AS next_load_date,
+        lag(hash_diff) OVER history AS last_diff
     FROM ({_VERSIONS}) WINDOW history AS (PARTITION BY table_name, hash_key ORDER BY load_date)
 )"""
 
@@ -139,7 +141,8 @@ CUSTOMER_TIMELINE = f"""
         SELECT hub_customer_id, unnest([load_date, load_end_date]) AS valid_from FROM sat_customer
         UNION SELECT hub_customer_id, unnest([load_date, load_end_date]) FROM sat_customer_location
     ), periods AS (
-        SELECT *, lead(valid_from) OVER (PARTITION BY hub_customer_id ORDER BY valid_from) AS valid_to
+        SELECT *,
+            lead(valid_from) OVER (PARTITION BY hub_customer_id ORDER BY valid_from) AS valid_to
         FROM boundaries WHERE valid_from IS NOT NULL
     )
     SELECT hub_customer_id, valid_from, valid_to, person.customer_name, person.segment,

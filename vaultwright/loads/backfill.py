@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vaultwright.loads.merge import merge_table
 from vaultwright.loads.tables import candidates
-from vaultwright.operators.joins import lookup_join
+from vaultwright.operators.joins import history_join
 from vaultwright.operators.sizing import spread
 from vaultwright.operators.versions import merge_versions, one_per_load
 from vaultwright.plans.model import Satellite
@@ -36,7 +36,8 @@ def backfill(feed: DataFrame, stored: Vault, target: Warehouse, satellite: Satel
             lambda: materialize(_observations_of_late_keys(feed, satellite), "late-keys"),
         ],
     )
-    before = lookup_join(stored.stored(satellite), observed.select(key).distinct(), key, "left_semi")
+    late_keys = observed.select(key).distinct()
+    before = stored.join(satellite, stored.rows(satellite), late_keys, key, "left_semi")
     histories = merge_versions(before, observed, key, mend_end_dates=True)
     written = target.upsert(satellite.name, histories, tag="action")
     origin = F.when(F.col("action") == "insert", "feed").otherwise("stored")
@@ -47,4 +48,4 @@ def _observations_of_late_keys(feed: DataFrame, satellite: Satellite) -> DataFra
     key = satellite.key
     late_keys = candidates(feed.where(is_late()), FEED_PLAN, satellite).select(key).distinct()
     observed = candidates(spread(feed), FEED_PLAN, satellite)
-    return lookup_join(one_per_load(observed, key), late_keys, key, "left_semi", profile=observed)
+    return history_join(one_per_load(observed, key), late_keys, key, "left_semi", profile=observed)

@@ -7,13 +7,12 @@ import re
 import uuid
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from vaultwright.functions.hashing import create_hash_functions
-from vaultwright.operators.joins import salts_per_key
 from vaultwright.operators.sizing import shuffle_partitions, stored_bytes
-from vaultwright.operators.timeline import may_have_long_histories
+from vaultwright.operators.skew import find_hot_keys, may_have_long_histories
 from vaultwright.plans.model import Satellite, Table
 from vaultwright.plans.retail import TABLES
 from vaultwright.session import run_together
@@ -116,8 +115,8 @@ def _write_buckets(stored: Vault, table: Table, schema: str, folder: str, bucket
     """
     task = F.hash(table.key).cast("bigint")
     if isinstance(table, Satellite) and may_have_long_histories(stored.stored(table)):
-        salts = salts_per_key(stored.stored(table), [table.key])
-        task = task if salts is None else task + F.pmod(F.hash("load_date"), salts)
+        hot = find_hot_keys(stored.stored(table), [table.key])
+        task = task + hot.salt("load_date") if hot else task
     rows = stored.rows(table).repartitionById(buckets, F.pmod(task, F.lit(buckets)).cast("int"))
 
     suffix = uuid.uuid4().hex

@@ -51,7 +51,8 @@ def customer_product_links(vault: Vault) -> DataFrame:
     return (
         pairings.groupBy(*pair)
         .agg(F.min(F.greatest("product_known", "customer_known")).alias("load_date"))
-        .withColumns({LINK_CUSTOMER_PRODUCT.key: hash_key(*pair), "record_source": F.lit("derived")})
+        .withColumn(LINK_CUSTOMER_PRODUCT.key, hash_key(*pair))
+        .withColumn("record_source", F.lit("derived"))
         .select(*LINK_CUSTOMER_PRODUCT.columns)
     )
 
@@ -107,7 +108,8 @@ def integrate_sources(sources: Iterable[DataFrame], target: Warehouse, hub: Hub)
         .select(hub.key, "first.*", "last_load_date")
     )
     tracked = target.replace(f"{hub.name}_sources", per_source)
-    written = target.replace(hub.name, first_per_key(tracked, [hub.key], arrival).select(hub.columns))
+    winners = first_per_key(tracked, [hub.key], arrival)
+    written = target.replace(hub.name, winners.select(*hub.columns))
     summary = tracked.groupBy(hub.key).agg(
         F.array_join(F.sort_array(F.collect_list("record_source")), ",").alias("sources"),
         F.max("last_load_date").alias("last_load_date"),

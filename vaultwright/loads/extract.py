@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from vaultwright.loads.tables import candidates, first_sightings, source_values,
 from vaultwright.operators.numbering import number_rows
 from vaultwright.operators.sizing import spread
 from vaultwright.operators.versions import one_per_load
-from vaultwright.plans.model import LOAD_END_DATE, Satellite, Table
+from vaultwright.plans.model import Satellite, Table
 from vaultwright.plans.retail import (
     EXTRACT_PLAN,
     HUB_CUSTOMER,
@@ -33,7 +34,8 @@ from vaultwright.plans.retail import (
     SATELLITES,
     TABLES,
 )
-from vaultwright.session import run_together
+from vaultwright.session import materialize, run_together
+from vaultwright.sources.staging import MEASURE_TYPES
 from vaultwright.sources.warehouse import Warehouse
 from vaultwright.vault import Vault
 
@@ -63,23 +65,27 @@ def load_tables(
 ) -> Vault:
     """Load some vault tables from an extract, fill the quarantine and log, and return the vault.
 
-    Rows are numbered once, so that a position's link and satellite row share their key.
+    Rows are numbered once, so that a position's link and satellite row share their key. That
+    also makes positions unique, so the two largest tables are written without a shuffle.
 
     Raises:
         ValueError: if the load would overwrite another source's vault or break up positions.
     """
     _require_replaceable(target, tables)
-    if set(tables) & set(POSITION_TABLES):
-        numbered = number_rows(extract)
-    else:
-        numbered = extract.select(F.lit(None).cast("bigint").alias("row_id"), "*")
     stamps = {"load_date": timestamp(load_date), "record_source": F.lit(record_source)}
-    staged = numbered.withColumns(stamps)
+    stages = [partial(_numbered, extract, tables), partial(_descriptions, extract, tables)]
+    numbered, descriptions = run_together(target.spark, stages)
+    numbered, descriptions = numbered.withColumns(stamps), descriptions.withColumns(stamps)
 
+    contents = rejects(numbered, EXTRACT_PLAN.into(*tables))
     for table in tables:
         target.create(table.name, table.schema)
-    contents = {table.name: _table_rows(staged, table) for table in tables}
-    target.replace_together(contents | rejects(staged, EXTRACT_PLAN.into(*tables)))
+        if table in POSITION_TABLES:
+            rows = candidates(numbered, EXTRACT_PLAN, table)
+        else:
+            rows = _one_per_key(descriptions, table)
+        contents[table.name] = rows.to(table.schema.toNullable())
+    target.replace_together(contents)
     return Vault.from_warehouse(target)
 
 
@@ -109,21 +115,25 @@ def load_vault(
     return report
 
 
-def _table_rows(staged: DataFrame, table: Table) -> DataFrame:
-    """A table's whole content.
+def _numbered(extract: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    """The extract with a `row_id`, which is null unless positions are loaded."""
+    if set(tables) & set(POSITION_TABLES):
+        return number_rows(extract)
+    return extract.select(F.lit(None).cast("bigint").alias("row_id"), "*")
 
-    Numbered positions are unique, so they need no shuffle. All other values repeat over and over,
-    so their repeats are dropped before anything is hashed.
-    """
-    is_satellite = isinstance(table, Satellite)
-    if table in POSITION_TABLES:
-        rows = candidates(staged, EXTRACT_PLAN, table)
-    else:
-        rows = with_hashes(source_values(staged, EXTRACT_PLAN, table).distinct(), table)
-        rows = one_per_load(rows, table.key) if is_satellite else first_sightings(rows, table)
-    if is_satellite:
-        rows = rows.withColumn(LOAD_END_DATE.name, F.lit(None).cast(LOAD_END_DATE.type))
-    return rows.select(*table.columns)
+
+def _descriptions(extract: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    """All but the measures. These repeat so much that several tables share a reduced copy."""
+    rows = extract.drop(*MEASURE_TYPES)
+    is_shared = len(set(tables) - set(POSITION_TABLES)) > 1
+    return materialize(rows.distinct(), "descriptions") if is_shared else rows
+
+
+def _one_per_key(descriptions: DataFrame, table: Table) -> DataFrame:
+    rows = with_hashes(source_values(descriptions, EXTRACT_PLAN, table).distinct(), table)
+    if isinstance(table, Satellite):
+        return one_per_load(rows, table.key)
+    return first_sightings(rows, table)
 
 
 def _require_replaceable(target: Warehouse, tables: Sequence[Table]) -> None:

@@ -50,7 +50,9 @@ def load_run(feed: DataFrame, target: Warehouse, run: str) -> DataFrame:
     return count_rows(Vault.from_warehouse(target), TABLES)
 
 
-def merge_vault(feed: DataFrame, stored: Vault, target: Warehouse, verify: bool = True) -> DataFrame:
+def merge_vault(
+    feed: DataFrame, stored: Vault, target: Warehouse, verify: bool = True
+) -> DataFrame:
     """Merge the feed into a stored vault and count the rows inserted and closed per table.
 
     The stored vault is only read; the target receives the merged one and takes later merges in

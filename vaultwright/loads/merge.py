@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from vaultwright.loads.rejects import rejects
 from vaultwright.loads.tables import candidates, merged_keys, new_keys
 from vaultwright.operators.frames import union_all
-from vaultwright.operators.joins import lookup_join
+from vaultwright.operators.joins import history_join
 from vaultwright.operators.sizing import spread
 from vaultwright.operators.versions import merge_versions
 from vaultwright.plans.load_plan import LoadPlan
@@ -42,7 +42,8 @@ def merge_into(
     Returns:
         Per table, the rows written, with an `action` of 'insert', 'close' or 'keep'.
     """
-    logs = [partial(_keep_rejects, target, *side_table) for side_table in rejects(rows, plan).items()]
+    logs = [partial(_keep_rejects, target, *logged) for logged in rejects(rows, plan).items()]
+    # Several tables keep the cores busy on their own.
     rows = spread(rows) if len(plan.tables) == 1 else rows
     loads = [partial(merge_table, target, rows, plan, table, stored) for table in plan.tables]
     return dict(zip(plan.tables, run_together(target.spark, loads + logs)))
@@ -69,15 +70,16 @@ def merge_table(
         merge = merged_keys if is_first else new_keys
         return target.append(table.name, merge(before, arriving, table), step, tag="action")
     if not is_first:
-        before = lookup_join(before, arriving.select(table.key).distinct(), table.key, "left_semi")
-    return target.upsert(table.name, merge_versions(before, arriving, table.key), step, tag="action")
+        before = history_join(before, arriving.select(table.key).distinct(), table.key, "left_semi")
+    versions = merge_versions(before, arriving, table.key)
+    return target.upsert(table.name, versions, step, tag="action")
 
 
 def require_nothing_to_merge(vault: Vault, rows: DataFrame, plan: LoadPlan) -> None:
     """Rehearse a merge on keys and fingerprints alone, and raise if it would insert any row."""
     arriving = Vault(vault.spark, partial(candidates, rows, plan))
     keyed = [table for table in plan.tables if not isinstance(table, Satellite)]
-    identity = ("table_name", "hash_key")
+    identity = ("hash_key", "table_name")
     inserts = []
     if keyed:
         both = union_all([vault.stacked(keyed, "load_date"), arriving.stacked(keyed)])

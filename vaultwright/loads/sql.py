@@ -36,7 +36,8 @@ def _extract_hub(name: str) -> str:
 
 def _extract_satellite(name: str, order: str, fingerprint: str, values: str) -> str:
     return f"""
-        SELECT hub_{name}_id, {LOADED}, {OPEN}, {hashed(fingerprint)} AS hash_diff, {values}, {SOURCE}
+        SELECT hub_{name}_id, {LOADED}, {OPEN}, {hashed(fingerprint)} AS hash_diff,
+            {values}, {SOURCE}
         FROM {KEYED_EXTRACT} WHERE {name}_key IS NOT NULL
         QUALIFY row_number() OVER (PARTITION BY hub_{name}_id ORDER BY {name}_key, {order}) = 1
     """
@@ -215,7 +216,8 @@ FEED_VAULT_MERGE = union(
         for table in HUBS_AND_LINKS
     ]
     + [
-        f"SELECT '{table}', count(*) FILTER (is_new), count(*) FILTER (is_closed) FROM {_merged(table)}"
+        f"""SELECT '{table}', count(*) FILTER (is_new), count(*) FILTER (is_closed)
+            FROM {_merged(table)}"""
         for table in SATELLITE_KEYS
     ]
 )

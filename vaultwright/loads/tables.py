@@ -14,7 +14,8 @@ from vaultwright.plans.model import LOAD_DATE, RECORD_SOURCE, Hub, Link, Satelli
 def source_values(rows: DataFrame, plan: LoadPlan, table: Table) -> DataFrame:
     """The values that a table needs, under their vault names, from the rows that have its key."""
     required = [*table.ids, LOAD_DATE]
-    needed = {each.name: plan.source(each) for each in (*required, *table.attributes, RECORD_SOURCE)}
+    attributes = [*required, *table.attributes, RECORD_SOURCE]
+    needed = {each.name: plan.source(each) for each in attributes}
     if isinstance(table, Satellite):
         needed["fingerprint_input"] = plan.fingerprint_input(table)
         needed["precedence"] = plan.precedence(table)
@@ -53,7 +54,8 @@ def first_sightings(sightings: DataFrame, table: Hub | Link) -> DataFrame:
 
 def new_keys(stored: DataFrame, sightings: DataFrame, table: Hub | Link) -> DataFrame:
     """The first sighting of each key that `stored` lacks, with the `action` 'insert'."""
-    unseen = first_sightings(sightings, table).join(stored.select(table.key), table.key, "left_anti")
+    firsts = first_sightings(sightings, table)
+    unseen = firsts.join(stored.select(table.key), table.key, "left_anti")
     return unseen.withColumn("action", F.lit("insert"))
 
 

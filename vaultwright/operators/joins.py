@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultwright.functions.columns import timestamp
-from vaultwright.operators.sizing import is_small, shuffle_partitions, stored_bytes
+from vaultwright.operators.sizing import is_small
+from vaultwright.operators.skew import find_hot_keys, may_have_long_histories
 
 LOOKUP_JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
-SAMPLE_BYTES = 8 * 1024 * 1024
-MIN_HOT_ROWS = 1_000
-MAX_HOT_KEYS = 1_000
-SALTS_PER_TASK = 16
 MAX_FILTER_KEYS = 1_000
 
 
@@ -40,8 +36,7 @@ def lookup_join(
         on: the join columns.
         how: one of `LOOKUP_JOIN_TYPES`.
         profile: a cheaper frame with the facts' key frequencies, usually their base table.
-        salt_by: columns that tell facts of one key apart; all columns by default. The salt is a
-            hash of these, so a retried task sends every row to the same place.
+        salt_by: columns that tell facts of one key apart; all columns by default.
     """
     if how not in LOOKUP_JOIN_TYPES:
         raise ValueError(f"a lookup join cannot be of type {how!r}")
@@ -49,38 +44,28 @@ def lookup_join(
     if is_small(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
 
-    salts = salts_per_key(facts if profile is None else profile, keys)
-    if salts is None:
+    hot = find_hot_keys(facts if profile is None else profile, keys)
+    if hot is None:
         return facts.join(lookup, keys, how)
 
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*(salt_by or facts.columns)), salts))
-    replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salted = facts.withColumn("_salt", hot.salt(*(salt_by or facts.columns)))
+    replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.salts() - 1)))
     return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
 
 
-def salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """Into how many parts to split the rows of each key, or None if no key is hot.
-
-    A key is hot if it holds over half of one shuffle task's fair share, and is then split in
-    proportion to its rows. Frequencies are estimated from a sample: they decide how evenly work is
-    spread, never its result. A key beyond `MAX_HOT_KEYS` holds under a thousandth of the rows.
-    """
-    size = stored_bytes(rows)
-    fraction = SAMPLE_BYTES / size if SAMPLE_BYTES < size < math.inf else 1.0
-    key_hash = F.xxhash64(*keys)
-    sample = rows.select(key_hash.alias("key")).sample(fraction, seed=0)
-    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-
-    fair_share = counts.pop(None, 0) / shuffle_partitions(rows.sparkSession)
-    hot = {
-        key: math.ceil(SALTS_PER_TASK * count / fair_share)
-        for key, count in counts.items()
-        if count > max(fair_share / 2, MIN_HOT_ROWS * fraction)
-    }
-    if not hot:
-        return None
-    salts = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-    return F.when(key_hash.isin(*hot), F.element_at(salts, key_hash)).otherwise(1)
+def history_join(
+    versions: DataFrame,
+    lookup: DataFrame,
+    on: str,
+    how: str = "inner",
+    *,
+    profile: DataFrame | None = None,
+) -> DataFrame:
+    """`lookup_join` for rows that are unique per key and load date, which rarely need salt."""
+    profile = versions if profile is None else profile
+    if is_small(lookup) or may_have_long_histories(profile):
+        return lookup_join(versions, lookup, on, how, profile=profile, salt_by=["load_date"])
+    return versions.join(lookup, on, how)
 
 
 def restrict_to_keys(tables: Sequence[DataFrame], wanted: DataFrame, key: str) -> list[DataFrame]:

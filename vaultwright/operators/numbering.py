@@ -11,7 +11,9 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
+from vaultwright.functions.columns import array_literal
 from vaultwright.operators.sizing import spread
 from vaultwright.session import materialize
 
@@ -20,7 +22,7 @@ INDEX_BITS = 33
 
 
 def number_rows(table: DataFrame) -> DataFrame:
-    """Put a `row_id` from 1 to N before each row, in the order the table is read, without a sort."""
+    """Put a `row_id` from 1 to N before each row, in the order in which the table is read."""
     return _numbered(spread(_with_places(table)))
 
 
@@ -45,6 +47,6 @@ def _numbered(placed: DataFrame) -> DataFrame:
 
     sizes = dict(placed.groupBy(partition).count().collect())
     earlier_sizes = (sizes.get(earlier, 0) for earlier in range(max(sizes, default=0)))
-    first_numbers = F.lit(list(accumulate(earlier_sizes, initial=1)))
+    first_numbers = array_literal(accumulate(earlier_sizes, initial=1), LongType())
     row_id = F.get(first_numbers, partition) + index
     return placed.select(row_id.alias("row_id"), "*").drop("_place")

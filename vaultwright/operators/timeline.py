@@ -1,9 +1,8 @@
 """Window functions over each key's rows in time order, without putting a long history in one task.
 
-Rows must be unique per key and time, so a key has at most as many rows as there are distinct
-times. A warehouse normally has a few thousand load dates, and a plain window per key is then safe
-at any data volume. Where there are very many, the rows are cut into ranges: the window runs per key
-and range, and a second one over a summary row per range carries values across the cuts.
+Rows must be unique per key and time. Unless some key has a very long history, that is a plain
+window per key. Otherwise the hot keys' time is cut into slices: the window runs per key and slice,
+and a second one over a summary row per slice carries values across the cuts.
 """
 
 from __future__ import annotations
@@ -13,13 +12,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
-from vaultwright.functions.columns import ColumnOrName
-from vaultwright.operators.sizing import is_small, shuffle_partitions
-from vaultwright.session import materialize
+from vaultwright.functions.columns import ColumnOrName, array_literal
+from vaultwright.operators.skew import HotKeys, find_hot_keys, may_have_long_histories
 
-MAX_WINDOW_ROWS = 50_000
-RANGES_PER_TASK = 4
+MAX_SLICES = 8_192
 
 
 @dataclass(frozen=True, eq=False)
@@ -34,15 +32,15 @@ class Neighbor:
         return F.lead(self.value, self.offset).over(rows)
 
     def summarize(self, time: str) -> Column:
-        """All that other ranges need to know of this one."""
+        """All that other slices need to know of this one."""
         return F.max_by(self.value, time) if self.offset < 0 else F.min_by(self.value, time)
 
-    def carry(self, summary: str, ranges: WindowSpec) -> Column:
-        """What a range takes over from the summaries of the others."""
-        return F.lead(summary, self.offset).over(ranges)
+    def carry(self, summary: str, slices: WindowSpec) -> Column:
+        """What a slice takes over from the summaries of the others."""
+        return F.lead(summary, self.offset).over(slices)
 
     def combine(self, own: Column, carried: str) -> Column:
-        """The result over the whole history, given that within the range."""
+        """The result over the whole history, given that within the slice."""
         return F.coalesce(own, carried)
 
 
@@ -60,8 +58,8 @@ class Running:
     def summarize(self, time: str) -> Column:
         return self.aggregate(self.value)
 
-    def carry(self, summary: str, ranges: WindowSpec) -> Column:
-        return self.aggregate(summary).over(ranges.rowsBetween(Window.unboundedPreceding, -1))
+    def carry(self, summary: str, slices: WindowSpec) -> Column:
+        return self.aggregate(summary).over(slices.rowsBetween(Window.unboundedPreceding, -1))
 
 
 def previous(value: ColumnOrName) -> Neighbor:
@@ -89,53 +87,60 @@ def running_count() -> Running:
     return Running(F.lit(1), F.sum, lambda own, carried: own + F.zeroifnull(carried))
 
 
-def may_have_long_histories(rows: DataFrame, time: str = "load_date") -> bool:
-    """Whether there are so many distinct times that one key's rows could be too many for a task.
-
-    Only the time column is read, so pass the rows as they are before any deduplication.
-    """
-    if is_small(rows):
-        return False
-    return rows.select(F.approx_count_distinct(time)).first()[0] > MAX_WINDOW_ROWS
-
-
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Timeline:
-    """How rows are grouped and ordered, and whether they have to be cut into ranges."""
+    """How rows are grouped into histories and ordered."""
 
-    keys: tuple[str, ...]
+    keys: Sequence[str]
     time: str
-    in_ranges: bool
 
-    @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], time: str = "load_date") -> Timeline:
-        """The timeline for these rows, or for any subset of them."""
-        return cls(tuple(keys), time, may_have_long_histories(rows, time))
+    @staticmethod
+    def of(rows: DataFrame, keys: Sequence[str], time: str = "load_date") -> Timeline:
+        """The timeline for these rows, which may still have copies, or for any subset of them."""
+        hot = find_hot_keys(rows, keys) if may_have_long_histories(rows, time) else None
+        if hot is None:
+            return Timeline(keys, time)
+        slices = min(sum(hot.parts.values()), MAX_SLICES)
+        slice_number = _slice_number(rows.where(hot.is_hot()), time, slices)
+        return SlicedTimeline(keys, time, hot, slice_number)
 
     def add(self, rows: DataFrame, **functions: Neighbor | Running) -> DataFrame:
         """Add one column per window function to rows that are unique per non-null key and time."""
-        if self.in_ranges:
-            return self._add_in_ranges(rows, functions)
         history = Window.partitionBy(*self.keys).orderBy(self.time)
         return rows.withColumns({name: each.over(history) for name, each in functions.items()})
 
-    def _add_in_ranges(
-        self, rows: DataFrame, functions: dict[str, Neighbor | Running]
-    ) -> DataFrame:
-        range_count = RANGES_PER_TASK * shuffle_partitions(rows.sparkSession)
-        ranges = rows.repartitionByRange(range_count, *self.keys, self.time)
-        ranges = materialize(ranges.withColumn("_range", F.spark_partition_id()), "timeline")
-        piece = [*self.keys, "_range"]
-
-        summaries = ranges.groupBy(*piece).agg(
-            *[each.summarize(self.time).alias(name) for name, each in functions.items()]
-        )
-        pieces = Window.partitionBy(*self.keys).orderBy("_range")
-        carried = summaries.select(
-            *piece, *[each.carry(name, pieces).alias(name) for name, each in functions.items()]
-        )
+
+@dataclass(frozen=True, eq=False)
+class SlicedTimeline(Timeline):
+    """A timeline whose hot keys are sliced. Only their rows are read again for the summaries."""
+
+    hot: HotKeys
+    slice_number: Column
+
+    def add(self, rows: DataFrame, **functions: Neighbor | Running) -> DataFrame:
+        is_hot, piece = self.hot.is_hot(), [*self.keys, "_slice"]
+        sliced = rows.withColumn("_slice", F.when(is_hot, self.slice_number).otherwise(0))
         within = Window.partitionBy(*piece).orderBy(self.time)
-        return ranges.join(carried, piece).select(
-            *rows.columns,
-            *[each.combine(each.over(within), name).alias(name) for name, each in functions.items()],
-        )
+        across = Window.partitionBy(*self.keys).orderBy("_slice")
+
+        own, summaries, carried, combined = {}, [], [], []
+        for name, function in functions.items():
+            own[f"_own_{name}"] = function.over(within)
+            summaries.append(function.summarize(self.time).alias(name))
+            carried.append(function.carry(name, across).alias(name))
+            combined.append(function.combine(F.col(f"_own_{name}"), name).alias(name))
+        cuts = sliced.where(is_hot).groupBy(*piece).agg(*summaries).select(*piece, *carried)
+        return sliced.withColumns(own).join(cuts, piece, "left").select(*rows.columns, *combined)
+
+
+def _slice_number(rows: DataFrame, time: str, slices: int) -> Column:
+    """Which of about equally full slices a time falls in, by binary search among quantiles."""
+    shares = array_literal([(index + 1) / slices for index in range(slices)], DoubleType())
+    [quantiles] = rows.select(F.percentile_approx(time, shares, 10 * slices)).first()
+    ends = array_literal(quantiles, rows.schema[time].dataType)
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(ends, passed + step - 1) < F.col(time), passed + step).otherwise(passed)
+
+    steps = [2**bit for bit in reversed(range(slices.bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)

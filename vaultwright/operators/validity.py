@@ -116,9 +116,9 @@ def _sweep_interval_tree(
     )
     events = union_all([periods.select(key, *names, "level", stack(halves)), probes])
 
-    best = [F.max(name).alias(name) for name in names]
-    places = events.groupBy(key, "level", "cell", "place").agg(F.max("moment").alias("moment"), *best)
-    swept = Timeline.of(events, [key, "level", "cell"], "place").add(
+    best = [F.max(name).alias(name) for name in ("moment", *names)]
+    places = materialize(events.groupBy(key, "level", "cell", "place").agg(*best), "places")
+    swept = Timeline.of(places, [key, "level", "cell"], "place").add(
         places, **{f"best_{name}": running_max(name) for name in names}
     )
     return (

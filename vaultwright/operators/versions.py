@@ -1,4 +1,8 @@
-"""Change detection and end-dating: the type-2 history merge behind every satellite load."""
+"""Change detection and end-dating: the type-2 history merge behind every satellite load.
+
+The merge works on entries: stored versions, and observations from a source. An observation has no
+`load_end_date` but a non-null `precedence`, of which the least wins.
+"""
 
 from __future__ import annotations
 
@@ -9,50 +13,50 @@ from vaultwright.operators.frames import first_per_key, union_all
 from vaultwright.operators.timeline import Timeline, following, previous
 
 
-def one_per_load(entries: DataFrame, *keys: str) -> DataFrame:
-    """Keep the entry with the least `precedence` for each key and load date, null being least."""
-    return first_per_key(entries, [*keys, "load_date"], ["precedence"])
+def merge_versions(
+    stored: DataFrame, observed: DataFrame, *keys: str, mend_end_dates: bool = False
+) -> DataFrame:
+    """Merge observations into stored versions, wherever in time they belong.
+
+    Of a key's observations at one load date only one counts, and none if a stored version has that
+    load date. Stored copies count once. See `chain_versions` for the result.
+    """
+    entries = union_all([stored, observed])
+    return chain_versions(one_per_load(entries, *keys), Timeline.of(entries, keys), mend_end_dates)
 
 
 def build_versions(observed: DataFrame, *keys: str) -> DataFrame:
-    """The history that observations make on their own; see `merge_versions`."""
-    no_end = F.lit(None).cast("timestamp_ntz")
-    nothing = observed.where("false").drop("precedence").withColumn("load_end_date", no_end)
-    return merge_versions(nothing, observed, *keys).drop("action")
+    """The history that observations make on their own."""
+    entries = observed.withColumn("load_end_date", F.lit(None).cast("timestamp_ntz"))
+    return chain_versions(one_per_load(entries, *keys), Timeline.of(entries, keys)).drop("action")
 
 
-def merge_versions(
-    stored: DataFrame, observed: DataFrame, *keys: str, mend_end_dates: bool = False
+def one_per_load(entries: DataFrame, *keys: str) -> DataFrame:
+    """Keep one entry per key and load date: the stored one, or else the winning observation."""
+    return first_per_key(entries, [*keys, "load_date"], ["precedence"])
+
+
+def chain_versions(
+    entries: DataFrame, timeline: Timeline, mend_end_dates: bool = False
 ) -> DataFrame:
-    """Merge observations into stored versions, wherever in time they belong.
+    """Turn entries that are unique per key and load date into versions.
 
-    Of a key's observations at one load date only one counts, and none if a stored version has that
-    load date. It is inserted unless its `hash_diff` equals that of the entry just before it. An
+    An observation is inserted unless its `hash_diff` equals that of the entry just before it. An
     inserted version, and a stored one directly followed by it, end where their successor starts.
-
-    Args:
-        stored: satellite rows; exact copies count once.
-        observed: the same columns without `load_end_date`, plus a non-null `precedence`, of which
-            the least wins.
-        keys: the columns that tell one history from another.
-        mend_end_dates: end every stored version at its successor too, and leave the last one open.
+    With `mend_end_dates` every other stored version does so too, and the last one is left open.
 
     Returns:
         All versions, with an `action` of 'insert', 'close' or 'keep'.
     """
-    entries = union_all([stored, observed])
-    timeline = Timeline.of(entries, keys)
-    entries = one_per_load(entries, *keys).withColumn("is_new", F.isnotnull("precedence"))
-
-    is_new = F.col("is_new")
-    compared = timeline.add(entries.drop("precedence"), previous_diff=previous("hash_diff"))
+    is_new, is_superseded = F.col("is_new"), F.col("successor.is_new")
+    marked = entries.withColumn("is_new", F.isnotnull("precedence")).drop("precedence")
+    compared = timeline.add(marked, previous_diff=previous("hash_diff"))
     versions = compared.where(~(is_new & F.equal_null("hash_diff", "previous_diff")))
     chained = timeline.add(versions, successor=following(F.struct("load_date", "is_new")))
 
-    is_superseded = F.col("successor.is_new")
     end_date = F.col("successor.load_date")
     if not mend_end_dates:
         end_date = F.when(is_new | is_superseded, end_date).otherwise(F.col("load_end_date"))
     action = F.when(is_new, "insert").when(is_superseded, "close").otherwise("keep")
     merged = chained.withColumns({"load_end_date": end_date, "action": action})
-    return merged.select(*stored.columns, "action")
+    return merged.drop("is_new", "previous_diff", "successor")

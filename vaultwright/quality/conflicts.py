@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vaultwright.functions.columns import any_of, stack
 from vaultwright.functions.hashing import hash_key, normalized
 from vaultwright.operators.frames import latest_per_key
-from vaultwright.operators.joins import lookup_join
+from vaultwright.operators.joins import history_join
 from vaultwright.plans.retail import (
     EXTRACT_PLAN,
     FEED_PLAN,
@@ -63,7 +63,10 @@ def fingerprint_collisions(extract: DataFrame) -> DataFrame:
 
 
 def hash_collisions(feed: DataFrame) -> DataFrame:
-    """Hash keys reached by several ids; `distinct_keys` above 1 marks more than a spelling."""
+    """Hash keys reached by several ids; `distinct_keys` above 1 marks more than a spelling.
+
+    Only normalized ids are gathered per hash key, so the set grows with true collisions alone.
+    """
     ids = stack({"hub": F.lit(hub.name), "id": hub.business_key.name} for hub in HUBS)
     return (
         feed.select(ids)
@@ -71,7 +74,7 @@ def hash_collisions(feed: DataFrame) -> DataFrame:
         .groupBy("hub", hash_key("id").alias("hash_key"))
         .agg(
             F.count("*").alias("spellings"),
-            F.count_distinct(F.struct(normalized("id"))).alias("distinct_keys"),
+            F.size(F.collect_set(F.struct(normalized("id")))).cast("bigint").alias("distinct_keys"),
             F.min("id").alias("least_spelling"),
             F.max("id").alias("greatest_spelling"),
         )
@@ -116,11 +119,12 @@ def attribute_conflicts(feed: DataFrame) -> DataFrame:
 
 def reconcile_deliveries(feed: DataFrame, vault: Vault) -> DataFrame:
     """Per delivery, how many of its positions the vault lacks, holds alike or holds otherwise."""
-    link, satellite, delivery = LINK_ORDER_PRODUCT, SAT_ORDER_PRODUCT, ("record_source", "load_date")
+    link, satellite = LINK_ORDER_PRODUCT, SAT_ORDER_PRODUCT
+    delivery = ("record_source", "load_date")
     fingerprints = latest_per_key(vault.stored(satellite), link.key).select(link.key, "hash_diff")
     links = vault.rows(link).select(link.key, F.lit(True).alias("is_linked"))
     rows = feed.select(*delivery, "row_id", "order_id", "product_id", *MEASURE_TYPES).distinct()
-    matched = lookup_join(
+    matched = history_join(
         rows.withColumn(link.key, link.key_from_ids()),
         links.join(fingerprints, link.key, "left"),
         link.key,

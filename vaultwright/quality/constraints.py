@@ -122,7 +122,7 @@ def hub_business_keys(vault: Vault) -> DataFrame:
 
 
 def link_uniqueness(vault: Vault) -> DataFrame:
-    """Relationships that the links hold twice or more: a pair, an order's customer, a source row."""
+    """Relationships that the links hold repeatedly: a pair, an order's customer, a source row."""
 
     def claim(rule: str, subject: ColumnOrName, value: str) -> dict[str, ColumnOrName]:
         return {"rule": F.lit(rule), "subject": subject, "value": value, "loaded": "load_date"}

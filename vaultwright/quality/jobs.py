@@ -58,7 +58,8 @@ def feed_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_vault_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Count per delivery the positions that are new to the vault, already in it or changed."""
-    return conflicts.reconcile_deliveries(read_feed(spark, folder), Vault.from_folder(spark, folder))
+    stored = Vault.from_folder(spark, folder)
+    return conflicts.reconcile_deliveries(read_feed(spark, folder), stored)
 
 
 def dq_primary_keys(spark: SparkSession, folder: str, target: str = "") -> DataFrame:

@@ -58,7 +58,8 @@ DQ_MEASURES = union(
         count(*) - count({name}) AS missing,
         count(*) FILTER (NOT {well_formed(name)}) AS malformed,
         count(*) FILTER ({well_formed(name)}) - count({number(name)}) AS overflow,
-        count(*) FILTER ('{name}' = 'discount' AND {number(name)} NOT BETWEEN 0 AND 1) AS out_of_range
+        count(*) FILTER ('{name}' = 'discount' AND {number(name)} NOT BETWEEN 0 AND 1)
+            AS out_of_range
     FROM {table}
     """
     for table in STAGING_TABLES
@@ -225,7 +226,8 @@ DQ_HUB_BUSINESS_KEYS = union(
 
 DQ_LINK_UNIQUENESS = union(
     f"""
-    SELECT '{rule}' AS rule, CAST({subject} AS VARCHAR) AS subject, count(DISTINCT {claim}) AS found,
+    SELECT '{rule}' AS rule, CAST({subject} AS VARCHAR) AS subject,
+        count(DISTINCT {claim}) AS found,
         min(load_date) AS first_load, max(load_date) AS last_load
     FROM {table} WHERE subject IS NOT NULL GROUP BY 2 HAVING found > 1
     """
@@ -286,7 +288,9 @@ _PARTNER_COUNTS = ", ".join(
 
 DQ_VIEW_LOSSES = f"""
     SELECT *, {" * ".join(_PARTNERS)} AS view_rows
-    FROM (SELECT link_order_product_id, row_id, {_PARTNER_COUNTS} FROM {once("link_order_product")} l)
+    FROM (
+        SELECT link_order_product_id, row_id, {_PARTNER_COUNTS} FROM {once("link_order_product")} l
+    )
     WHERE view_rows != 1
 """
 

@@ -25,6 +25,8 @@ from vaultwright.sources.warehouse import Warehouse
 
 Domains = Mapping[str, Sequence[str]]
 
+QUARANTINE = "faulty_order_feed"
+
 # The documented values of the coded columns.
 DOMAINS = {
     "ship_mode": ("Standard Class", "Second Class", "First Class", "Same Day"),
@@ -42,20 +44,18 @@ def validate_feed(feed: DataFrame, target: Warehouse, domains: Domains = DOMAINS
     are forgiven in coded values, as they are in hash keys.
     """
     faults = {
-        "bad_measure": any_of(F.isnotnull(name) & F.isnull(measure(name)) for name in MEASURE_TYPES),
+        "bad_measure": any_of(map(_is_unreadable, MEASURE_TYPES)),
         "discount_range": _is_out_of_range("discount"),
         "missing_key": lacks_an_id(),
         "unknown_value": any_of(
-            F.isnotnull(column) & F.isnull(_spelled_as_in(values, column))
-            for column, values in domains.items()
+            ~F.col(name).isin(*values) & F.isnull(_spelled_as_in(values, name))
+            for name, values in domains.items()
         ),
     }
-    judged = feed.distinct().withColumn("faults", names_where(faults))
-    quarantine = f"faulty_{FEED_TABLE}"
-    written = target.replace_together(
-        {FEED_TABLE: judged.where("faults = ''").drop("faults"), quarantine: judged.where("faults != ''")}
-    )
-    return written[quarantine]
+    rows, is_faulty = feed.distinct(), F.coalesce(any_of(faults.values()), F.lit(False))
+    clean, faulty = rows.where(~is_faulty), rows.where(is_faulty)
+    split = {FEED_TABLE: clean, QUARANTINE: faulty.withColumn("faults", names_where(faults))}
+    return target.replace_together(split)[QUARANTINE]
 
 
 def domain_violations(tables: Mapping[str, DataFrame], domains: Domains = DOMAINS) -> DataFrame:
@@ -68,8 +68,9 @@ def domain_violations(tables: Mapping[str, DataFrame], domains: Domains = DOMAIN
         F.when(F.col("column_name") == name, _spelled_as_in(values, "value"))
         for name, values in domains.items()
     ]
+    found = [rows.select(F.lit(name).alias("table_name"), strays) for name, rows in tables.items()]
     return (
-        union_all(rows.select(F.lit(name).alias("table_name"), strays) for name, rows in tables.items())
+        union_all(found)
         .where(F.isnotnull("value"))
         .groupBy("table_name", "column_name", "value")
         .agg(F.count("*").alias("staged_rows"))
@@ -87,7 +88,7 @@ def measure_faults(tables: Mapping[str, DataFrame]) -> DataFrame:
             "checked": F.count("*"),
             "missing": F.count_if(F.isnull(name)),
             "malformed": F.count_if(~well_formed),
-            "overflow": F.count_if(well_formed & F.isnull(measure(name))),
+            "overflow": F.count_if(well_formed & _is_unreadable(name)),
             "out_of_range": F.count_if(_is_out_of_range(name)),
         }
 
@@ -120,6 +121,10 @@ def length_faults(extract: DataFrame, feed: DataFrame) -> DataFrame:
     return of_feed.union(business_keys(extract).agg(report(EXTRACT_TABLE, key_limits)))
 
 
+def _is_unreadable(name: str) -> Column:
+    return F.isnotnull(name) & F.isnull(measure(name))
+
+
 def _is_out_of_range(name: str) -> Column:
     """Only the discount has a range: it is a share of the list price."""
     return ~measure(name).between(0, 1) if name == "discount" else F.lit(False)

@@ -35,7 +35,9 @@ def order_details(spark: SparkSession, folder: str) -> DataFrame:
     return views.order_details(Vault.from_folder(spark, folder))
 
 
-def customer_lookup(spark: SparkSession, folder: str, customer_id: str = "CU-000000000") -> DataFrame:
+def customer_lookup(
+    spark: SparkSession, folder: str, customer_id: str = "CU-000000000"
+) -> DataFrame:
     """Fetch one customer's current record by business key."""
     return views.find_customer(Vault.from_folder(spark, folder), customer_id)
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultwright.functions.numbers import subtotals, totals
+from vaultwright.operators.joins import lookup_join
 from vaultwright.operators.pairs import frequent_pairs
 from vaultwright.operators.sizing import broadcast_if_small
 from vaultwright.plans.retail import (
@@ -35,14 +36,9 @@ CUBE_LEVELS = ["region_segment", "region", "segment", "total"]
 
 def by_category(vault: Vault) -> DataFrame:
     """The order-details view summed by sub-category, the most profitable first."""
-    key, measures = HUB_PRODUCT.key, ("sales", "profit", "quantity")
-    return (
-        views.order_lines(vault)
-        .groupBy(key)
-        .agg(*subtotals(*measures))
-        .join(broadcast_if_small(views.current_products(vault)), key)
-        .transform(category_totals)
-    )
+    key, products = HUB_PRODUCT.key, views.current_products(vault)
+    sold = views.order_lines(vault).groupBy(key).agg(*subtotals("sales", "profit", "quantity"))
+    return category_totals(lookup_join(products, sold, key, profile=vault.stored(SAT_PRODUCT)))
 
 
 def category_totals(details: DataFrame) -> DataFrame:

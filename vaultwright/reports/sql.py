@@ -17,7 +17,9 @@ from vaultwright.duckdb_sql import (
 
 ORDER_CUSTOMER = """(
     SELECT hub_order_id, hub_customer_id FROM link_order_customer
-    QUALIFY row_number() OVER (PARTITION BY hub_order_id ORDER BY load_date DESC, hub_customer_id) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY hub_order_id ORDER BY load_date DESC, hub_customer_id
+    ) = 1
 )"""
 
 DETAIL_ROWS = f"""
@@ -165,7 +167,8 @@ PRODUCT_PAIRS = """
     )
     SELECT a.hub_product_id AS product_a, b.hub_product_id AS product_b,
         count(*) AS orders_together, a.orders AS orders_a, b.orders AS orders_b,
-        count(*) * (SELECT count(DISTINCT hub_order_id) FROM baskets) / (a.orders * b.orders) AS lift
+        count(*) * (SELECT count(DISTINCT hub_order_id) FROM baskets) / (a.orders * b.orders)
+            AS lift
     FROM baskets a JOIN baskets b USING (hub_order_id)
     WHERE a.hub_product_id < b.hub_product_id
     GROUP BY 1, 2, 4, 5 HAVING count(*) >= 2
@@ -194,12 +197,14 @@ _MONTH_GROUP = f"""
 
 MONTHLY_SALES_TREND = f"""
     WITH months AS (
-        SELECT {_MONTH_GROUP}, count(*) AS positions, coalesce(sum({number("sales")}), 0) AS total_sales
+        SELECT {_MONTH_GROUP}, count(*) AS positions,
+            coalesce(sum({number("sales")}), 0) AS total_sales
         FROM {LAST_SENT} WHERE order_date IS NOT NULL GROUP BY 1, 2
     )
     SELECT m.*, p.total_sales AS previous_month_sales,
-        sum(m.total_sales) OVER (PARTITION BY m.category, year(m.order_month) ORDER BY m.order_month)
-            AS year_to_date_sales
+        sum(m.total_sales) OVER (
+            PARTITION BY m.category, year(m.order_month) ORDER BY m.order_month
+        ) AS year_to_date_sales
     FROM months m LEFT JOIN months p
         ON p.category IS NOT DISTINCT FROM m.category
         AND p.order_month = m.order_month - INTERVAL 1 MONTH
@@ -208,7 +213,8 @@ MONTHLY_SALES_TREND = f"""
 # The true counts that `approx_category_orders` estimates.
 EXACT_CATEGORY_REACH = f"""
     SELECT category, order_month, count(*) AS staged_rows,
-        count(DISTINCT {fold("order_id")}) AS orders, count(DISTINCT {fold("customer_id")}) AS customers
+        count(DISTINCT {fold("order_id")}) AS orders,
+        count(DISTINCT {fold("customer_id")}) AS customers
     FROM (SELECT {_MONTH_GROUP}, order_id, customer_id FROM order_feed WHERE order_date IS NOT NULL)
     GROUP BY GROUPING SETS ((category, order_month), (category))
 """

@@ -25,14 +25,14 @@ def monthly_sales(feed: DataFrame) -> DataFrame:
             money_total(F.zeroifnull(measure("sales"))).alias("total_sales"),
         )
     )
-    year = F.year("order_month")
-    month_before = (
-        Window.partitionBy("category").orderBy(12 * year + F.month("order_month")).rangeBetween(-1, -1)
+    month_number = 12 * F.year("order_month") + F.month("order_month")
+    month_before = Window.partitionBy("category").orderBy(month_number).rangeBetween(-1, -1)
+    year_so_far = Window.partitionBy("category", F.year("order_month")).orderBy("order_month")
+    return months.select(
+        "*",
+        F.max("total_sales").over(month_before).alias("previous_month_sales"),
+        F.sum("total_sales").over(year_so_far).alias("year_to_date_sales"),
     )
-    year_so_far = Window.partitionBy("category", year).orderBy("order_month")
-    return months.withColumn(
-        "previous_month_sales", F.max("total_sales").over(month_before)
-    ).withColumn("year_to_date_sales", F.sum("total_sales").over(year_so_far))
 
 
 def estimated_reach(feed: DataFrame) -> DataFrame:

@@ -71,8 +71,8 @@ def import_deliveries(folder: str, staging: Warehouse) -> DataFrame:
     )
     if staging.exists(FEED_TABLE):
         delivery = F.concat_ws(" ", *DELIVERY_STAMPS)
-        imported = [row[0] for row in staging.read(FEED_TABLE).select(delivery).distinct().collect()]
-        stamped = stamped.where(~delivery.isin(imported))
+        imported = staging.read(FEED_TABLE).select(delivery).distinct().collect()
+        stamped = stamped.where(~delivery.isin([row[0] for row in imported]))
     staging.append(FEED_TABLE, stamped)
     return staging.read(FEED_TABLE)
 
@@ -83,6 +83,7 @@ def _read_strictly(spark: SparkSession, folder: str, schema: StructType) -> Data
     reader = spark.read.schema(schema).options(
         **DIALECT,
         nullValue=uuid.uuid4().hex,
+        charToEscapeQuoteEscaping='"',
         multiLine=True,
         mode="FAILFAST",
         enforceSchema=False,

@@ -84,9 +84,10 @@ def lacks_an_id() -> Column:
 
 def read_table(folder: Warehouse, name: str, schema: StructType | None = None) -> DataFrame:
     """A table of a data folder: the one that a job has written there, or else `<name>.parquet`."""
-    if folder.exists(name):
+    plain = f"{name}.parquet"
+    if folder.writes(name) or (folder.exists(name) and not folder.files.exists(plain)):
         return folder.read(name, schema)
-    return folder.spark.read.load(f"{folder.root}/{name}.parquet", "parquet", schema)
+    return folder.spark.read.load(f"{folder.root}/{plain}", "parquet", schema)
 
 
 def read_extract(spark: SparkSession, folder: str) -> DataFrame:

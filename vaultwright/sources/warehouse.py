@@ -49,7 +49,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self._folder = Folder(spark, self.root)
+        self.files = Folder(spark, self.root)
 
     @classmethod
     def at(cls, spark: SparkSession, root: str = "") -> Warehouse:
@@ -58,23 +58,23 @@ class Warehouse:
 
     def exists(self, table: str) -> bool:
         """Whether a table has been created."""
-        return self._folder.exists(f"{table}/_schema.json")
+        return self.files.exists(f"{table}/_schema.json")
 
     def schema(self, table: str) -> StructType:
         """The schema that a table was created with."""
-        return StructType.fromJson(json.loads(self._folder.read_text(f"{table}/_schema.json")))
+        return StructType.fromJson(json.loads(self.files.read_text(f"{table}/_schema.json")))
 
     def create(self, table: str, schema: StructType) -> None:
         """Create an empty table. If it exists, it must have the same columns and types."""
         if not self.exists(table):
-            self._folder.write_text(f"{table}/_schema.json", schema.json())
+            self.files.write_text(f"{table}/_schema.json", schema.json())
         elif (declared := self.schema(table).simpleString()) != schema.simpleString():
             raise ValueError(f"{table} is declared as {declared}, not {schema.simpleString()}")
 
     def writes(self, table: str) -> list[Write]:
         """A table's complete writes, oldest first. The same writes always mean the same rows."""
         found = []
-        for marker in self._folder.matching(f"{table}/*/_SUCCESS"):
+        for marker in self.files.matching(f"{table}/*/_SUCCESS"):
             path = marker.removesuffix("/_SUCCESS")
             number, mode, attempt, *step = path.rpartition("/")[2].split("-", 3)
             if mode != "joint" or self.is_marked(f"joint-{attempt}"):
@@ -93,11 +93,14 @@ class Warehouse:
             return self._scan(writes, schema)
 
         key = schema.names[0]
-        parts = [self._scan([each], schema).withColumn("_age", F.lit(each.number)) for each in writes]
-        upserted = union_all(rows for rows, each in zip(parts, writes) if each.mode == "upsert")
-        newest = upserted.groupBy(key).agg(F.max("_age").alias("_newest"))
-        rows = lookup_join(union_all(parts), newest, key, "left")
-        return rows.where("_newest IS NULL OR _age >= _newest").select(*schema.names)
+        parts = {
+            write: self._scan([write], schema).withColumn("_write", F.lit(write.number))
+            for write in writes
+        }
+        upserted = union_all(rows for write, rows in parts.items() if write.mode == "upsert")
+        newest = upserted.groupBy(key).agg(F.max("_write").alias("_last_upsert"))
+        rows = lookup_join(union_all(parts.values()), newest, key, "left")
+        return rows.where("_last_upsert IS NULL OR _write >= _last_upsert").select(*schema.names)
 
     def append(self, table: str, rows: DataFrame, step: str = "", tag: str = "") -> DataFrame:
         """Add rows to a table.
@@ -132,16 +135,16 @@ class Warehouse:
 
     def mark(self, name: str) -> None:
         """Record that some work on several tables is finished."""
-        self._folder.write_text(f"_finished/{_checked_name(name)}", "")
+        self.files.write_text(f"_finished/{_checked_name(name)}", "")
 
     def is_marked(self, name: str) -> bool:
         """Whether `mark` has recorded a name."""
-        return self._folder.exists(f"_finished/{_checked_name(name)}")
+        return self.files.exists(f"_finished/{_checked_name(name)}")
 
     def unused_folders(self, table: str) -> list[str]:
         """Subfolders of replaced rows and failed writes, for a retention policy to remove."""
         used = {write.path for write in self._live_writes(table)}
-        return [path for path in self._folder.matching(f"{table}/[0-9]*") if path not in used]
+        return [path for path in self.files.matching(f"{table}/[0-9]*") if path not in used]
 
     def _live_writes(self, table: str) -> list[Write]:
         live: list[Write] = []
@@ -155,7 +158,13 @@ class Warehouse:
         return rows if writes else rows.where("false")
 
     def _write(
-        self, table: str, rows: DataFrame, mode: str, step: str = "", tag: str = "", attempt: str = ""
+        self,
+        table: str,
+        rows: DataFrame,
+        mode: str,
+        step: str = "",
+        tag: str = "",
+        attempt: str = "",
     ) -> DataFrame:
         self.create(table, StructType([field for field in rows.schema if field.name != tag]))
         earlier = self.writes(table)

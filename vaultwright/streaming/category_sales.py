@@ -14,7 +14,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from vaultwright.functions.hashing import normalized
 from vaultwright.functions.numbers import MONEY_TOTAL
 from vaultwright.operators.frames import latest_per_key, union_all
-from vaultwright.operators.joins import lookup_join
+from vaultwright.operators.joins import history_join
 from vaultwright.sources.staging import MEASURE_TYPES, measure
 from vaultwright.sources.warehouse import Warehouse
 from vaultwright.streaming.feed import follow
@@ -49,7 +49,9 @@ def start(stream: DataFrame, target: Warehouse, every: str = "") -> StreamingQue
 
 def read_totals(target: Warehouse) -> DataFrame:
     """Positions, sales, profit and quantity per category and sub-category, as of the last batch."""
-    totals = [F.when(F.col(f"{name}_values") > 0, F.col(name)).alias(f"total_{name}") for name in SUMS]
+    totals = [
+        F.when(F.col(f"{name}_values") > 0, F.col(name)).alias(f"total_{name}") for name in SUMS
+    ]
     return target.read(TOTALS).select(*GROUP.names, "positions", *totals)
 
 
@@ -70,7 +72,7 @@ def _ledger_entries(batch: DataFrame, ledger: DataFrame) -> DataFrame:
         *[normalized(name).alias(name) for name in GROUP.names],
         *[measure(name).alias(name) for name in SUMS],
     )
-    earlier = lookup_join(ledger, batch.select("row_id").distinct(), "row_id", "left_semi")
+    earlier = history_join(ledger, batch.select("row_id").distinct(), "row_id", "left_semi")
     counted = latest_per_key(earlier.drop("replaced"), "row_id")
     return (
         latest_per_key(batch, "row_id")

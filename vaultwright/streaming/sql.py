@@ -49,7 +49,8 @@ STREAM_CATEGORY_SALES = f"""
 
 STREAM_DELIVERY_MONITOR = """
     SELECT record_source, CAST(arrived_at AS DATE) AS arrival_day,
-        CAST(sum(copies) AS BIGINT) AS received_rows, CAST(sum(copies - 1) AS BIGINT) AS repeated_rows,
+        CAST(sum(copies) AS BIGINT) AS received_rows,
+        CAST(sum(copies - 1) AS BIGINT) AS repeated_rows,
         count(*) FILTER (arrived_at > load_date + INTERVAL 24 HOUR) AS late_rows,
         count(*) FILTER (order_id || customer_id || product_id IS NULL) AS unkeyed_rows,
         count(DISTINCT load_date) AS deliveries, min(load_date) AS oldest_load_date

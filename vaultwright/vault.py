@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from vaultwright.functions.columns import timestamp
 from vaultwright.functions.periods import END_OF_TIME, is_open, is_valid_at
 from vaultwright.operators.frames import latest_per_key, union_all
-from vaultwright.operators.joins import lookup_join, restrict_to_keys
-from vaultwright.operators.sizing import broadcast_if_small, is_small
-from vaultwright.operators.timeline import may_have_long_histories
+from vaultwright.operators.joins import history_join, lookup_join, restrict_to_keys
+from vaultwright.operators.sizing import is_small
 from vaultwright.plans.model import Hub, Satellite, Table
 from vaultwright.session import materialize
 from vaultwright.sources.staging import read_table
@@ -101,8 +100,8 @@ class Vault:
     ) -> DataFrame:
         """`lookup_join` for distinct rows of `origin`, whose stored keys tell which are hot."""
         stored = self.stored(origin)
-        if on == origin.key and not (isinstance(origin, Satellite) and may_have_long_histories(stored)):
-            return rows.join(broadcast_if_small(lookup), on, how)
+        if isinstance(origin, Satellite):
+            return history_join(rows, lookup, on, how, profile=stored)
         return lookup_join(rows, lookup, on, how, profile=stored, salt_by=origin.primary_key)
 
     def with_business_key(self, hub: Hub, business_key: str) -> Vault:

@@ -60,7 +60,8 @@ def test_orphans_are_kept_whole_for_review(spark, messy_folder, messy_rows, targ
     for row in target.read("orphan_rows").collect():
         values = json.loads(row.orphan_row)
         own_key = next(iter(values.values()))
-        kept.append((row.child_table, row.missing_key, own_key, values.get("record_source")))
+        orphan = (row.child_table, row.missing_key, own_key, values.get("record_source"))
+        kept += [orphan] * row.copies
     assert orphans
     assert bag(kept) == bag(orphans)
 

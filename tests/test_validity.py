@@ -52,6 +52,13 @@ def test_each_fact_gets_the_latest_version_that_covers_it(spark, either_plan):
     )
 
 
+def test_many_copies_of_a_version_travel_as_one(spark):
+    copies = frame(spark, VERSION_COLUMNS, [("key", START, None)] * 2 * MAX_PACKED_VERSIONS)
+    facts = frame(spark, "key string", [("key",)])
+    [attached] = Histories("key", {"history": copies}).attach(facts).collect()
+    assert attached.history == [(START, None)]
+
+
 def test_a_long_history_of_empty_periods_covers_nothing(spark, large_plans):
     empty = frame(spark, VERSION_COLUMNS, [("key", moment, moment) for moment in MOMENTS[:9]])
     histories = Histories("key", {"version": empty})

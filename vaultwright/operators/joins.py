@@ -31,7 +31,7 @@ def lookup_join(
     key are salted over many tasks, and only those keys' lookup rows are replicated.
 
     Args:
-        facts: the side with many rows per key.
+        facts: the side with many rows per key. Salt cannot part exact copies; reduce them first.
         lookup: the side with few; it must not be larger than the tables it is derived from.
         on: the join columns.
         how: one of `LOOKUP_JOIN_TYPES`.
@@ -69,7 +69,7 @@ def history_join(
 
 
 def restrict_to_keys(tables: Sequence[DataFrame], wanted: DataFrame, key: str) -> list[DataFrame]:
-    """Keep each table's rows whose `key` occurs in `wanted`.
+    """Keep each table's rows whose `key` occurs in `wanted`. Exact copies may be dropped.
 
     A short key list becomes a filter that reaches the file scan, so nothing is shuffled. A longer
     one is matched by a semi-join.
@@ -77,7 +77,9 @@ def restrict_to_keys(tables: Sequence[DataFrame], wanted: DataFrame, key: str) -
     keys = wanted.select(key).distinct()
     values = [row[key] for row in keys.take(MAX_FILTER_KEYS + 1)]
     if len(values) > MAX_FILTER_KEYS:
-        return [lookup_join(table, keys, key, "left_semi") for table in tables]
+        return [
+            lookup_join(table.distinct(), keys, key, "left_semi", profile=table) for table in tables
+        ]
     literals = [timestamp(value) if isinstance(value, datetime) else value for value in values]
     is_wanted = F.col(key).isin(literals)
     return [table.where(is_wanted) for table in tables]

@@ -54,5 +54,5 @@ def spread(rows: DataFrame) -> DataFrame:
 
 def _bytes_setting(spark: SparkSession, name: str) -> int:
     text = spark.conf.get(name).strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", text).groups()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)i?b?", text).groups()
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

@@ -39,9 +39,11 @@ class Histories:
         self._key = key
         self._names = list(satellites)
         self._versions = union_all(_pack(rows, key, name) for name, rows in satellites.items())
-        lengths = self._versions.groupBy(key).count()
-        long_keys = lengths.where(F.col("count") > MAX_PACKED_VERSIONS).select(key)
-        self._long_keys = None if long_keys.isEmpty() else materialize(long_keys, "long-histories")
+        self._long_keys = _long_keys(self._versions, key)
+        if self._long_keys is not None:
+            # Copies can make a history look long, and only matter if one does.
+            self._versions = materialize(self._versions.distinct(), "versions")
+            self._long_keys = _long_keys(self._versions, key)
 
     def attach(self, facts: DataFrame, profile: DataFrame | None = None) -> DataFrame:
         """Add one column per satellite for `pick`. `profile` is that of `lookup_join`."""
@@ -67,9 +69,10 @@ class Histories:
 
     def _fill_in_long_histories(self, picked: DataFrame, moment: str) -> DataFrame:
         key, names = self._key, self._names
-        asked = lookup_join(picked.select(key, moment).dropna(), self._long_keys, key, "left_semi")
+        moments = picked.select(key, F.col(moment).alias("moment")).dropna().distinct()
+        moments = lookup_join(moments, self._long_keys, key, "left_semi", profile=picked)
         versions = lookup_join(self._versions, self._long_keys, key, "left_semi")
-        answers = _sweep_interval_tree(asked.toDF(key, "moment").distinct(), versions, key, names)
+        answers = _sweep_interval_tree(moments, versions, key, names)
         found = answers.select(key, "moment", F.struct(*names)).toDF(key, moment, "found")
         joined = lookup_join(picked, materialize(found, "valid-versions"), [key, moment], "left")
         filled = joined.withColumns({name: F.coalesce(name, f"found.{name}") for name in names})
@@ -82,6 +85,11 @@ def _pack(versions: DataFrame, key: str, name: str) -> DataFrame:
     return versions.select(key, *PERIOD, F.struct(*PERIOD, *attributes).alias(name))
 
 
+def _long_keys(versions: DataFrame, key: str) -> DataFrame | None:
+    keys = versions.groupBy(key).count().where(F.col("count") > MAX_PACKED_VERSIONS).select(key)
+    return None if keys.isEmpty() else materialize(keys, "long-histories")
+
+
 def _sweep_interval_tree(
     moments: DataFrame, versions: DataFrame, key: str, names: Sequence[str]
 ) -> DataFrame:

@@ -67,16 +67,18 @@ def foreign_keys(vault: Vault, target: Warehouse) -> DataFrame:
     for child, parent in FOREIGN_KEYS:
         rule = [F.lit(child.name), F.lit(parent.key), F.lit(parent.name)]
         lost = missing.where(F.col("table_name") == parent.name).toDF("table_name", parent.key)
-        rows = lookup_join(vault.stored(child), lost, parent.key, "left_semi")
-        evidence = rows.select(*rule, parent.key, F.to_json(F.struct(*child.columns)))
-        orphans.append(evidence.toDF(*FOREIGN_KEY_RULE, "missing_key", "orphan_row"))
-        sizes.append(vault.stored(child).agg(*rule, F.count("*")).toDF(*FOREIGN_KEY_RULE, "rows"))
+        stored = vault.stored(child)
+        counted = stored.groupBy(*child.columns).count()
+        found = lookup_join(counted, lost, parent.key, "left_semi", profile=stored)
+        evidence = found.select(*rule, parent.key, F.to_json(F.struct(*child.columns)), "count")
+        orphans.append(evidence.toDF(*FOREIGN_KEY_RULE, "missing_key", "orphan_row", "copies"))
+        sizes.append(stored.agg(*rule, F.count("*")).toDF(*FOREIGN_KEY_RULE, "rows"))
     return (
         union_all([*sizes, target.replace("orphan_rows", union_all(orphans))])
         .groupBy(*FOREIGN_KEY_RULE)
         .agg(
             F.sum("rows").alias("checked"),
-            F.count("missing_key").alias("orphan_rows"),
+            F.zeroifnull(F.sum("copies")).alias("orphan_rows"),
             F.count_distinct("missing_key").alias("orphan_keys"),
         )
     )

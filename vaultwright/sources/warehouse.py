@@ -74,7 +74,7 @@ class Warehouse:
     def writes(self, table: str) -> list[Write]:
         """A table's complete writes, oldest first. The same writes always mean the same rows."""
         found = []
-        for marker in self.files.matching(f"{table}/*/_SUCCESS"):
+        for marker in self.files.matching(f"{table}/[0-9]*/_SUCCESS"):
             path = marker.removesuffix("/_SUCCESS")
             number, mode, attempt, *step = path.rpartition("/")[2].split("-", 3)
             if mode != "joint" or self.is_marked(f"joint-{attempt}"):

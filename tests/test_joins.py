@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 
 from tests.support import NO_BROADCAST, bag, frame, largest_share, plan_of, settings
 from vaultwright.operators import skew
-from vaultwright.operators.joins import LOOKUP_JOIN_TYPES, lookup_join, restrict_to_keys
+from vaultwright.operators.joins import (
+    LOOKUP_JOIN_TYPES,
+    lookup_join,
+    restrict_to_keys,
+    without_keys,
+)
 from vaultwright.operators.sizing import is_small, spread, stored_bytes
 from vaultwright.session import materialize
 
@@ -65,6 +70,15 @@ def test_a_frame_of_unknown_size_counts_as_large(spark):
     assert spread(unknown) is unknown
 
 
+@pytest.mark.parametrize("threshold", ["-1", "20kb", "10mb"])
+def test_known_keys_are_left_out_whichever_side_is_small(spark, facts, threshold):
+    arriving = frame(spark, "key bigint, value string", [(7, "hot"), (8, "known"), (5000, "new")])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        unknown = without_keys(arriving, facts, ["key"])
+        assert bag(unknown) == bag([(5000, "new")])
+        assert ("BroadcastHashJoin LeftSemi" in plan_of(unknown)) == (threshold == "20kb")
+
+
 def test_a_short_key_list_reaches_the_scan(spark, facts):
     [found] = restrict_to_keys([facts], frame(spark, "key bigint", [(5,), (8,), (5,)]), "key")
     assert "In(key, [5,8])" in plan_of(found)

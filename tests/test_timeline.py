@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from tests.support import bag, frame, largest_share
+from tests.support import NO_BROADCAST, bag, frame, largest_share, plan_of, settings
 from vaultwright.operators.timeline import (
     SlicedTimeline,
     Timeline,
@@ -61,3 +61,13 @@ def test_a_long_history_is_shared_between_tasks(spark, large_plans):
 def test_short_histories_are_not_sliced_however_many_rows(spark, large_plans, key, time):
     rows = spark.range(100_000).selectExpr(f"{key} AS key", f"{time} AS time")
     assert not isinstance(Timeline.of(rows, ["key"], "time"), SlicedTimeline)
+
+
+@pytest.mark.parametrize("key, shuffles", [("id DIV 4", 1), ("greatest(id, 10000) DIV 4", 2)])
+def test_copies_go_in_the_shuffle_of_the_window_unless_a_key_is_hot(spark, key, shuffles):
+    rows = spark.range(30_000).selectExpr(f"{key} AS key", "id % 2 AS time")
+    with settings(spark, NO_BROADCAST):
+        timeline = Timeline.of(rows, ["key"], "time")
+        numbered = timeline.add(timeline.distinct(rows), number=running_count())
+        assert plan_of(numbered).count("hashpartitioning") == shuffles
+    assert bag(numbered) == bag((key, time, time + 1) for key, time in set(rows.collect()))

@@ -38,7 +38,7 @@ def product_history(vault: Vault, product_id: str) -> DataFrame:
 def product_change_log(vault: Vault) -> DataFrame:
     """Every product version, numbered, with the attributes that differ from the version before."""
     key, attributes = SAT_PRODUCT.key, SAT_PRODUCT.attribute_names
-    versions = Timeline.of(vault.stored(SAT_PRODUCT), [key]).add(
+    versions = vault.timeline(SAT_PRODUCT).add(
         vault.rows(SAT_PRODUCT), number=running_count(), before=previous(F.struct(*attributes))
     )
     changed = names_where(
@@ -59,7 +59,7 @@ def restatements(vault: Vault) -> DataFrame:
     """How corrections changed loaded measures, by month of first load and month of correction."""
     satellite = SAT_ORDER_PRODUCT
     measures = F.struct(*satellite.attribute_names)
-    versions = Timeline.of(vault.stored(satellite), [satellite.key]).add(
+    versions = vault.timeline(satellite).add(
         vault.rows(satellite), before=previous(measures), first_load=running_min("load_date")
     )
     zero = F.lit(0).cast("bigint")
@@ -85,13 +85,10 @@ def lineage(vault: Vault) -> DataFrame:
     """Per table, source and load date: the rows loaded, the new keys and the rows still open."""
     keys = vault.stacked(HUBS + LINKS, "record_source", "load_date").distinct()
     stored = vault.stacked(SATELLITES, "record_source", "load_date", "load_end_date")
-    versions = (
-        Timeline.of(stored, ["hash_key", "table_name"])
-        .add(stored.distinct(), earlier_load=previous("load_date"))
-        .withColumn("open", is_open().cast("int"))
-    )
+    timeline = Timeline.of(stored, ["hash_key", "table_name"])
+    versions = timeline.add(timeline.distinct(stored), earlier_load=previous("load_date"))
     return (
-        union_all([keys, versions])
+        union_all([keys, versions.withColumn("open", is_open().cast("int"))])
         .groupBy("table_name", "record_source", "load_date")
         .agg(
             F.count("*").alias("loaded_rows"),

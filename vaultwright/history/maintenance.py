@@ -25,7 +25,7 @@ def periods(vault: Vault) -> DataFrame:
     """The stored period of every satellite version, with its key's `next_load_date`."""
     stored = vault.stacked(SATELLITES, "load_date", "load_end_date")
     timeline = Timeline.of(stored, HISTORY)
-    return timeline.add(stored.distinct(), next_load_date=following("load_date"))
+    return timeline.add(timeline.distinct(stored), next_load_date=following("load_date"))
 
 
 def repair_end_dates(vault: Vault, target: Warehouse) -> DataFrame:
@@ -44,7 +44,7 @@ def compact(vault: Vault, target: Warehouse) -> DataFrame:
     """
     stored = vault.stacked(SATELLITES, "load_date", "load_end_date", "hash_diff")
     timeline = Timeline.of(stored, HISTORY)
-    repeats = materialize(_versions_in_runs(stored.distinct(), timeline), "repeated-versions")
+    repeats = materialize(_versions_in_runs(stored, timeline), "repeated-versions")
 
     ends = repeats.where("is_first OR is_last")
     length = F.col("last.number") - F.col("number") + 1
@@ -63,7 +63,10 @@ def compact(vault: Vault, target: Warehouse) -> DataFrame:
 def _versions_in_runs(versions: DataFrame, timeline: Timeline) -> DataFrame:
     """The versions that share their `hash_diff` with a neighbor, and their place in the run."""
     neighbors = timeline.add(
-        versions, before=previous("hash_diff"), after=following("hash_diff"), number=running_count()
+        timeline.distinct(versions),
+        before=previous("hash_diff"),
+        after=following("hash_diff"),
+        number=running_count(),
     )
     return neighbors.where("hash_diff IN (before, after)").select(
         *versions.columns,

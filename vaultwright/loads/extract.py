@@ -2,7 +2,7 @@
 
 An extract has no ids: its keys are made of attributes and its positions are numbered here. Those
 numbers mean nothing outside the extract, so it is loaded into a vault of its own. All tables appear
-together, and loading again replaces them.
+together, and loading again replaces them along with the quarantine and the log.
 """
 
 from __future__ import annotations

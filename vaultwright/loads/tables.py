@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vaultwright.functions.numbers import convert
 from vaultwright.operators.frames import first_per_key, union_all
+from vaultwright.operators.joins import without_keys
 from vaultwright.plans.load_plan import LoadPlan
 from vaultwright.plans.model import LOAD_DATE, RECORD_SOURCE, Hub, Link, Satellite, Table
 
@@ -54,8 +55,7 @@ def first_sightings(sightings: DataFrame, table: Hub | Link) -> DataFrame:
 
 def new_keys(stored: DataFrame, sightings: DataFrame, table: Hub | Link) -> DataFrame:
     """The first sighting of each key that `stored` lacks, with the `action` 'insert'."""
-    firsts = first_sightings(sightings, table)
-    unseen = firsts.join(stored.select(table.key), table.key, "left_anti")
+    unseen = without_keys(first_sightings(sightings, table), stored, [table.key])
     return unseen.withColumn("action", F.lit("insert"))
 
 

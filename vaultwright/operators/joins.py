@@ -68,6 +68,19 @@ def history_join(
     return versions.join(lookup, on, how)
 
 
+def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows, one per key, whose key does not occur in `known`.
+
+    A large `known` is not shuffled for a few rows: their keys are broadcast to its scan instead.
+    """
+    keys, known = list(keys), known.select(*keys)
+    if is_small(known):
+        return rows.join(F.broadcast(known), keys, "left_anti")
+    if is_small(rows):
+        known = known.join(F.broadcast(rows), keys, "left_semi")
+    return rows.join(known.distinct(), keys, "left_anti")
+
+
 def restrict_to_keys(tables: Sequence[DataFrame], wanted: DataFrame, key: str) -> list[DataFrame]:
     """Keep each table's rows whose `key` occurs in `wanted`. Exact copies may be dropped.
 

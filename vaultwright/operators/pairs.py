@@ -25,36 +25,44 @@ def frequent_pairs(memberships: DataFrame) -> DataFrame:
     """
     members = materialize(memberships.select("basket", "item").distinct(), "baskets")
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    items = (
+    per_item = (
         lookup_join(members, sizes, "basket")
         .groupBy("item")
         .agg(F.count("*").alias("baskets"), F.max(F.struct("size", "basket")).alias("largest"))
     )
-    entries = (
+    items, all_baskets = run_together(
+        members.sparkSession, [lambda: materialize(per_item, "items"), sizes.count]
+    )
+    pairs = _shared_baskets(members, items).where("together >= 2")
+    for item, baskets in [("item_a", "baskets_a"), ("item_b", "baskets_b")]:
+        counts = items.select("item", "baskets").toDF(item, baskets)
+        pairs = lookup_join(pairs, counts, item, profile=members.withColumnRenamed("item", item))
+
+    by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
+    lift = (F.col("together") * float(all_baskets) / by_chance).alias("lift")
+    return pairs.select("item_a", "item_b", "together", "baskets_a", "baskets_b", lift)
+
+
+def _shared_baskets(members: DataFrame, items: DataFrame) -> DataFrame:
+    """The exact number of baskets shared by each pair that meets outside its largest baskets."""
+    prefixes = (
         lookup_join(members, items, "item")
         .where("basket != largest.basket")
-        .select("basket", F.struct("item", "baskets", "largest").alias("entry"))
+        .select("basket", F.struct("largest", "item").alias("entry"))
     )
-    prefixes, all_baskets = run_together(
-        members.sparkSession, [lambda: materialize(entries, "prefixes"), sizes.count]
-    )
-    candidates = _pairs_in_blocks(prefixes).groupBy("a", "b").count()
-
     # Of the two baskets left out only the smaller can hold both items, so one probe is enough.
-    a, b = F.col("a"), F.col("b")
-    probes = candidates.withColumns(
-        {
-            "basket": F.least(a["largest"], b["largest"])["basket"],
-            "item": F.when(a["largest"] < b["largest"], b["item"]).otherwise(a["item"]),
-        }
+    candidates = (
+        _pairs_in_blocks(materialize(prefixes, "prefixes"))
+        .select("lesser.item", "lesser.largest.basket", "greater.item")
+        .toDF("partner", "basket", "item")
+        .groupBy("partner", "basket", "item")
+        .count()
     )
-    probed = probes.join(members.withColumn("found", F.lit(1)), ["basket", "item"], "left")
-    together = F.col("count") + F.zeroifnull("found")
-    lift = together * float(all_baskets) / (a["baskets"].cast("double") * b["baskets"])
-    return (
-        probed.where(together >= 2)
-        .select("a.item", "b.item", together, "a.baskets", "b.baskets", lift)
-        .toDF("item_a", "item_b", "together", "baskets_a", "baskets_b", "lift")
+    probed = candidates.join(members.withColumn("found", F.lit(1)), ["basket", "item"], "left")
+    return probed.select(
+        F.least("item", "partner").alias("item_a"),
+        F.greatest("item", "partner").alias("item_b"),
+        (F.col("count") + F.zeroifnull("found")).alias("together"),
     )
 
 
@@ -76,5 +84,6 @@ def _pairs_in_blocks(prefixes: DataFrame) -> DataFrame:
     return (
         lower.join(upper.hint("merge"), meeting)
         .where("low < high OR one.item < other.item")
-        .select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
+        .select(F.least("one", "other"), F.greatest("one", "other"))
+        .toDF("lesser", "greater")
     )

@@ -46,13 +46,18 @@ class HotKeys:
         return F.pmod(F.hash(*columns), self.salts())
 
 
+def sample_fraction(rows: DataFrame) -> float:
+    """The share of rows that makes a sample of about `SAMPLE_BYTES`."""
+    size = stored_bytes(rows)
+    return SAMPLE_BYTES / size if SAMPLE_BYTES < size < math.inf else 1.0
+
+
 def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys | None:
     """The keys that would fill much of a shuffle task on their own, if a sample shows any.
 
     A key beyond the `MAX_HOT_KEYS` most frequent holds under a thousandth of the rows.
     """
-    size = stored_bytes(rows)
-    fraction = SAMPLE_BYTES / size if SAMPLE_BYTES < size < math.inf else 1.0
+    fraction = sample_fraction(rows)
     sample = rows.select(F.xxhash64(*columns).alias("key")).sample(fraction, seed=0)
     counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
 

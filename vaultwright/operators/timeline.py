@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from vaultwright.functions.columns import ColumnOrName, array_literal
-from vaultwright.operators.skew import HotKeys, find_hot_keys, may_have_long_histories
+from vaultwright.operators.sizing import is_small
+from vaultwright.operators.skew import (
+    HotKeys,
+    find_hot_keys,
+    may_have_long_histories,
+    sample_fraction,
+)
 
 MAX_SLICES = 8_192
 
@@ -89,20 +95,35 @@ def running_count() -> Running:
 
 @dataclass(frozen=True, eq=False)
 class Timeline:
-    """How rows are grouped into histories and ordered."""
+    """How rows are grouped into histories and ordered, and whether a sample showed even keys."""
 
     keys: Sequence[str]
     time: str
+    is_even: bool
 
     @staticmethod
     def of(rows: DataFrame, keys: Sequence[str], time: str = "load_date") -> Timeline:
         """The timeline for these rows, which may still have copies, or for any subset of them."""
-        hot = find_hot_keys(rows, keys) if may_have_long_histories(rows, time) else None
-        if hot is None:
-            return Timeline(keys, time)
+        if is_small(rows):
+            return Timeline(keys, time, is_even=False)
+        hot = find_hot_keys(rows, keys)
+        if hot is None or not may_have_long_histories(rows, time):
+            return Timeline(keys, time, is_even=hot is None)
         slices = min(sum(hot.parts.values()), MAX_SLICES)
         slice_number = _slice_number(rows.where(hot.is_hot()), time, slices)
-        return SlicedTimeline(keys, time, hot, slice_number)
+        return SlicedTimeline(keys, time, is_even=False, hot=hot, slice_number=slice_number)
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Rows made ready to be reduced to one per key and time.
+
+        Even keys are shuffled right away, so that the reduction shares its shuffle with the window
+        or join that follows. Otherwise the reduction has to shrink the hot keys first.
+        """
+        return rows.repartition(*self.keys) if self.is_even else rows
+
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """Rows that are copies wherever they share key and time, each once."""
+        return self.gathered(rows).dropDuplicates([*self.keys, self.time])
 
     def add(self, rows: DataFrame, **functions: Neighbor | Running) -> DataFrame:
         """Add one column per window function to rows that are unique per non-null key and time."""
@@ -136,7 +157,10 @@ class SlicedTimeline(Timeline):
 def _slice_number(rows: DataFrame, time: str, slices: int) -> Column:
     """Which of about equally full slices a time falls in, by binary search among quantiles."""
     shares = array_literal([(index + 1) / slices for index in range(slices)], DoubleType())
-    [quantiles] = rows.select(F.percentile_approx(time, shares, 10 * slices)).first()
+    sample = rows.sample(sample_fraction(rows), seed=0)
+    [quantiles] = sample.select(F.percentile_approx(time, shares, 10 * slices)).first()
+    if quantiles is None:
+        return F.lit(0)
     ends = array_literal(quantiles, rows.schema[time].dataType)
 
     def advance(passed: Column, step: Column) -> Column:

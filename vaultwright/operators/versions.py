@@ -6,6 +6,8 @@ The merge works on entries: stored versions, and observations from a source. An
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,14 +23,13 @@ def merge_versions(
     Of a key's observations at one load date only one counts, and none if a stored version has that
     load date. Stored copies count once. See `chain_versions` for the result.
     """
-    entries = union_all([stored, observed])
-    return chain_versions(one_per_load(entries, *keys), Timeline.of(entries, keys), mend_end_dates)
+    return _merge_entries(union_all([stored, observed]), keys, mend_end_dates)
 
 
 def build_versions(observed: DataFrame, *keys: str) -> DataFrame:
     """The history that observations make on their own."""
     entries = observed.withColumn("load_end_date", F.lit(None).cast("timestamp_ntz"))
-    return chain_versions(one_per_load(entries, *keys), Timeline.of(entries, keys)).drop("action")
+    return _merge_entries(entries, keys, mend_end_dates=False).drop("action")
 
 
 def one_per_load(entries: DataFrame, *keys: str) -> DataFrame:
@@ -60,3 +61,8 @@ def chain_versions(
     action = F.when(is_new, "insert").when(is_superseded, "close").otherwise("keep")
     merged = chained.withColumns({"load_end_date": end_date, "action": action})
     return merged.drop("is_new", "previous_diff", "successor")
+
+
+def _merge_entries(entries: DataFrame, keys: Sequence[str], mend_end_dates: bool) -> DataFrame:
+    timeline = Timeline.of(entries, keys)
+    return chain_versions(one_per_load(timeline.gathered(entries), *keys), timeline, mend_end_dates)

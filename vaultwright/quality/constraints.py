@@ -12,9 +12,10 @@ from pyspark.sql.types import StringType
 from vaultwright.functions.columns import ColumnOrName, stack
 from vaultwright.functions.hashing import hash_key, normalized
 from vaultwright.functions.periods import is_open
-from vaultwright.history.maintenance import periods
+from vaultwright.history.maintenance import HISTORY, periods
 from vaultwright.operators.frames import union_all
 from vaultwright.operators.joins import lookup_join
+from vaultwright.operators.timeline import Timeline
 from vaultwright.plans.model import Satellite, Table
 from vaultwright.plans.retail import (
     HUB_CUSTOMER,
@@ -155,9 +156,10 @@ def link_uniqueness(vault: Vault) -> DataFrame:
 def one_current_version(vault: Vault) -> DataFrame:
     """Satellite keys with several open versions, which double view rows, or with none at all."""
     problem = F.when(F.col("open_versions") == 0, "none_open").otherwise("several_open")
+    stored = vault.stacked(SATELLITES, "load_date", "load_end_date")
     return (
-        vault.stacked(SATELLITES, "load_date", "load_end_date")
-        .distinct()
+        Timeline.of(stored, HISTORY)
+        .distinct(stored)
         .groupBy("table_name", "hash_key")
         .agg(
             F.count_if(is_open()).alias("open_versions"),

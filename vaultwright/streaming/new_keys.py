@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vaultwright.functions.columns import stack
 from vaultwright.functions.hashing import normalized
 from vaultwright.operators.frames import first_per_key
+from vaultwright.operators.joins import without_keys
 from vaultwright.plans.retail import HUBS
 from vaultwright.sources.warehouse import Warehouse
 from vaultwright.streaming.feed import follow
@@ -31,7 +32,7 @@ def start(stream: DataFrame, target: Warehouse, stored: Vault, every: str = "")
     def announce(batch: DataFrame, warehouse: Warehouse, step: str) -> None:
         hashed = _with_hash_key(batch.distinct())
         known = stored_keys.union(warehouse.read(TABLE).select(*KEY))
-        unseen = first_per_key(hashed, KEY, STAMPS).join(known, KEY, "left_anti")
+        unseen = without_keys(first_per_key(hashed, KEY, STAMPS), known, KEY)
         warehouse.append(TABLE, unseen.select(*hashed.columns), step)
 
     return follow(sightings, target, TABLE, announce, every)

@@ -14,6 +14,7 @@ from vaultwright.functions.periods import END_OF_TIME, is_open, is_valid_at
 from vaultwright.operators.frames import latest_per_key, union_all
 from vaultwright.operators.joins import history_join, lookup_join, restrict_to_keys
 from vaultwright.operators.sizing import is_small
+from vaultwright.operators.timeline import Timeline
 from vaultwright.plans.model import Hub, Satellite, Table
 from vaultwright.session import materialize
 from vaultwright.sources.staging import read_table
@@ -34,6 +35,7 @@ class Vault:
         self.spark = spark
         self._read = cache(read)
         self._has_copies = has_copies
+        self._timelines: dict[Satellite, Timeline] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Vault:
@@ -59,6 +61,12 @@ class Vault:
         """A table's rows, each once."""
         return self._each_once(table, self.stored(table))
 
+    def timeline(self, satellite: Satellite) -> Timeline:
+        """The timeline of a satellite's versions; its keys are sampled once."""
+        if satellite not in self._timelines:
+            self._timelines[satellite] = Timeline.of(self.stored(satellite), [satellite.key])
+        return self._timelines[satellite]
+
     def open_versions(self, satellite: Satellite) -> DataFrame:
         """Every version without an end date, each once. A key can have several."""
         return self._each_once(satellite, self.stored(satellite).where(is_open()))
@@ -127,4 +135,8 @@ class Vault:
         return Vault(self.spark, read, self._has_copies)
 
     def _each_once(self, table: Table, rows: DataFrame) -> DataFrame:
-        return rows.dropDuplicates(table.primary_key) if self._has_copies else rows
+        if not self._has_copies:
+            return rows
+        if isinstance(table, Satellite):
+            return self.timeline(table).distinct(rows)
+        return rows.dropDuplicates(table.primary_key)

@@ -67,5 +67,20 @@ def test_a_run_is_finished_once_all_tables_are_loaded_and_then_writes_nothing(me
 
 def test_history_from_elsewhere_is_not_replayed_away(messy_feed, messy_vault, target):
     target.replace(SAT_CUSTOMER.name, messy_vault.rows(SAT_CUSTOMER))
-    with pytest.raises(ValueError, match="not loaded in runs"):
+    with pytest.raises(ValueError, match="cannot take runs"):
         RunLoader(target, PLAN).load("first", messy_feed)
+
+
+def test_a_merge_that_the_next_replay_would_undo_is_refused(messy_feed, target):
+    plan = FEED_PLAN.into(SAT_CUSTOMER)
+    RunLoader(target, plan).load("first", messy_feed)
+    with pytest.raises(ValueError, match="loaded by runs"):
+        merge_into(target, messy_feed, plan)
+
+
+def test_tables_added_to_the_plan_get_the_earlier_runs_too(messy_feed, target, single_load):
+    narrow = FEED_PLAN.into(SAT_ORDER_PRODUCT)
+    RunLoader(target, narrow).load("first", messy_feed.where("row_id < 70"))
+    RunLoader(target, PLAN).load("second", messy_feed.where("row_id >= 70"))
+    vault_tables = slice(len(PLAN.tables))
+    assert content(target)[vault_tables] == single_load[vault_tables]

@@ -20,7 +20,7 @@ from vaultwright.operators.versions import merge_versions
 from vaultwright.plans.load_plan import LoadPlan
 from vaultwright.plans.model import Satellite, Table
 from vaultwright.session import run_together
-from vaultwright.sources.warehouse import Warehouse
+from vaultwright.sources.warehouse import PLAIN_WRITES, Warehouse
 from vaultwright.vault import Vault
 
 
@@ -42,6 +42,8 @@ def merge_into(
     Returns:
         Per table, the rows written, with an `action` of 'insert', 'close' or 'keep'.
     """
+    for satellite in plan.satellites:
+        target.claim(satellite.name, PLAIN_WRITES)
     logs = [partial(_keep_rejects, target, *logged) for logged in rejects(rows, plan).items()]
     # Several tables keep the cores busy on their own.
     rows = spread(rows) if len(plan.tables) == 1 else rows

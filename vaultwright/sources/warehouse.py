@@ -31,6 +31,7 @@ from vaultwright.session import run_together, scratch_folder
 from vaultwright.sources.files import Folder
 
 MAX_UPSERTS = 16
+PLAIN_WRITES = "plain writes"
 
 
 class Write(NamedTuple):
@@ -71,6 +72,13 @@ class Warehouse:
         elif (declared := self.schema(table).simpleString()) != schema.simpleString():
             raise ValueError(f"{table} is declared as {declared}, not {schema.simpleString()}")
 
+    def claim(self, table: str, owner: str) -> None:
+        """Reserve a table for one way of loading it, where two would undo each other's work."""
+        if not self.files.exists(f"{table}/_owner"):
+            self.files.write_text(f"{table}/_owner", PLAIN_WRITES if self.writes(table) else owner)
+        if (present := self.files.read_text(f"{table}/_owner")) != owner:
+            raise ValueError(f"{table} is loaded by {present}, so it cannot take {owner}")
+
     def writes(self, table: str) -> list[Write]:
         """A table's complete writes, oldest first. The same writes always mean the same rows."""
         found = []

@@ -46,6 +46,7 @@ def test_a_new_model_is_loaded_with_history_quarantine_and_log(spark, tmp_path,
         (3, "north", 7, "2024-01-02", "1.255"),
         (4, "north", 7, "2024-01-03", "ask"),
         (5, None, 8, "2024-01-03", "2"),
+        (6, "south", 9, "last week", "2"),
     ]
     columns = "line int, shop string, item int, day string, price string"
     frame(spark, columns, prices).write.parquet(str(tmp_path / "prices.parquet"))
@@ -66,7 +67,8 @@ def test_a_new_model_is_loaded_with_history_quarantine_and_log(spark, tmp_path,
         ]
     )
     faults = ("line", "faulty_columns")
-    assert bag(target.read("quarantine_prices").select(*faults)) == bag([(5, "shop_id")])
+    quarantine = target.read("quarantine_prices")
+    assert bag(quarantine.select(*faults)) == bag([(5, "shop_id"), (6, "load_date")])
     assert bag(target.read("unreadable_prices").select(*faults)) == bag([(4, "price")])
 
 

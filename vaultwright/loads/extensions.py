@@ -78,14 +78,9 @@ def customer_same_as(feed: DataFrame) -> DataFrame:
     """Tie each customer to the master of all ids that ever shared a name and postal code."""
     name, postal_code = normalized("customer_name"), normalized("postal_code")
     identity = F.struct(name.alias("name"), postal_code.alias("postal_code"))
-    traits = (
-        feed.where(F.isnotnull("customer_id"))
-        .select("customer_id", "customer_name", "postal_code")
-        .distinct()
-        .select(
-            HUB_CUSTOMER.key_from_ids().alias("member"),
-            F.when((name != "") & (postal_code != ""), identity).alias("trait"),
-        )
+    traits = feed.where(F.isnotnull("customer_id")).select(
+        HUB_CUSTOMER.key_from_ids().alias("member"),
+        F.when((name != "") & (postal_code != ""), identity).alias("trait"),
     )
     return group_by_shared_traits(traits).toDF(HUB_CUSTOMER.key, "master_customer_id", "group_size")
 

@@ -130,7 +130,9 @@ def _descriptions(extract: DataFrame, tables: Sequence[Table]) -> DataFrame:
 
 
 def _one_per_key(descriptions: DataFrame, table: Table) -> DataFrame:
-    rows = with_hashes(source_values(descriptions, EXTRACT_PLAN, table).distinct(), table)
+    """Repeats go before hashing. They are counted, as Spark would skip a mere `distinct` here."""
+    values = source_values(descriptions, EXTRACT_PLAN, table)
+    rows = with_hashes(values.groupBy(*values.columns).count(), table, "count")
     if isinstance(table, Satellite):
         return one_per_load(rows, table.key)
     return first_sightings(rows, table)

@@ -73,7 +73,8 @@ def merge_table(
         return target.append(table.name, merge(before, arriving, table), step, tag="action")
     if not is_first:
         before = history_join(before, arriving.select(table.key).distinct(), table.key, "left_semi")
-    versions = merge_versions(before, arriving, table.key)
+    is_per_source_row = any(each.name == plan.sequence for each in table.ids)
+    versions = merge_versions(before, arriving, table.key, few_repeats=is_per_source_row)
     return target.upsert(table.name, versions, step, tag="action")
 
 

@@ -24,7 +24,7 @@ def source_values(rows: DataFrame, plan: LoadPlan, table: Table) -> DataFrame:
     return values.dropna(subset=[each.name for each in required])
 
 
-def with_hashes(values: DataFrame, table: Table) -> DataFrame:
+def with_hashes(values: DataFrame, table: Table, *also_kept: str) -> DataFrame:
     """Turn `source_values` into candidate rows: hash the keys and give the values their types."""
     derived = {table.key: table.key_from_ids()}
     if isinstance(table, Satellite):
@@ -33,19 +33,24 @@ def with_hashes(values: DataFrame, table: Table) -> DataFrame:
     else:
         derived.update({hub.key: hub.key_from_ids() for hub in table.parents})
         columns = table.columns
-    for each in (*table.attributes, LOAD_DATE, RECORD_SOURCE):
+    for each in (*table.attributes, RECORD_SOURCE):
         given = values.schema[each.name].dataType
         if given != each.type:
             derived[each.name] = convert(F.col(each.name), given, each.type)
-    return values.withColumns(derived).select(*columns)
+    return values.withColumns(derived).select(*columns, *also_kept)
 
 
 def candidates(rows: DataFrame, plan: LoadPlan, table: Table) -> DataFrame:
-    """A candidate table row for every source row that has the table's key.
+    """The candidate table rows from all source rows that have the table's key.
 
-    Those of a satellite are observations, in the form that `merge_versions` takes.
+    Those of a satellite are observations, in the form that `merge_versions` takes. A hub's ids
+    repeat a lot, so each source's first mention is found before anything is hashed.
     """
-    return with_hashes(source_values(rows, plan, table), table)
+    values = source_values(rows, plan, table)
+    if isinstance(table, Hub):
+        mention = [name for name in values.columns if name != "load_date"]
+        values = values.groupBy(*mention).agg(F.min("load_date").alias("load_date"))
+    return with_hashes(values, table)
 
 
 def first_sightings(sightings: DataFrame, table: Hub | Link) -> DataFrame:

@@ -6,8 +6,6 @@ The merge works on entries: stored versions, and observations from a source. An
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,20 +14,29 @@ from vaultwright.operators.timeline import Timeline, following, previous
 
 
 def merge_versions(
-    stored: DataFrame, observed: DataFrame, *keys: str, mend_end_dates: bool = False
+    stored: DataFrame,
+    observed: DataFrame,
+    *keys: str,
+    mend_end_dates: bool = False,
+    few_repeats: bool = False,
 ) -> DataFrame:
     """Merge observations into stored versions, wherever in time they belong.
 
     Of a key's observations at one load date only one counts, and none if a stored version has that
-    load date. Stored copies count once. See `chain_versions` for the result.
+    load date. Stored copies count once. See `chain_versions` for the result and `mend_end_dates`.
+    With `few_repeats`, this reduction is not worth a shuffle of its own unless a key is hot.
     """
-    return _merge_entries(union_all([stored, observed]), keys, mend_end_dates)
+    entries = union_all([stored, observed])
+    timeline = Timeline.of(entries, keys)
+    if few_repeats:
+        entries = timeline.gathered(entries)
+    return chain_versions(one_per_load(entries, *keys), timeline, mend_end_dates)
 
 
 def build_versions(observed: DataFrame, *keys: str) -> DataFrame:
     """The history that observations make on their own."""
     entries = observed.withColumn("load_end_date", F.lit(None).cast("timestamp_ntz"))
-    return _merge_entries(entries, keys, mend_end_dates=False).drop("action")
+    return chain_versions(one_per_load(entries, *keys), Timeline.of(entries, keys)).drop("action")
 
 
 def one_per_load(entries: DataFrame, *keys: str) -> DataFrame:
@@ -61,8 +68,3 @@ def chain_versions(
     action = F.when(is_new, "insert").when(is_superseded, "close").otherwise("keep")
     merged = chained.withColumns({"load_end_date": end_date, "action": action})
     return merged.drop("is_new", "previous_diff", "successor")
-
-
-def _merge_entries(entries: DataFrame, keys: Sequence[str], mend_end_dates: bool) -> DataFrame:
-    timeline = Timeline.of(entries, keys)
-    return chain_versions(one_per_load(timeline.gathered(entries), *keys), timeline, mend_end_dates)

@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from vaultwright.functions.hashing import hash_input
-from vaultwright.plans.model import Attribute, Satellite, Table
+from vaultwright.plans.model import LOAD_DATE, Attribute, Satellite, Table
 
 
 @dataclass(frozen=True)
@@ -40,7 +40,7 @@ class LoadPlan:
 
     @property
     def quarantine_table(self) -> str:
-        """Holds the rows that lack a key which one of the tables needs."""
+        """Holds the rows that lack their load date or a key which one of the tables needs."""
         return f"quarantine_{self.name}"
 
     @property
@@ -58,8 +58,9 @@ class LoadPlan:
         return replace(self, tables=tables)
 
     def source(self, attribute: Attribute) -> Column:
-        """An attribute as the source gives it."""
-        return F.expr(self.columns.get(attribute.name, attribute.name))
+        """An attribute as the source gives it. A load date that cannot be read is missing."""
+        value = F.expr(self.columns.get(attribute.name, attribute.name))
+        return value.try_cast(LOAD_DATE.type) if attribute == LOAD_DATE else value
 
     def fingerprint_input(self, satellite: Satellite) -> Column:
         """The text behind a satellite's `hash_diff`: the source's values, readable or not."""

@@ -30,7 +30,8 @@ def start(stream: DataFrame, target: Warehouse, stored: Vault, every: str = "")
     target.create(TABLE, _with_hash_key(sightings).schema)
 
     def announce(batch: DataFrame, warehouse: Warehouse, step: str) -> None:
-        hashed = _with_hash_key(batch.distinct())
+        mentions = batch.groupBy("hub", "business_key", "record_source")
+        hashed = _with_hash_key(mentions.agg(F.min("load_date").alias("load_date")))
         known = stored_keys.union(warehouse.read(TABLE).select(*KEY))
         unseen = without_keys(first_per_key(hashed, KEY, STAMPS), known, KEY)
         warehouse.append(TABLE, unseen.select(*hashed.columns), step)

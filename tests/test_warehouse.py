@@ -39,6 +39,8 @@ def test_an_upsert_replaces_all_rows_of_its_keys_only(target, rows, either_plan)
     target.append("facts", rows(("a", 4)))
     expected = [("a", 3), ("a", 4), ("b", 3), ("b", 4), ("c", 1), ("d", 1)]
     assert bag(target.read("facts")) == bag(expected)
+    keys = rows(("a", 0), ("c", 0)).select("key")
+    assert bag(target.read("facts", for_keys=keys)) == bag([("a", 3), ("a", 4), ("c", 1)])
 
 
 def test_many_upserts_are_folded_into_one_folder(target, rows, monkeypatch):

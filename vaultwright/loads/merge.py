@@ -66,13 +66,19 @@ def merge_table(
     """
     target.create(table.name, table.schema)
     is_first = not target.writes(table.name)
-    before = stored.stored(table) if is_first and stored else target.read(table.name)
+    starting_point = stored if is_first and stored else Vault.from_warehouse(target)
     arriving = candidates(rows, plan, table)
     if not isinstance(table, Satellite):
         merge = merged_keys if is_first else new_keys
-        return target.append(table.name, merge(before, arriving, table), step, tag="action")
-    if not is_first:
-        before = history_join(before, arriving.select(table.key).distinct(), table.key, "left_semi")
+        keys = merge(starting_point.stored(table), arriving, table)
+        return target.append(table.name, keys, step, tag="action")
+
+    if is_first:
+        before = starting_point.stored(table)
+    else:
+        mentioned = arriving.select(table.key).distinct()
+        before = target.read(table.name, for_keys=mentioned)
+        before = history_join(before, mentioned, table.key, "left_semi")
     is_per_source_row = any(each.name == plan.sequence for each in table.ids)
     versions = merge_versions(before, arriving, table.key, few_repeats=is_per_source_row)
     return target.upsert(table.name, versions, step, tag="action")

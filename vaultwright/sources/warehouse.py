@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from vaultwright.operators.frames import union_all
 from vaultwright.operators.joins import lookup_join
-from vaultwright.session import run_together, scratch_folder
+from vaultwright.session import materialize, run_together, scratch_folder
 from vaultwright.sources.files import Folder
 
 MAX_UPSERTS = 16
@@ -93,21 +93,34 @@ class Warehouse:
         """Whether a step has been written to a table."""
         return any(write.step == step for write in self.writes(table))
 
-    def read(self, table: str, schema: StructType | None = None) -> DataFrame:
-        """A table's rows. Given a schema, columns that the table lacks are null."""
+    def read(
+        self, table: str, schema: StructType | None = None, for_keys: DataFrame | None = None
+    ) -> DataFrame:
+        """A table's rows.
+
+        Args:
+            table: the table's name.
+            schema: the columns to read; those that the table lacks are null.
+            for_keys: the distinct keys that are needed. Rows of others may then be left out, which
+                saves resolving the upserts of the whole table.
+        """
         schema = schema or self.schema(table)
         writes = self._live_writes(table)
-        if all(write.mode != "upsert" for write in writes):
+        upserts = [write.number for write in writes if write.mode == "upsert"]
+        if not upserts:
             return self._scan(writes, schema)
 
         key = schema.names[0]
         parts = {
-            write: self._scan([write], schema).withColumn("_write", F.lit(write.number))
+            write.number: self._scan([write], schema).withColumn("_write", F.lit(write.number))
             for write in writes
         }
-        upserted = union_all(rows for write, rows in parts.items() if write.mode == "upsert")
+        rows, upserted = union_all(parts.values()), union_all(parts[number] for number in upserts)
+        if for_keys is not None:
+            rows = materialize(lookup_join(rows, for_keys, key, "left_semi"), table)
+            upserted = rows.where(F.col("_write").isin(upserts))
         newest = upserted.groupBy(key).agg(F.max("_write").alias("_last_upsert"))
-        rows = lookup_join(union_all(parts.values()), newest, key, "left")
+        rows = lookup_join(rows, newest, key, "left")
         return rows.where("_last_upsert IS NULL OR _write >= _last_upsert").select(*schema.names)
 
     def append(self, table: str, rows: DataFrame, step: str = "", tag: str = "") -> DataFrame:

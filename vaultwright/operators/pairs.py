@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultwright.operators.joins import lookup_join
-from vaultwright.operators.sizing import shuffle_partitions
+from vaultwright.operators.sizing import task_count
 from vaultwright.session import materialize, run_together
 
 ITEMS_PER_BLOCK = 500
@@ -78,7 +78,7 @@ def _pairs_in_blocks(prefixes: DataFrame) -> DataFrame:
     upper = blocked.select("basket", F.explode(F.sequence(F.lit(0), block)), block, "entry")
 
     # The task count is fixed because Spark would size tasks by the join's input, not its output.
-    meeting, tasks = ["basket", "low", "high"], shuffle_partitions(prefixes.sparkSession)
+    meeting, tasks = ["basket", "low", "high"], task_count(prefixes)
     lower = lower.toDF(*meeting, "one").repartition(tasks, *meeting)
     upper = upper.toDF(*meeting, "other").repartition(tasks, *meeting)
     return (

@@ -39,6 +39,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(rows: DataFrame) -> int:
+    """How many tasks to ask for where Spark must not merge them: one per core for small inputs."""
+    spark = rows.sparkSession
+    return spark.sparkContext.defaultParallelism if is_small(rows) else shuffle_partitions(spark)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out an input smaller than one file split, which one core would otherwise hash alone.
 

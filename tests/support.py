@@ -6,7 +6,7 @@ import hashlib
 import io
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from vaultwright.operators import joins, pairs, skew, validity
+from vaultwright.session import settings
 from vaultwright.sources.warehouse import Warehouse
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -98,22 +99,6 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str | Path) ->
                 assert math.isclose(row[index], other, rel_tol=1e-7, abs_tol=1e-9), (row, other)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 @contextmanager
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Lower every size limit, so that small inputs get the plans for large and skewed ones."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime
 from functools import reduce
 from operator import or_
@@ -26,6 +26,11 @@ def array_literal(values: Iterable[object], element_type: DataType) -> Column:
     return F.split(F.lit(",".join(map(str, values))), ",").cast(ArrayType(element_type))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate `value` once per row, however often `body` or the lambdas in it use it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def month_of(moment: ColumnOrName) -> Column:
     """The first day of the month of a date or timestamp."""
     return F.trunc(F.to_date(moment), "month")

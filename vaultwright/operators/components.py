@@ -27,10 +27,7 @@ def group_by_shared_traits(traits: DataFrame) -> DataFrame:
         .where("holders > 1")
     )
     ties = lookup_join(held, shared, "trait").where("member != other")
-    roots = _component_roots(ties.select("member", "other"))
-
-    groups = roots.groupBy("root").agg(F.min("member").alias("master"), F.count("*").alias("size"))
-    matched = lookup_join(roots, groups, "root")
+    matched = connected_components(ties.select("member", "other"))
     members = traits.select("member").distinct()
     return members.join(matched, "member", "left").select(
         "member",
@@ -39,12 +36,24 @@ def group_by_shared_traits(traits: DataFrame) -> DataFrame:
     )
 
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """The component of every end of the (`member`, `other`) edges.
+
+    Returns:
+        One row per end: `member`, `master` (the least member of its component) and `size`.
+    """
+    roots = _component_roots(edges)
+    groups = roots.groupBy("root").agg(F.min("member").alias("master"), F.count("*").alias("size"))
+    return lookup_join(roots, groups, "root").drop("root")
+
+
 def _component_roots(edges: DataFrame) -> DataFrame:
     """Give every end of the (`member`, `other`) edges a `root` that its whole component shares.
 
     This is randomized contraction (Boegeholz, Brand and Todor, ICDE 2020). In each pass every node
     moves to whichever of itself and its neighbors hashes lowest. A constant share of the nodes is
     expected to go, whatever the graph's shape, and finished components drop out of later passes.
+    The first pass takes the least neighbor instead, which finishes a star around its least member.
     """
     passes: list[DataFrame] = []
     edges = materialize(edges, "edges")
@@ -64,7 +73,8 @@ def _component_roots(edges: DataFrame) -> DataFrame:
 
 def _lowest_neighbors(edges: DataFrame, seed: int) -> DataFrame:
     def drawn(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("draw"), F.col(node).alias("node"))
+        draw = F.xxhash64(F.lit(seed), node) if seed else F.lit(0)
+        return F.struct(draw.alias("draw"), F.col(node).alias("node"))
 
     lower_end = F.least(drawn("member"), drawn("other")).alias("lower_end")
     ends = edges.select(lower_end, stack([{"member": "member"}, {"member": "other"}]))

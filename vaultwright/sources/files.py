@@ -10,13 +10,17 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on any Hadoop-compatible file system. Nothing in it is ever removed."""
+    """A folder on any Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._path_class(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The folder's full address, which means the same on every machine."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self, name: str) -> bool:
         """Whether there is a file or folder of that name."""
         return self._system.exists(self._child(name))
@@ -32,13 +36,21 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, name: str, text: str) -> None:
-        """Make a small text file appear whole, under a name that must not be taken yet."""
+        """`write_bytes` for a text."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Make a small file appear whole, under a name that must not be taken yet."""
         final = self._child(name)
         draft = self._path_class(final.getParent(), f".{uuid.uuid4().hex}.draft")
         with closing(self._system.create(draft, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         if self._system.exists(final) or not self._system.rename(draft, final):
             raise FileExistsError(final.toString())
 
+    def remove(self) -> None:
+        """Remove the folder. This is only for scratch folders that the running job has made."""
+        self._system.delete(self._path, True)
+
     def _child(self, name: str) -> JavaObject:
         return self._path_class(self._path, name)

@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultwright.llm.tasks import ship_library, working_space
-from vaultwright.session import materialize
+from vaultwright.llm.tasks import ship_library
+from vaultwright.session import materialize, working_space
 
 # Each hash halves a level's mistakes. Few levels matter more than few bits: each takes Spark jobs.
 MIN_HASHES = 7

@@ -10,6 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultwright.llm.decontamination import decontaminate
+from vaultwright.llm.fertility import rate_documents
+from vaultwright.llm.licenses import PHRASE, scan_licenses
+from vaultwright.llm.line_dedup import dedupe_lines
+from vaultwright.llm.near_duplicates import find_near_duplicates
 from vaultwright.llm.packing import cut_pieces, pack_pieces
 from vaultwright.llm.secret_scan import GENERIC_RULES, scan_secrets
 from vaultwright.llm.token_counts import count_tokens
@@ -50,6 +54,11 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group under links of 75% Jaccard similarity of five-word shingles."""
+    return find_near_duplicates(read_documents(spark, folder)).drop("text_hash")
+
+
 def token_export(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
     """Write the corpus as token files, and report each document as it is read back from them."""
     target = target or scratch_folder(spark, "tokens")
@@ -57,6 +66,35 @@ def token_export(spark: SparkSession, folder: str, target: str = "") -> DataFram
     return with_ids_checksum(read_token_files(spark, target))
 
 
+def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without the lines that nearly repeat an earlier line of the corpus."""
+    deduped = dedupe_lines(read_documents(spark, folder))
+    return deduped.select("document.doc_id", "text", "n_lines", "n_removed")
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document is kept, with the counts and tokenizer measures behind the verdict."""
+    rated = rate_documents(read_documents(spark, folder)).drop("text_hash")
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    leading = ["doc_id", *counts, "base_failed", "kept"]
+    return rated.select(*leading, *(name for name in rated.columns if name not in leading))
+
+
+def license_report(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, where the key license phrases stand, and the labels of all rules."""
+    phrases = F.filter("detections", lambda found: found.tier == PHRASE)
+    return scan_licenses(read_documents(spark, folder)).select(
+        "doc_id",
+        "n_words",
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(phrases["first_word"]).alias("first_word"),
+        F.array_max(phrases["first_word"]).alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct(phrases["label"])), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document, or piece of a long one, in sequences of 2048 tokens."""
     return pack_pieces(with_ids_checksum(cut_pieces(read_documents(spark, folder))))

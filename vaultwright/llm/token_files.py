@@ -21,10 +21,10 @@ from pyspark.sql.types import LongType
 from vaultwright.functions.columns import array_literal
 from vaultwright.llm.plane_format import PlaneLayout, PlaneReader, PlaneWriter
 from vaultwright.llm.ragged import Ragged, opens_run
-from vaultwright.llm.tasks import arrow_schema, bounded, ship_library, working_space
+from vaultwright.llm.tasks import arrow_schema, bounded, ship_library
 from vaultwright.llm.tokens import Encoder, resident, vocabulary_path
 from vaultwright.operators.sizing import shuffle_partitions
-from vaultwright.session import materialize
+from vaultwright.session import materialize, working_space
 from vaultwright.sources.files import Folder
 
 SHARD_IDS = 64 * 1024 * 1024

@@ -9,6 +9,8 @@ from vaultwright.functions.columns import stack
 from vaultwright.operators.joins import lookup_join
 from vaultwright.session import materialize
 
+PLAIN_PASSES = 3
+
 
 def group_by_shared_traits(traits: DataFrame) -> DataFrame:
     """Group the members of (`member`, `trait`) rows; a null trait connects nobody.
@@ -53,7 +55,7 @@ def _component_roots(edges: DataFrame) -> DataFrame:
     This is randomized contraction (Boegeholz, Brand and Todor, ICDE 2020). In each pass every node
     moves to whichever of itself and its neighbors hashes lowest. A constant share of the nodes is
     expected to go, whatever the graph's shape, and finished components drop out of later passes.
-    The first pass takes the least neighbor instead, which finishes a star around its least member.
+    The first `PLAIN_PASSES` take the least neighbor instead, which finishes shallow components.
     """
     passes: list[DataFrame] = []
     edges = materialize(edges, "edges")
@@ -73,7 +75,7 @@ def _component_roots(edges: DataFrame) -> DataFrame:
 
 def _lowest_neighbors(edges: DataFrame, seed: int) -> DataFrame:
     def drawn(node: str) -> Column:
-        draw = F.xxhash64(F.lit(seed), node) if seed else F.lit(0)
+        draw = F.xxhash64(F.lit(seed), node) if seed >= PLAIN_PASSES else F.lit(0)
         return F.struct(draw.alias("draw"), F.col(node).alias("node"))
 
     lower_end = F.least(drawn("member"), drawn("other")).alias("lower_end")

@@ -17,7 +17,8 @@ from vaultwright.sources.files import Folder
 
 Result = TypeVar("Result")
 
-_scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
+# The folders to remove at the end of each open scratch scope, the innermost scope last.
+_scopes: ContextVar[tuple[list[str], ...]] = ContextVar("scopes", default=())
 
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -56,13 +57,14 @@ def materialize(rows: DataFrame, label: str, *, keep: bool = False) -> DataFrame
     """Write rows to shared scratch space and read them back.
 
     This cuts the lineage in a way that survives lost executors, and gives the result a known size.
-    Inside a `scratch_scope` the table lasts until the scope ends, unless `keep` is set.
+    Inside a `scratch_scope` the table lasts until that scope ends. With `keep` it is the scope's
+    result, and lasts as long as if it had been written just outside.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
     rows.write.parquet(folder)
-    if not keep and (scoped := _scoped_folders.get()) is not None:
-        scoped.append(folder)
+    if scopes := _scopes.get()[: -1 if keep else None]:
+        scopes[-1].append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -70,11 +72,11 @@ def materialize(rows: DataFrame, label: str, *, keep: bool = False) -> DataFrame
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """When the block ends, remove the folders that `materialize` has made in it, and only those."""
     made: list[str] = []
-    outer = _scoped_folders.set(made)
+    outer = _scopes.set((*_scopes.get(), made))
     try:
         yield
     finally:
-        _scoped_folders.reset(outer)
+        _scopes.reset(outer)
         for folder in made:
             Folder(spark, folder).remove()
 

@@ -6,7 +6,7 @@ import hashlib
 import io
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
@@ -24,6 +24,7 @@ from vaultwright.sources.warehouse import Warehouse
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 class Crash(Exception):
@@ -67,21 +68,21 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
-def run_sql(statement: str, folder: str | Path) -> tuple[list[str], list[tuple]]:
-    """The column names and rows of a DuckDB statement over the tables of a data folder."""
+def run_sql(statement: str, folder: str | Path) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The columns, as Spark's `dtypes`, and the rows of a DuckDB statement over a data folder."""
     with duckdb.connect() as database:
         for path in Path(folder).glob("*.parquet"):
             if path.stem in statement:
                 files = path / "*.parquet" if path.is_dir() else path
                 database.read_parquet(str(files)).create_view(path.stem)
         result = database.sql(statement)
-        return result.columns, result.fetchall()
+        types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
+        return list(zip(result.columns, types)), result.fetchall()
 
 
 def assert_matches_sql(result: DataFrame, statement: str, folder: str | Path) -> None:
-    """Compare names and rows, in any row order. Only floats have a tolerance."""
+    """Compare names, types and rows, in any row order. Only floats have a tolerance."""
     columns, expected = run_sql(statement, folder)
-    assert result.columns == columns
     floats = [index for index, (_, kind) in enumerate(result.dtypes) if kind == "double"]
 
     def exact_part(row: tuple) -> tuple:
@@ -97,6 +98,7 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str | Path) ->
             if row[index] is not None:
                 other = by_exact_part[exact_part(row)][index]
                 assert math.isclose(row[index], other, rel_tol=1e-7, abs_tol=1e-9), (row, other)
+    assert result.dtypes == columns, set(result.dtypes) ^ set(columns)
 
 
 @contextmanager
@@ -113,6 +115,40 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows a frame's file scans produce, after skipping files, row groups and pages."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        executed = rows.select("*")
+        executed.collect()
+    leaves = executed._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(index) for index in range(leaves.size())]
+    return sum(s.metrics().apply("numOutputRows").value() for s in scans if "Scan" in s.nodeName())
+
+
+@contextmanager
+def actions(spark: SparkSession) -> Iterator[list[DataFrame]]:
+    """Gather every frame that is written, collected or tested for rows within a block."""
+    kind, seen = type(spark.range(0)), []
+
+    def watched(action: Callable) -> Callable:
+        def run(rows: DataFrame):
+            seen.append(rows)
+            return action(rows)
+
+        return run
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(kind, "write", property(watched(kind.write.fget)))
+        for name in ("collect", "count", "isEmpty"):
+            patch.setattr(kind, name, watched(getattr(kind, name)))
+        yield seen
+
+
+def reading(frames: Iterable[DataFrame], path_part: str) -> list[DataFrame]:
+    """The frames that read a file whose path contains a text."""
+    return [rows for rows in frames if any(path_part in path for path in rows.inputFiles())]
+
+
 @contextmanager
 def crash_before_writing(doomed: str) -> Iterator[None]:
     """Make every write to one table raise `Crash`, and require the block to fail on it."""

@@ -8,8 +8,8 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NO_BROADCAST, bag, frame, largest_share, plan_of, settings
-from vaultwright.operators import skew
+from tests.support import NO_BROADCAST, bag, frame, largest_share, plan_of
+from vaultwright.operators import joins, skew
 from vaultwright.operators.joins import (
     LOOKUP_JOIN_TYPES,
     lookup_join,
@@ -17,7 +17,7 @@ from vaultwright.operators.joins import (
     without_keys,
 )
 from vaultwright.operators.sizing import is_small, spread, stored_bytes
-from vaultwright.session import materialize
+from vaultwright.session import materialize, settings
 
 
 @pytest.fixture(scope="module")
@@ -76,7 +76,7 @@ def test_known_keys_are_left_out_whichever_side_is_small(spark, facts, threshold
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
         unknown = without_keys(arriving, facts, ["key"])
         assert bag(unknown) == bag([(5000, "new")])
-        assert ("BroadcastHashJoin LeftSemi" in plan_of(unknown)) == (threshold == "20kb")
+        assert ("In(key, [" in plan_of(unknown)) == (threshold == "20kb")
 
 
 def test_a_short_key_list_reaches_the_scan(spark, facts):
@@ -90,3 +90,19 @@ def test_timestamp_keys_are_not_shifted_by_the_time_zone(spark, either_plan):
     table, wanted = (frame(spark, "at timestamp_ntz", rows) for rows in (stamps, stamps[1:4]))
     [found] = restrict_to_keys([table], wanted, "at")
     assert bag(found) == bag(stamps[1:4])
+
+
+@pytest.mark.parametrize("n_keys", [joins.MAX_FILTER_KEYS, joins.MAX_FILTER_KEYS + 1])
+def test_copies_stay_however_long_the_key_list_is(spark, n_keys, either_plan):
+    table = frame(spark, "value string, id bigint", [("copy", 1)] * 3 + [("x", 2), ("y", -1)])
+    [found] = restrict_to_keys([table], spark.range(n_keys), "id")
+    assert bag(found) == bag([("copy", 1)] * 3 + [("x", 2)])
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_key_that_is_hot_in_the_lookup_is_spread_too(spark, facts, lookup, how):
+    few, many = lookup, facts
+    with settings(spark, NO_BROADCAST):
+        joined = lookup_join(few, many, "key", how, lookup_profile=many)
+        assert bag(joined) == bag(few.join(many, "key", how))
+        assert largest_share(joined) < 0.25 < 0.5 < largest_share(few.join(many, "key", how))

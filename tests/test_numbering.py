@@ -7,9 +7,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NO_COALESCING, bag, frame, settings
+from tests.support import NO_COALESCING, bag, frame
 from vaultwright.operators.numbering import number_rows, number_rows_by_content
-from vaultwright.session import materialize
+from vaultwright.session import materialize, settings
 
 TEXTS = [None, "", " a", "B", "a", "é", "\uffff", "📦"]
 

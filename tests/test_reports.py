@@ -7,10 +7,12 @@ from datetime import UTC, datetime
 
 import pytest
 
-from tests.support import NO_BROADCAST, assert_matches_sql, bag, plan_of, settings
+from tests.support import NO_BROADCAST, actions, assert_matches_sql, bag, plan_of, reading
 from vaultwright.history import jobs as history
+from vaultwright.plans.retail import TABLES
 from vaultwright.reports import jobs, sql
 from vaultwright.reports.dashboard import PANELS
+from vaultwright.session import settings
 
 
 def test_categories_come_most_profitable_first(spark, messy_folder):
@@ -83,3 +85,9 @@ def test_top_products_are_cut_before_the_shuffle(spark, sample_folder):
 def test_large_tables_are_joined_on_keys_without_broadcasts_or_python(spark, sample_folder, job):
     with settings(spark, NO_BROADCAST):
         assert not re.search("Broadcast|Cartesian|Python", plan_of(job(spark, sample_folder)))
+
+
+def test_the_category_report_probes_each_table_at_most_once(spark, sample_folder):
+    with settings(spark, NO_BROADCAST), actions(spark) as probes:
+        jobs.sales_by_category(spark, sample_folder)
+    assert max(len(reading(probes, f"/{table.name}.parquet")) for table in TABLES) == 1

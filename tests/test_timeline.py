@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from tests.support import NO_BROADCAST, bag, frame, largest_share, plan_of, settings
+from tests.support import NO_BROADCAST, bag, frame, largest_share, plan_of
 from vaultwright.operators.timeline import (
     SlicedTimeline,
     Timeline,
@@ -16,6 +16,7 @@ from vaultwright.operators.timeline import (
     running_max,
     running_min,
 )
+from vaultwright.session import settings
 
 LENGTHS = {"long": 900, "medium": 30, "pair": 2, "single": 1}
 

@@ -24,6 +24,7 @@ def lookup_join(
     *,
     profile: DataFrame | None = None,
     salt_by: Sequence[str] | None = None,
+    lookup_profile: DataFrame | None = None,
 ) -> DataFrame:
     """Give the result of `facts.join(lookup, on, how)` without sending a hot key to one task.
 
@@ -37,6 +38,8 @@ def lookup_join(
         how: one of `LOOKUP_JOIN_TYPES`.
         profile: a cheaper frame with the facts' key frequencies, usually their base table.
         salt_by: columns that tell facts of one key apart; all columns by default.
+        lookup_profile: a frame with the lookup's key frequencies, if keys can be hot there too.
+            Their lookup rows are then split into parts, and their facts copied to each part.
     """
     if how not in LOOKUP_JOIN_TYPES:
         raise ValueError(f"a lookup join cannot be of type {how!r}")
@@ -44,13 +47,18 @@ def lookup_join(
     if is_small(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
 
-    hot = find_hot_keys(facts if profile is None else profile, keys)
-    if hot is None:
-        return facts.join(lookup, keys, how)
-
-    salted = facts.withColumn("_salt", hot.salt(*(salt_by or facts.columns)))
-    replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.salts() - 1)))
-    return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
+    hot, salts = find_hot_keys(facts if profile is None else profile, keys), []
+    can_be_crowded = lookup_profile is not None and how in ("inner", "left")
+    if can_be_crowded and (crowded := find_hot_keys(lookup_profile, keys)):
+        lookup = lookup.withColumn("_part", crowded.salt(*lookup.columns))
+        parts = lookup.where(crowded.is_hot()).select(*keys, "_part").distinct()
+        facts = facts.join(F.broadcast(parts), keys, "left").fillna({"_part": 0})
+        salts.append("_part")
+    if hot:
+        facts = facts.withColumn("_salt", hot.salt(*(salt_by or facts.columns)))
+        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.salts() - 1)))
+        salts.append("_salt")
+    return facts.join(lookup, [*keys, *salts], how).drop(*salts)
 
 
 def history_join(
@@ -71,28 +79,43 @@ def history_join(
 def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows, one per key, whose key does not occur in `known`.
 
-    A large `known` is not shuffled for a few rows: their keys are broadcast to its scan instead.
+    A large `known` is not shuffled for a few rows: it is cut down to their first key column.
     """
     keys, known = list(keys), known.select(*keys)
     if is_small(known):
         return rows.join(F.broadcast(known), keys, "left_anti")
     if is_small(rows):
-        known = known.join(F.broadcast(rows), keys, "left_semi")
+        [known] = restrict_to_keys([known], rows, keys[0])
     return rows.join(known.distinct(), keys, "left_anti")
 
 
 def restrict_to_keys(tables: Sequence[DataFrame], wanted: DataFrame, key: str) -> list[DataFrame]:
-    """Keep each table's rows whose `key` occurs in `wanted`. Exact copies may be dropped.
+    """Keep each table's rows, copies included, whose `key` occurs in `wanted`.
 
     A short key list becomes a filter that reaches the file scan, so nothing is shuffled. A longer
-    one is matched by a semi-join.
+    one is matched by `rows_with_keys`.
     """
-    keys = wanted.select(key).distinct()
-    values = [row[key] for row in keys.take(MAX_FILTER_KEYS + 1)]
+    values = [row[key] for row in wanted.select(key).distinct().take(MAX_FILTER_KEYS + 1)]
     if len(values) > MAX_FILTER_KEYS:
-        return [
-            lookup_join(table.distinct(), keys, key, "left_semi", profile=table) for table in tables
-        ]
+        return [rows_with_keys(table, wanted, key) for table in tables]
     literals = [timestamp(value) if isinstance(value, datetime) else value for value in values]
     is_wanted = F.col(key).isin(literals)
     return [table.where(is_wanted) for table in tables]
+
+
+def rows_with_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """A semi-join for a table with exact copies, which no salt could part.
+
+    The rows of hot keys are not shuffled at all: those few keys, where wanted, are broadcast.
+    """
+
+    def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+        return rows.join(keys, key, "left_semi").select(*table.columns)
+
+    keys = wanted.select(key).distinct()
+    if is_small(keys):
+        return matching(table, F.broadcast(keys))
+    if not (hot := find_hot_keys(table, [key])):
+        return matching(table, keys)
+    of_hot_keys = matching(table, F.broadcast(keys.where(hot.is_hot())))
+    return of_hot_keys.union(matching(table.where(~hot.is_hot()), keys))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultwright.operators.joins import lookup_join
-from vaultwright.operators.sizing import task_count
+from vaultwright.operators.sizing import is_small, task_count
 from vaultwright.session import materialize, run_together
 
 ITEMS_PER_BLOCK = 500
@@ -58,7 +58,9 @@ def _shared_baskets(members: DataFrame, items: DataFrame) -> DataFrame:
         .groupBy("partner", "basket", "item")
         .count()
     )
-    probed = candidates.join(members.withColumn("found", F.lit(1)), ["basket", "item"], "left")
+    found = members.withColumn("found", F.lit(1))
+    candidates = candidates if is_small(found) else materialize(candidates, "candidates")
+    probed = lookup_join(candidates, found, ["basket", "item"], "left")
     return probed.select(
         F.least("item", "partner").alias("item_a"),
         F.greatest("item", "partner").alias("item_b"),

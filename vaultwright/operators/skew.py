@@ -1,6 +1,7 @@
 """Finding the keys that are too frequent for one task.
 
-All figures here are estimates. They decide how evenly work is spread, never what it returns.
+All figures here are estimates. They decide how evenly work is spread, never what it returns. A
+frame is probed once for each question, however many joins and windows ask it.
 """
 
 from __future__ import annotations
@@ -8,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,8 @@ MAX_HOT_KEYS = 1_000
 SALTS_PER_TASK = 16
 LONG_HISTORY = 20_000
 
+_profiles: WeakKeyDictionary[DataFrame, dict] = WeakKeyDictionary()
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -41,6 +45,12 @@ class HotKeys:
         parts = F.map_from_arrays(hashes, array_literal(self.parts.values(), IntegerType()))
         return F.when(self.is_hot(), F.element_at(parts, F.xxhash64(*self.columns))).otherwise(1)
 
+    def salts_sql(self, alias: str) -> str:
+        """`salts` in SQL, for the table with this alias."""
+        key = ", ".join(f"{alias}.{column}" for column in self.columns)
+        parts = ", ".join(f"{value}L, {count}" for value, count in self.parts.items())
+        return f"coalesce(try_element_at(map({parts}), xxhash64({key})), 1)"
+
     def salt(self, *columns: str) -> Column:
         """The part that a row goes to. It is a hash, so a retried task makes the same choice."""
         return F.pmod(F.hash(*columns), self.salts())
@@ -57,9 +67,12 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys | None:
 
     A key beyond the `MAX_HOT_KEYS` most frequent holds under a thousandth of the rows.
     """
-    fraction = sample_fraction(rows)
-    sample = rows.select(F.xxhash64(*columns).alias("key")).sample(fraction, seed=0)
-    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+    fraction, profile = sample_fraction(rows), _profiles.setdefault(rows, {})
+    if (question := (*columns, fraction, MAX_HOT_KEYS)) not in profile:
+        sample = rows.select(F.xxhash64(*columns).alias("key")).sample(fraction, seed=0)
+        ranking = sample.rollup("key").count().orderBy(F.desc("count"))
+        profile[question] = ranking.take(MAX_HOT_KEYS + 1)
+    counts = dict(profile[question])
 
     rows_per_task = counts.pop(None, 0) / shuffle_partitions(rows.sparkSession)
     parts = {
@@ -78,4 +91,6 @@ def may_have_long_histories(rows: DataFrame, time: str = "load_date") -> bool:
     """
     if is_small(rows):
         return False
-    return rows.select(F.approx_count_distinct(time)).first()[0] > LONG_HISTORY
+    if time not in (profile := _profiles.setdefault(rows, {})):
+        profile[time] = rows.select(F.approx_count_distinct(time)).first()[0]
+    return profile[time] > LONG_HISTORY

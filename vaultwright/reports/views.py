@@ -50,7 +50,8 @@ def current_customers(vault: Vault) -> DataFrame:
     """Each customer with present name and segment, and the present location if there is one."""
     key = HUB_CUSTOMER.key
     locations = vault.open_versions(SAT_CUSTOMER_LOCATION).select(key, *LOCATION)
-    located = vault.join(SAT_CUSTOMER, _described(vault, SAT_CUSTOMER), locations, key, "left")
+    customers = _described(vault, SAT_CUSTOMER)
+    located = vault.join(SAT_CUSTOMER, customers, locations, key, "left", SAT_CUSTOMER_LOCATION)
     return located.select(key, *CUSTOMER, *LOCATION, *LOAD_DATES)
 
 
@@ -64,8 +65,8 @@ def current_orders(vault: Vault) -> DataFrame:
     link = LINK_ORDER_CUSTOMER
     orders = _described(vault, SAT_ORDER).select(HUB_ORDER.key, *ORDER, *LOAD_DATES)
     customers = _described(vault, SAT_CUSTOMER).select(HUB_CUSTOMER.key, *CUSTOMER)
-    rows = vault.join(link, vault.rows(link), orders, HUB_ORDER.key)
-    rows = vault.join(link, rows, customers, HUB_CUSTOMER.key)
+    rows = vault.join(link, vault.keys(link), orders, HUB_ORDER.key, versions_of=SAT_ORDER)
+    rows = vault.join(link, rows, customers, HUB_CUSTOMER.key, versions_of=SAT_CUSTOMER)
     return rows.select(HUB_ORDER.key, *ORDER, *CUSTOMER, *LOAD_DATES)
 
 
@@ -77,15 +78,15 @@ def order_details(vault: Vault) -> DataFrame:
 def order_lines(vault: Vault) -> DataFrame:
     """The order details with their hash keys, before the products are attached."""
     link, satellite = LINK_ORDER_PRODUCT, SAT_ORDER_PRODUCT
-    links = vault.rows(link).drop("load_date", "record_source")
-    measured = vault.join(satellite, vault.open_versions(satellite), links, link.key)
+    measured = vault.join(satellite, vault.open_versions(satellite), vault.keys(link), link.key)
     orders = _described(vault, SAT_ORDER).select(HUB_ORDER.key, *ORDER)
-    return vault.join(link, measured, orders, HUB_ORDER.key)
+    return vault.join(link, measured, orders, HUB_ORDER.key, versions_of=SAT_ORDER)
 
 
 def with_products(vault: Vault, lines: DataFrame) -> DataFrame:
     """Complete `order_lines` to order details."""
-    return vault.join(LINK_ORDER_PRODUCT, lines, current_products(vault), HUB_PRODUCT.key)
+    products = current_products(vault)
+    return vault.join(LINK_ORDER_PRODUCT, lines, products, HUB_PRODUCT.key, versions_of=SAT_PRODUCT)
 
 
 def find_customer(vault: Vault, customer_id: str) -> DataFrame:
@@ -125,6 +126,6 @@ def publish_views(vault: Vault, target: Warehouse) -> DataFrame:
 def _described(vault: Vault, satellite: Satellite) -> DataFrame:
     """Each open version in a satellite with its hub's business key, and the load dates of both."""
     hub = satellite.parent
-    keys = vault.rows(hub).drop("record_source").withColumnRenamed("load_date", "hub_load_date")
+    keys = vault.keys(hub, "load_date").withColumnRenamed("load_date", "hub_load_date")
     versions = vault.open_versions(satellite).withColumn("sat_load_date", F.col("load_date"))
     return vault.join(satellite, versions, keys, hub.key)

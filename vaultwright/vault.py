@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from vaultwright.functions.columns import timestamp
 from vaultwright.functions.periods import END_OF_TIME, is_open, is_valid_at
 from vaultwright.operators.frames import latest_per_key, union_all
-from vaultwright.operators.joins import history_join, lookup_join, restrict_to_keys
+from vaultwright.operators.joins import lookup_join, restrict_to_keys
 from vaultwright.operators.sizing import is_small
 from vaultwright.operators.timeline import Timeline
-from vaultwright.plans.model import Hub, Satellite, Table
+from vaultwright.plans.model import Hub, Link, Satellite, Table
 from vaultwright.session import materialize
 from vaultwright.sources.staging import read_table
 from vaultwright.sources.warehouse import Warehouse
@@ -53,6 +53,27 @@ class Vault:
         """A vault deployed to a schema of the session's catalog."""
         return cls(spark, lambda table: spark.table(f"{schema}.{table.name}"), False)
 
+    def continued_in(self, target: Warehouse) -> Vault:
+        """This vault with the tables that earlier jobs have written to a target in their place."""
+        written = Vault.from_warehouse(target)
+
+        def read(table: Table) -> DataFrame:
+            return (written if target.writes(table.name) else self).stored(table)
+
+        return Vault(self.spark, read, self._has_copies)
+
+    def as_of(self, moment: datetime) -> Vault:
+        """This vault as it stood at a moment: no later rows, and no later end dates."""
+
+        def read(table: Table) -> DataFrame:
+            rows = self.stored(table).where(F.col("load_date") <= timestamp(moment))
+            if isinstance(table, Satellite):
+                end = F.col("load_end_date")
+                return rows.withColumn("load_end_date", F.when(end <= timestamp(moment), end))
+            return rows
+
+        return Vault(self.spark, read, self._has_copies)
+
     def stored(self, table: Table) -> DataFrame:
         """A table's rows as stored, copies included."""
         return self._read(table)
@@ -61,6 +82,15 @@ class Vault:
         """A table's rows, each once."""
         return self._each_once(table, self.stored(table))
 
+    def keys(self, table: Hub | Link, *also: str) -> DataFrame:
+        """The hash keys, ids and some stamps of a hub's or link's rows, each once.
+
+        Unlike `rows`, this needs no sort: every column is part of what is compared.
+        """
+        wanted = [name for name in table.columns if name not in ("load_date", "record_source")]
+        rows = self.stored(table).select(*wanted, *also)
+        return rows.distinct() if self._has_copies else rows
+
     def timeline(self, satellite: Satellite) -> Timeline:
         """The timeline of a satellite's versions; its keys are sampled once."""
         if satellite not in self._timelines:
@@ -82,7 +112,7 @@ class Vault:
         latest = latest_per_key(stored.where(is_valid_at(stored, timestamp(moment))), satellite.key)
         return latest.select(*satellite.primary_key, *satellite.attribute_names)
 
-    def current_values(self, hub: Hub, wanted: Mapping[Table, Sequence[str]]) -> DataFrame:
+    def current_values(self, hub: Hub | Link, wanted: Mapping[Table, Sequence[str]]) -> DataFrame:
         """One row per key of a hub, with some columns of each of several tables that hold the key.
 
         Each table gives its open row that was loaded last, and of those the least. A key is kept if
@@ -104,13 +134,27 @@ class Vault:
         return union_all(rows.toDF("table_name", "hash_key", *columns) for rows in frames)
 
     def join(
-        self, origin: Table, rows: DataFrame, lookup: DataFrame, on: str, how: str = "inner"
+        self,
+        origin: Table,
+        rows: DataFrame,
+        lookup: DataFrame,
+        on: str,
+        how: str = "inner",
+        versions_of: Satellite | None = None,
     ) -> DataFrame:
-        """`lookup_join` for distinct rows of `origin`, whose stored keys tell which are hot."""
-        stored = self.stored(origin)
-        if isinstance(origin, Satellite):
-            return history_join(rows, lookup, on, how, profile=stored)
-        return lookup_join(rows, lookup, on, how, profile=stored, salt_by=origin.primary_key)
+        """`lookup_join` for distinct rows of `origin`, whose stored keys tell which are hot.
+
+        `versions_of` names the satellite that the lookup comes from, if a key can have many rows.
+        """
+        return lookup_join(
+            rows,
+            lookup,
+            on,
+            how,
+            profile=self.stored(origin),
+            salt_by=origin.primary_key,
+            lookup_profile=versions_of and self.stored(versions_of),
+        )
 
     def with_business_key(self, hub: Hub, business_key: str) -> Vault:
         """This vault with a hub cut down to one business key, exactly as spelled."""

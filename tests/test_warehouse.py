@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, crash_before_writing, frame
+from tests.support import bag, crash_before_writing, frame, md5_key, rows_scanned
 from vaultwright.sources import warehouse
 from vaultwright.sources.warehouse import Warehouse
 
@@ -104,3 +105,33 @@ def test_other_columns_than_the_declared_ones_are_refused(target, rows):
 def test_a_step_name_must_be_a_plain_folder_name(target, rows, step):
     with pytest.raises(ValueError, match="must consist of"):
         target.append("facts", rows(("a", 1)), step)
+
+
+def test_small_upserts_are_folded_without_rewriting_the_table(spark, target, rows, monkeypatch):
+    monkeypatch.setattr(warehouse, "MAX_UPSERTS", 2)
+    target.replace("facts", spark.range(5_000).selectExpr("md5(string(id)) AS key", "0 AS value"))
+    for value in range(1, 6):
+        target.upsert("facts", rows((md5_key(0), value), (md5_key(value), value)))
+    assert [write.mode for write in target.live_writes("facts")] == ["replace", "fold"]
+    values = sorted(row.value for row in target.read("facts").collect())
+    assert values == [0] * 4_994 + [1, 2, 3, 4, 5, 5]
+
+
+def test_a_history_is_upserted_from_a_date_on_and_files_open_rows_apart(spark, target):
+    def versions(*periods):
+        dated = [(key, *(y and datetime(y, 1, 1) for y in years)) for key, *years in periods]
+        columns = "key string, load_date timestamp_ntz, load_end_date timestamp_ntz"
+        return frame(spark, columns, dated)
+
+    target.upsert("sat", versions(("a", 2020, 2021), ("a", 2021, None), ("b", 2020, None)))
+    target.upsert("sat", versions(("a", 2021, 2023), ("a", 2023, None)))
+    target.upsert("sat", versions(("a", 2021, 2022), ("a", 2022, None), ("b", 2020, 2021)))
+    still_open = [("a", 2022, None)]
+    closed = [("a", 2020, 2021), ("a", 2021, 2022), ("b", 2020, 2021)]
+    assert bag(target.read("sat")) == bag(versions(*closed, *still_open))
+    assert bag(target.read("sat", open_only=True)) == bag(versions(*still_open))
+
+
+def test_a_lookup_by_id_skips_row_groups(spark, target):
+    target.append("hub", spark.range(0, 8_000, 1, 8).selectExpr("md5(string(id)) AS order_id"))
+    assert rows_scanned(target.read("hub").where(F.col("order_id") == md5_key(7))) == 1_000

@@ -10,6 +10,9 @@ Each write goes to a new numbered subfolder of its table, and counts once Spark
 
 A write can be named as a step, like `monday`. A step is written once per table: doing it again only
 returns the rows from the first time. One job at a time may write to a table.
+
+Files stand in for indexes. Text ids get Parquet Bloom filters, and a history, which is a table with
+a `load_end_date`, has its open and closed rows in separate partitions.
 """
 
 from __future__ import annotations
@@ -23,14 +26,17 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
+from vaultwright.functions.periods import is_open
 from vaultwright.operators.frames import union_all
 from vaultwright.operators.joins import lookup_join
+from vaultwright.operators.sizing import stored_bytes
 from vaultwright.session import materialize, run_together, scratch_folder
 from vaultwright.sources.files import Folder
 
 MAX_UPSERTS = 16
+REWRITE_SHARE = 0.25
 PLAIN_WRITES = "plain writes"
 
 
@@ -43,6 +49,11 @@ class Write(NamedTuple):
     step: str
     path: str
 
+    @property
+    def is_upsert(self) -> bool:
+        """Whether it replaces some rows of earlier writes."""
+        return self.mode in ("upsert", "fold")
+
 
 class Warehouse:
     """The tables under `root`. Every write runs at once and returns its rows as read back."""
@@ -94,7 +105,11 @@ class Warehouse:
         return any(write.step == step for write in self.writes(table))
 
     def read(
-        self, table: str, schema: StructType | None = None, for_keys: DataFrame | None = None
+        self,
+        table: str,
+        schema: StructType | None = None,
+        for_keys: DataFrame | None = None,
+        open_only: bool = False,
     ) -> DataFrame:
         """A table's rows.
 
@@ -103,25 +118,14 @@ class Warehouse:
             schema: the columns to read; those that the table lacks are null.
             for_keys: the distinct keys that are needed. Rows of others may then be left out, which
                 saves resolving the upserts of the whole table.
+            open_only: read just the open rows of a history.
         """
         schema = schema or self.schema(table)
-        writes = self._live_writes(table)
-        upserts = [write.number for write in writes if write.mode == "upsert"]
-        if not upserts:
-            return self._scan(writes, schema)
+        return self._resolved(self.live_writes(table), schema, for_keys, open_only)
 
-        key = schema.names[0]
-        parts = {
-            write.number: self._scan([write], schema).withColumn("_write", F.lit(write.number))
-            for write in writes
-        }
-        rows, upserted = union_all(parts.values()), union_all(parts[number] for number in upserts)
-        if for_keys is not None:
-            rows = materialize(lookup_join(rows, for_keys, key, "left_semi"), table)
-            upserted = rows.where(F.col("_write").isin(upserts))
-        newest = upserted.groupBy(key).agg(F.max("_write").alias("_last_upsert"))
-        rows = lookup_join(rows, newest, key, "left")
-        return rows.where("_last_upsert IS NULL OR _write >= _last_upsert").select(*schema.names)
+    def read_unresolved(self, table: str, open_only: bool = False) -> DataFrame:
+        """A table's rows, and those that upserts have replaced, with their `_write` numbers."""
+        return self._numbered(self.live_writes(table), self.schema(table), open_only)
 
     def append(self, table: str, rows: DataFrame, step: str = "", tag: str = "") -> DataFrame:
         """Add rows to a table.
@@ -131,19 +135,30 @@ class Warehouse:
         """
         return self._write(table, rows, "append", step, tag)
 
+    def append_unseen(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a log, except those that an earlier job has put there."""
+        return self.append(table, rows.exceptAll(self.read(table)) if self.exists(table) else rows)
+
     def replace(self, table: str, rows: DataFrame, step: str = "", tag: str = "") -> DataFrame:
         """Make these rows the whole table."""
         return self._write(table, rows, "replace", step, tag)
 
     def upsert(self, table: str, rows: DataFrame, step: str = "", tag: str = "") -> DataFrame:
-        """Replace all rows of the keys in `rows`, the key being the first column.
+        """Replace the rows of the keys in `rows`, the key being the first column.
 
-        Other keys are not rewritten until the table has gathered more than `MAX_UPSERTS` of these.
+        In a history, a key's rows stay if they were loaded before all its new ones. More than
+        `MAX_UPSERTS` of these writes are folded into one, and only when they have grown to
+        `REWRITE_SHARE` of the table is the rest rewritten with them.
         """
-        earlier = self._live_writes(table)
-        written = self._write(table, rows, "upsert" if earlier else "replace", step, tag)
-        if len(earlier) > MAX_UPSERTS:
-            self.replace(table, self.read(table))
+        written = self._write(table, rows, "upsert" if self.writes(table) else "replace", step, tag)
+        base, *later = self.live_writes(table)
+        if len(later) > MAX_UPSERTS:
+            schema = self.schema(table)
+            sizes = [stored_bytes(self._scan(writes, schema)) for writes in (later, [base])]
+            if sizes[0] < REWRITE_SHARE * sizes[1] and all(write.is_upsert for write in later):
+                self._write(table, self._resolved(later, schema), "fold")
+            else:
+                self.replace(table, self.read(table))
         return written
 
     def replace_together(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -164,19 +179,58 @@ class Warehouse:
 
     def unused_folders(self, table: str) -> list[str]:
         """Subfolders of replaced rows and failed writes, for a retention policy to remove."""
-        used = {write.path for write in self._live_writes(table)}
+        used = {write.path for write in self.live_writes(table)}
         return [path for path in self.files.matching(f"{table}/[0-9]*") if path not in used]
 
-    def _live_writes(self, table: str) -> list[Write]:
+    def live_writes(self, table: str) -> list[Write]:
+        """The complete writes that make up a table now."""
         live: list[Write] = []
         for write in self.writes(table):
-            live = [write] if write.mode in ("replace", "joint") else [*live, write]
+            outlasting = {"replace": [], "joint": [], "fold": live[:1]}.get(write.mode, live)
+            live = [*outlasting, write]
         return live
 
-    def _scan(self, writes: Sequence[Write], schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-        rows = reader.parquet(*[write.path for write in writes])
-        return rows if writes else rows.where("false")
+    def _resolved(
+        self,
+        writes: Sequence[Write],
+        schema: StructType,
+        for_keys: DataFrame | None = None,
+        open_only: bool = False,
+    ) -> DataFrame:
+        upserts = [write for write in writes if write.is_upsert]
+        if not upserts:
+            return self._scan(writes, schema, open_only)
+
+        key, time = schema.names[0], F.col("load_date") if _is_history(schema) else F.lit(0)
+        rows, upserted = self._numbered(writes, schema, open_only), self._numbered(upserts, schema)
+        if for_keys is not None:
+            rows = materialize(lookup_join(rows, for_keys, key, "left_semi"), "wanted")
+            upserted = lookup_join(upserted, for_keys, key, "left_semi")
+        cuts = upserted.groupBy(key, "_write").agg(F.min(time).alias("since"))
+        cuts = cuts.groupBy(key).agg(F.collect_list(F.struct("_write", "since")).alias("_cuts"))
+        is_replaced = F.exists(
+            "_cuts", lambda cut: (cut["_write"] > F.col("_write")) & (cut.since <= time)
+        )
+        rows = lookup_join(rows, cuts, key, "left")
+        return rows.where(F.isnull("_cuts") | ~is_replaced).select(*schema.names)
+
+    def _numbered(
+        self, writes: Sequence[Write], schema: StructType, open_only: bool = False
+    ) -> DataFrame:
+        return union_all(
+            self._scan([write], schema, open_only).withColumn("_write", F.lit(write.number))
+            for write in writes
+        )
+
+    def _scan(
+        self, writes: Sequence[Write], schema: StructType, open_only: bool = False
+    ) -> DataFrame:
+        paths = [write.path for write in writes]
+        if open_only:
+            folders = (Folder(self.spark, path) for path in paths)
+            paths = [path for folder in folders for path in folder.matching("is_open=true")]
+        rows = self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+        return rows if paths else rows.where("false")
 
     def _write(
         self,
@@ -194,9 +248,24 @@ class Warehouse:
             number = earlier[-1].number + 1 if earlier else 1
             path = f"{self.root}/{table}/{number:06}-{mode}-{attempt or _new_attempt()}"
             path += f"-{_checked_name(step)}" if step else ""
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.parquet(path, partitionBy=tag or None)
-        return self.spark.read.schema(rows.schema).parquet(path)
+            _write_files(rows, path, [tag] if tag else [])
+        return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def _is_history(schema: StructType) -> bool:
+    return {"load_date", "load_end_date"} <= set(schema.names)
+
+
+def _write_files(rows: DataFrame, path: str, partitions: list[str]) -> None:
+    ids = [f.name for f in rows.schema if f.name.endswith("_id") and f.dataType == StringType()]
+    switched_on = [
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs",
+        "parquet.bloom.filter.adaptive.enabled",
+        *(f"parquet.bloom.filter.enabled#{name}" for name in ids),
+    ]
+    if _is_history(rows.schema):
+        rows, partitions = rows.withColumn("is_open", is_open()), ["is_open", *partitions]
+    rows.write.options(**dict.fromkeys(switched_on, True)).parquet(path, partitionBy=partitions)
 
 
 def _new_attempt() -> str:

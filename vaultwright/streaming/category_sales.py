@@ -14,7 +14,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from vaultwright.functions.hashing import normalized
 from vaultwright.functions.numbers import MONEY_TOTAL
 from vaultwright.operators.frames import latest_per_key, union_all
-from vaultwright.operators.joins import history_join
+from vaultwright.operators.joins import history_join, restrict_to_keys
+from vaultwright.operators.sizing import is_small
 from vaultwright.sources.staging import MEASURE_TYPES, measure
 from vaultwright.sources.warehouse import Warehouse
 from vaultwright.streaming.feed import follow
@@ -23,6 +24,8 @@ GROUP = StructType([StructField(name, StringType()) for name in ("category", "su
 SUMS = {"sales": MONEY_TOTAL, "profit": MONEY_TOTAL, "quantity": LongType()}
 FIGURES = StructType([*GROUP, *(StructField(name, MEASURE_TYPES[name]) for name in SUMS)])
 
+# Entries name their range of row ids, by which a batch skips the row groups of other positions.
+ID_RANGE_BITS = 16
 LEDGER = "position_ledger"
 LEDGER_SCHEMA = StructType(
     [
@@ -30,6 +33,7 @@ LEDGER_SCHEMA = StructType(
         StructField("load_date", TimestampNTZType()),
         StructField("figures", FIGURES),
         StructField("replaced", FIGURES),
+        StructField("id_range", LongType()),
     ]
 )
 
@@ -43,7 +47,8 @@ def start(stream: DataFrame, target: Warehouse, every: str = "") -> StreamingQue
     """Start keeping the totals; each batch first adds to the ledger and then moves the totals."""
     target.create(LEDGER, LEDGER_SCHEMA)
     target.create(TOTALS, TOTALS_SCHEMA)
-    positions = stream.select("row_id", "load_date", *FIGURES.names)
+    id_range = F.shiftright("row_id", ID_RANGE_BITS).alias("id_range")
+    positions = stream.select("row_id", "load_date", *FIGURES.names, id_range)
     return follow(positions, target, TOTALS, _apply, every)
 
 
@@ -72,13 +77,15 @@ def _ledger_entries(batch: DataFrame, ledger: DataFrame) -> DataFrame:
         *[normalized(name).alias(name) for name in GROUP.names],
         *[measure(name).alias(name) for name in SUMS],
     )
+    if not is_small(ledger):
+        [ledger] = restrict_to_keys([ledger], batch, "id_range")
     earlier = history_join(ledger, batch.select("row_id").distinct(), "row_id", "left_semi")
-    counted = latest_per_key(earlier.drop("replaced"), "row_id")
+    counted = latest_per_key(earlier.drop("replaced", "id_range"), "row_id")
     return (
         latest_per_key(batch, "row_id")
         .join(counted.toDF("row_id", "counted_at", "replaced"), "row_id", "left")
         .where("counted_at IS NULL OR counted_at < load_date")
-        .select("row_id", "load_date", figures.alias("figures"), "replaced")
+        .select("row_id", "load_date", figures.alias("figures"), "replaced", "id_range")
     )
 
 

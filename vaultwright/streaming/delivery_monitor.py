@@ -80,11 +80,11 @@ def _apply(batch: DataFrame, target: Warehouse, step: str) -> None:
 
 
 def _receipts(batch: DataFrame, target: Warehouse) -> DataFrame:
-    """The batch's distinct rows. Only receipts of the same load dates are searched for copies."""
+    """The batch's distinct rows. Only receipts of the same days are searched for copies."""
     receipts = batch.groupBy(*batch.columns).agg(F.count("*").alias("copies"))
     if not target.writes(RECEIPTS):
         return receipts.withColumn("is_first", F.lit(True))
-    [earlier] = restrict_to_keys([target.read(RECEIPTS).where("is_first")], batch, "load_date")
+    [earlier] = restrict_to_keys([target.read(RECEIPTS).where("is_first")], batch, "arrival_day")
     seen = earlier.select(*ROW, F.lit(True).alias("was_seen"))
     is_first = F.isnull("was_seen").alias("is_first")
     return receipts.join(seen, ROW, "left").select(*receipts.columns, is_first)

@@ -11,6 +11,7 @@ from vaultwright.functions.hashing import normalized
 from vaultwright.operators.frames import first_per_key
 from vaultwright.operators.joins import without_keys
 from vaultwright.plans.retail import HUBS
+from vaultwright.session import materialize
 from vaultwright.sources.warehouse import Warehouse
 from vaultwright.streaming.feed import follow
 from vaultwright.vault import Vault
@@ -33,7 +34,7 @@ def start(stream: DataFrame, target: Warehouse, stored: Vault, every: str = "")
         mentions = batch.groupBy("hub", "business_key", "record_source")
         hashed = _with_hash_key(mentions.agg(F.min("load_date").alias("load_date")))
         known = stored_keys.union(warehouse.read(TABLE).select(*KEY))
-        unseen = without_keys(first_per_key(hashed, KEY, STAMPS), known, KEY)
+        unseen = without_keys(materialize(first_per_key(hashed, KEY, STAMPS), "keys"), known, KEY)
         warehouse.append(TABLE, unseen.select(*hashed.columns), step)
 
     return follow(sightings, target, TABLE, announce, every)

@@ -11,14 +11,23 @@ come as many files.
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict
+from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from vaultwright.functions.columns import timestamp
+from vaultwright.operators.frames import union_all
+from vaultwright.operators.sizing import broadcast_if_small
+from vaultwright.session import materialize
+from vaultwright.sources.files import Folder
 from vaultwright.sources.staging import (
     EXTRACT_SCHEMA,
     EXTRACT_TABLE,
+    FEED_SCHEMA,
     FEED_TABLE,
     ORDER_FILE_SCHEMA,
 )
@@ -41,15 +50,38 @@ EXTRACT_HEADER = (
     "Profit",
 )
 
+# The header of an order file, in the order of ORDER_FILE_SCHEMA, whose own names are accepted too.
+ORDER_FILE_HEADER = (
+    "Row ID",
+    "Order ID",
+    "Order Date",
+    "Ship Date",
+    "Ship Mode",
+    "Customer ID",
+    "Customer Name",
+    "Segment",
+    "Country",
+    "City",
+    "State",
+    "Postal Code",
+    "Region",
+    "Product ID",
+    "Category",
+    "Sub-Category",
+    "Product Name",
+    "Sales",
+    "Quantity",
+    "Discount",
+    "Profit",
+)
+
 DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "dateFormat": "yyyy-MM-dd"}
 DELIVERY_STAMPS = ("record_source", "load_date")
 
 
 def import_extract(folder: str, staging: Warehouse) -> DataFrame:
     """Replace the staged extract by the CSV files of a folder and return the table's rows."""
-    fields = zip(EXTRACT_HEADER, EXTRACT_SCHEMA, strict=True)
-    schema = StructType([StructField(title, field.dataType) for title, field in fields])
-    records = _read_strictly(staging.spark, folder, schema)
+    records = _read_strictly(staging.spark, folder, _titled(EXTRACT_SCHEMA, EXTRACT_HEADER))
     return staging.replace(EXTRACT_TABLE, records.toDF(*EXTRACT_SCHEMA.names))
 
 
@@ -58,25 +90,65 @@ def import_deliveries(folder: str, staging: Warehouse) -> DataFrame:
 
     A delivery is a complete subfolder `record_source=<source>/load_date=<stamp>` of order files,
     named as Spark's `partitionBy` names it. The source is URL-encoded first, so that any name fits
-    any file system. The staged table itself tells which deliveries are in; their files are skipped
-    by partition pruning.
+    any file system. It arrived when its last file was written (UTC), unless its files lie in a
+    further subfolder `arrived_at=<stamp>`; then it may come again under a later one.
+
+    The staged table itself tells which deliveries are in. Only the new ones are collected, and the
+    files of the others are skipped by partition pruning.
     """
-    stamp_fields = [StructField(name, StringType()) for name in DELIVERY_STAMPS]
-    records = _read_strictly(staging.spark, folder, StructType([*ORDER_FILE_SCHEMA, *stamp_fields]))
-    no_stamp = F.raise_error("a delivery folder has no valid load_date")
-    stamped = records.select(
-        *ORDER_FILE_SCHEMA.names,
-        F.coalesce(F.col("load_date").try_cast("timestamp_ntz"), no_stamp).alias("load_date"),
-        F.url_decode(F.coalesce("record_source", F.lit(""))).alias("record_source"),
+    spark, inbox = staging.spark, Folder(staging.spark, folder)
+    staging.create(FEED_TABLE, FEED_SCHEMA)
+    stamps = [*DELIVERY_STAMPS, *(["arrived_at"] if inbox.matching("*/*/arrived_at=*") else [])]
+    pending = _deliveries(spark, folder, stamps).join(
+        staging.read(FEED_TABLE).select(*stamps).distinct(), stamps, "left_anti"
     )
-    if staging.exists(FEED_TABLE):
-        delivery = F.concat_ws(" ", *DELIVERY_STAMPS)
-        imported = staging.read(FEED_TABLE).select(delivery).distinct().collect()
-        stamped = stamped.where(~delivery.isin([row[0] for row in imported]))
-    staging.append(FEED_TABLE, stamped)
+    pending = materialize(pending, "deliveries")
+
+    by_header = defaultdict(list)
+    for name, path in pending.select("delivery", "first_file").collect():
+        is_plain = b"row_id" in inbox.read_start(path, 16).lower()
+        by_header[tuple(ORDER_FILE_SCHEMA.names) if is_plain else ORDER_FILE_HEADER].append(name)
+
+    def read(header: Sequence[str], names: list[str]) -> DataFrame:
+        schema = StructType([*_titled(ORDER_FILE_SCHEMA, header), *_text_fields(stamps)])
+        records = _read_strictly(spark, folder, schema).toDF(*ORDER_FILE_SCHEMA.names, *stamps)
+        named = records.withColumn("delivery", F.concat_ws("/", *stamps)).drop(*stamps)
+        return named.where(F.col("delivery").isin(names))
+
+    if by_header:
+        records = union_all(read(*group) for group in by_header.items())
+        stamped = records.join(broadcast_if_small(pending), "delivery")
+        staging.append(FEED_TABLE, stamped.select(*FEED_SCHEMA.names))
     return staging.read(FEED_TABLE)
 
 
+def _deliveries(spark: SparkSession, folder: str, stamps: Sequence[str]) -> DataFrame:
+    """Each `delivery` of a folder with its `first_file` and typed stamps. No file is opened."""
+    listing = StructType.fromDDL("path string, modificationTime timestamp")
+    files = spark.read.load(folder, "binaryFile", StructType([*listing, *_text_fields(stamps)]))
+    last_written = F.unix_micros(F.max("modificationTime"))
+    values = {
+        "delivery": F.concat_ws("/", *stamps),
+        "first_file": F.min("path"),
+        "record_source": F.url_decode(F.coalesce("record_source", F.lit(""))),
+        "arrived_at": F.timestamp_add("MICROSECOND", last_written, timestamp(datetime(1970, 1, 1))),
+    }
+    for name in stamps[1:]:
+        no_stamp = F.raise_error(f"a delivery folder has no valid {name}")
+        values[name] = F.coalesce(F.col(name).try_cast("timestamp_ntz"), no_stamp)
+    described = F.struct(*(value.alias(name) for name, value in values.items()))
+    return files.groupBy(*stamps).agg(described.alias("described")).select("described.*")
+
+
+def _titled(schema: StructType, header: Sequence[str]) -> StructType:
+    fields = zip(header, schema, strict=True)
+    return StructType([StructField(title, field.dataType) for title, field in fields])
+
+
+def _text_fields(names: Sequence[str]) -> list[StructField]:
+    return [StructField(name, StringType()) for name in names]
+
+
 def _read_strictly(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     # Spark reads every field equal to `nullValue` as null, by default the quoted empty one too. A
     # value that no file can hold leaves only unquoted empty fields null.

@@ -28,6 +28,8 @@ MEASURE_TYPES = {
     "discount": DecimalType(5, 4),
     "profit": DecimalType(15, 2),
 }
+# Only the discount has a range: it is a share of the list price.
+MEASURE_RANGES = {"discount": (0, 1)}
 
 
 def _text_fields(*names: str) -> list[StructField]:
@@ -96,5 +98,5 @@ def read_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """The order feed of a data folder. Deliveries imported from CSV have a null `arrived_at`."""
+    """The order feed of a data folder."""
     return read_table(Warehouse(spark, folder), FEED_TABLE, FEED_SCHEMA)

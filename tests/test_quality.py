@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import bag
+from tests.support import actions, bag, plan_of
 from vaultwright.loads.jobs import feed_vault_initial_load
-from vaultwright.plans.retail import TABLES
+from vaultwright.loads.merge import merge_into
+from vaultwright.plans.retail import FEED_PLAN, HUB_ORDER, TABLES
 from vaultwright.quality import jobs
 from vaultwright.quality.audit import AuditError
 from vaultwright.quality.constraints import FOREIGN_KEYS
@@ -72,8 +75,40 @@ def test_a_strict_audit_fails_a_faulty_vault_and_keeps_the_reports(spark, messy_
     assert bag(target.read("audit_validity_periods")) == bag(jobs.dq_intervals(spark, messy_folder))
 
 
-def test_a_vault_loaded_from_a_messy_feed_passes_a_strict_audit(spark, messy_folder, target):
+def test_a_messy_feed_leaves_no_faults_but_its_own_values(spark, messy_folder, target):
     feed_vault_initial_load(spark, messy_folder, target.root)
-    findings = dict(jobs.dq_vault_audit(spark, target.root, strict=True).collect())
-    assert [name for name in findings if findings[name]] == ["link_uniqueness"]
+    findings = dict(jobs.dq_vault_audit(spark, target.root).collect())
+    assert set(filter(findings.get, findings)) == {"changed_relationships", "value_limits"}
     assert jobs.dq_view_losses(spark, target.root).isEmpty()
+
+
+def test_a_strict_audit_passes_a_sound_vault_and_fails_an_over_long_key(spark, messy_feed, target):
+    sound = messy_feed.where("length(concat(order_id, customer_id, product_id)) < 50")
+    short = {name: F.left(name, F.lit(20)) for name, kind in sound.dtypes if kind == "string"}
+    sound = sound.withColumns({**short, "discount": F.lit("0.1")})
+    merge_into(target, sound, FEED_PLAN)
+    findings = dict(jobs.dq_vault_audit(spark, target.root, strict=True).collect())
+    assert [name for name in findings if findings[name]] == ["changed_relationships"]
+
+    merge_into(target, sound.withColumn("order_id", F.lit("x" * 51)), FEED_PLAN.into(HUB_ORDER))
+    with pytest.raises(AuditError, match="{'value_limits': 1}"):
+        jobs.dq_vault_audit(spark, target.root, strict=True)
+
+
+def test_only_orphans_are_grouped_to_count_their_copies(spark, messy_folder, large_plans):
+    with actions(spark) as executed:
+        jobs.dq_foreign_keys(spark, messy_folder)
+    plans = "".join(map(plan_of, executed))
+    assert "SortMergeJoin LeftSemi" in plans
+    assert not re.search(r"Keys \[\d+\]: .*record_source", plans)
+
+
+def test_a_repair_loses_no_row_and_needs_no_second(spark, messy_folder, messy_vault, target):
+    jobs.vault_key_repair(spark, messy_folder, target.root)
+    for table in TABLES:
+        keys = [each.key for each in (table, *table.parents)]
+        aside = target.read(f"set_aside_{table.name}").drop("action")
+        assert set(aside.collect()) <= set(messy_vault.stored(table).collect())
+        both = target.read(table.name).union(aside)
+        assert bag(both.drop(*keys)) == bag(messy_vault.rows(table).drop(*keys))
+    assert jobs.vault_key_repair(spark, target.root).isEmpty()

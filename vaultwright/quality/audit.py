@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 from vaultwright.operators.frames import union_all
 from vaultwright.quality import constraints
-from vaultwright.session import run_together
+from vaultwright.session import materialize, run_together
 from vaultwright.sources.warehouse import Warehouse
 from vaultwright.vault import Vault
 
-# A source may rightly move an order to another customer or a position to another product. A pair
-# that is truly held twice has a wrong hash, which another audit finds.
-ADVISORY_AUDITS = ("link_uniqueness",)
+# A source may rightly move an order to another customer or a position to another product.
+ADVISORY_AUDITS = ("changed_relationships",)
 
 
 class AuditError(RuntimeError):
@@ -35,13 +34,16 @@ def audit_vault(vault: Vault, target: Warehouse, strict: bool = False) -> DataFr
         findings = F.sum(counter) if counter else F.count("*")
         return report.agg(F.lit(name).alias("audit"), findings.alias("findings"))
 
+    links = materialize(constraints.link_uniqueness(vault), "links")
     # A report has either a column that counts its findings, or one row for each.
     audits = [
         ("primary_keys", partial(constraints.primary_keys, target=target), "surplus_rows"),
         ("foreign_keys", partial(constraints.foreign_keys, target=target), "orphan_rows"),
         ("required_columns", constraints.required_columns, "null_rows"),
         ("hub_business_keys", constraints.hub_business_keys),
-        ("link_uniqueness", constraints.link_uniqueness),
+        ("repeated_pairs", lambda _: links.where("rule = 'pair_twice'")),
+        ("changed_relationships", lambda _: links.where("rule != 'pair_twice'")),
+        ("value_limits", constraints.value_limits, "beyond_limit"),
         ("one_current_version", constraints.one_current_version),
         ("validity_periods", constraints.validity_periods),
         ("stored_hashes", constraints.stored_hashes),

@@ -14,9 +14,9 @@ from vaultwright.functions.hashing import hash_key, normalized
 from vaultwright.functions.periods import is_open
 from vaultwright.history.maintenance import HISTORY, periods
 from vaultwright.operators.frames import union_all
-from vaultwright.operators.joins import lookup_join
+from vaultwright.operators.joins import rows_with_keys
 from vaultwright.operators.timeline import Timeline
-from vaultwright.plans.model import Satellite, Table
+from vaultwright.plans.model import RECORD_SOURCE, Satellite, Table
 from vaultwright.plans.retail import (
     HUB_CUSTOMER,
     HUB_ORDER,
@@ -32,6 +32,7 @@ from vaultwright.plans.retail import (
     TABLES,
 )
 from vaultwright.session import materialize
+from vaultwright.sources.staging import MEASURE_RANGES
 from vaultwright.sources.warehouse import Warehouse
 from vaultwright.vault import Vault
 
@@ -61,21 +62,26 @@ def primary_keys(vault: Vault, target: Warehouse) -> DataFrame:
 def foreign_keys(vault: Vault, target: Warehouse) -> DataFrame:
     """Count rows without a parent per foreign key, and write them to `orphan_rows` for review.
 
-    The missing keys are found from the key columns alone. Only then are whole rows fetched.
+    The missing keys are found from the key columns alone. Whole rows are fetched only for the
+    rules that have any, and only the orphans among them are grouped to count their copies.
     """
     missing = materialize(_missing_parents(vault), "missing-parents")
+    [broken_rules] = missing.select(F.zeroifnull(F.bit_or("rules"))).first()
     sizes, orphans = [], []
-    for child, parent in FOREIGN_KEYS:
+    for number, (child, parent) in enumerate(FOREIGN_KEYS):
         rule = [F.lit(child.name), F.lit(parent.key), F.lit(parent.name)]
-        lost = missing.where(F.col("table_name") == parent.name).toDF("table_name", parent.key)
         stored = vault.stored(child)
-        counted = stored.groupBy(*child.columns).count()
-        found = lookup_join(counted, lost, parent.key, "left_semi", profile=stored)
-        evidence = found.select(*rule, parent.key, F.to_json(F.struct(*child.columns)), "count")
-        orphans.append(evidence.toDF(*FOREIGN_KEY_RULE, "missing_key", "orphan_row", "copies"))
+        if broken_rules >> number & 1:
+            lost = missing.where(F.getbit("rules", F.lit(number)) == 1).toDF(parent.key, "rules")
+            found = rows_with_keys(stored, lost, parent.key)
+        else:
+            found = stored.where("false")
+        evidence = found.select(*rule, parent.key, F.to_json(F.struct(*child.columns)))
+        orphans.append(evidence.toDF(*FOREIGN_KEY_RULE, "missing_key", "orphan_row"))
         sizes.append(stored.agg(*rule, F.count("*")).toDF(*FOREIGN_KEY_RULE, "rows"))
+    counted = union_all(orphans).groupBy(*orphans[0].columns).agg(F.count("*").alias("copies"))
     return (
-        union_all([*sizes, target.replace("orphan_rows", union_all(orphans))])
+        union_all([*sizes, target.replace("orphan_rows", counted)])
         .groupBy(*FOREIGN_KEY_RULE)
         .agg(
             F.sum("rows").alias("checked"),
@@ -209,6 +215,29 @@ def stored_hashes(vault: Vault) -> DataFrame:
     return compared.where(~F.equal_null("stored_hash", "expected_hash")).distinct()
 
 
+def value_limits(vault: Vault) -> DataFrame:
+    """Count the stored values that are longer than their column allows, or outside its range."""
+
+    def report(table: Table) -> Column:
+        is_beyond = {
+            each.name: F.length(each.name) > each.max_length
+            for each in (*table.attributes, RECORD_SOURCE)
+            if each.max_length
+        }
+        for name in MEASURE_RANGES.keys() & table.attribute_names:
+            is_beyond[name] = ~F.col(name).between(*MEASURE_RANGES[name])
+        return stack(
+            {
+                "table_name": F.lit(table.name),
+                "column_name": F.lit(name),
+                "beyond_limit": F.count_if(condition),
+            }
+            for name, condition in is_beyond.items()
+        )
+
+    return union_all(vault.stored(table).agg(report(table)) for table in TABLES)
+
+
 def view_losses(vault: Vault) -> DataFrame:
     """Positions that the order-details view shows never or several times, with their partners."""
     link = LINK_ORDER_PRODUCT
@@ -232,18 +261,20 @@ def view_losses(vault: Vault) -> DataFrame:
 
 
 def _missing_parents(vault: Vault) -> DataFrame:
-    """The `table_name` and `hash_key` of each parent row that is referred to but absent."""
+    """The `hash_key` of each absent parent row, with one bit for each of the `rules` it breaks."""
     parents = vault.stacked(dict.fromkeys(parent for _, parent in FOREIGN_KEYS))
     mentions = [
-        vault.stored(child).select(F.lit(parent.name), parent.key).toDF(*parents.columns)
-        for child, parent in FOREIGN_KEYS
+        vault.stored(child)
+        .select(F.lit(parent.name), parent.key, F.lit(1 << number))
+        .toDF(*parents.columns, "rule")
+        for number, (child, parent) in enumerate(FOREIGN_KEYS)
     ]
     return (
         union_all([*mentions, parents.withColumn("is_parent", F.lit(True))])
         .groupBy(*parents.columns)
-        .agg(F.count("is_parent").alias("parent_rows"))
+        .agg(F.count("is_parent").alias("parent_rows"), F.bit_or("rule").alias("rules"))
         .where("parent_rows = 0")
-        .select(*parents.columns)
+        .select("hash_key", "rules")
     )
 
 

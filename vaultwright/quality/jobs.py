@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vaultwright.quality import audit, conflicts, constraints, values
+from vaultwright.quality.key_repair import repair_keys
 from vaultwright.sources.staging import EXTRACT_TABLE, FEED_TABLE, read_extract, read_feed
 from vaultwright.sources.warehouse import Warehouse
 from vaultwright.vault import Vault
@@ -114,5 +115,14 @@ def dq_vault_audit(
     return audit.audit_vault(Vault.from_folder(spark, folder), Warehouse.at(spark, target), strict)
 
 
+def vault_key_repair(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
+    """Write the vault with sound keys: hashes corrected, duplicates folded, orphans set aside.
+
+    A target that holds a vault is repaired itself; the data folder is only its starting point.
+    """
+    warehouse = Warehouse.at(spark, target)
+    return repair_keys(Vault.from_folder(spark, folder).continued_in(warehouse), warehouse)
+
+
 def _staging_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {EXTRACT_TABLE: read_extract(spark, folder), FEED_TABLE: read_feed(spark, folder)}

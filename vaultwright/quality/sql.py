@@ -294,6 +294,19 @@ DQ_VIEW_LOSSES = f"""
     WHERE view_rows != 1
 """
 
+_OWN_COLUMNS = {**{f"hub_{name}": [f"{name}_id"] for name in ENTITIES}, **ATTRIBUTES}
+_VALUES_BEYOND_LIMITS = union(
+    [
+        "SELECT 1 FROM sat_order_product WHERE discount NOT BETWEEN 0 AND 1",
+        *(
+            f"SELECT 1 FROM {table} WHERE length({column}) > {limit}"
+            for table in KEYS
+            for column, limit in _FEED_LIMITS.items()
+            if column in (*_OWN_COLUMNS.get(table, ()), "record_source")
+        ),
+    ]
+)
+
 DQ_VAULT_AUDIT = union(
     f"""
     SELECT '{audit}' AS audit, CAST(coalesce(sum({findings}), 0) AS BIGINT) AS findings
@@ -304,9 +317,64 @@ DQ_VAULT_AUDIT = union(
         ("foreign_keys", "orphan_rows", DQ_FOREIGN_KEYS),
         ("required_columns", "null_rows", DQ_NOT_NULL),
         ("hub_business_keys", "1", DQ_HUB_BUSINESS_KEYS),
-        ("link_uniqueness", "1", DQ_LINK_UNIQUENESS),
+        ("repeated_pairs", "if(rule = 'pair_twice', 1, 0)", DQ_LINK_UNIQUENESS),
+        ("changed_relationships", "if(rule = 'pair_twice', 0, 1)", DQ_LINK_UNIQUENESS),
+        ("value_limits", "1", _VALUES_BEYOND_LIMITS),
         ("one_current_version", "1", DQ_ONE_CURRENT),
         ("validity_periods", "1", DQ_INTERVALS),
         ("stored_hashes", "1", DQ_HASH_RECOMPUTE),
     ]
 )
+
+# Each table's distinct rows as `old_key`, `load_date` and `new_key`, which is null for an orphan.
+_NEW_KEYS = {
+    **{
+        f"hub_{name}": f"""
+            SELECT hub_{name}_id, load_date,
+                if({name}_id IS NULL, hub_{name}_id, {hashed(f"{name}_id")})
+            FROM {once(f"hub_{name}")}
+        """
+        for name in ENTITIES
+    },
+    "link_order_customer": f"""
+        SELECT link_order_customer_id, l.load_date,
+            if(o.new_key || c.new_key IS NULL, NULL, {hashed("o.new_key", "c.new_key")})
+        FROM {once("link_order_customer")} l
+        LEFT JOIN new_hub_order o ON o.old_key = hub_order_id
+        LEFT JOIN new_hub_customer c ON c.old_key = hub_customer_id
+    """,
+    "link_order_product": f"""
+        SELECT link_order_product_id, l.load_date, CASE
+            WHEN o.new_key || p.new_key IS NULL THEN NULL
+            WHEN row_id IS NULL THEN link_order_product_id
+            ELSE {hashed("o.new_key", "p.new_key", "row_id")} END
+        FROM {once("link_order_product")} l
+        LEFT JOIN new_hub_order o ON o.old_key = hub_order_id
+        LEFT JOIN new_hub_product p ON p.old_key = hub_product_id
+    """,
+    **{
+        table: f"""
+            SELECT {key}, s.load_date, new_key
+            FROM {once(table)} s LEFT JOIN new_{key.removesuffix("_id")} ON old_key = {key}
+        """
+        for table, key in SATELLITE_KEYS.items()
+    },
+}
+_NEW_KEY_TABLES = ", ".join(
+    f"new_{table} (old_key, load_date, new_key) AS ({rows})" for table, rows in _NEW_KEYS.items()
+)
+_KEY_ACTIONS = union(
+    f"""
+    SELECT '{table}' AS table_name, old_key, load_date, CASE
+        WHEN new_key IS NULL THEN 'quarantine'
+        WHEN row_number() OVER (
+            PARTITION BY new_key{", load_date" if table in SATELLITE_KEYS else ""}
+            ORDER BY load_date, old_key
+        ) > 1 THEN 'fold'
+        WHEN new_key != old_key THEN 'rekey' END AS action, new_key
+    FROM new_{table}
+    """
+    for table in KEYS
+)
+
+VAULT_KEY_REPAIR = f"WITH {_NEW_KEY_TABLES} SELECT * FROM ({_KEY_ACTIONS}) WHERE action IS NOT NULL"

@@ -13,10 +13,11 @@ from vaultwright.functions.numbers import is_well_formed
 from vaultwright.loads.extract import BUSINESS_KEYS, business_keys
 from vaultwright.operators.frames import union_all
 from vaultwright.plans.model import RECORD_SOURCE
-from vaultwright.plans.retail import TABLES
+from vaultwright.plans.retail import HUBS, TABLES
 from vaultwright.sources.staging import (
     EXTRACT_TABLE,
     FEED_TABLE,
+    MEASURE_RANGES,
     MEASURE_TYPES,
     lacks_an_id,
     measure,
@@ -40,10 +41,15 @@ def validate_feed(feed: DataFrame, target: Warehouse, domains: Domains = DOMAINS
     """Split the distinct feed rows into clean ones and a quarantine, and return the latter.
 
     The clean rows become the target's order feed, so loads can take the target as their data
-    folder. Quarantined rows are unchanged but for a list of their `faults`. Case and outer spaces
-    are forgiven in coded values, as they are in hash keys.
+    folder. Quarantined rows are unchanged but for a list of their `faults`.
     """
-    faults = {
+    clean, faulty = split_by_faults(feed, value_faults(domains))
+    return target.replace_together({FEED_TABLE: clean, QUARANTINE: faulty})[QUARANTINE]
+
+
+def value_faults(domains: Domains = DOMAINS) -> dict[str, Column]:
+    """What can be wrong with a feed row. Coded values are forgiven their case and outer spaces."""
+    return {
         "bad_measure": any_of(map(_is_unreadable, MEASURE_TYPES)),
         "discount_range": _is_out_of_range("discount"),
         "missing_key": lacks_an_id(),
@@ -52,10 +58,18 @@ def validate_feed(feed: DataFrame, target: Warehouse, domains: Domains = DOMAINS
             for name, values in domains.items()
         ),
     }
+
+
+def has_long_key() -> Column:
+    """Whether an id of a feed row is longer than its hub allows."""
+    return any_of(F.length(hub.business_key.name) > hub.business_key.max_length for hub in HUBS)
+
+
+def split_by_faults(feed: DataFrame, faults: Mapping[str, Column]) -> tuple[DataFrame, DataFrame]:
+    """The distinct rows that are clean, and the others with their sorted `faults`."""
     rows, is_faulty = feed.distinct(), F.coalesce(any_of(faults.values()), F.lit(False))
-    clean, faulty = rows.where(~is_faulty), rows.where(is_faulty)
-    split = {FEED_TABLE: clean, QUARANTINE: faulty.withColumn("faults", names_where(faults))}
-    return target.replace_together(split)[QUARANTINE]
+    listed = names_where(dict(sorted(faults.items())))
+    return rows.where(~is_faulty), rows.where(is_faulty).withColumn("faults", listed)
 
 
 def domain_violations(tables: Mapping[str, DataFrame], domains: Domains = DOMAINS) -> DataFrame:
@@ -126,8 +140,7 @@ def _is_unreadable(name: str) -> Column:
 
 
 def _is_out_of_range(name: str) -> Column:
-    """Only the discount has a range: it is a share of the list price."""
-    return ~measure(name).between(0, 1) if name == "discount" else F.lit(False)
+    return ~measure(name).between(*MEASURE_RANGES[name]) if name in MEASURE_RANGES else F.lit(False)
 
 
 def _spelled_as_in(domain: Sequence[str], column: str) -> Column:

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
 from tests.support import bag
-from vaultwright.loads.jobs import feed_vault_initial_load
-from vaultwright.sources.csv_import import EXTRACT_HEADER
+from vaultwright.loads.jobs import feed_csv_to_category_sales, feed_vault_initial_load
+from vaultwright.sources.csv_import import EXTRACT_HEADER, ORDER_FILE_HEADER
 from vaultwright.sources.jobs import import_deliveries, import_extract
 from vaultwright.sources.staging import ORDER_FILE_SCHEMA, read_extract
 
@@ -109,3 +111,48 @@ def test_imported_deliveries_can_be_loaded(spark, tmp_path, target):
     import_deliveries(spark, str(tmp_path / "inbox"), target.root)
     counts = dict(feed_vault_initial_load(spark, target.root).drop("open_rows").collect())
     assert (counts["hub_order"], counts["sat_order_product"]) == (1, 2)
+
+
+def test_both_headers_are_read_and_a_delivery_arrives_with_its_last_file(spark, tmp_path):
+    deliver(tmp_path, "shop", "2024-01-08", 1)
+    for row_id in (2, 3):
+        path = tmp_path / f"record_source=edi/load_date=2024-01-08/{row_id}.csv"
+        write(path, ",".join(ORDER_FILE_HEADER), ORDER_RECORD.format(row_id))
+        os.utime(path, (0, 86_400 * row_id))
+    staged = import_deliveries(spark, str(tmp_path))
+    arrivals = dict(staged.select("row_id", "arrived_at").collect())
+    assert arrivals[2] == arrivals[3] == datetime(1970, 1, 4) < arrivals[1]
+
+
+def test_a_delivery_under_a_wrong_header_fails(spark, tmp_path):
+    header = ",".join(ORDER_FILE_HEADER).replace("Sales,Quantity", "Quantity,Sales")
+    write(tmp_path / "record_source=edi/load_date=2024-01-08/a.csv", header, ORDER_RECORD.format(1))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        import_deliveries(spark, str(tmp_path))
+
+
+def test_two_deliveries_one_of_them_late_reach_the_report(spark, tmp_path, target):
+    def report_after(stamp: str, arrival: str, *positions: tuple) -> list[tuple]:
+        template = "{},SO-1,,,Same Day,CU-1,Ada,Consumer,US,Ash,Ohio,1,East,{},{},{},Name,{},2,0,1"
+        folder = tmp_path / f"inbox/record_source=shop/load_date={stamp}/arrived_at={arrival}"
+        records = [template.format(*position) for position in positions]
+        write(folder / "orders.csv", ",".join(ORDER_FILE_HEADER), *records)
+        report = feed_csv_to_category_sales(spark, str(tmp_path / "inbox"), target.root)
+        return list(map(tuple, report.collect()))
+
+    punctual = [(1, "PR-1", " furniture", "Chairs", "10.005"), (2, "PR-1", "Toys", "Kites", "99")]
+    assert report_after("2024-02-05", "2024-02-05", *punctual) == [
+        ("FURNITURE", "CHAIRS", Decimal("10.01"), 1, 2)
+    ]
+    late = [
+        (1, "PR-1", "Furniture", "Tables", "500"),
+        (3, "PR-1", "Furniture", "Tables", "5"),
+        (4, "PR-2", "Technology", "", "7"),
+        (5, "P" * 101, "Technology", "", "7"),
+    ]
+    totals = [("FURNITURE", "CHAIRS", Decimal("15.01"), 2, 4), ("TECHNOLOGY", "<NULL>", 7, 1, 2)]
+    assert report_after("2024-01-08", "2024-03-01", *late) == totals
+    quarantine = target.read("faulty_order_feed").select("row_id", "faults")
+    assert bag(quarantine) == bag([(2, "unknown_value"), (5, "long_key")])
+    history = target.read("sat_product").where("sub_category = 'Tables'").first()
+    assert history[1:3] == (datetime(2024, 1, 8), datetime(2024, 2, 5))

@@ -4,12 +4,24 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import NO_BROADCAST, as_if_large, assert_matches_sql, bag, plan_of, settings
+from tests import messy_tables
+from tests.support import (
+    NO_BROADCAST,
+    as_if_large,
+    assert_matches_sql,
+    bag,
+    file_contents,
+    largest_share,
+    plan_of,
+)
 from vaultwright.loads import deploy
-from vaultwright.loads.jobs import vault_deploy
+from vaultwright.loads.deployed import merge_into_schema
+from vaultwright.loads.jobs import deployed_vault_load, feed_vault_merge, vault_deploy
 from vaultwright.loads.sql import VAULT_DEPLOY
-from vaultwright.plans.retail import TABLES
+from vaultwright.plans.retail import FEED_PLAN, TABLES
 from vaultwright.reports import sql
+from vaultwright.session import settings
+from vaultwright.sources.warehouse import Warehouse
 
 VIEWS = {
     "v_current_customers": sql.CURRENT_CUSTOMERS,
@@ -61,3 +73,38 @@ def test_deploying_again_replaces_the_rows(spark, messy_folder, empty_folder, lo
 def test_a_schema_name_must_be_plain(spark, messy_folder):
     with pytest.raises(ValueError, match="schema name"):
         vault_deploy(spark, messy_folder, schema="two words")
+
+
+def test_a_customer_with_a_third_of_the_orders_fills_no_task(spark, tmp_path):
+    stamps = {"load_date": messy_tables.STAMPS[0], "hash_diff": ""}
+    orders = [{"hub_order_id": f"o{n}", **stamps} for n in range(9_000)]
+    customers = [{"hub_customer_id": f"c{n}", **stamps} for n in range(9_000)]
+    links = [
+        {"link_order_customer_id": f"l{n}", **order, **customers[n if n % 3 else 0]}
+        for n, order in enumerate(orders)
+    ]
+    tables = {"link_order_customer": links, "hub_order": orders, "sat_order": orders}
+    tables |= {"hub_customer": customers, "sat_customer": customers}
+    with settings(spark, NO_BROADCAST):
+        vault_deploy(spark, messy_tables.write_folder(tmp_path, tables), schema="skewed")
+        view = spark.table("skewed.v_current_orders")
+        assert view.count() == 9_000 and largest_share(view) < 0.2
+
+
+def test_loads_add_up_in_the_deployed_tables(spark, messy_folder, messy_feed, target, tmp_path):
+    folder = str(tmp_path / "deployed")
+    vault_deploy(spark, messy_folder, folder, "loaded")
+    deployed_files = file_contents(folder)
+    earlier = messy_feed.where("year(load_date) < 2024")
+    merge_into_schema("loaded", earlier, FEED_PLAN, Warehouse(spark, folder))
+
+    feed_vault_merge(spark, messy_folder, target.root, verify=False)
+    for _ in range(2):
+        deployed_vault_load(spark, messy_folder, schema="loaded")
+        for table in TABLES:
+            assert bag(spark.table(f"loaded.{table.name}")) == bag(target.read(table.name))
+    for log in (FEED_PLAN.quarantine_table, FEED_PLAN.unreadable_table):
+        assert bag(Warehouse(spark, folder).read(log)) == bag(target.read(log))
+    assert deployed_files.items() <= file_contents(folder).items()
+    deployed_again = vault_deploy(spark, messy_folder, folder, "loaded")
+    assert_matches_sql(deployed_again, VAULT_DEPLOY, messy_folder)

@@ -17,9 +17,11 @@ WITHOUT_SQL = {
     "approx_category_orders",
     "approx_sales_quantiles",
     "declared_model_load",
+    "feed_csv_to_category_sales",
     "import_deliveries",
     "import_extract",
 }
+ARGUMENTS = {"feed_run_load": {"run": "first"}}
 
 every_job = pytest.mark.parametrize("name", [name for name in JOBS if name not in WITHOUT_SQL])
 
@@ -33,7 +35,8 @@ def compare_selected_jobs(request, spark, folder: str) -> dict[str, Future]:
     """Compare all jobs whose tests use the calling fixture, several at a time to fill the cores."""
 
     def compare(name: str) -> None:
-        assert_matches_sql(JOBS[name](spark, folder), statement(name), folder)
+        result = JOBS[name](spark, folder, **ARGUMENTS.get(name, {}))
+        assert_matches_sql(result, statement(name), folder)
 
     selected = [test for test in request.session.items if request.fixturename in test.fixturenames]
     names = [test.callspec.params["name"] for test in selected]

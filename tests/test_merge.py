@@ -3,22 +3,36 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 import pytest
 
 from tests import messy_tables
-from tests.support import assert_matches_sql, bag, file_contents, frame, md5_key
+from tests.support import actions, assert_matches_sql, bag, file_contents, frame, md5_key, reading
 from vaultwright.loads import sql
 from vaultwright.loads.backfill import backfill
 from vaultwright.loads.extensions import integrate_sources
-from vaultwright.loads.jobs import feed_vault_merge, hub_merge
-from vaultwright.loads.merge import LoadCheckError, merge_into, require_nothing_to_merge
+from vaultwright.loads.jobs import (
+    feed_run_load,
+    feed_vault_initial_load,
+    feed_vault_merge,
+    hub_merge,
+    sat_order_customer_periods_load,
+)
+from vaultwright.loads.merge import (
+    LoadCheckError,
+    append_delta,
+    merge_into,
+    require_nothing_to_merge,
+)
+from vaultwright.loads.stage import Stage
 from vaultwright.plans.retail import (
     FEED_PLAN,
     HUB_CUSTOMER,
     HUB_ORDER,
     HUBS,
     LINKS,
+    SAT_CUSTOMER,
     SAT_ORDER,
     SAT_PRODUCT,
     SATELLITES,
@@ -88,7 +102,7 @@ def test_successive_deliveries_merge_to_the_same_vault(merged, messy_feed, messy
 @pytest.mark.parametrize("table", [HUB_ORDER, SAT_ORDER], ids=lambda table: table.name)
 def test_the_rehearsal_notices_rows_that_are_not_merged(messy_vault, messy_feed, table):
     with pytest.raises(LoadCheckError, match=table.name):
-        require_nothing_to_merge(messy_vault, messy_feed, FEED_PLAN.into(table))
+        require_nothing_to_merge(messy_vault, Stage(messy_feed, FEED_PLAN.into(table)))
 
 
 def test_a_backfill_leaves_the_versions_of_a_single_merge(spark, sample_folder, target):
@@ -96,8 +110,50 @@ def test_a_backfill_leaves_the_versions_of_a_single_merge(spark, sample_folder,
     rewritten = backfill(feed, stored, target, SAT_PRODUCT)
     whole = target.read(SAT_PRODUCT.name)
     assert 0 < rewritten.count() < whole.count()
-    expected = f"SELECT * EXCLUDE (load_end_date) FROM ({merged_satellite(SAT_PRODUCT)})"
-    assert_matches_sql(whole.drop("load_end_date"), expected, sample_folder)
+    late = f"(SELECT * EXCLUDE (origin) FROM ({sql.SAT_PRODUCT_BACKFILL}))"
+    others = f"FROM ({merged_satellite(SAT_PRODUCT)}) ANTI JOIN {late} USING (hub_product_id)"
+    assert_matches_sql(whole, f"{late} UNION ALL {others}", sample_folder)
+
+
+@pytest.fixture(scope="module")
+def deliveries(spark, sample_folder) -> list:
+    feed = read_feed(spark, sample_folder)
+    return [feed.where(f"arrived_at {side} '2024-07-01'") for side in ("<", ">=")]
+
+
+def test_a_second_backfill_keeps_every_earlier_version(spark, sample_folder, deliveries, target):
+    def versions_after(feed):
+        backfill(feed, Vault.from_folder(spark, sample_folder), target, SAT_PRODUCT)
+        return bag(target.read(SAT_PRODUCT.name).drop("load_end_date"))
+
+    first, second, repeated = map(versions_after, [*deliveries, deliveries[1]])
+    assert first < second == repeated
+
+
+def test_deltas_add_up_and_a_repeated_one_is_empty(spark, sample_folder, deliveries, target):
+    def delta_of(feed):
+        stage = Stage(feed, FEED_PLAN.into(SAT_CUSTOMER))
+        stored = Vault.from_folder(spark, sample_folder)
+        return bag(append_delta(target, stage, SAT_CUSTOMER, stored))
+
+    first, second, repeated = map(delta_of, [*deliveries, deliveries[1]])
+    assert first and second and not repeated
+    assert bag(target.read("sat_customer_delta")) == first + second
+
+
+@pytest.mark.parametrize(
+    "job", [feed_vault_initial_load, feed_vault_merge, partial(feed_run_load, run="first")]
+)
+def test_a_whole_load_reads_the_feed_once(spark, messy_folder, large_plans, job):
+    with actions(spark) as executed:
+        job(spark, messy_folder).collect()
+    assert len(reading(executed, "order_feed.parquet")) == 1
+
+
+def test_periods_quarantine_the_rows_that_name_no_link(spark, messy_folder, messy_feed, target):
+    sat_order_customer_periods_load(spark, messy_folder, target.root)
+    unkeyed = messy_feed.where("order_id IS NULL OR customer_id IS NULL")
+    assert bag(target.read("quarantine_order_feed").drop("faulty_columns")) == bag(unkeyed)
 
 
 def test_the_source_that_arrives_first_wins_the_hub_row(spark, target):

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 
-from tests.support import bag, crash_before_writing, file_contents
+from tests.support import actions, bag, crash_before_writing, file_contents, frame, plan_of, reading
+from vaultwright.loads.feed import load_run
 from vaultwright.loads.merge import merge_into
 from vaultwright.loads.runs import RunLoader
 from vaultwright.plans.retail import FEED_PLAN, HUB_CUSTOMER, SAT_CUSTOMER, SAT_ORDER_PRODUCT
@@ -84,3 +87,34 @@ def test_tables_added_to_the_plan_get_the_earlier_runs_too(messy_feed, target, s
     RunLoader(target, PLAN).load("second", messy_feed.where("row_id >= 70"))
     vault_tables = slice(len(PLAN.tables))
     assert content(target)[vault_tables] == single_load[vault_tables]
+
+
+def test_a_run_name_cannot_be_used_for_other_rows(messy_feed, target):
+    counts = bag(load_run(messy_feed.where("row_id < 70"), target, "monday"))
+    assert bag(load_run(messy_feed.where("row_id < 70"), target, "monday")) == counts
+    with pytest.raises(ValueError, match="give these a new name"):
+        load_run(messy_feed.where("row_id >= 70"), target, "monday")
+
+
+def test_a_run_touches_only_what_it_changes(spark, target):
+    columns = "row_id long, customer_id string, load_date timestamp_ntz, customer_name string"
+    loader = RunLoader(target, FEED_PLAN.into(SAT_CUSTOMER))
+
+    def load(run: str, *sent: tuple[str, int]) -> set[str]:
+        rows = [(1, key, datetime(2024, month, 1), f"{key}{month}") for key, month in sent]
+        feed = frame(spark, columns, rows)
+        loader.load(run, feed.selectExpr("*", "'x' AS segment", "'shop' AS record_source"))
+        last_write = target.read_unresolved(SAT_CUSTOMER.name).where(f"_write = {len(loaded) + 1}")
+        loaded.append(run)
+        return {row.customer_name for row in last_write.toLocalIterator()}
+
+    loaded = []
+    load("history", *((key, month) for key in "abc" for month in (1, 3, 5, 7)))
+    with actions(spark) as executed:
+        assert load("punctual", ("a", 8)) == {"a7", "a8"}
+    assert reading(executed, "is_open=true") and not reading(executed, "is_open=false")
+    for rows in reading(executed, "staged_order_feed/000001"):
+        assert "GreaterThanOrEqual(_load_day,2024-08-01)" in plan_of(rows)
+
+    assert load("late", ("a", 9), ("b", 4)) == {"a8", "a9", "b3", "b4", "b5", "b7"}
+    assert target.read(SAT_CUSTOMER.name).count() == 15

@@ -43,6 +43,8 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in inspect.signature(job).parameters.values():
             if parameter.default is not parameter.empty:
                 _add_option(command, parameter.name, parameter.default)
+            elif parameter.kind is parameter.KEYWORD_ONLY:
+                command.add_argument(f"--{parameter.name}", required=True)
         command.add_argument("--output", help="write the result to this new folder, as Parquet")
         command.add_argument("--show", type=int, default=20, help="rows to print otherwise")
     return parser

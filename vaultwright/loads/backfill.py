@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultwright.loads.merge import merge_table
+from vaultwright.loads.stage import Stage
 from vaultwright.loads.tables import candidates
 from vaultwright.operators.joins import history_join
 from vaultwright.operators.sizing import spread
@@ -14,7 +15,7 @@ from vaultwright.plans.model import Satellite
 from vaultwright.plans.retail import FEED_PLAN
 from vaultwright.session import materialize, run_together
 from vaultwright.sources.staging import is_late
-from vaultwright.sources.warehouse import Warehouse
+from vaultwright.sources.warehouse import PLAIN_WRITES, Warehouse
 from vaultwright.vault import Vault
 
 
@@ -25,19 +26,24 @@ def backfill(feed: DataFrame, stored: Vault, target: Warehouse, satellite: Satel
     therefore rebuilt from the stored versions and all the key's feed rows, as a single merge would
     have left it, and end-dated without gaps. No other key is written a second time.
 
+    The stored versions are those of the target, once an earlier load has written any there.
+
     Returns:
         The rewritten histories, with an `origin` of 'stored' or 'feed'.
     """
-    key, punctual = satellite.key, spread(feed.where(~is_late()))
+    target.claim(satellite.name, PLAIN_WRITES)
+    stored = stored.continued_in(target)
+    key, starting_point = satellite.key, stored.rows(satellite)
+    punctual = Stage(feed.where(~is_late()), FEED_PLAN.into(satellite))
     _, observed = run_together(
         target.spark,
         [
-            lambda: merge_table(target, punctual, FEED_PLAN, satellite, stored),
+            lambda: merge_table(target, punctual, satellite, stored),
             lambda: materialize(_observations_of_late_keys(feed, satellite), "late-keys"),
         ],
     )
     late_keys = observed.select(key).distinct()
-    before = stored.join(satellite, stored.rows(satellite), late_keys, key, "left_semi")
+    before = stored.join(satellite, starting_point, late_keys, key, "left_semi")
     histories = merge_versions(before, observed, key, mend_end_dates=True)
     written = target.upsert(satellite.name, histories, tag="action")
     origin = F.when(F.col("action") == "insert", "feed").otherwise("stored")

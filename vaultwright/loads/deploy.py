@@ -7,10 +7,11 @@ import re
 import uuid
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultwright.functions.hashing import create_hash_functions
+from vaultwright.loads.sql_views import create_views
 from vaultwright.operators.sizing import shuffle_partitions, stored_bytes
 from vaultwright.operators.skew import find_hot_keys, may_have_long_histories
 from vaultwright.plans.model import Satellite, Table
@@ -22,49 +23,6 @@ BYTES_PER_BUCKET = 256 * 1024 * 1024
 BYTES_WORTH_A_BUCKET = 1024 * 1024
 MAX_BUCKETS = 2**16
 
-# The views of `reports.views`, for tables that hold no copies.
-VIEWS = {
-    "v_current_customers": """
-        SELECT hub_customer_id, customer_id, customer_name, segment,
-               country, region, state, city, postal_code,
-               hub.load_date AS hub_load_date, version.load_date AS sat_load_date
-        FROM (SELECT * FROM {schema}.sat_customer WHERE load_end_date IS NULL) AS version
-        JOIN {schema}.hub_customer AS hub USING (hub_customer_id)
-        LEFT JOIN (SELECT * FROM {schema}.sat_customer_location WHERE load_end_date IS NULL)
-            USING (hub_customer_id)
-    """,
-    "v_current_products": """
-        SELECT hub_product_id, product_id, product_name, category, sub_category,
-               hub.load_date AS hub_load_date, version.load_date AS sat_load_date
-        FROM (SELECT * FROM {schema}.sat_product WHERE load_end_date IS NULL) AS version
-        JOIN {schema}.hub_product AS hub USING (hub_product_id)
-    """,
-    "v_current_orders": """
-        SELECT hub_order_id, order_id, ship_mode, customer_id, customer_name, segment,
-               hub.load_date AS hub_load_date, version.load_date AS sat_load_date
-        FROM (SELECT * FROM {schema}.sat_order WHERE load_end_date IS NULL) AS version
-        JOIN {schema}.hub_order AS hub USING (hub_order_id)
-        JOIN {schema}.link_order_customer USING (hub_order_id)
-        JOIN (
-            SELECT hub_customer_id, customer_id, customer_name, segment
-            FROM {schema}.sat_customer JOIN {schema}.hub_customer USING (hub_customer_id)
-            WHERE load_end_date IS NULL
-        ) USING (hub_customer_id)
-    """,
-    "v_order_details": """
-        SELECT order_id, ship_mode, product_id, product_name, category, sub_category,
-               quantity, sales, discount, profit, row_id
-        FROM (SELECT * FROM {schema}.sat_order_product WHERE load_end_date IS NULL)
-        JOIN {schema}.link_order_product USING (link_order_product_id)
-        JOIN (
-            SELECT hub_order_id, order_id, ship_mode
-            FROM {schema}.sat_order JOIN {schema}.hub_order USING (hub_order_id)
-            WHERE load_end_date IS NULL
-        ) USING (hub_order_id)
-        JOIN {schema}.v_current_products USING (hub_product_id)
-    """,
-}
-
 
 def deploy(stored: Vault, schema: str, folder: str) -> Vault:
     """Create the schema, tables, views and hash functions, move a vault in and return it.
@@ -80,45 +38,61 @@ def deploy(stored: Vault, schema: str, folder: str) -> Vault:
     buckets = _bucket_count(spark, max(stored_bytes(stored.stored(table)) for table in TABLES))
 
     def fill(table: Table) -> str:
-        declared_buckets = _create_table(spark, table, schema, folder, buckets)
-        return _write_buckets(stored, table, schema, folder, declared_buckets)
+        _create_table(spark, table, schema, folder, buckets)
+        return _write_buckets(stored, table, schema, folder)
 
     locations = run_together(spark, [partial(fill, table) for table in TABLES])
     for table, location in zip(TABLES, locations):
-        spark.sql(f"ALTER TABLE {schema}.{table.name} SET LOCATION :rows", {"rows": location})
+        name = storage_table(spark, schema, table)
+        spark.sql(f"ALTER TABLE {name} SET LOCATION :rows", {"rows": location})
 
     create_hash_functions(spark, schema)
-    for view, query in VIEWS.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {schema}.{view} AS {query.format(schema=schema)}")
+    create_views(spark, schema)
     return Vault.from_catalog(spark, schema)
 
 
-def _create_table(spark: SparkSession, table: Table, schema: str, folder: str, buckets: int) -> int:
-    """Create a table if it is absent, and tell how many buckets it was created with."""
+def storage_table(spark: SparkSession, schema: str, table: Table) -> str:
+    """The catalog table with a vault table's files. `loads.deployed` puts a view before it."""
+    revised = f"{schema}.{table.name}_revisions"
+    return revised if spark.catalog.tableExists(revised) else f"{schema}.{table.name}"
+
+
+def declared_buckets(spark: SparkSession, schema: str, table: Table) -> int:
+    """The number of buckets that a table was created with."""
+    name = storage_table(spark, schema, table)
+    return int(spark.sql(f"SHOW TBLPROPERTIES {name} (buckets)").first()["value"])
+
+
+def dealt_to_buckets(rows: DataFrame, table: Table, buckets: int, profile: DataFrame) -> DataFrame:
+    """Give each bucket to one task. A hot key's versions go to several, which each add a file."""
+    task = F.hash(table.key).cast("bigint")
+    if isinstance(table, Satellite) and may_have_long_histories(profile):
+        hot = find_hot_keys(profile, [table.key])
+        task = task + hot.salt("load_date") if hot else task
+    return rows.repartitionById(buckets, F.pmod(task, F.lit(buckets)).cast("int"))
+
+
+def _create_table(
+    spark: SparkSession, table: Table, schema: str, folder: str, buckets: int
+) -> None:
     columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in table.schema)
     spark.sql(
         f"""
-        CREATE TABLE IF NOT EXISTS {schema}.{table.name} ({columns}) USING parquet
+        CREATE TABLE IF NOT EXISTS {storage_table(spark, schema, table)} ({columns}) USING parquet
         CLUSTERED BY ({table.key}) SORTED BY ({table.key}) INTO {buckets} BUCKETS
         COMMENT :description LOCATION :location TBLPROPERTIES (buckets = {buckets})
         """,
         {"description": table.description, "location": f"{folder}/{table.name}/empty"},
     )
-    return int(spark.sql(f"SHOW TBLPROPERTIES {schema}.{table.name} (buckets)").first()["value"])
 
 
-def _write_buckets(stored: Vault, table: Table, schema: str, folder: str, buckets: int) -> str:
-    """Write a table's rows to a new folder, one task per bucket, and return that folder.
+def _write_buckets(stored: Vault, table: Table, schema: str, folder: str) -> str:
+    """Write a table's rows to a new folder, and return that folder.
 
-    The versions of a hot key are dealt out to several tasks, which each add a file to its bucket.
     Spark only writes buckets through the catalog, hence the short-lived external table.
     """
-    task = F.hash(table.key).cast("bigint")
-    if isinstance(table, Satellite) and may_have_long_histories(stored.stored(table)):
-        hot = find_hot_keys(stored.stored(table), [table.key])
-        task = task + hot.salt("load_date") if hot else task
-    rows = stored.rows(table).repartitionById(buckets, F.pmod(task, F.lit(buckets)).cast("int"))
-
+    buckets = declared_buckets(stored.spark, schema, table)
+    rows = dealt_to_buckets(stored.rows(table), table, buckets, stored.stored(table))
     suffix = uuid.uuid4().hex
     twin, location = f"{schema}.{table.name}_{suffix}", f"{folder}/{table.name}/rows-{suffix}"
     writer = rows.write.bucketBy(buckets, table.key).sortBy(table.key)

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from vaultwright.functions.hashing import hash_key, normalized
+from vaultwright.loads.rejects import rejects
 from vaultwright.loads.tables import candidates
 from vaultwright.operators.components import group_by_shared_traits
 from vaultwright.operators.frames import first_per_key, union_all
 from vaultwright.operators.joins import lookup_join
+from vaultwright.operators.sizing import spread
 from vaultwright.operators.versions import build_versions
 from vaultwright.plans.model import Attribute, Hub, Link, Satellite
 from vaultwright.plans.retail import (
@@ -46,6 +48,7 @@ def customer_product_links(vault: Vault) -> DataFrame:
         first_known(LINK_ORDER_CUSTOMER, HUB_CUSTOMER, "customer_known"),
         HUB_ORDER.key,
         profile=vault.stored(LINK_ORDER_PRODUCT),
+        lookup_profile=vault.stored(LINK_ORDER_CUSTOMER),
     )
     pair = (HUB_CUSTOMER.key, HUB_PRODUCT.key)
     return (
@@ -57,21 +60,26 @@ def customer_product_links(vault: Vault) -> DataFrame:
     )
 
 
-def order_customer_periods(feed: DataFrame) -> DataFrame:
-    """When each order-customer link was in effect.
+def load_order_customer_periods(feed: DataFrame, target: Warehouse) -> DataFrame:
+    """Write when each order-customer link was in effect, by the whole feed.
 
     Links are never closed, so an order that changed hands keeps both. Here a link's period ends
     when the order is next delivered with another customer, and a new one starts if it comes back.
+    A row without an order or a customer ends no period and is quarantined.
     """
     link = LINK_ORDER_CUSTOMER
+    for side_table in rejects(feed, FEED_PLAN.into(link)).items():
+        target.append_unseen(*side_table)
     buyer = Satellite("sat_order_buyer", HUB_ORDER, (HUB_CUSTOMER.business_key,))
-    observed = candidates(feed.where(F.isnotnull("customer_id")), FEED_PLAN, buyer)
-    return (
+    observed = candidates(spread(feed.where(F.isnotnull("customer_id"))), FEED_PLAN, buyer)
+    stamps = ("load_date", "load_end_date", "record_source")
+    periods = (
         build_versions(observed, HUB_ORDER.key)
         .withColumn(HUB_CUSTOMER.key, HUB_CUSTOMER.key_from_ids())
         .withColumn(link.key, hash_key(HUB_ORDER.key, HUB_CUSTOMER.key))
-        .select(link.key, HUB_ORDER.key, HUB_CUSTOMER.key, "load_date", "load_end_date")
+        .select(link.key, HUB_ORDER.key, HUB_CUSTOMER.key, *stamps)
     )
+    return target.replace("sat_order_customer_periods", periods)
 
 
 def customer_same_as(feed: DataFrame) -> DataFrame:

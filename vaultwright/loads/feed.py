@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vaultwright.functions.columns import timestamp
 from vaultwright.loads.counts import count_actions, count_rows
-from vaultwright.loads.merge import LoadCheckError, merge_into, require_nothing_to_merge
+from vaultwright.loads.merge import LoadCheckError, merge_into
 from vaultwright.loads.runs import RunLoader
 from vaultwright.plans import retail
 from vaultwright.plans.model import Table
@@ -45,8 +45,14 @@ def load_vault(feed: DataFrame, target: Warehouse) -> DataFrame:
 
 
 def load_run(feed: DataFrame, target: Warehouse, run: str) -> DataFrame:
-    """Load feed rows as one restartable run, and count the tables as they then stand."""
-    RunLoader(target, FEED_PLAN).load(run, feed)
+    """Load feed rows as one restartable run, and count the tables as they then stand.
+
+    Raises:
+        ValueError: if the name belongs to an earlier run of other rows.
+    """
+    loader = RunLoader(target, FEED_PLAN)
+    loader.require_own_name(run, feed)
+    loader.load(run, feed)
     return count_rows(Vault.from_warehouse(target), TABLES)
 
 
@@ -59,10 +65,7 @@ def merge_vault(
     place. With `verify`, a second merge is rehearsed against the written tables and must find
     nothing to insert.
     """
-    written = merge_into(target, feed, FEED_PLAN, stored)
-    if verify:
-        require_nothing_to_merge(Vault.from_warehouse(target), feed, FEED_PLAN)
-    return count_actions(written)
+    return count_actions(merge_into(target, feed, FEED_PLAN, stored, verify))
 
 
 def rehearse_restart(feed: DataFrame, target: Warehouse, second_run_from: datetime) -> Vault:

@@ -16,17 +16,18 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultwright.functions.hashing import hash_input
 from vaultwright.loads import extensions, extract, feed
 from vaultwright.loads.backfill import backfill
 from vaultwright.loads.counts import describe_tables
 from vaultwright.loads.declared import load_declared
+from vaultwright.loads.deliveries import load_deliveries
 from vaultwright.loads.deploy import deploy
-from vaultwright.loads.merge import merge_into
-from vaultwright.loads.tables import candidates
+from vaultwright.loads.deployed import merge_into_schema, schema_folder
+from vaultwright.loads.merge import append_delta, merge_into
+from vaultwright.loads.stage import Stage
 from vaultwright.operators.frames import union_all
 from vaultwright.operators.numbering import number_rows_by_content
-from vaultwright.operators.sizing import spread
-from vaultwright.operators.versions import merge_versions
 from vaultwright.plans import retail
 from vaultwright.plans.declaration import read_declaration
 from vaultwright.plans.model import Table
@@ -151,9 +152,7 @@ def feed_vault_merge(
     return feed.merge_vault(read_feed(spark, folder), stored, Warehouse.at(spark, target), verify)
 
 
-def feed_run_load(
-    spark: SparkSession, folder: str, target: str = "", run: str = "initial"
-) -> DataFrame:
+def feed_run_load(spark: SparkSession, folder: str, target: str = "", *, run: str) -> DataFrame:
     """Load the feed as a named run that can be resumed and may overtake others; count the vault."""
     return feed.load_run(read_feed(spark, folder), Warehouse.at(spark, target), run)
 
@@ -167,6 +166,16 @@ def feed_load_restart(
     return vault.stored(retail.SAT_ORDER)
 
 
+def feed_csv_to_category_sales(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
+    """Import, validate and load a folder's new CSV deliveries, and report sales by category.
+
+    Categories are shown as they are compared: trimmed, in upper case and with a token for null.
+    """
+    details = views.order_details(load_deliveries(folder, Warehouse.at(spark, target)))
+    compared = {name: hash_input(name) for name in ("category", "sub_category")}
+    return sales.category_totals(details.withColumns(compared))
+
+
 def hub_merge(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
     """Add the feed's unseen customers, products and orders to the stored hubs and list them."""
     return union_all(
@@ -198,13 +207,10 @@ def link_order_product_merge(spark: SparkSession, folder: str, target: str = "")
 
 
 def sat_customer_delta(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
-    """Write the feed's real changes of customer name or segment as an insert-only delta."""
-    satellite = retail.SAT_CUSTOMER
-    stored = Vault.from_folder(spark, folder).stored(satellite)
-    observed = candidates(spread(read_feed(spark, folder)), retail.FEED_PLAN, satellite)
-    inserts = merge_versions(stored, observed, satellite.key).where("action = 'insert'")
-    delta = inserts.drop("load_end_date", "action")
-    return Warehouse.at(spark, target).replace(f"{satellite.name}_delta", delta)
+    """Add the feed's real changes of customer name or segment to an insert-only delta."""
+    satellite, stored = retail.SAT_CUSTOMER, Vault.from_folder(spark, folder)
+    stage = Stage(read_feed(spark, folder), retail.FEED_PLAN.into(satellite))
+    return append_delta(Warehouse.at(spark, target), stage, satellite, stored)
 
 
 def sat_customer_location_merge(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
@@ -240,8 +246,8 @@ def sat_order_customer_periods_load(
     spark: SparkSession, folder: str, target: str = ""
 ) -> DataFrame:
     """Load a new satellite that tells from when to when an order belonged to which customer."""
-    periods = extensions.order_customer_periods(spread(read_feed(spark, folder)))
-    return Warehouse.at(spark, target).replace("sat_order_customer_periods", periods)
+    warehouse = Warehouse.at(spark, target)
+    return extensions.load_order_customer_periods(read_feed(spark, folder), warehouse)
 
 
 def link_customer_product_load(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
@@ -278,6 +284,25 @@ def vault_deploy(spark: SparkSession, folder: str, target: str = "", schema: str
     return describe_tables(deployed, retail.TABLES)
 
 
+def deployed_vault_load(
+    spark: SparkSession, folder: str, target: str = "", schema: str = ""
+) -> DataFrame:
+    """Merge the feed into a deployed schema and show the current orders through its SQL view.
+
+    If the schema is not there yet, the stored vault is deployed to it first.
+    """
+    schema = schema or f"vault_{uuid.uuid4().hex}"
+    if not spark.catalog.tableExists(f"{schema}.v_order_details"):
+        vault_deploy(spark, folder, target, schema)
+    logs = Warehouse(spark, schema_folder(spark, schema))
+    merge_into_schema(schema, read_feed(spark, folder), retail.FEED_PLAN, logs)
+    return spark.sql(f"""
+        SELECT hub_order_id, upper(trim(order_id)) AS order_id, ship_mode,
+               upper(trim(customer_id)) AS customer_id, customer_name, segment, sat_load_date
+        FROM {schema}.v_current_orders
+    """)
+
+
 def _extract_vault(spark: SparkSession, folder: str, target: str, tables: Sequence[Table]) -> Vault:
     staged, warehouse = read_extract(spark, folder), Warehouse.at(spark, target)
     return extract.load_tables(staged, warehouse, EXTRACT_LOAD_DATE, EXTRACT_SOURCE, tables)

@@ -11,15 +11,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultwright.loads.rejects import rejects
-from vaultwright.loads.tables import candidates, merged_keys, new_keys
+from vaultwright.loads.stage import Stage
+from vaultwright.loads.tables import merged_keys, new_keys
 from vaultwright.operators.frames import union_all
 from vaultwright.operators.joins import history_join
-from vaultwright.operators.sizing import spread
 from vaultwright.operators.versions import merge_versions
 from vaultwright.plans.load_plan import LoadPlan
 from vaultwright.plans.model import Satellite, Table
-from vaultwright.session import run_together
+from vaultwright.session import run_together, scratch_scope
 from vaultwright.sources.warehouse import PLAIN_WRITES, Warehouse
 from vaultwright.vault import Vault
 
@@ -29,7 +28,11 @@ class LoadCheckError(RuntimeError):
 
 
 def merge_into(
-    target: Warehouse, rows: DataFrame, plan: LoadPlan, stored: Vault | None = None
+    target: Warehouse,
+    rows: DataFrame,
+    plan: LoadPlan,
+    stored: Vault | None = None,
+    verify: bool = False,
 ) -> dict[Table, DataFrame]:
     """Load all tables of a plan side by side, and fill its quarantine and log.
 
@@ -38,26 +41,25 @@ def merge_into(
         rows: the source's rows.
         plan: how they map onto the tables.
         stored: a vault to start from. It is only read, and only for tables the target lacks.
+        verify: follow the load with `require_nothing_to_merge`.
 
     Returns:
         Per table, the rows written, with an `action` of 'insert', 'close' or 'keep'.
     """
     for satellite in plan.satellites:
         target.claim(satellite.name, PLAIN_WRITES)
-    logs = [partial(_keep_rejects, target, *logged) for logged in rejects(rows, plan).items()]
-    # Several tables keep the cores busy on their own.
-    rows = spread(rows) if len(plan.tables) == 1 else rows
-    loads = [partial(merge_table, target, rows, plan, table, stored) for table in plan.tables]
-    return dict(zip(plan.tables, run_together(target.spark, loads + logs)))
+    with scratch_scope(target.spark):
+        stage = Stage(rows, plan)
+        loads = [partial(merge_table, target, stage, table, stored) for table in plan.tables]
+        logs = [partial(target.append_unseen, *logged) for logged in stage.rejects().items()]
+        written = dict(zip(plan.tables, run_together(target.spark, loads + logs)))
+        if verify:
+            require_nothing_to_merge(Vault.from_warehouse(target), stage)
+    return written
 
 
 def merge_table(
-    target: Warehouse,
-    rows: DataFrame,
-    plan: LoadPlan,
-    table: Table,
-    stored: Vault | None = None,
-    step: str = "",
+    target: Warehouse, stage: Stage, table: Table, stored: Vault | None = None, step: str = ""
 ) -> DataFrame:
     """Load one table in one atomic write. It needs no other table, so any order of loads will do.
 
@@ -67,7 +69,7 @@ def merge_table(
     target.create(table.name, table.schema)
     is_first = not target.writes(table.name)
     starting_point = stored if is_first and stored else Vault.from_warehouse(target)
-    arriving = candidates(rows, plan, table)
+    arriving = stage.candidates(table)
     if not isinstance(table, Satellite):
         merge = merged_keys if is_first else new_keys
         keys = merge(starting_point.stored(table), arriving, table)
@@ -79,14 +81,14 @@ def merge_table(
         mentioned = arriving.select(table.key).distinct()
         before = target.read(table.name, for_keys=mentioned)
         before = history_join(before, mentioned, table.key, "left_semi")
-    is_per_source_row = any(each.name == plan.sequence for each in table.ids)
+    is_per_source_row = any(each.name == stage.plan.sequence for each in table.ids)
     versions = merge_versions(before, arriving, table.key, few_repeats=is_per_source_row)
     return target.upsert(table.name, versions, step, tag="action")
 
 
-def require_nothing_to_merge(vault: Vault, rows: DataFrame, plan: LoadPlan) -> None:
+def require_nothing_to_merge(vault: Vault, stage: Stage) -> None:
     """Rehearse a merge on keys and fingerprints alone, and raise if it would insert any row."""
-    arriving = Vault(vault.spark, partial(candidates, rows, plan))
+    plan, arriving = stage.plan, Vault(vault.spark, stage.candidates)
     keyed = [table for table in plan.tables if not isinstance(table, Satellite)]
     identity = ("hash_key", "table_name")
     inserts = []
@@ -105,6 +107,10 @@ def require_nothing_to_merge(vault: Vault, rows: DataFrame, plan: LoadPlan) -> N
         raise LoadCheckError(f"merging {plan.name} again would still insert rows: {pending}")
 
 
-def _keep_rejects(target: Warehouse, table: str, rows: DataFrame) -> None:
-    """Append rows to a side table, except those that an earlier load has put there."""
-    target.append(table, rows.exceptAll(target.read(table)) if target.exists(table) else rows)
+def append_delta(target: Warehouse, stage: Stage, satellite: Satellite, stored: Vault) -> DataFrame:
+    """Add to `<satellite>_delta` and return the versions that neither it nor the vault has yet."""
+    table, known = f"{satellite.name}_delta", [stored.stored(satellite)]
+    if target.exists(table):
+        known.append(target.read(table))
+    versions = merge_versions(union_all(known), stage.candidates(satellite), satellite.key)
+    return target.append(table, versions.where("action = 'insert'").drop("load_end_date", "action"))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -20,11 +18,28 @@ def rejects(rows: DataFrame, plan: LoadPlan) -> dict[str, DataFrame]:
     A quarantined row lacks a key. It is skipped by the tables that need this key and still loaded
     into the others. An unreadable value is loaded as null, and its row is logged.
     """
+    return {
+        name: rows.where(any_of(faults.values())).withColumn("faulty_columns", names_where(faults))
+        for name, faults in _side_tables(rows, plan).items()
+    }
+
+
+def rejected_rows(rows: DataFrame, plan: LoadPlan) -> dict[str, Column]:
+    """For each side table, a row's entry in `rejects` as a struct, or null if it has none."""
+    return {
+        name: F.when(
+            any_of(faults.values()), F.struct("*", names_where(faults).alias("faulty_columns"))
+        )
+        for name, faults in _side_tables(rows, plan).items()
+    }
+
+
+def _side_tables(rows: DataFrame, plan: LoadPlan) -> dict[str, dict[str, Column]]:
     side_tables = {
         plan.quarantine_table: _missing_ids(plan),
         plan.unreadable_table: _unreadable_values(rows, plan),
     }
-    return {name: _faulty_rows(rows, faults) for name, faults in side_tables.items() if faults}
+    return {name: dict(sorted(faults.items())) for name, faults in side_tables.items() if faults}
 
 
 def _missing_ids(plan: LoadPlan) -> dict[str, Column]:
@@ -41,8 +56,3 @@ def _unreadable_values(rows: DataFrame, plan: LoadPlan) -> dict[str, Column]:
             converted = convert(value, given.dataType, attribute.type)
             faults[attribute.name] = F.isnotnull(value) & F.isnull(converted)
     return faults
-
-
-def _faulty_rows(rows: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
-    faults = {name: faults[name] for name in sorted(faults)}
-    return rows.where(any_of(faults.values())).withColumn("faulty_columns", names_where(faults))

@@ -54,6 +54,11 @@ def _unseen(table: str, columns: str, tie_break: str) -> str:
     """
 
 
+def _merged_keys(table: str, columns: str) -> str:
+    new_rows = _unseen(table, f"{KEYS[table]}, {columns}", "row_id")
+    return f"({once(table)} UNION ALL ({new_rows}))"
+
+
 def merged_history(key: str, attributes: Sequence[str], stored: str = "") -> str:
     """All versions after merging the feed into a stored satellite, or into none."""
     values = [f"{number(name)} AS {name}" if name in MEASURES else name for name in attributes]
@@ -280,7 +285,7 @@ SAT_ORDER_DATES_LOAD = f"""
 
 SAT_ORDER_CUSTOMER_PERIODS_LOAD = f"""
     WITH observed AS (
-        SELECT link_order_customer_id, hub_order_id, hub_customer_id, load_date
+        SELECT link_order_customer_id, hub_order_id, hub_customer_id, load_date, record_source
         FROM {KEYED_FEED} WHERE link_order_customer_id IS NOT NULL
         QUALIFY row_number() OVER (PARTITION BY hub_order_id, load_date ORDER BY row_id DESC) = 1
     ), handovers AS (
@@ -288,7 +293,9 @@ SAT_ORDER_CUSTOMER_PERIODS_LOAD = f"""
         QUALIFY hub_customer_id IS DISTINCT FROM
             lag(hub_customer_id) OVER (PARTITION BY hub_order_id ORDER BY load_date)
     )
-    SELECT *, lead(load_date) OVER (PARTITION BY hub_order_id ORDER BY load_date) AS load_end_date
+    SELECT link_order_customer_id, hub_order_id, hub_customer_id, load_date,
+        lead(load_date) OVER (PARTITION BY hub_order_id ORDER BY load_date) AS load_end_date,
+        record_source
     FROM handovers
 """
 
@@ -325,3 +332,14 @@ VAULT_DEPLOY = union(
     """
     for table, key in KEYS.items()
 )
+
+DEPLOYED_VAULT_LOAD = f"""
+    SELECT hub_order_id, {fold("order_id")} AS order_id, ship_mode,
+        {fold("customer_id")} AS customer_id, customer_name, segment, s.load_date AS sat_load_date
+    FROM {_merged_keys("link_order_customer", "hub_customer_id, hub_order_id")}
+    JOIN {_merged_keys("hub_order", "order_id")} USING (hub_order_id)
+    JOIN {_merged_keys("hub_customer", "customer_id")} USING (hub_customer_id)
+    JOIN {_merged("sat_order")} s USING (hub_order_id)
+    JOIN {_merged("sat_customer")} c USING (hub_customer_id)
+    WHERE s.load_end_date IS NULL AND c.load_end_date IS NULL
+"""

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from vaultwright.functions.columns import stack
 from vaultwright.functions.numbers import subtotals, totals
-from vaultwright.plans.retail import HUB_CUSTOMER, HUB_ORDER, LINK_ORDER_PRODUCT
+from vaultwright.plans.retail import (
+    HUB_CUSTOMER,
+    HUB_ORDER,
+    LINK_ORDER_PRODUCT,
+    SAT_CUSTOMER,
+    SAT_CUSTOMER_LOCATION,
+)
 from vaultwright.reports import views
 from vaultwright.reports.positions import order_buyers
 from vaultwright.vault import Vault
@@ -28,8 +34,8 @@ PANELS = {
 def dashboard_panels(vault: Vault) -> DataFrame:
     """Positions, sales, profit, quantity, margin and loss-making positions for every panel.
 
-    Each row of the order-details view counts once per panel, under its order's last customer as
-    the current-customers view last describes them. So every panel adds up to the 'total' row. The
+    Each row of the order-details view counts once per panel, under the latest open segment and
+    location of its order's last customer. So every panel adds up to the 'total' row. The
     details are summed once by all labels together, and the panels are rolled up from those cells.
     """
     measures = ("sales", "profit", "quantity")
@@ -56,13 +62,8 @@ def dashboard_panels(vault: Vault) -> DataFrame:
 
 
 def _details_with_buyers(vault: Vault) -> DataFrame:
-    last_description = F.max(F.struct("sat_load_date", "region", "state", "segment"))
-    customers = (
-        views.current_customers(vault)
-        .groupBy(HUB_CUSTOMER.key)
-        .agg(last_description.alias("last"))
-        .select(HUB_CUSTOMER.key, "last.region", "last.state", "last.segment")
-    )
+    described = {SAT_CUSTOMER: ["segment"], SAT_CUSTOMER_LOCATION: ["region", "state"]}
+    customers = vault.current_values(HUB_CUSTOMER, described)
     lines, buyers = views.order_lines(vault), order_buyers(vault, customers)
     lines = vault.join(LINK_ORDER_PRODUCT, lines, buyers, HUB_ORDER.key, "left")
     return views.with_products(vault, lines)

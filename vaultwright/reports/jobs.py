@@ -7,13 +7,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultwright.reports import sales, trends, views
+from vaultwright.reports import lookup_store, sales, trends, views
 from vaultwright.reports.dashboard import dashboard_panels
 from vaultwright.reports.positions import fact_table
 from vaultwright.sources.staging import read_feed
 from vaultwright.sources.warehouse import Warehouse
 from vaultwright.vault import Vault
 
+EXAMPLE_REQUESTS = {
+    "customer": ["CU-000000000", "CU-000000001"],
+    "product": ["PR-000000000", "PR-000000001"],
+    "order": ["SO-000000000"],
+}
+
 
 def current_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Show each customer with present name, segment and location."""
@@ -47,6 +53,21 @@ def order_lookup(spark: SparkSession, folder: str, order_id: str = "SO-000000000
     return views.find_order(Vault.from_folder(spark, folder), order_id)
 
 
+def vault_lookup_store(
+    spark: SparkSession,
+    folder: str,
+    target: str = "",
+    requests: lookup_store.Requests = EXAMPLE_REQUESTS,
+) -> DataFrame:
+    """Trace customers, products and orders to their positions through a store made for lookups.
+
+    The store is written to the target on first use, and again only when the vault's files change.
+    """
+    store = Warehouse.at(spark, target)
+    lookup_store.refresh_store(Vault.from_folder(spark, folder), store)
+    return lookup_store.trace_positions(store, requests)
+
+
 def business_views_publish(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
     """Refresh the four current-state views as tables for reporting tools and count their rows."""
     return views.publish_views(Vault.from_folder(spark, folder), Warehouse.at(spark, target))

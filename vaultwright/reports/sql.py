@@ -107,19 +107,15 @@ _PANELS = union(
 )
 
 SALES_DASHBOARD = f"""
-    WITH customers AS (
-        SELECT * FROM ({CURRENT_CUSTOMERS})
-        QUALIFY row_number() OVER (
-            PARTITION BY hub_customer_id ORDER BY sat_load_date DESC, region DESC, state DESC
-        ) = 1
-    ), details AS (
+    WITH details AS (
         SELECT category, sub_category, region, state, segment, ship_mode, sales, profit, quantity,
             CASE WHEN discount > 0.5 THEN 'over 50%' WHEN discount > 0.2 THEN 'up to 50%'
                  WHEN discount > 0 THEN 'up to 20%' WHEN discount <= 0 THEN 'none'
             END AS discount_band
         FROM {DETAIL_ROWS}
         LEFT JOIN {ORDER_CUSTOMER} USING (hub_order_id)
-        LEFT JOIN customers USING (hub_customer_id)
+        LEFT JOIN {latest("sat_customer")} USING (hub_customer_id)
+        LEFT JOIN {latest("sat_customer_location")} USING (hub_customer_id)
     )
     SELECT panel, parent, label, count(*) AS positions,
         count(*) FILTER (profit < 0) AS loss_positions, {ALL_TOTALS},
@@ -218,3 +214,30 @@ EXACT_CATEGORY_REACH = f"""
     FROM (SELECT {_MONTH_GROUP}, order_id, customer_id FROM order_feed WHERE order_date IS NOT NULL)
     GROUP BY GROUPING SETS ((category, order_month), (category))
 """
+
+VAULT_LOOKUP_STORE = f"""
+    WITH reached AS (
+        SELECT 'customer' AS kind, customer_id AS business_key, link_order_product_id
+        FROM hub_customer
+        JOIN link_order_customer USING (hub_customer_id)
+        JOIN link_order_product USING (hub_order_id)
+        WHERE customer_id IN ('CU-000000000', 'CU-000000001')
+        UNION
+        SELECT 'product', product_id, link_order_product_id
+        FROM hub_product JOIN link_order_product USING (hub_product_id)
+        WHERE product_id IN ('PR-000000000', 'PR-000000001')
+        UNION
+        SELECT 'order', order_id, link_order_product_id
+        FROM hub_order JOIN link_order_product USING (hub_order_id)
+        WHERE order_id = 'SO-000000000'
+    )
+    SELECT kind, business_key, link_order_product_id, row_id, order_id, product_id, ship_mode,
+        product_name, sales, profit
+    FROM reached
+    JOIN {once("link_order_product")} USING (link_order_product_id)
+    LEFT JOIN {once("hub_order")} USING (hub_order_id)
+    LEFT JOIN {once("hub_product")} USING (hub_product_id)
+    LEFT JOIN {latest("sat_order")} USING (hub_order_id)
+    LEFT JOIN {latest("sat_product")} USING (hub_product_id)
+    LEFT JOIN {latest("sat_order_product")} USING (link_order_product_id)
+"""

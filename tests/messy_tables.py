@@ -116,7 +116,7 @@ def _draw(dice: random.Random, choices: Mapping[str, list], names) -> dict:
 
 def _stamps(dice: random.Random) -> dict:
     load_date = dice.choice(STAMPS[:8])
-    return {"load_date": load_date, "record_source": dice.choice(["shop", "edi", None])}
+    return {"load_date": load_date, "record_source": dice.choice(["web_shop", "edi", None])}
 
 
 def _extract(dice: random.Random) -> Rows:

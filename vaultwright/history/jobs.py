@@ -10,6 +10,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from vaultwright.history import changes, maintenance, point_in_time
+from vaultwright.history.position_changes import export_changes
+from vaultwright.history.rollback import roll_back
 from vaultwright.sources.warehouse import Warehouse
 from vaultwright.vault import Vault
 
@@ -86,3 +88,31 @@ def sat_end_date_repair(spark: SparkSession, folder: str, target: str = "") -> D
 def sat_compaction(spark: SparkSession, folder: str, target: str = "") -> DataFrame:
     """Write the satellites without versions that changed nothing, and list what was collapsed."""
     return maintenance.compact(Vault.from_folder(spark, folder), Warehouse.at(spark, target))
+
+
+def position_change_export(
+    spark: SparkSession,
+    folder: str,
+    target: str = "",
+    old: datetime = datetime(2023, 7, 3, 2),
+    new: datetime = datetime(2024, 1, 1),
+) -> DataFrame:
+    """Export the inserts, updates and deletes of order positions between two moments."""
+    return export_changes(Vault.from_folder(spark, folder), Warehouse.at(spark, target), old, new)
+
+
+def vault_load_rollback(
+    spark: SparkSession,
+    folder: str,
+    target: str = "",
+    record_source: str = "web_shop",
+    start: datetime = datetime(2023, 7, 1),
+    end: datetime = datetime(2023, 10, 1),
+) -> DataFrame:
+    """Back a source's loads of a period out of the vault, and list the rows that this touches.
+
+    A target that holds a vault is rolled back further; the data folder is only its starting point.
+    """
+    warehouse = Warehouse.at(spark, target)
+    vault = Vault.from_folder(spark, folder).continued_in(warehouse)
+    return roll_back(vault, warehouse, record_source, start, end)

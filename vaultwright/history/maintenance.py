@@ -28,6 +28,21 @@ def periods(vault: Vault) -> DataFrame:
     return timeline.add(timeline.distinct(stored), next_load_date=following("load_date"))
 
 
+def corrected(vault: Vault, satellite: Satellite, corrections: DataFrame) -> DataFrame:
+    """A satellite without its corrected versions, or with their `new_end_date` if `is_kept`."""
+    end_date = F.when(F.col("is_kept"), F.col("new_end_date")).otherwise(F.col("load_end_date"))
+    own = corrections.where(F.col("table_name") == satellite.name).select(
+        F.col("hash_key").alias(satellite.key), "load_date", "is_kept", "new_end_date"
+    )
+    return (
+        vault.rows(satellite)
+        .join(own, satellite.primary_key, "left")
+        .where("is_kept IS NOT FALSE")
+        .withColumn("load_end_date", end_date)
+        .select(*satellite.columns)
+    )
+
+
 def repair_end_dates(vault: Vault, target: Warehouse) -> DataFrame:
     """End every version that has a successor exactly there, and list the versions that changed."""
     is_wrong = F.isnotnull("next_load_date") & ~F.equal_null("load_end_date", "next_load_date")
@@ -77,19 +92,4 @@ def _versions_in_runs(versions: DataFrame, timeline: Timeline) -> DataFrame:
 
 
 def _write_corrected(vault: Vault, target: Warehouse, corrections: DataFrame) -> None:
-    """Write the satellites with each corrected version dropped or given its `new_end_date`."""
-    end_date = F.when(F.col("is_kept"), F.col("new_end_date")).otherwise(F.col("load_end_date"))
-
-    def corrected(satellite: Satellite) -> DataFrame:
-        own = corrections.where(F.col("table_name") == satellite.name).select(
-            F.col("hash_key").alias(satellite.key), "load_date", "is_kept", "new_end_date"
-        )
-        return (
-            vault.rows(satellite)
-            .join(own, satellite.primary_key, "left")
-            .where("is_kept IS NOT FALSE")
-            .withColumn("load_end_date", end_date)
-            .select(*satellite.columns)
-        )
-
-    target.replace_together({satellite.name: corrected(satellite) for satellite in SATELLITES})
+    target.replace_together({each.name: corrected(vault, each, corrections) for each in SATELLITES})

@@ -169,3 +169,83 @@ SAT_COMPACTION = f"""
     )
     GROUP BY table_name, hash_key, run, hash_diff HAVING count(*) > 1
 """
+
+
+def _positions_at(moment: str) -> str:
+    def valid(satellite: str) -> str:
+        return f"{latest(satellite, covers('v', moment))} USING ({KEYS[satellite]})"
+
+    return f"""(
+        SELECT link_order_product_id, hub_order_id, hub_product_id, hub_customer_id, ship_mode,
+            category, sub_category, segment, region, sales, quantity, discount, profit
+        FROM (SELECT DISTINCT * FROM link_order_product WHERE load_date <= {moment})
+        JOIN {valid("sat_order_product")}
+        LEFT JOIN (
+            SELECT * FROM link_order_customer WHERE load_date <= {moment}
+            QUALIFY row_number() OVER (
+                PARTITION BY hub_order_id ORDER BY load_date DESC, hub_customer_id
+            ) = 1
+        ) USING (hub_order_id)
+        LEFT JOIN {valid("sat_order")}
+        LEFT JOIN {valid("sat_product")}
+        LEFT JOIN {valid("sat_customer")}
+        LEFT JOIN {valid("sat_customer_location")}
+    )"""
+
+
+POSITION_CHANGE_EXPORT = f"""
+    WITH earlier AS {_positions_at("TIMESTAMP '2023-07-03 02:00:00'")},
+        later AS {_positions_at("TIMESTAMP '2024-01-01'")}
+    SELECT link_order_product_id,
+        if(link_order_product_id IN (SELECT link_order_product_id FROM earlier), 'update', 'insert')
+            AS change,
+        * EXCLUDE (link_order_product_id)
+    FROM (FROM later EXCEPT FROM earlier)
+    UNION ALL
+    SELECT link_order_product_id, 'delete', * EXCLUDE (link_order_product_id)
+    FROM earlier ANTI JOIN later USING (link_order_product_id)
+"""
+
+_WITHDRAWN = """coalesce(
+    record_source = 'web_shop' AND load_date >= '2023-07-01' AND load_date < '2023-10-01', false
+)"""
+_CHILDREN = {
+    "link_order_customer": [],
+    "link_order_product": ["sat_order_product"],
+    "hub_customer": ["sat_customer", "sat_customer_location", "link_order_customer"],
+    "hub_product": ["sat_product", "link_order_product"],
+    "hub_order": ["sat_order", "link_order_customer", "link_order_product"],
+}
+
+
+def _remains(table: str) -> str:
+    key = KEYS[table]
+    mentions = [
+        f"{key} IN (SELECT {key} FROM {child} WHERE {_remains(child)})"
+        for child in _CHILDREN.get(table, [])
+    ]
+    return f"({' OR '.join([f'NOT {_WITHDRAWN}', *mentions])})"
+
+
+VAULT_LOAD_ROLLBACK = union(
+    [
+        f"""
+        SELECT '{table}' AS table_name, {key} AS hash_key, load_date,
+            if({_remains(table)}, 'keep', 'remove') AS action,
+            CAST(NULL AS TIMESTAMP) AS new_end_date
+        FROM {once(table)} WHERE {_WITHDRAWN}
+        """
+        for table, key in KEYS.items()
+    ]
+    + [
+        f"""
+        SELECT '{table}', {key}, min(load_date), 'restore', last(load_end_date ORDER BY load_date)
+        FROM (
+            SELECT *, count_if(NOT {_WITHDRAWN}) OVER (PARTITION BY {key} ORDER BY load_date) AS run
+            FROM {once(table)}
+        )
+        WHERE run > 0 GROUP BY {key}, run HAVING count(*) > 1
+        """
+        for table, key in SATELLITE_KEYS.items()
+    ]
+)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from vaultwright.functions.columns import array_literal
+from vaultwright.llm.documents import text_hash
 from vaultwright.llm.plane_format import PlaneLayout, PlaneReader, PlaneWriter
 from vaultwright.llm.ragged import Ragged, opens_run
 from vaultwright.llm.tasks import arrow_schema, bounded, ship_library
@@ -80,13 +81,12 @@ def write_token_files(
             yield pa.record_batch([[value] for value in entry], schema=schema)
             written += writer.n_ids
 
-    rows = documents.select("doc_id", "text").where(F.isnotnull("doc_id"))
-    # The place in the input lets the ranges split a large group of repeated rows.
-    rows = rows.withColumns({"tie": F.xxhash64("text"), "place": F.monotonically_increasing_id()})
-    ordered = rows.repartitionByRange(shuffle_partitions(spark), "doc_id", "tie", "place")
-    ordered = ordered.sortWithinPartitions("doc_id", "tie")
+    rows = documents.select("doc_id", text_hash(), "text").where(F.isnotnull("doc_id"))
+    ordered = rows.repartitionByRange(shuffle_partitions(spark), "doc_id", "text_hash")
+    ordered = ordered.sortWithinPartitions("doc_id", "text_hash")
     with working_space(spark):
-        shards = ordered.mapInArrow(write_shards, MANIFEST).withColumn("task", F.spark_partition_id())
+        shards = ordered.mapInArrow(write_shards, MANIFEST)
+        shards = shards.withColumn("task", F.spark_partition_id())
         _with_corpus_starts(materialize(shards, "shards")).write.parquet(f"{target}/manifest")
 
 
@@ -114,7 +114,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                     yield pa.record_batch(columns, schema.names).cast(schema)
 
     manifest = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
-    return manifest.repartition(shuffle_partitions(spark), "file").mapInArrow(read_shards, DOCUMENTS)
+    shards = manifest.repartition(shuffle_partitions(spark), "file")
+    return shards.mapInArrow(read_shards, DOCUMENTS)
 
 
 def _with_corpus_starts(shards: DataFrame) -> DataFrame:

@@ -166,7 +166,8 @@ def _minimize(automaton: Automaton) -> Automaton:
         blocks = np.array([numbers.setdefault(row.tobytes(), len(numbers)) for row in signatures])
         if len(numbers) == n_blocks:
             break
-        signatures, n_blocks = np.column_stack([blocks, blocks[automaton.transitions]]), len(numbers)
+        signatures = np.column_stack([blocks, blocks[automaton.transitions]])
+        n_blocks = len(numbers)
     _, kept = np.unique(blocks, return_index=True)
     transitions = blocks[automaton.transitions[kept]].astype(np.int32)
     return Automaton(automaton.classes, transitions, automaton.accepts[kept])

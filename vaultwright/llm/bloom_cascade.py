@@ -2,7 +2,7 @@
 
 The first level holds the listed keys. The second holds the keys of the universe that the first
 accepts wrongly, the third the listed keys that the second accepts wrongly, and so on until a level
-makes no mistake (Larisch and others, "CRLite", IEEE S&P 2017). Keys are told apart by 128-bit hashes.
+makes no mistake (Larisch and others, "CRLite", IEEE S&P 2017). Keys are compared by 128-bit hashes.
 """
 
 from __future__ import annotations

@@ -170,7 +170,8 @@ def _occurrences(
     first_rows, counts = index.search(symbols, windows.starts, windows.lengths)
     found = np.flatnonzero(counts)
     answers = np.stack([first_rows[found], counts[found], windows.lengths[found]])
-    (first_rows, counts, lengths), phrase_of_window = np.unique(answers, axis=1, return_inverse=True)
+    distinct_answers, phrase_of_window = np.unique(answers, axis=1, return_inverse=True)
+    first_rows, counts, lengths = distinct_answers
 
     starts = index.locate(ranges(first_rows, counts))
     phrases = np.repeat(np.arange(len(counts)), counts)

@@ -82,7 +82,8 @@ def measure_documents(documents: DataFrame, rules: FertilityRules = FertilityRul
     rows = documents.select("doc_id", text_hash(), "lang", measures)
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     failed = (F.col("n_words") < rules.min_words) | repetitive
-    return rows.select("doc_id", "text_hash", "lang", "measures.*").withColumn("base_failed", failed)
+    rows = rows.select("doc_id", "text_hash", "lang", "measures.*")
+    return rows.withColumn("base_failed", failed)
 
 
 def fit_bands(measures: DataFrame, rules: FertilityRules = FertilityRules()) -> DataFrame:
@@ -92,8 +93,9 @@ def fit_bands(measures: DataFrame, rules: FertilityRules = FertilityRules()) ->
     many documents it has. Copies count once. A class also accepts what its two neighbors accept,
     so a mass of near copies that takes over one class cannot get its other documents rejected.
     """
-    sound = measures.where("NOT base_failed").select("text_hash", "lang", "script", "n_tokens", *LEAST_MARGINS)
-    members = sound.distinct().withColumn("peers", F.explode(F.array_compact(F.array(*_peer_groups()))))
+    sound = measures.where("NOT base_failed")
+    sound = sound.select("text_hash", "lang", "script", "n_tokens", *LEAST_MARGINS).distinct()
+    members = sound.withColumn("peers", F.explode(F.array_compact(F.array(*_peer_groups()))))
     quartiles = members.groupBy("peers", _length_class().alias("own_class")).agg(
         F.count("*").alias("n_peers"),
         *(F.percentile(F.round(name, 2), [0.25, 0.5, 0.75]).alias(name) for name in LEAST_MARGINS),
@@ -122,7 +124,7 @@ def apply_bands(measures: DataFrame, bands: DataFrame) -> DataFrame:
         rows = lookup_join(rows, of_group, keys, "left", profile=keyed, salt_by=salt_by)
 
     band = F.coalesce("language_bands", "script_bands")
-    outside = {name: ~F.col(name).between(band[name].low, band[name].high) for name in LEAST_MARGINS}
+    outside = {key: ~F.col(key).between(band[key].low, band[key].high) for key in LEAST_MARGINS}
     judged = rows.select(*measures.columns, names_where(outside).alias("outside"))
     return judged.withColumn("kept", F.expr("NOT base_failed AND outside = ''"))
 

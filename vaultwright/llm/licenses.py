@@ -139,7 +139,8 @@ class LicenseScanner:
         detections = [[] for _ in range(len(column))]
         for row, precedences in self._open_rules(words).items():
             spelled = words.vocabulary.take(words.ids[row]).to_numpy(zero_copy_only=False)
-            matches = sorted(self._matches(b" ".join(spelled).decode(errors="replace"), precedences))
+            text = b" ".join(spelled).decode(errors="replace")
+            matches = sorted(self._matches(text, precedences))
             standing = resolve(matches)
             for match in matches:
                 rule = self._rules[match.precedence]

@@ -50,7 +50,8 @@ def find_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75
         firsts = materialize(firsts.withColumn("set_id", F.monotonically_increasing_id()), "sets")
 
         copied = firsts.where("copies > 1").select("digest", F.col("node").alias("other"))
-        copies = lookup_join(sets.select("digest", F.col("doc_id").alias("member")), copied, "digest")
+        members = sets.select("digest", F.col("doc_id").alias("member"))
+        copies = lookup_join(members, copied, "digest")
         joinable = firsts.where("size(elements) > 0").select("set_id", "node", "elements")
         links = spanning_links(joinable, percent).unionByName(copies.drop("digest"))
         components = connected_components(links.where("member != other"))

@@ -155,7 +155,8 @@ def best_fit(lengths: np.ndarray, rules: PackingRules) -> tuple[np.ndarray, np.n
         if len(fitting):
             left = residuals[:, fitting] - demand
             # The greatest dot product with what is used is the least one with what is left.
-            chosen = fitting[np.argmin(weights @ (left * (left if rules.score == "norm" else demand)))]
+            scores = weights @ (left * (left if rules.score == "norm" else demand))
+            chosen = fitting[np.argmin(scores)]
         else:
             chosen, opened = opened, opened + 1
         sequences[piece], offsets[piece] = chosen, rules.tokens - residuals[0, chosen]

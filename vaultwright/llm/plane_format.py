@@ -86,7 +86,8 @@ class PlaneWriter:
             self._stream.write(np.array(numbers, "<i8").tobytes())
         bits, chunk_ids = self._layout.plane_bits, self._layout.chunk_ids
         chunks, index_start = -(-self.n_ids // chunk_ids), self._index[-1]
-        self._stream.write(FOOTER.pack(bits, chunk_ids, len(self.doc_ids), chunks, index_start, MAGIC))
+        footer = FOOTER.pack(bits, chunk_ids, len(self.doc_ids), chunks, index_start, MAGIC)
+        self._stream.write(footer)
 
     def _write_chunk(self) -> None:
         chunk, self._pending = np.split(self._pending, [self._layout.chunk_ids])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
@@ -38,7 +39,7 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    folder, name = scratch_folder(spark, "library"), f"{package.name}-tasks.zip"
+    folder, name = scratch_folder(spark, "library"), f"{package.name}-{uuid.uuid4().hex}.zip"
     Folder(spark, folder).write_bytes(name, content.getvalue())
     spark.sparkContext.addPyFile(f"{folder}/{name}")
     _supplied.add(spark.sparkContext)

@@ -86,13 +86,13 @@ class TextMeter:
 
         tokens, n_pieces = np.maximum(ids.lengths, 1), len(self._is_fallback)
         keys, counts = np.unique(ids.row_numbers() * n_pieces + ids.values, return_counts=True)
-        rows, pieces = np.divmod(keys, n_pieces)
+        rows = keys // n_pieces
         shares = counts / tokens[rows]
         return {
             "n_tokens": ids.lengths,
             "chars_per_token": word_chars / tokens,
             "chars_per_byte_token": word_chars / np.maximum(byte_tokens, 1),
-            "fallback_share": np.bincount(rows, counts * self._is_fallback[pieces], len(ids)) / tokens,
+            "fallback_share": ids.count(self._is_fallback.take(ids.values)) / tokens,
             "token_entropy": np.bincount(rows, -shares * np.log2(shares), len(ids)),
         }
 

@@ -80,7 +80,7 @@ class TokenCounter:
         tokenizer, description = tokens.load_tokenizer(path)
         model = description["model"]
         plain_bpe = model["type"] == "BPE" and not any(
-            model.get(option) for option in ("continuing_subword_prefix", "ignore_merges", "dropout")
+            map(model.get, ("continuing_subword_prefix", "ignore_merges", "dropout"))
         )
         if not (plain_bpe and tokens.works_word_by_word(description)):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")

@@ -32,7 +32,12 @@ BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": Tr
 WORD_WISE_PRE_TOKENIZERS = (
     [BYTE_LEVEL | {"use_regex": True}],
     [
-        {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True},
+        {
+            "type": "Split",
+            "pattern": {"Regex": WORD_PATTERN},
+            "behavior": "Removed",
+            "invert": True,
+        },
         BYTE_LEVEL | {"use_regex": False},
     ],
 )

@@ -11,14 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultwright.functions.columns import let
+from vaultwright.functions.columns import any_of, let
 from vaultwright.llm import prefix_join
 from vaultwright.llm.documents import join_results, text_hash
 from vaultwright.operators.frames import first_per_key
 from vaultwright.operators.joins import lookup_join
-from vaultwright.session import materialize, working_space
+from vaultwright.session import materialize, scratch_scope, working_space
 
 PLACE = ("doc_id", "text_hash", "line_no")
+RARE_SPACES = "\t\v\f\r"
 
 
 def dedupe_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
@@ -38,13 +39,7 @@ def dedupe_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
         raise ValueError("the similarity is a whole percentage above 0")
     with working_space(documents.sparkSession):
         lines = materialize(_tokenized_lines(documents), "lines")
-        sketches = prefix_join.sketch(lines, percent)
-        firsts = first_per_key(sketches, ["set_hash", "bitmap"], PLACE).drop("set_hash")
-        firsts = materialize(firsts, "firsts")
-
-        settled = _later_matches(prefix_join.likely_pairs(firsts, percent), lines, percent)
-        firsts = firsts.join(settled.withColumn("settled", F.lit(True)), "line_id", "left")
-        firsts = materialize(firsts.fillna({"settled": False}), "firsts")
+        firsts = _firsts_with_settled(lines, percent)
         others = _later_matches(prefix_join.candidate_pairs(firsts, percent), lines, percent)
 
         unmatched = firsts.where("NOT settled").join(others, "line_id", "left_anti")
@@ -58,7 +53,11 @@ def dedupe_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
 
 
 def _tokenized_lines(documents: DataFrame) -> DataFrame:
-    spaced = F.regexp_replace(F.lower("text"), r"[\t\x0B\f\r]", " ")
+    # Splitting at one character is far cheaper than at a pattern, and so is looking for one.
+    text = F.col("text")
+    has_rare_space = any_of(map(text.contains, RARE_SPACES))
+    spaced = F.when(has_rare_space, F.regexp_replace(text, f"[{RARE_SPACES}]", " "))
+    spaced = F.lower(spaced.otherwise(text))
     texts = documents.select("doc_id", text_hash(), F.split(spaced, "\n").alias("lines"))
     numbered = F.posexplode_outer("lines").alias("line_no", "line")
     lines = texts.select("doc_id", "text_hash", numbered).where(F.isnotnull("line"))
@@ -68,24 +67,35 @@ def _tokenized_lines(documents: DataFrame) -> DataFrame:
     return lines.withColumn("size", F.size("tokens"))
 
 
+def _firsts_with_settled(lines: DataFrame, percent: int) -> DataFrame:
+    """The sketch of each token set's earliest line, and whether a likely pair has `settled` it."""
+    with scratch_scope(lines.sparkSession):
+        firsts = first_per_key(prefix_join.sketch(lines, percent), ["set_hash", "bitmap"], PLACE)
+        firsts = materialize(firsts.drop("set_hash"), "firsts")
+        settled = _later_matches(prefix_join.likely_pairs(firsts, percent), lines, percent)
+        marked = firsts.join(settled.withColumn("settled", F.lit(True)), "line_id", "left")
+        return materialize(marked.fillna({"settled": False}), "firsts", keep=True)
+
+
 def _later_matches(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
-    """Verify (`one`, `other`) pairs on all tokens; give the `line_id` of each match's later line."""
-    full = pairs = materialize(pairs, "pairs")
+    """Verify (`one`, `other`) pairs on all tokens. Gives the `line_id` of each later match."""
     line = F.struct(F.struct(*PLACE, "line_id").alias("place"), "size", "tokens").alias("line")
-    paired = lines.where(_may_be_in(pairs, prefix_join.table_slots(lines) // 8))
-    paired = materialize(paired.select("line_id", line), "paired")
-    for end in pairs.columns:
-        lookup = paired.toDF(end, f"{end}_line")
-        full = lookup_join(full, lookup, end, profile=pairs, salt_by=pairs.columns)
-
     one, other = F.col("one_line"), F.col("other_line")
     overlap = F.size(F.array_intersect(one.tokens, other.tokens))
-    matches = full.where(prefix_join.suffices(overlap, one.size, other.size, percent))
-    return matches.select(F.greatest(one.place, other.place).line_id.alias("line_id")).distinct()
+    with scratch_scope(lines.sparkSession):
+        full = pairs = materialize(pairs, "pairs")
+        paired = lines.where(_may_be_in(pairs, prefix_join.table_slots(lines) // 8))
+        paired = materialize(paired.select("line_id", line), "paired")
+        for end in pairs.columns:
+            lookup = paired.toDF(end, f"{end}_line")
+            full = lookup_join(full, lookup, end, profile=pairs, salt_by=pairs.columns)
+        matches = full.where(prefix_join.suffices(overlap, one.size, other.size, percent))
+        later = matches.select(F.greatest(one.place, other.place).line_id.alias("line_id"))
+        return materialize(later.distinct(), "matches", keep=True)
 
 
 def _may_be_in(pairs: DataFrame, n_words: int) -> Column:
-    """A test of `line_id` by a bit table of bounded size, which keeps most lines out of a shuffle."""
+    """A test of `line_id` by a bit table of bounded size, to keep most lines out of a shuffle."""
     draw = F.hash("line_id")
     word, bit = F.pmod(F.shiftright(draw, 6), n_words).alias("word"), prefix_join.one_bit(draw)
     ends = pairs.select(F.explode(F.array(*pairs.columns)).alias("line_id"))

@@ -12,22 +12,28 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ByteType
 
+from vaultwright.functions.columns import array_literal
+from vaultwright.operators.frames import union_all
 from vaultwright.operators.joins import lookup_join
-from vaultwright.operators.sizing import stored_bytes
+from vaultwright.operators.sizing import is_small, stored_bytes
 from vaultwright.operators.skew import find_hot_keys
-from vaultwright.session import materialize
+from vaultwright.session import materialize, settings
 
 Line = Column | Mapping[str, Column]
 
 SKETCH = ("line_id", "size", "bitmap", "half_bitmap")
-POSTING = (*SKETCH, "position", "settled")
 # Lookup tables have one slot per so many bytes of input, within these limits.
-BYTES_PER_SLOT, MIN_SLOTS, MAX_SLOTS = 256, 2**10, 2**20
+BYTES_PER_SLOT, MIN_SLOTS, MAX_SLOTS = 256, 2**10, 2**19
+FAST_MAP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
 # One bitmap of 64 bits says little about a line of many more tokens than that.
 LONG_LINE = 64
 # More settled lines under one token are a crowd, which is dealt over lanes of this size.
 CROWD, LINES_PER_LANE = 64, 1024
+TOKENS_TRIED_FIRST = 3
+# A large join takes the tokens in so many turns, each of which shuffles only its share.
+JOIN_TURNS = 4
 
 
 def sketch(lines: DataFrame, percent: int) -> DataFrame:
@@ -52,56 +58,53 @@ def sketch(lines: DataFrame, percent: int) -> DataFrame:
 
 
 def likely_pairs(sketches: DataFrame, percent: int) -> DataFrame:
-    """Each line with the first one and the one before it under each of its rarest tokens."""
-    postings = _postings(sketches, percent, as_smaller=True)
+    """Pair each line with the first one, and the one before it, under a few of its prefix tokens.
+
+    These are the last of the prefix: the rarest are the very ones in which near copies differ.
+    """
+    skipped = _smaller_prefix_length(percent) - TOKENS_TRIED_FIRST
+    postings = _postings(sketches, percent, as_smaller=True).where(F.col("position") >= skipped)
     hot = find_hot_keys(postings, ["token"])
     postings = postings.withColumn("part", hot.salt("token", "line_id") if hot else F.lit(0))
+
     in_order = Window.partitionBy("token", "part").orderBy("doc_id", "line_id")
     line, so_far = F.struct(*SKETCH), in_order.rowsBetween(Window.unboundedPreceding, 0)
     partners = {"previous": F.lag(line).over(in_order), "first": F.nth_value(line, 1).over(so_far)}
-    likely = [
-        F.when(_may_match(line, F.col(name), percent), F.col(name).line_id) for name in partners
-    ]
-    pairs = postings.withColumns(partners).where(F.isnotnull("previous"))
-    pairs = pairs.where(F.isnotnull(F.coalesce(*likely)))
-    return pairs.select("line_id", F.explode(F.array(*likely))).dropna().toDF("one", "other").distinct()
+    likely = [F.when(_may_match(line, one, percent), one.line_id) for one in map(F.col, partners)]
+    paired = postings.withColumns(partners).where(F.isnotnull("previous"))
+    paired = paired.where(F.isnotnull(F.coalesce(*likely)))
+    pairs = paired.select("line_id", F.explode(F.array(*likely))).toDF("one", "other")
+    return pairs.dropna().distinct()
 
 
 def candidate_pairs(sketches: DataFrame, percent: int) -> DataFrame:
-    """All (`one`, `other`) pairs that pass the filters, unless both lines are `settled`.
-
-    A crowd of settled lines is dealt over lanes that only the other side's unsettled lines are
-    copied to. So its lines neither meet each other nor fill one task.
-    """
-    crowds = _postings(sketches.where("settled"), percent, as_smaller=False).groupBy("token").count()
+    """All (`one`, `other`) pairs that pass the filters, unless both lines are `settled`."""
+    settled = _postings(sketches.where("settled"), percent, as_smaller=False)
+    crowds = settled.groupBy("token").count().where(F.col("count") > CROWD)
     n_lanes = _share_of(F.col("count"), 1, LINES_PER_LANE).alias("lanes")
-    crowds = materialize(crowds.where(F.col("count") > CROWD).select("token", n_lanes), "crowds")
-
-    def side(name: str, sign: int) -> tuple[DataFrame, Line]:
-        postings = _postings(sketches, percent, as_smaller=name == "smaller")
-        postings = lookup_join(postings, crowds, "token", "left", salt_by=["line_id"])
-        lanes = (
-            F.when(F.isnull("lanes"), F.array(F.lit(0)))
-            .when(F.col("settled"), F.array(sign * (1 + F.pmod(F.hash("line_id"), "lanes"))))
-            .otherwise(F.sequence(F.lit(0), -sign * F.col("lanes")))
-        )
-        key = F.shiftleft(F.col("lane").cast("long"), 32) + F.col("token")
-        renamed = [f"{name}_{column}" for column in POSTING]
-        dealt = postings.withColumn("lane", F.explode(lanes)).select(key, *POSTING)
-        return dealt.toDF("key", *renamed), dict(zip(POSTING, map(F.col, renamed)))
-
-    (left, smaller), (right, larger) = side("smaller", 1), side("larger", -1)
+    crowds = materialize(crowds.select("token", n_lanes), "crowds")
+
+    smaller, larger = _unpacked("smaller"), _unpacked("larger")
     sizes, extra = (smaller["size"], larger["size"]), _extra_matches(smaller["size"])
-    is_first = F.when(sizes[0] == sizes[1], smaller["line_id"] < larger["line_id"])
+    in_order = F.when(sizes[0] == sizes[1], smaller["line_id"] < larger["line_id"])
     from_here_on = F.least(*(line["size"] - line["position"] for line in (smaller, larger)))
-    matches = left.join(right, "key").where(
-        is_first.otherwise(sizes[0] < sizes[1])
+    passes = (
+        in_order.otherwise(sizes[0] < sizes[1])
         & suffices(extra + from_here_on, *sizes, percent)
         & _may_match(smaller, larger, percent)
         & ~(smaller["settled"] & larger["settled"])
     )
-    counted = matches.groupBy(smaller["line_id"], larger["line_id"], extra.alias("extra")).count()
-    return counted.where("count > extra").drop("extra", "count").toDF("one", "other")
+
+    turns, counts = 1 if is_small(sketches) else JOIN_TURNS, []
+    for turn in range(turns):
+        is_due = F.pmod("token", turns) == turn
+        left = _dealt(_postings(sketches, percent, as_smaller=True).where(is_due), crowds, 1)
+        right = _dealt(_postings(sketches, percent, as_smaller=False).where(is_due), crowds, -1)
+        matches = left.alias("smaller").join(right.alias("larger"), "key").where(passes)
+        counted = matches.groupBy(smaller["line_id"], larger["line_id"], extra).count()
+        counts.append(materialize(counted.toDF("one", "other", "extra", "shared"), "shared"))
+    totals = union_all(counts).groupBy("one", "other", "extra").agg(F.sum("shared").alias("shared"))
+    return totals.where("shared > extra").select("one", "other")
 
 
 def suffices(overlap: Column, size: Column, other_size: Column, percent: int) -> Column:
@@ -134,12 +137,13 @@ def _by_rarity(lines: DataFrame) -> Column:
     tokens = lines.select(F.explode("tokens").alias("token"))
     counts = tokens.groupBy(slot(F.col("token")).alias("slot")).count()
     by_class = counts.groupBy(F.floor(2 * F.log2("count"))).agg(F.collect_list("slot"))
-    for frequency, slots in by_class.collect():
-        for place in slots:
-            classes[place] = frequency
+    with settings(lines.sparkSession, {FAST_MAP_BITS: str(len(classes).bit_length() - 1)}):
+        for frequency, slots in by_class.collect():
+            for place in slots:
+                classes[place] = frequency
 
     def code(token: Column) -> Column:
-        frequency = F.ascii(F.substring(F.lit(bytes(classes)), slot(token) + 1, 1)).cast("long")
+        frequency = array_literal(classes, ByteType())[slot(token)].cast("long")
         return F.zeroifnull(F.shiftleft(frequency, 56).bitwiseOR(F.shiftrightunsigned(token, 8)))
 
     return F.sort_array(F.transform("tokens", code))
@@ -151,13 +155,17 @@ def _share_of(amount: Column, numerator: int, denominator: int) -> Column:
 
 def _extra_matches(size: Column) -> Column:
     """Long lines have longer prefixes, in which similar lines share as many tokens more."""
-    return F.floor(size / LONG_LINE).cast("int")
+    return F.shiftright(size, LONG_LINE.bit_length() - 1)
 
 
 def _prefix_length(least_overlap: Column) -> Column:
     return F.col("size") - least_overlap + 1 + _extra_matches(F.col("size"))
 
 
+def _smaller_prefix_length(percent: int) -> Column:
+    return _prefix_length(_share_of(F.col("size"), 2 * percent, 100 + percent))
+
+
 def _postings(sketches: DataFrame, percent: int, *, as_smaller: bool) -> DataFrame:
     """One row per `token` of each prefix. The smaller line of a pair needs a shorter prefix.
 
@@ -165,11 +173,44 @@ def _postings(sketches: DataFrame, percent: int, *, as_smaller: bool) -> DataFra
     """
     size, prefix = F.col("size"), F.col("prefix")
     if as_smaller:
-        prefix = F.slice(prefix, 1, _prefix_length(_share_of(size, 2 * percent, 100 + percent)))
+        prefix = F.slice(prefix, 1, _smaller_prefix_length(percent))
     long_enough = sketches.where(_share_of(size + 1, percent, 100) <= size)
     return long_enough.select("*", F.posexplode(prefix).alias("position", "token")).drop("prefix")
 
 
+def _dealt(postings: DataFrame, crowds: DataFrame, side: int) -> DataFrame:
+    """Postings as the narrow rows that are shuffled, with a `key` of their token and lane.
+
+    A crowd's settled lines go to lanes with the sign of their `side`; the other side's unsettled
+    lines are copied there. So the crowd neither meets itself nor fills one task.
+    """
+    lanes = (
+        F.when(F.isnull("lanes"), F.array(F.lit(0)))
+        .when(F.col("settled"), F.array(side * (1 + F.pmod(F.hash("line_id"), "lanes"))))
+        .otherwise(F.sequence(F.lit(0), -side * F.col("lanes")))
+    )
+    postings = lookup_join(postings, crowds, "token", "left", salt_by=["line_id"])
+    position_and_flag = 2 * F.col("position") + F.col("settled").cast("int")
+    return postings.withColumn("lane", F.explode(lanes)).select(
+        (F.shiftleft(F.col("lane").cast("long"), 32) + F.col("token")).alias("key"),
+        (F.shiftleft(F.col("size").cast("long"), 32) + position_and_flag).alias("shape"),
+        "line_id",
+        "bitmap",
+        "half_bitmap",
+    )
+
+
+def _unpacked(alias: str) -> Line:
+    """The fields of the rows of `_dealt` that have this alias."""
+    shape = F.col(f"{alias}.shape")
+    return {
+        "size": F.shiftright(shape, 32),
+        "position": F.shiftright(shape.bitwiseAND(2**32 - 1), 1),
+        "settled": shape.bitwiseAND(1) == 1,
+        **{name: F.col(f"{alias}.{name}") for name in ("line_id", "bitmap", "half_bitmap")},
+    }
+
+
 def _may_match(one: Line, other: Line, percent: int) -> Column:
     """The bitmap and length filters. Each differing bit stands for a token of only one line."""
     differing = one["bitmap"].bitwiseXOR(other["bitmap"])

@@ -168,7 +168,9 @@ def test_counting_audits_find_the_planted_faults(spark, folder):
     repeated = quality.dq_primary_keys(spark, folder).where("surplus_rows > 0")
     assert bag(repeated) == bag([("hub_order", 3, 1, 1)])
     nulls = quality.dq_not_null(spark, folder).where("null_rows > 0")
-    assert bag(nulls) == bag([("hub_customer", "record_source", 2, 1)])
+    assert bag(nulls) == bag(
+        [("hub_customer", "record_source", 2, 1), ("link_order_product", "row_id", 3, 1)]
+    )
     assert bag(quality.dq_foreign_keys(spark, folder).where("orphan_rows > 0")) == bag(
         [
             ("link_order_customer", "hub_customer_id", "hub_customer", 3, 1, 1),

@@ -77,6 +77,7 @@ ORDER_FILE_HEADER = (
 
 DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "dateFormat": "yyyy-MM-dd"}
 DELIVERY_STAMPS = ("record_source", "load_date")
+BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
 def import_extract(folder: str, staging: Warehouse) -> DataFrame:
@@ -124,8 +125,8 @@ def import_deliveries(folder: str, staging: Warehouse) -> DataFrame:
 
 def _deliveries(spark: SparkSession, folder: str, stamps: Sequence[str]) -> DataFrame:
     """Each `delivery` of a folder with its `first_file` and typed stamps. No file is opened."""
-    listing = StructType.fromDDL("path string, modificationTime timestamp")
-    files = spark.read.load(folder, "binaryFile", StructType([*listing, *_text_fields(stamps)]))
+    listing = StructType([*StructType.fromDDL(BINARY_FILE), *_text_fields(stamps)])
+    files = spark.read.load(folder, "binaryFile", listing)
     last_written = F.unix_micros(F.max("modificationTime"))
     values = {
         "delivery": F.concat_ws("/", *stamps),

@@ -28,7 +28,10 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
-RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+LEAN_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4000000",
+}
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -99,8 +102,11 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 @contextmanager
 def working_space(spark: SparkSession) -> Iterator[None]:
-    """A scratch scope in which a step's shuffle files go as soon as its table is written."""
-    with scratch_scope(spark), settings(spark, RELEASE_SHUFFLES):
+    """A scratch scope for steps over bulky rows.
+
+    A step's shuffle files go as soon as its table is written, and Python workers get small batches.
+    """
+    with scratch_scope(spark), settings(spark, LEAN_SETTINGS):
         yield
 
 

@@ -14,7 +14,6 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
-        self._uri_class = spark._jvm.java.net.URI
         self._path = self._path_class(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -36,9 +35,9 @@ class Folder:
         with closing(self._system.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def read_start(self, uri: str, length: int) -> bytes:
-        """The first bytes of a file on this file system, given by its URI."""
-        with closing(self._system.open(self._path_class(self._uri_class(uri)))) as stream:
+    def read_start(self, name: str, length: int) -> bytes:
+        """The first bytes of a file, given by its name in the folder or by its full path."""
+        with closing(self._system.open(self._child(name))) as stream:
             return bytes(stream.readNBytes(length))
 
     def write_text(self, name: str, text: str) -> None:

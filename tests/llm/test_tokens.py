@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_ROWS, documents, library_ids, prose
@@ -30,6 +30,7 @@ def counted(rows):
 @pytest.mark.parametrize("name", VOCABULARIES)
 @settings(max_examples=400)
 @given(texts=TEXTS)
+@example(texts=["ends in spaces\n\n", "", "next"])
 def test_fragments_encode_as_whole_texts_do(name, texts):
     encoded = resident(Encoder, vocabulary_path(name)).encode(pa.array(texts, pa.string()), 7)
     assert [ids.tolist() for ids in encoded] == [[*library_ids(text, name), 7] for text in texts]
@@ -38,6 +39,7 @@ def test_fragments_encode_as_whole_texts_do(name, texts):
 @pytest.mark.parametrize("name", VOCABULARIES)
 @settings(max_examples=400)
 @given(texts=TEXTS)
+@example(texts=["ends in spaces\n\n", "", "next"])
 def test_merging_counts_as_the_library_does(name, texts):
     counts = resident(TokenCounter, vocabulary_path(name)).count(pa.array(texts, pa.string()))
     assert counts["n_tokens"].tolist() == [len(library_ids(text, name)) for text in texts]

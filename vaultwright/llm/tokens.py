@@ -135,6 +135,8 @@ def split_fragments(column: pa.Array, word_by_word: bool) -> tuple[Ragged, pa.Ar
     if word_by_word:
         is_cut[:-2] = SPACE.marks(data[:-1]) & OPENS_WORD.marks(data[1:])
         is_cut[1:-1] |= LETTER.marks(data[:-1]) & STOP.marks(data[1:])
+        # What follows a text's last byte belongs to the next text.
+        is_cut[texts.bounds - 1] = False
     is_cut[texts.bounds] = True
     cuts = np.flatnonzero(is_cut)
     fragments = Ragged(data, cuts).to_bytes().dictionary_encode()

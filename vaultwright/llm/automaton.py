@@ -109,7 +109,7 @@ class _Positions:
             ends = self._add(nodes, {entry}, any_case)
             for state in lasts | ends:
                 self.follows[state] |= self.follows[entry]
-            return ends if least else ends | lasts
+            return ends if least and entry not in ends else ends | lasts
         for _ in range(most - least):
             lasts = lasts | self._add(nodes, lasts, any_case)
         return lasts

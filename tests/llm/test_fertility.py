@@ -80,7 +80,7 @@ def test_each_script_has_its_band_and_near_copies_do_not_bend_it(spark, either_p
     garbled = " ".join(f"{word}{chr(0x13000 + n)}" for n, word in enumerate(prose(0, 50).split()))
     numbers = " ".join(f"{7 * n:03}" for n in range(85))
     rows = [
-        *((n, prose(n, 120)) for n in range(1, 41)),
+        *((n, prose(n, n // 2)) for n in range(120, 600)),
         *((n, prose(n, 120).translate(TO_CYRILLIC)) for n in range(41, 81)),
         *((n, edited(numbers, n, 1)) for n in range(1000, 1200)),
         (81, garbled),

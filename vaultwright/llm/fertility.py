@@ -22,11 +22,13 @@ from vaultwright.session import materialize
 
 # The least distance from the peers' median to either end of a band, in the measure's own unit.
 LEAST_MARGINS = {
-    "chars_per_token": 0.25,
-    "chars_per_byte_token": 0.25,
+    "chars_per_token": 0.3,
+    "chars_per_byte_token": 0.3,
     "fallback_share": 0.1,
     "token_entropy": 0.4,
 }
+# A script's median is that of its main language, so its bands are wider for the sake of the others.
+SCRIPT_LEEWAY = 1.75
 
 
 @dataclass(frozen=True)
@@ -105,6 +107,7 @@ def fit_bands(measures: DataFrame, rules: FertilityRules = FertilityRules()) ->
         lower, median, upper = (F.col(name)[place] for place in range(3))
         spread = F.least(median - lower, upper - median)
         margin = F.greatest(rules.spreads * spread, F.lit(LEAST_MARGINS[name]))
+        margin *= F.when(F.col("peers").contains("/"), 1).otherwise(SCRIPT_LEEWAY)
         return F.struct(F.min(median - margin).alias("low"), F.max(median + margin).alias("high"))
 
     served = F.explode(F.sequence(F.col("own_class") - 1, F.col("own_class") + 1))

@@ -87,8 +87,8 @@ def test_later_matches_go_and_everything_else_stays(spark):
 
 
 def test_odd_rows_and_crowded_tokens_match_all_pairs(spark, monkeypatch, large_plans):
-    monkeypatch.setattr(prefix_join, "CROWD", 3)
-    monkeypatch.setattr(prefix_join, "LINES_PER_LANE", 4)
+    monkeypatch.setattr(prefix_join, "CROWD", 10)
+    monkeypatch.setattr(prefix_join, "LINES_PER_LANE", 8)
     rows = [*ODD_ROWS, *related_lines(1)]
     assert bag(deduped(spark, rows)) == bag(compared(rows))
 

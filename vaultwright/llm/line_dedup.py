@@ -2,8 +2,9 @@
 
 Everything here is DataFrame functions. `prefix_join` finds the candidate pairs, which are verified
 on all their tokens. Two steps keep groups of copies from making all their pairs. Equal token sets
-are reduced to their first line. And each line is first tried against a few likely partners, which
-*settles* nearly all of a group of near copies; the join then skips pairs of two settled lines.
+are reduced to their first line. And a line under a crowded token is first tried against a few
+likely partners. That *settles* nearly all of a group of near copies, and the join then skips all
+pairs of two settled lines.
 """
 
 from __future__ import annotations
@@ -14,12 +15,15 @@ from pyspark.sql import functions as F
 from vaultwright.functions.columns import any_of, let
 from vaultwright.llm import prefix_join
 from vaultwright.llm.documents import join_results, text_hash
-from vaultwright.operators.frames import first_per_key
+from vaultwright.operators.frames import first_per_key, union_all
 from vaultwright.operators.joins import lookup_join
-from vaultwright.session import materialize, scratch_scope, working_space
+from vaultwright.operators.sizing import broadcast_if_small, is_small
+from vaultwright.session import materialize, scratch_scope, settings, working_space
 
 PLACE = ("doc_id", "text_hash", "line_no")
 RARE_SPACES = "\t\v\f\r"
+# The intermediate tables hold hashes, for which building dictionaries is wasted work.
+PLAIN_ENCODING = {"parquet.enable.dictionary": "false"}
 
 
 def dedupe_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
@@ -37,18 +41,16 @@ def dedupe_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     """
     if not 0 < percent <= 100:
         raise ValueError("the similarity is a whole percentage above 0")
-    with working_space(documents.sparkSession):
+    with working_space(documents.sparkSession), settings(documents.sparkSession, PLAIN_ENCODING):
         lines = materialize(_tokenized_lines(documents), "lines")
-        firsts = _firsts_with_settled(lines, percent)
-        others = _later_matches(prefix_join.candidate_pairs(firsts, percent), lines, percent)
-
-        unmatched = firsts.where("NOT settled").join(others, "line_id", "left_anti")
-        blank = lines.where("size = 0")
-        kept = unmatched.select(*PLACE, "size").union(blank.select(*PLACE, "size"))
-        kept = kept.groupBy("doc_id", "text_hash").agg(
-            F.sort_array(F.collect_set("line_no")).alias("kept"), F.max("size").alias("longest")
-        )
-        kept = materialize(kept, "kept", keep=True)
+        firsts = first_per_key(prefix_join.sketch(lines, percent), ["set_hash", "bitmap"], PLACE)
+        firsts = materialize(firsts.drop("set_hash"), "firsts")
+        crowds = materialize(prefix_join.crowded_tokens(firsts, percent), "crowds")
+
+        settled = _later_matches(prefix_join.likely_pairs(firsts, crowds, percent), lines, percent)
+        candidates = prefix_join.candidate_pairs(_marked(firsts, settled), crowds, percent)
+        matches = settled.union(_later_matches(candidates, lines, percent))
+        kept = materialize(_kept_lines(lines, firsts, matches), "kept", keep=True)
     return _rebuilt(join_results(documents, kept, "left"))
 
 
@@ -67,18 +69,28 @@ def _tokenized_lines(documents: DataFrame) -> DataFrame:
     return lines.withColumn("size", F.size("tokens"))
 
 
-def _firsts_with_settled(lines: DataFrame, percent: int) -> DataFrame:
-    """The sketch of each token set's earliest line, and whether a likely pair has `settled` it."""
-    with scratch_scope(lines.sparkSession):
-        firsts = first_per_key(prefix_join.sketch(lines, percent), ["set_hash", "bitmap"], PLACE)
-        firsts = materialize(firsts.drop("set_hash"), "firsts")
-        settled = _later_matches(prefix_join.likely_pairs(firsts, percent), lines, percent)
-        marked = firsts.join(settled.withColumn("settled", F.lit(True)), "line_id", "left")
-        return materialize(marked.fillna({"settled": False}), "firsts", keep=True)
+def _marked(firsts: DataFrame, settled: DataFrame) -> DataFrame:
+    """Add the flag `settled`. Unless it can be broadcast, it is joined once for all turns."""
+    flags = broadcast_if_small(settled.select("line_id", F.lit(True).alias("settled")))
+    marked = firsts.drop(*PLACE).join(flags, "line_id", "left").fillna({"settled": False})
+    return marked if is_small(settled) else materialize(marked, "marked")
+
+
+def _kept_lines(lines: DataFrame, firsts: DataFrame, matches: DataFrame) -> DataFrame:
+    """Each document's `kept` line numbers: blank lines, and first lines that match nothing."""
+    kinds = {"first": firsts, "matched": matches, "blank": lines.where("size = 0")}
+    numbers = union_all(
+        rows.select(*PLACE).withColumnRenamed("line_no", kind) for kind, rows in kinds.items()
+    )
+    with_words = F.array_except(F.collect_list("first"), F.collect_list("matched"))
+    kept = F.sort_array(F.concat(with_words, F.collect_set("blank")))
+    # A document's lines are scattered by now, so gathering them before the shuffle gains nothing.
+    by_document = numbers.repartition("doc_id", "text_hash").groupBy("doc_id", "text_hash")
+    return by_document.agg(kept.alias("kept"), F.size(with_words).alias("n_with_words"))
 
 
 def _later_matches(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
-    """Verify (`one`, `other`) pairs on all tokens. Gives the `line_id` of each later match."""
+    """Verify (`one`, `other`) pairs on all tokens. Gives each later match's place and id."""
     line = F.struct(F.struct(*PLACE, "line_id").alias("place"), "size", "tokens").alias("line")
     one, other = F.col("one_line"), F.col("other_line")
     overlap = F.size(F.array_intersect(one.tokens, other.tokens))
@@ -90,7 +102,7 @@ def _later_matches(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFram
             lookup = paired.toDF(end, f"{end}_line")
             full = lookup_join(full, lookup, end, profile=pairs, salt_by=pairs.columns)
         matches = full.where(prefix_join.suffices(overlap, one.size, other.size, percent))
-        later = matches.select(F.greatest(one.place, other.place).line_id.alias("line_id"))
+        later = matches.select(F.greatest(one.place, other.place).alias("place")).select("place.*")
         return materialize(later.distinct(), "matches", keep=True)
 
 
@@ -114,11 +126,11 @@ def _rebuilt(documents: DataFrame) -> DataFrame:
         return F.struct(remaining.alias("text"), F.size(lines).cast("long").alias("n_lines"))
 
     new = F.when(text.isNotNull(), let(F.split(text, "\n"), outcome))
-    n_lines = F.zeroifnull("new.n_lines")
+    n_lines, had_words = F.zeroifnull("new.n_lines"), text.rlike(r"\S").eqNullSafe(True)
     return documents.withColumn("new", new).select(
         "document",
         "new.text",
         n_lines.alias("n_lines"),
         (n_lines - F.size(kept)).alias("n_removed"),
-        ((F.zeroifnull("longest") == 0) & text.rlike(r"\S").eqNullSafe(True)).alias("emptied"),
+        ((F.zeroifnull("n_with_words") == 0) & had_words).alias("emptied"),
     )

@@ -12,13 +12,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ByteType
+from pyspark.sql.types import LongType
 
 from vaultwright.functions.columns import array_literal
 from vaultwright.operators.frames import union_all
 from vaultwright.operators.joins import lookup_join
 from vaultwright.operators.sizing import is_small, stored_bytes
-from vaultwright.operators.skew import find_hot_keys
 from vaultwright.session import materialize, settings
 
 Line = Column | Mapping[str, Column]
@@ -26,14 +25,16 @@ Line = Column | Mapping[str, Column]
 SKETCH = ("line_id", "size", "bitmap", "half_bitmap")
 # Lookup tables have one slot per so many bytes of input, within these limits.
 BYTES_PER_SLOT, MIN_SLOTS, MAX_SLOTS = 256, 2**10, 2**19
+# Every counting task shuffles up to one table, so it should read much more than that.
+BYTES_PER_COUNTING_TASK = 128 * 1024 * 1024
 FAST_MAP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
 # One bitmap of 64 bits says little about a line of many more tokens than that.
 LONG_LINE = 64
-# More settled lines under one token are a crowd, which is dealt over lanes of this size.
-CROWD, LINES_PER_LANE = 64, 1024
-TOKENS_TRIED_FIRST = 3
+# A token is crowded if it is in more short prefixes than the first, or fills more than one lane.
+CROWD, LINES_PER_LANE = 128, 4096
+CROWD_SAMPLE_STEP = 11
 # A large join takes the tokens in so many turns, each of which shuffles only its share.
-JOIN_TURNS = 4
+JOIN_TURNS = 3
 
 
 def sketch(lines: DataFrame, percent: int) -> DataFrame:
@@ -41,7 +42,7 @@ def sketch(lines: DataFrame, percent: int) -> DataFrame:
 
     def bitmap(tokens: Column) -> Column:
         def flip(bits: Column, token: Column) -> Column:
-            return bits.bitwiseXOR(one_bit(token.bitwiseAND(63).cast("int")))
+            return bits.bitwiseXOR(one_bit(F.shiftright(token, 32).cast("int")))
 
         return F.aggregate(tokens, F.lit(0).cast("long"), flip)
 
@@ -57,17 +58,30 @@ def sketch(lines: DataFrame, percent: int) -> DataFrame:
     return ordered.withColumns(sketched).drop("tokens", "ordered")
 
 
-def likely_pairs(sketches: DataFrame, percent: int) -> DataFrame:
-    """Pair each line with the first one, and the one before it, under a few of its prefix tokens.
+def crowded_tokens(sketches: DataFrame, percent: int) -> DataFrame:
+    """Each crowded `token`, with the lanes that it takes among smaller and among larger lines.
 
-    These are the last of the prefix: the rarest are the very ones in which near copies differ.
+    This is an estimate. It decides how the work is spread, never what the join finds.
     """
-    skipped = _smaller_prefix_length(percent) - TOKENS_TRIED_FIRST
-    postings = _postings(sketches, percent, as_smaller=True).where(F.col("position") >= skipped)
-    hot = find_hot_keys(postings, ["token"])
-    postings = postings.withColumn("part", hot.salt("token", "line_id") if hot else F.lit(0))
+    sample = sketches.where(F.pmod(F.hash("line_id"), CROWD_SAMPLE_STEP) == 0)
+    postings = _postings(sample, percent, as_smaller=False)
+    as_smaller = CROWD_SAMPLE_STEP * F.count_if(F.col("position") < F.col("short_prefix"))
+    as_larger = CROWD_SAMPLE_STEP * F.count("*")
+    lanes = postings.groupBy("token").agg(
+        F.when(as_smaller > CROWD, _share_of(as_smaller, 1, LINES_PER_LANE)).alias("smaller_lanes"),
+        _share_of(as_larger, 1, LINES_PER_LANE).alias("larger_lanes"),
+    )
+    return lanes.where("smaller_lanes IS NOT NULL OR larger_lanes > 1")
+
+
+def likely_pairs(sketches: DataFrame, crowds: DataFrame, percent: int) -> DataFrame:
+    """Pair each line with the first one, and the one before it, under its crowded tokens."""
+    postings = _postings(sketches, percent, as_smaller=True)
+    crowds = crowds.select("token", "smaller_lanes").dropna()
+    postings = lookup_join(postings, crowds, "token", salt_by=["line_id"])
+    postings = postings.withColumn("lane", F.pmod(F.hash("token", "line_id"), "smaller_lanes"))
 
-    in_order = Window.partitionBy("token", "part").orderBy("doc_id", "line_id")
+    in_order = Window.partitionBy("token", "lane").orderBy("doc_id", "line_id")
     line, so_far = F.struct(*SKETCH), in_order.rowsBetween(Window.unboundedPreceding, 0)
     partners = {"previous": F.lag(line).over(in_order), "first": F.nth_value(line, 1).over(so_far)}
     likely = [F.when(_may_match(line, one, percent), one.line_id) for one in map(F.col, partners)]
@@ -77,29 +91,26 @@ def likely_pairs(sketches: DataFrame, percent: int) -> DataFrame:
     return pairs.dropna().distinct()
 
 
-def candidate_pairs(sketches: DataFrame, percent: int) -> DataFrame:
+def candidate_pairs(sketches: DataFrame, crowds: DataFrame, percent: int) -> DataFrame:
     """All (`one`, `other`) pairs that pass the filters, unless both lines are `settled`."""
-    settled = _postings(sketches.where("settled"), percent, as_smaller=False)
-    crowds = settled.groupBy("token").count().where(F.col("count") > CROWD)
-    n_lanes = _share_of(F.col("count"), 1, LINES_PER_LANE).alias("lanes")
-    crowds = materialize(crowds.select("token", n_lanes), "crowds")
-
     smaller, larger = _unpacked("smaller"), _unpacked("larger")
     sizes, extra = (smaller["size"], larger["size"]), _extra_matches(smaller["size"])
     in_order = F.when(sizes[0] == sizes[1], smaller["line_id"] < larger["line_id"])
     from_here_on = F.least(*(line["size"] - line["position"] for line in (smaller, larger)))
     passes = (
-        in_order.otherwise(sizes[0] < sizes[1])
+        _may_match(smaller, larger, percent)
         & suffices(extra + from_here_on, *sizes, percent)
-        & _may_match(smaller, larger, percent)
+        & in_order.otherwise(sizes[0] < sizes[1])
         & ~(smaller["settled"] & larger["settled"])
     )
 
     turns, counts = 1 if is_small(sketches) else JOIN_TURNS, []
     for turn in range(turns):
         is_due = F.pmod("token", turns) == turn
-        left = _dealt(_postings(sketches, percent, as_smaller=True).where(is_due), crowds, 1)
-        right = _dealt(_postings(sketches, percent, as_smaller=False).where(is_due), crowds, -1)
+        left, right = (
+            _dealt(_postings(sketches, percent, as_smaller=side).where(is_due), crowds, side)
+            for side in (True, False)
+        )
         matches = left.alias("smaller").join(right.alias("larger"), "key").where(passes)
         counted = matches.groupBy(smaller["line_id"], larger["line_id"], extra).count()
         counts.append(materialize(counted.toDF("one", "other", "extra", "shared"), "shared"))
@@ -130,20 +141,23 @@ def _by_rarity(lines: DataFrame) -> Column:
     make a token look more common than it is, but the join is exact under any one order.
     """
     classes = bytearray(table_slots(lines))
+    slot_bits = len(classes).bit_length() - 1
 
     def slot(token: Column) -> Column:
-        return token.bitwiseAND(len(classes) - 1).cast("int")
+        return F.shiftrightunsigned(token, 64 - slot_bits).cast("int")
 
-    tokens = lines.select(F.explode("tokens").alias("token"))
+    tasks = stored_bytes(lines) // BYTES_PER_COUNTING_TASK
+    tasks = max(tasks, lines.sparkSession.sparkContext.defaultParallelism)
+    tokens = lines.coalesce(tasks).select(F.explode("tokens").alias("token"))
     counts = tokens.groupBy(slot(F.col("token")).alias("slot")).count()
     by_class = counts.groupBy(F.floor(2 * F.log2("count"))).agg(F.collect_list("slot"))
-    with settings(lines.sparkSession, {FAST_MAP_BITS: str(len(classes).bit_length() - 1)}):
+    with settings(lines.sparkSession, {FAST_MAP_BITS: str(slot_bits)}):
         for frequency, slots in by_class.collect():
             for place in slots:
                 classes[place] = frequency
 
     def code(token: Column) -> Column:
-        frequency = array_literal(classes, ByteType())[slot(token)].cast("long")
+        frequency = array_literal(classes, LongType())[slot(token)]
         return F.zeroifnull(F.shiftleft(frequency, 56).bitwiseOR(F.shiftrightunsigned(token, 8)))
 
     return F.sort_array(F.transform("tokens", code))
@@ -154,41 +168,43 @@ def _share_of(amount: Column, numerator: int, denominator: int) -> Column:
 
 
 def _extra_matches(size: Column) -> Column:
-    """Long lines have longer prefixes, in which similar lines share as many tokens more."""
-    return F.shiftright(size, LONG_LINE.bit_length() - 1)
+    """Lines too long for both bitmaps get longer prefixes, and must share as many tokens more."""
+    return F.shiftright(size, LONG_LINE.bit_length())
 
 
 def _prefix_length(least_overlap: Column) -> Column:
     return F.col("size") - least_overlap + 1 + _extra_matches(F.col("size"))
 
 
-def _smaller_prefix_length(percent: int) -> Column:
-    return _prefix_length(_share_of(F.col("size"), 2 * percent, 100 + percent))
-
-
 def _postings(sketches: DataFrame, percent: int, *, as_smaller: bool) -> DataFrame:
     """One row per `token` of each prefix. The smaller line of a pair needs a shorter prefix.
 
     A line so short that only an equal set is similar to it has no rows.
     """
-    size, prefix = F.col("size"), F.col("prefix")
-    if as_smaller:
-        prefix = F.slice(prefix, 1, _smaller_prefix_length(percent))
-    long_enough = sketches.where(_share_of(size + 1, percent, 100) <= size)
-    return long_enough.select("*", F.posexplode(prefix).alias("position", "token")).drop("prefix")
+    size, prefix = F.col("size"), F.slice("prefix", 1, "short_prefix") if as_smaller else "prefix"
+    short_prefix = _prefix_length(_share_of(size, 2 * percent, 100 + percent))
+    lines = sketches.where(_share_of(size + 1, percent, 100) <= size)
+    lines = lines.withColumn("short_prefix", short_prefix)
+    return lines.select("*", F.posexplode(prefix).alias("position", "token")).drop("prefix")
 
 
-def _dealt(postings: DataFrame, crowds: DataFrame, side: int) -> DataFrame:
+def _dealt(postings: DataFrame, crowds: DataFrame, as_smaller: bool) -> DataFrame:
     """Postings as the narrow rows that are shuffled, with a `key` of their token and lane.
 
-    A crowd's settled lines go to lanes with the sign of their `side`; the other side's unsettled
-    lines are copied there. So the crowd neither meets itself nor fills one task.
+    Under a crowded token, the larger lines are spread over negative lanes and the settled smaller
+    ones over positive lanes. Only unsettled lines are copied to the other side's lanes, so a group
+    of near copies neither meets itself nor fills one task.
     """
-    lanes = (
-        F.when(F.isnull("lanes"), F.array(F.lit(0)))
-        .when(F.col("settled"), F.array(side * (1 + F.pmod(F.hash("line_id"), "lanes"))))
-        .otherwise(F.sequence(F.lit(0), -side * F.col("lanes")))
-    )
+    smaller_lanes, larger_lanes = F.col("smaller_lanes"), F.col("larger_lanes")
+    draw, settled, has_lanes = F.hash("line_id"), F.col("settled"), smaller_lanes.isNotNull()
+    lanes = F.when(larger_lanes.isNull(), F.array(F.lit(0)))
+    if as_smaller:
+        lanes = lanes.when(settled & has_lanes, F.array(1 + F.pmod(draw, smaller_lanes)))
+        lanes = lanes.otherwise(F.sequence(-larger_lanes, F.lit(-1)))
+    else:
+        own = F.array(-1 - F.pmod(draw, larger_lanes))
+        copied = F.concat(own, F.sequence(F.lit(1), smaller_lanes))
+        lanes = lanes.when(~settled & has_lanes, copied).otherwise(own)
     postings = lookup_join(postings, crowds, "token", "left", salt_by=["line_id"])
     position_and_flag = 2 * F.col("position") + F.col("settled").cast("int")
     return postings.withColumn("lane", F.explode(lanes)).select(

@@ -139,7 +139,7 @@ def actions(spark: SparkSession) -> Iterator[list[DataFrame]]:
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(kind, "write", property(watched(kind.write.fget)))
-        for name in ("collect", "count", "isEmpty"):
+        for name in ("checkpoint", "collect", "count", "isEmpty"):
             patch.setattr(kind, name, watched(getattr(kind, name)))
         yield seen
 

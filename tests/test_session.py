@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import time
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
-from vaultwright.session import materialize, run_together, scratch_folder
+from vaultwright.session import checkpoint, materialize, run_together, scratch_folder, scratch_scope
 
 
 def test_scratch_tables_go_to_the_shared_folder(spark):
@@ -33,3 +34,18 @@ def test_a_failure_is_raised_only_after_the_other_jobs_have_ended(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, [lambda: 1 / 0, slow_job])
     assert ended
+
+
+def test_a_scope_removes_its_own_tables_and_no_others(spark):
+    def data_files() -> set[Path]:
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).rglob("part-*"))
+
+    earlier = materialize(spark.range(3), "earlier")
+    files_before = data_files()
+    with scratch_scope(spark):
+        with scratch_scope(spark):
+            [passing] = run_together(spark, [lambda: materialize(earlier, "passing")])
+            result = materialize(checkpoint(passing), "result", keep=True)
+        assert {path.parent.name[:6] for path in data_files() - files_before} == {"result"}
+        assert result.count() == 3
+    assert data_files() == files_before

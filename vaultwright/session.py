@@ -71,9 +71,20 @@ def materialize(rows: DataFrame, label: str, *, keep: bool = False) -> DataFrame
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """`materialize` in Spark's row format, which is cheaper for arrays but always read in full."""
+    context = rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(scratch_folder(rows.sparkSession, "checkpoints"))
+    saved = rows.checkpoint()
+    if scopes := _scopes.get():
+        scopes[-1].append(saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    return saved
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """When the block ends, remove the folders that `materialize` has made in it, and only those."""
+    """When the block ends, remove the scratch tables that were written in it, and only those."""
     made: list[str] = []
     outer = _scopes.set((*_scopes.get(), made))
     try:

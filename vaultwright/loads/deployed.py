@@ -42,8 +42,8 @@ def merge_into_schema(schema: str, rows: DataFrame, plan: LoadPlan, logs: Wareho
 
     with scratch_scope(spark):
         stage = Stage(rows, plan)
-        side_tables = [partial(logs.append_unseen, *logged) for logged in stage.rejects().items()]
-        run_together(spark, [*(partial(load, table) for table in plan.tables), *side_tables])
+        loads = [partial(load, table) for table in plan.tables]
+        run_together(spark, [*loads, partial(stage.keep_rejects, logs.append_unseen)])
 
 
 def schema_folder(spark: SparkSession, schema: str) -> str:

@@ -15,6 +15,7 @@ from vaultwright.loads.stage import Stage
 from vaultwright.loads.tables import merged_keys, new_keys
 from vaultwright.operators.frames import union_all
 from vaultwright.operators.joins import history_join
+from vaultwright.operators.skew import may_have_long_histories
 from vaultwright.operators.versions import merge_versions
 from vaultwright.plans.load_plan import LoadPlan
 from vaultwright.plans.model import Satellite, Table
@@ -51,7 +52,7 @@ def merge_into(
     with scratch_scope(target.spark):
         stage = Stage(rows, plan)
         loads = [partial(merge_table, target, stage, table, stored) for table in plan.tables]
-        logs = [partial(target.append_unseen, *logged) for logged in stage.rejects().items()]
+        logs = [partial(stage.keep_rejects, target.append_unseen)]
         written = dict(zip(plan.tables, run_together(target.spark, loads + logs)))
         if verify:
             require_nothing_to_merge(Vault.from_warehouse(target), stage)
@@ -82,7 +83,10 @@ def merge_table(
         before = target.read(table.name, for_keys=mentioned)
         before = history_join(before, mentioned, table.key, "left_semi")
     is_per_source_row = any(each.name == stage.plan.sequence for each in table.ids)
-    versions = merge_versions(before, arriving, table.key, few_repeats=is_per_source_row)
+    is_short = not (stage.has_long_histories or may_have_long_histories(before))
+    versions = merge_versions(
+        before, arriving, table.key, few_repeats=is_per_source_row, short_histories=is_short
+    )
     return target.upsert(table.name, versions, step, tag="action")
 
 

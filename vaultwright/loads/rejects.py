@@ -24,14 +24,10 @@ def rejects(rows: DataFrame, plan: LoadPlan) -> dict[str, DataFrame]:
     }
 
 
-def rejected_rows(rows: DataFrame, plan: LoadPlan) -> dict[str, Column]:
-    """For each side table, a row's entry in `rejects` as a struct, or null if it has none."""
-    return {
-        name: F.when(
-            any_of(faults.values()), F.struct("*", names_where(faults).alias("faulty_columns"))
-        )
-        for name, faults in _side_tables(rows, plan).items()
-    }
+def faulty_rows(rows: DataFrame, plan: LoadPlan) -> DataFrame:
+    """The source rows that belong in any side table."""
+    side_tables = _side_tables(rows, plan).values()
+    return rows.where(any_of(fault for faults in side_tables for fault in faults.values()))
 
 
 def _side_tables(rows: DataFrame, plan: LoadPlan) -> dict[str, dict[str, Column]]:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import cache
+from collections.abc import Callable
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,43 +11,56 @@ from pyspark.sql import functions as F
 from vaultwright.functions.columns import any_of
 from vaultwright.functions.hashing import hash_key
 from vaultwright.functions.numbers import convert
-from vaultwright.loads.rejects import rejected_rows
-from vaultwright.operators.sizing import spread
+from vaultwright.loads.rejects import faulty_rows, rejects
+from vaultwright.loads.tables import candidates
+from vaultwright.operators.sizing import is_small, spread
+from vaultwright.operators.skew import may_have_long_histories
 from vaultwright.plans.load_plan import LoadPlan
 from vaultwright.plans.model import LOAD_DATE, RECORD_SOURCE, Attribute, Hub, Link, Satellite, Table
-from vaultwright.session import materialize
+from vaultwright.session import materialize, run_together
 
 
 class Stage:
-    """Every hash key, fingerprint and typed value of a source, and its rows for the side tables.
+    """Every hash key, fingerprint and typed value of a source.
 
-    The stage is written to scratch space if several tables share it. A key is null where the row
-    lacks an id or its load date.
+    These are written to scratch space, unless there is only one table to fill or the source is so
+    small that reading it again is cheaper. A key is null where the row lacks an id or its date.
+
+    Attributes:
+        has_long_histories: whether the source has so many load dates that a key can stay hot.
     """
 
     def __init__(self, rows: DataFrame, plan: LoadPlan) -> None:
-        self.plan = plan
+        self.plan, self._source, self._hashed = plan, rows, None
+        if len(plan.tables) > 1 and not is_small(rows):
+            values = _source_values(rows, plan)
+            hashed = _with_keys(spread(rows).select(*values.values()).toDF(*values), plan)
+            dated = self._hashed = materialize(hashed, "stage")
+        else:
+            dated = rows.select(plan.source(LOAD_DATE).alias(LOAD_DATE.name))
+        self.has_long_histories = bool(plan.satellites) and may_have_long_histories(dated)
         self.candidates = cache(self._candidates)
-        self._side_tables = rejected_rows(rows, plan)
-        values = {**_source_values(rows, plan), **self._side_tables}
-        hashed = _with_keys(spread(rows).select(*values.values()).toDF(*values), plan)
-        self._rows = materialize(hashed, "stage") if len(plan.tables) > 1 else hashed
-
-    def rejects(self) -> dict[str, DataFrame]:
-        """The rows for each side table, as `loads.rejects.rejects` gives them."""
-        return {
-            name: self._rows.where(F.isnotnull(name)).select(f"{name}.*")
-            for name in self._side_tables
-        }
+
+    def keep_rejects(self, write: Callable[[str, DataFrame], object]) -> None:
+        """Write the whole source rows of each side table. A written stage finds all in one scan."""
+        rows = self._source
+        if self._hashed is not None:
+            rows = materialize(faulty_rows(rows, self.plan), "faulty")
+        writes = [partial(write, *side_table) for side_table in rejects(rows, self.plan).items()]
+        run_together(rows.sparkSession, writes)
 
     def _candidates(self, table: Table) -> DataFrame:
         """A table's candidate rows, as `loads.tables.candidates` gives them."""
+        if self._hashed is None:
+            # Several tables keep the cores busy on their own.
+            rows = spread(self._source) if len(self.plan.tables) == 1 else self._source
+            return candidates(rows, self.plan, table)
         names = [name for name in table.columns if name != "load_end_date"]
         own = []
         if isinstance(table, Satellite):
             names, own = [*names, "precedence"], ["hash_diff", "precedence", *table.attribute_names]
         columns = [f"{table.name}__{name}" if name in own else name for name in names]
-        return self._rows.where(F.isnotnull(table.key)).select(*columns).toDF(*names)
+        return self._hashed.where(F.isnotnull(table.key)).select(*columns).toDF(*names)
 
 
 def _keyed_tables(plan: LoadPlan) -> list[Hub | Link]:

@@ -19,15 +19,20 @@ def merge_versions(
     *keys: str,
     mend_end_dates: bool = False,
     few_repeats: bool = False,
+    short_histories: bool = False,
 ) -> DataFrame:
     """Merge observations into stored versions, wherever in time they belong.
 
     Of a key's observations at one load date only one counts, and none if a stored version has that
     load date. Stored copies count once. See `chain_versions` for the result and `mend_end_dates`.
     With `few_repeats`, this reduction is not worth a shuffle of its own unless a key is hot.
+    Otherwise, knowing that there are only `short_histories` saves looking for hot keys.
     """
     entries = union_all([stored, observed])
-    timeline = Timeline.of(entries, keys)
+    if short_histories and not few_repeats:
+        timeline = Timeline(keys, "load_date", is_even=False)
+    else:
+        timeline = Timeline.of(entries, keys)
     if few_repeats:
         entries = timeline.gathered(entries)
     return chain_versions(one_per_load(entries, *keys), timeline, mend_end_dates)

@@ -11,8 +11,8 @@ Each write goes to a new numbered subfolder of its table, and counts once Spark
 A write can be named as a step, like `monday`. A step is written once per table: doing it again only
 returns the rows from the first time. One job at a time may write to a table.
 
-Files stand in for indexes. Text ids get Parquet Bloom filters, and a history, which is a table with
-a `load_end_date`, has its open and closed rows in separate partitions.
+Files stand in for indexes. The text ids of vault tables get Parquet Bloom filters, and a history,
+which is a table with a `load_end_date`, has its open and closed rows in separate partitions.
 """
 
 from __future__ import annotations
@@ -37,6 +37,7 @@ from vaultwright.sources.files import Folder
 
 MAX_UPSERTS = 16
 REWRITE_SHARE = 0.25
+VAULT_TABLES = ("hub", "link", "sat")
 PLAIN_WRITES = "plain writes"
 
 
@@ -248,7 +249,7 @@ class Warehouse:
             number = earlier[-1].number + 1 if earlier else 1
             path = f"{self.root}/{table}/{number:06}-{mode}-{attempt or _new_attempt()}"
             path += f"-{_checked_name(step)}" if step else ""
-            _write_files(rows, path, [tag] if tag else [])
+            _write_files(rows, path, [tag] if tag else [], table.startswith(VAULT_TABLES))
         return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -256,12 +257,12 @@ def _is_history(schema: StructType) -> bool:
     return {"load_date", "load_end_date"} <= set(schema.names)
 
 
-def _write_files(rows: DataFrame, path: str, partitions: list[str]) -> None:
+def _write_files(rows: DataFrame, path: str, partitions: list[str], is_looked_up: bool) -> None:
     ids = [f.name for f in rows.schema if f.name.endswith("_id") and f.dataType == StringType()]
     switched_on = [
         "mapreduce.fileoutputcommitter.marksuccessfuljobs",
         "parquet.bloom.filter.adaptive.enabled",
-        *(f"parquet.bloom.filter.enabled#{name}" for name in ids),
+        *(f"parquet.bloom.filter.enabled#{name}" for name in ids if is_looked_up),
     ]
     if _is_history(rows.schema):
         rows, partitions = rows.withColumn("is_open", is_open()), ["is_open", *partitions]

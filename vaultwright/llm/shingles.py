@@ -8,16 +8,16 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from vaultwright.llm.ragged import Ragged, bounds_of, opens_run
-from vaultwright.llm.tasks import Columns, map_texts
+from vaultwright.llm.tasks import Columns, arrow_schema, map_texts
 from vaultwright.llm.words import NOT_SPACE, lower_ascii, split_words
 from vaultwright.operators.sizing import shuffle_partitions, stored_bytes
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 INPUT_BYTES_PER_BUCKET = 8 * 1024 * 1024
 SEVERAL_TEXTS = 0
+REPLIES = "bucket int, holders binary, counts binary"
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Ragged:
@@ -62,25 +62,37 @@ def count_private_shingles(texts: DataFrame, width: int) -> DataFrame:
         sets = shingle_sets(batch["text"], width)
         holders = np.repeat(batch["text_hash"].to_numpy(), sets.lengths)
         shingles, holders = _sole_holders(sets.values, holders)
-        bucket_of = (shingles >> 32) * buckets >> 32
-        firsts = np.flatnonzero(opens_run(bucket_of))
-        bounds = np.append(firsts, len(shingles))
-        return {
-            "bucket": bucket_of[firsts],
-            "shingles": Ragged(shingles.astype(np.uint32), bounds).to_bytes(),
-            "holders": Ragged(holders, bounds).to_bytes(),
-        }
+        return _packed(shingles, buckets, shingles=shingles.astype(np.uint32), holders=holders)
 
     def count(bucket: pa.Table) -> pa.Table:
-        shingles = Ragged.from_bytes(bucket["shingles"].combine_chunks(), np.uint32).values
-        holders = Ragged.from_bytes(bucket["holders"].combine_chunks(), np.int64).values
-        _, holders = _sole_holders(shingles, holders)
-        counts = pa.array(holders[holders != SEVERAL_TEXTS]).value_counts()
-        return pa.table(counts.flatten(), ["text_hash", "n_private"])
-
-    dealt = map_texts(texts, deal, "bucket int, shingles binary, holders binary")
-    counts = dealt.groupBy("bucket").applyInArrow(count, "text_hash long, n_private long")
-    return counts.groupBy("text_hash").agg(F.sum("n_private").alias("n_private"))
+        _, holders = _sole_holders(*_unpacked(bucket, shingles=np.uint32, holders=np.uint64))
+        holders, counts = np.unique(holders[holders != SEVERAL_TEXTS], return_counts=True)
+        replies = _packed(holders, buckets, holders=holders, counts=counts.astype(np.uint32))
+        return pa.table(replies).cast(reply_schema)
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        holders, counts = _unpacked(bucket, holders=np.int64, counts=np.uint32)
+        holders, places = np.unique(holders, return_inverse=True)
+        totals = np.bincount(places, counts).astype(np.int64)
+        return pa.table({"text_hash": holders, "n_private": totals})
+
+    reply_schema = arrow_schema(REPLIES)
+    by_shingle = map_texts(texts, deal, "bucket int, shingles binary, holders binary")
+    by_holder = by_shingle.groupBy("bucket").applyInArrow(count, REPLIES)
+    return by_holder.groupBy("bucket").applyInArrow(add_up, "text_hash long, n_private long")
+
+
+def _packed(keys: np.ndarray, buckets: int, **arrays: np.ndarray) -> Columns:
+    """One row per bucket of some ascending 64-bit keys, with its stretch of each array as bytes."""
+    bucket_of = (keys >> 32) * buckets >> 32
+    firsts = np.flatnonzero(opens_run(bucket_of))
+    bounds = np.append(firsts, len(keys))
+    stretches = {name: Ragged(values, bounds).to_bytes() for name, values in arrays.items()}
+    return {"bucket": bucket_of[firsts], **stretches}
+
+
+def _unpacked(bucket: pa.Table, **types: type) -> list[np.ndarray]:
+    return [Ragged.from_bytes(bucket[name].combine_chunks(), types[name]).values for name in types]
 
 
 def _sole_holders(shingles: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -23,7 +23,7 @@ from vaultwright.operators.joins import lookup_join
 from vaultwright.session import materialize
 
 # A region fits one task if it has at most so many sets and elements, or only a few sets.
-TASK_SETS, TASK_ELEMENTS, FEW_SETS = 1024, 2**20, 8
+TASK_SETS, TASK_ELEMENTS, FEW_SETS = 512, 2**20, 8
 
 MEMBER = ("set_id", "node", "elements")
 SPLIT = (
@@ -54,7 +54,7 @@ def spanning_links(sets: DataFrame, percent: int) -> DataFrame:
             break
         fitting.append(_with_region(regions, large, "left_anti"))
         parts = materialize(_split(_with_region(regions, large), large, radius), "parts")
-        links.append(parts.select(F.col("node").alias("member"), F.explode("linked").alias("other")))
+        links.append(parts.select("node", F.explode("linked")).toDF("member", "other"))
 
         dense = materialize(_dense_regions(parts), "dense")
         fitting.append(_tiles(_with_region(parts.where("is_home"), dense)))
@@ -80,9 +80,11 @@ def _first_regions(sets: DataFrame, percent: int) -> DataFrame:
     """
     held = sets.select("set_id", F.size("elements").alias("size"), "elements")
     held = held.select("set_id", "size", F.explode("elements").alias("element"))
-    shared = held.groupBy("element").agg(F.count("*").alias("holders"), F.min("set_id").alias("pivot"))
+    shared = held.groupBy("element").agg(F.count("*"), F.min("set_id"))
+    shared = shared.toDF("element", "holders", "pivot")
     shared = materialize(shared.where("holders > 1"), "shared")
-    kinds = lookup_join(held, shared, "element").groupBy("set_id", "size", "holders", "pivot").count()
+    held = lookup_join(held, shared, "element")
+    kinds = held.groupBy("set_id", "size", "holders", "pivot").count()
 
     frequent_first = Window.partitionBy("set_id").orderBy(F.desc("holders"), F.desc("pivot"))
     is_rare = 100 * F.sum("count").over(frequent_first) >= percent * F.col("size").cast("long")
@@ -107,7 +109,7 @@ def _split(members: DataFrame, regions: DataFrame, radius: float) -> DataFrame:
     """Apply `voronoi.split` to task-sized slices of regions, all with their region's one sample."""
     draw = F.xxhash64("region", "set_id")
     samples = members.groupBy("region", F.pmod(draw, voronoi.SAMPLE_SIZE))
-    samples = samples.agg(F.min_by(F.struct(*MEMBER), draw).alias("drawn")).select("region", "drawn.*")
+    samples = samples.agg(F.min_by(F.struct(*MEMBER), draw).alias("set")).select("region", "set.*")
     slices = F.sequence(F.lit(0), F.ceil("weight") - 1)
     samples = samples.join(regions, "region").withColumn("slice", F.explode(slices))
     members = members.withColumn("slice", F.pmod(F.xxhash64("set_id"), F.ceil("weight")))

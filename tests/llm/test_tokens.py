@@ -63,18 +63,19 @@ def test_an_unfamiliar_tokenizer_gets_whole_texts_or_is_refused(tmp_path):
         TokenCounter(str(path))
 
 
-def test_a_full_cache_forgets_its_newer_half(monkeypatch):
-    monkeypatch.setattr(tokens, "MAX_CACHED_FRAGMENTS", 4)
+def test_a_crowded_cache_saves_work_and_is_never_wrong(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHE_BITS", 3)
     computed = []
 
-    def lengths(texts):
-        computed.append(texts)
-        return [[len(text)] for text in texts]
+    def numbers(texts):
+        computed.append(len(texts))
+        return [[*range(len(text) % 12)] for text in texts]
 
-    cache, fragments = FragmentCache(lengths), pa.array([b"x" * size for size in range(1, 6)])
+    cache, fragments = FragmentCache(numbers), pa.array([bytes(size) for size in range(30)])
     for _ in range(2):
-        assert cache.look_up(fragments).values.tolist() == [1, 2, 3, 4, 5]
-    assert computed[1] == ["xxx", "xxxx", "xxxxx"]
+        found = [row.tolist() for row in cache.look_up(fragments)]
+        assert found == [[*range(size % 12)] for size in range(30)]
+    assert computed[0] == 30 > computed[1] >= 22
 
 
 def test_odd_rows_and_a_batch_of_several_megabytes(spark):

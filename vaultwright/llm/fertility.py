@@ -18,7 +18,7 @@ from vaultwright.llm.tasks import Columns, text_function
 from vaultwright.llm.text_measures import MEASURES, TextMeter
 from vaultwright.llm.tokens import resident, vocabulary_path
 from vaultwright.operators.joins import lookup_join
-from vaultwright.session import materialize
+from vaultwright.session import materialize, working_space
 
 # The least distance from the peers' median to either end of a band, in the measure's own unit.
 LEAST_MARGINS = {
@@ -63,8 +63,10 @@ def rate_documents(documents: DataFrame, rules: FertilityRules = FertilityRules(
         The columns of `measure_documents`; `outside`, the measures that are out of their band,
         joined by commas; and `kept`.
     """
-    measures = materialize(measure_documents(documents, rules), "measures")
-    return apply_bands(measures, materialize(fit_bands(measures, rules), "bands"))
+    with working_space(documents.sparkSession):
+        measures = materialize(measure_documents(documents, rules), "measures", keep=True)
+        bands = materialize(fit_bands(measures, rules), "bands", keep=True)
+    return apply_bands(measures, bands)
 
 
 def drop_rejected(documents: DataFrame, rules: FertilityRules = FertilityRules()) -> DataFrame:

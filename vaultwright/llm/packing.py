@@ -22,7 +22,7 @@ from vaultwright.llm.ragged import Ragged, bounds_of, ranges
 from vaultwright.llm.tasks import Columns, map_texts, ship_library
 from vaultwright.llm.tokens import Encoder, resident, vocabulary_path
 from vaultwright.operators.sizing import shuffle_partitions
-from vaultwright.session import materialize
+from vaultwright.session import materialize, working_space
 
 SEQUENCE_TOKENS = 2048
 PIECES_PER_POOL = 8192
@@ -105,7 +105,8 @@ def pack_pieces(pieces: DataFrame, rules: PackingRules = PackingRules()) -> Data
     pieces = pieces.drop("sequence_id", "offset")
     # The serial number spreads repeated rows, and writing it fixes the pools for retried tasks.
     numbered = pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("n"))
-    numbered = materialize(numbered, "pieces")
+    with working_space(spark):
+        numbered = materialize(numbered, "pieces", keep=True)
     pools = math.ceil(numbered.count() / PIECES_PER_POOL) or 1
     pooled = numbered.select("row", F.pmod(F.xxhash64("n"), pools).alias("pool"))
 

@@ -25,7 +25,7 @@ from vaultwright.sources.files import Folder
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
-BATCH_BYTES = 4 * 1024 * 1024
+BATCH_BYTES = 2 * 1024 * 1024
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 

@@ -1,4 +1,4 @@
-"""Tokenizing at corpus speed: each distinct stretch of text is worked out only once.
+"""Tokenizing at corpus speed: a stretch of text that recurs is not worked out again.
 
 A BPE tokenizer never merges across the boundaries of its pre-tokenizer. Texts are cut at places
 that are certain to be such boundaries, so the tokens of the fragments are those of the whole text.
@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import json
 import os
-from array import array
 from collections.abc import Callable, Iterable, Sequence
 from functools import lru_cache
 from pathlib import Path
@@ -18,13 +17,13 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from vaultwright.llm.ragged import Ragged
+from vaultwright.llm.ragged import Ragged, bounds_of
 from vaultwright.llm.words import ByteClass
 
 Tool = TypeVar("Tool")
 
-MAX_CACHED_FRAGMENTS = 1_000_000
-MAX_CACHED_BYTES = 32
+# The cache has 2**CACHE_BITS entries of 32-bit words: first a string, then its numbers.
+CACHE_BITS, KEY_WORDS, VALUE_WORDS = 20, 6, 10
 
 # The settings under which `split_fragments` cuts at pre-token boundaries only.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -70,29 +69,45 @@ def resident(tool: Callable[..., Tool], *paths: str) -> Tool:
 
 
 class FragmentCache:
-    """Remembers the numbers that a slow function gives for short strings.
+    """Remembers the numbers that a slow function gives for short strings, in one table of 64 MB.
 
-    When it is full the newer half goes: frequent strings are among the first to be seen.
+    A string's hash picks its entry. The entry holds the string itself, so a hit is never wrong.
     """
 
     def __init__(self, compute: Callable[[list[str]], Iterable[Sequence[int]]]) -> None:
         self._compute = compute
-        self._known: dict[bytes, bytes] = {}
+        self._entries = np.zeros((2**CACHE_BITS, KEY_WORDS + VALUE_WORDS), np.uint32)
+        self._multipliers = np.random.default_rng(0).integers(2**64, size=KEY_WORDS, dtype="u8")
 
     def look_up(self, fragments: pa.Array) -> Ragged:
         """The numbers of each of some distinct UTF-8 strings."""
-        if len(self._known) > MAX_CACHED_FRAGMENTS:
-            for _ in range(len(self._known) - MAX_CACHED_FRAGMENTS // 2):
-                self._known.popitem()
-        keys = fragments.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._known.get, keys))
-        missing = [place for place, numbers in enumerate(found) if numbers is None]
-        computed = self._compute([keys[place].decode(errors="replace") for place in missing])
-        for place, numbers in zip(missing, computed, strict=True):
-            found[place] = array("I", numbers).tobytes()
-            if len(keys[place]) <= MAX_CACHED_BYTES:
-                self._known[keys[place]] = found[place]
-        return Ragged.from_bytes(pa.array(found, pa.large_binary()), np.uint32)
+        keys = _counted_rows(Ragged.from_bytes(fragments), 4 * KEY_WORDS).view(np.uint32)
+        slots = keys @ self._multipliers >> 64 - CACHE_BITS
+        entries = self._entries[slots]
+        is_known = (keys[:, 0] > 0) & (entries[:, :KEY_WORDS] == keys).all(axis=1)
+        known, missing = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+
+        strings = fragments.take(missing).to_numpy(zero_copy_only=False)
+        computed = self._compute([string.decode(errors="replace") for string in strings])
+        computed = Ragged.from_lists(pa.array(computed, pa.list_(pa.uint32())))
+        new_entries = np.hstack([keys[missing], _counted_rows(computed, VALUE_WORDS)])
+        fits = new_entries[:, [0, KEY_WORDS]].all(axis=1)
+        self._entries[slots[missing[fits]]] = new_entries[fits]
+
+        lengths, numbers = entries[known, KEY_WORDS] - 1, entries[known, KEY_WORDS + 1 :]
+        values = np.append(numbers[np.arange(VALUE_WORDS - 1) < lengths[:, None]], computed.values)
+        both = Ragged(values, bounds_of(np.append(lengths, computed.lengths)))
+        return both.take(np.argsort(np.append(known, missing), kind="stable"))
+
+
+def _counted_rows(rows: Ragged, width: int) -> np.ndarray:
+    """Each row behind its length plus one, filled up with zeros; all zeros if it does not fit."""
+    fits = rows.lengths < width
+    matrix = np.zeros((len(rows), width), rows.values.dtype)
+    matrix[:, 0] = (rows.lengths + 1) * fits
+    is_used = np.arange(width - 1) < (rows.lengths * fits)[:, None]
+    matrix[:, 1:][is_used] = rows.values[np.repeat(fits, rows.lengths)]
+    return matrix
 
 
 def load_tokenizer(path: str) -> tuple[Tokenizer, dict]:

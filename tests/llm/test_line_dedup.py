@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose, spaced_words
-from tests.support import bag, plan_of
+from tests.support import actions, bag, plan_of
 from vaultwright.llm import jobs, line_dedup, prefix_join
 from vaultwright.llm.line_dedup import dedupe_lines
 from vaultwright.session import materialize
@@ -54,17 +54,18 @@ def related_lines(seed):
 
 
 @pytest.fixture
-def steps(monkeypatch):
-    """The label, plan and row count of each table that the operator writes."""
-    seen = []
+def pair_counts(monkeypatch):
+    """How many pairs the operator verifies in each of its steps."""
+    counts = []
 
     def watched(rows, label, **options):
         written = materialize(rows, label, **options)
-        seen.append((label, plan_of(rows), written.count()))
+        if label == "pairs":
+            counts.append(written.count())
         return written
 
     monkeypatch.setattr(line_dedup, "materialize", watched)
-    return seen
+    return counts
 
 
 def test_later_matches_go_and_everything_else_stays(spark):
@@ -99,12 +100,13 @@ def test_other_thresholds_match_all_pairs(spark, percent):
     assert bag(deduped(spark, rows, percent)) == bag(compared(rows, percent))
 
 
-def test_near_copies_make_few_pairs_and_no_step_runs_python(spark, steps):
+def test_near_copies_make_few_pairs_and_no_step_runs_python(spark, pair_counts):
     line = prose(1, 60).replace("\n", " ")
-    result = deduped(spark, [(number, edited(line, number, 2)) for number in range(1000)])
-    assert result.where("text != ''").count() == 1
-    assert sum(count for label, _, count in steps if label == "pairs") < 10_000
-    assert not re.search("Python|Pandas|Arrow", "".join([plan_of(result), *(s[1] for s in steps)]))
+    with actions(spark) as executed:
+        result = deduped(spark, [(number, edited(line, number, 2)) for number in range(1000)])
+        assert result.where("text != ''").count() == 1
+    assert sum(pair_counts) < 10_000
+    assert not re.search("Python|Pandas|Arrow", "".join(map(plan_of, executed)))
 
 
 def test_an_empty_table(spark):

@@ -18,7 +18,7 @@ from vaultwright.llm.documents import join_results, text_hash
 from vaultwright.operators.frames import first_per_key, union_all
 from vaultwright.operators.joins import lookup_join
 from vaultwright.operators.sizing import broadcast_if_small, is_small
-from vaultwright.session import materialize, scratch_scope, settings, working_space
+from vaultwright.session import checkpoint, materialize, scratch_scope, settings, working_space
 
 PLACE = ("doc_id", "text_hash", "line_no")
 RARE_SPACES = "\t\v\f\r"
@@ -42,7 +42,7 @@ def dedupe_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     if not 0 < percent <= 100:
         raise ValueError("the similarity is a whole percentage above 0")
     with working_space(documents.sparkSession), settings(documents.sparkSession, PLAIN_ENCODING):
-        lines = materialize(_tokenized_lines(documents), "lines")
+        lines = checkpoint(_tokenized_lines(documents))
         firsts = first_per_key(prefix_join.sketch(lines, percent), ["set_hash", "bitmap"], PLACE)
         firsts = materialize(firsts.drop("set_hash"), "firsts")
         crowds = materialize(prefix_join.crowded_tokens(firsts, percent), "crowds")
@@ -50,7 +50,7 @@ def dedupe_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
         settled = _later_matches(prefix_join.likely_pairs(firsts, crowds, percent), lines, percent)
         candidates = prefix_join.candidate_pairs(_marked(firsts, settled), crowds, percent)
         matches = settled.union(_later_matches(candidates, lines, percent))
-        kept = materialize(_kept_lines(lines, firsts, matches), "kept", keep=True)
+        kept = materialize(_kept_lines(firsts, matches), "kept", keep=True)
     return _rebuilt(join_results(documents, kept, "left"))
 
 
@@ -76,17 +76,22 @@ def _marked(firsts: DataFrame, settled: DataFrame) -> DataFrame:
     return marked if is_small(settled) else materialize(marked, "marked")
 
 
-def _kept_lines(lines: DataFrame, firsts: DataFrame, matches: DataFrame) -> DataFrame:
-    """Each document's `kept` line numbers: blank lines, and first lines that match nothing."""
-    kinds = {"first": firsts, "matched": matches, "blank": lines.where("size = 0")}
-    numbers = union_all(
-        rows.select(*PLACE).withColumnRenamed("line_no", kind) for kind, rows in kinds.items()
+def _kept_lines(firsts: DataFrame, matches: DataFrame) -> DataFrame:
+    """The first lines that match nothing, as one bit per line in each document's `kept`."""
+    word, bit = F.shiftright("line_no", 6).alias("word"), prefix_join.one_bit(F.col("line_no"))
+    marks = union_all(
+        rows.select("doc_id", "text_hash", word, bit.alias(kind))
+        for kind, rows in [("first", firsts), ("matched", matches)]
     )
-    with_words = F.array_except(F.collect_list("first"), F.collect_list("matched"))
-    kept = F.sort_array(F.concat(with_words, F.collect_set("blank")))
-    # A document's lines are scattered by now, so gathering them before the shuffle gains nothing.
-    by_document = numbers.repartition("doc_id", "text_hash").groupBy("doc_id", "text_hash")
-    return by_document.agg(kept.alias("kept"), F.size(with_words).alias("n_with_words"))
+    unmatched = F.bit_or("first").bitwiseXOR(F.zeroifnull(F.bit_or("matched")))
+    words = marks.groupBy("doc_id", "text_hash", "word").agg(unmatched.alias("bits"))
+
+    def without_gaps(bits: Column) -> Column:
+        all_words = F.sequence(F.lit(0), F.array_max(F.map_keys(bits)))
+        return F.transform(all_words, lambda number: F.try_element_at(bits, number))
+
+    kept = let(F.map_from_entries(F.collect_list(F.struct("word", "bits"))), without_gaps)
+    return words.where("bits != 0").groupBy("doc_id", "text_hash").agg(kept.alias("kept"))
 
 
 def _later_matches(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
@@ -119,18 +124,20 @@ def _may_be_in(pairs: DataFrame, n_words: int) -> Column:
 
 
 def _rebuilt(documents: DataFrame) -> DataFrame:
-    text, kept = F.col("document.text"), F.coalesce("kept", F.array())
+    def stays(line: Column, number: Column) -> Column:
+        bits = F.zeroifnull(F.get("kept", F.shiftright(number, 6)))
+        return (F.getbit(bits, number % 64) == 1) | ~line.rlike(r"\S")
 
     def outcome(lines: Column) -> Column:
-        remaining = F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
-        return F.struct(remaining.alias("text"), F.size(lines).cast("long").alias("n_lines"))
+        return F.struct(F.filter(lines, stays).alias("lines"), F.size(lines).alias("n_before"))
 
+    text = F.col("document.text")
     new = F.when(text.isNotNull(), let(F.split(text, "\n"), outcome))
-    n_lines, had_words = F.zeroifnull("new.n_lines"), text.rlike(r"\S").eqNullSafe(True)
+    n_removed = F.zeroifnull(F.col("new.n_before") - F.size("new.lines")).cast("long")
     return documents.withColumn("new", new).select(
         "document",
-        "new.text",
-        n_lines.alias("n_lines"),
-        (n_lines - F.size(kept)).alias("n_removed"),
-        ((F.zeroifnull("n_with_words") == 0) & had_words).alias("emptied"),
+        F.array_join("new.lines", "\n").alias("text"),
+        F.zeroifnull("new.n_before").cast("long").alias("n_lines"),
+        n_removed.alias("n_removed"),
+        (F.isnull("kept") & (n_removed > 0)).alias("emptied"),
     )

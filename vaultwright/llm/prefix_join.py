@@ -42,7 +42,7 @@ def sketch(lines: DataFrame, percent: int) -> DataFrame:
 
     def bitmap(tokens: Column) -> Column:
         def flip(bits: Column, token: Column) -> Column:
-            return bits.bitwiseXOR(one_bit(F.shiftright(token, 32).cast("int")))
+            return bits.bitwiseXOR(one_bit(token.cast("int")))
 
         return F.aggregate(tokens, F.lit(0).cast("long"), flip)
 
@@ -53,9 +53,11 @@ def sketch(lines: DataFrame, percent: int) -> DataFrame:
         "set_hash": F.xxhash64("ordered"),
         "bitmap": bitmap(F.col("tokens")),
         "half_bitmap": F.when(size > LONG_LINE, bitmap(half)),
-        "prefix": F.transform(prefix, lambda token: F.hash(token)),
+        "prefix": prefix.cast("array<int>"),
     }
-    return ordered.withColumns(sketched).drop("tokens", "ordered")
+    # The casts are meant to keep just the lower 32 bits of a hash.
+    with settings(lines.sparkSession, {"spark.sql.ansi.enabled": "false"}):
+        return ordered.withColumns(sketched).drop("tokens", "ordered")
 
 
 def crowded_tokens(sketches: DataFrame, percent: int) -> DataFrame:
@@ -146,7 +148,7 @@ def _by_rarity(lines: DataFrame) -> Column:
     def slot(token: Column) -> Column:
         return F.shiftrightunsigned(token, 64 - slot_bits).cast("int")
 
-    tasks = stored_bytes(lines) // BYTES_PER_COUNTING_TASK
+    tasks = int(min(stored_bytes(lines) / BYTES_PER_COUNTING_TASK, 2**30))
     tasks = max(tasks, lines.sparkSession.sparkContext.defaultParallelism)
     tokens = lines.coalesce(tasks).select(F.explode("tokens").alias("token"))
     counts = tokens.groupBy(slot(F.col("token")).alias("slot")).count()

@@ -44,10 +44,11 @@ def test_all_rows_carry_the_given_stamps(loaded):
 
 def test_the_vault_meets_its_constraints(spark, loaded, target):
     findings = dict(dq_vault_audit(spark, loaded.root, target.root).collect())
-    assert {name for name in findings if findings[name]} == {"link_uniqueness", "stored_hashes"}
+    with_findings = {name for name in findings if findings[name]}
+    assert with_findings == {"changed_relationships", "stored_hashes", "value_limits"}
 
     # Customers of one city share their order keys, and fingerprints follow a rule of their own.
-    [(rule,)] = bag(target.read("audit_link_uniqueness").select("rule"))
+    [(rule,)] = bag(target.read("audit_changed_relationships").select("rule"))
     assert rule == "order_with_several_customers"
     assert target.read("audit_stored_hashes").where("table_name NOT LIKE 'sat%'").isEmpty()
 

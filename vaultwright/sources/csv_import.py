@@ -99,6 +99,8 @@ def import_deliveries(folder: str, staging: Warehouse) -> DataFrame:
     """
     spark, inbox = staging.spark, Folder(staging.spark, folder)
     staging.create(FEED_TABLE, FEED_SCHEMA)
+    if inbox.exists(".") and not inbox.matching("[^_.]*"):
+        return staging.read(FEED_TABLE)
     stamps = [*DELIVERY_STAMPS, *(["arrived_at"] if inbox.matching("*/*/arrived_at=*") else [])]
     pending = _deliveries(spark, folder, stamps).join(
         staging.read(FEED_TABLE).select(*stamps).distinct(), stamps, "left_anti"

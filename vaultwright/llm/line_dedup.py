@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from vaultwright.functions.columns import any_of, let
 from vaultwright.llm import prefix_join
 from vaultwright.llm.documents import join_results, text_hash
-from vaultwright.operators.frames import first_per_key, union_all
+from vaultwright.operators.frames import union_all
 from vaultwright.operators.joins import lookup_join
 from vaultwright.operators.sizing import broadcast_if_small, is_small
 from vaultwright.session import checkpoint, materialize, scratch_scope, settings, working_space
@@ -43,8 +43,7 @@ def dedupe_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
         raise ValueError("the similarity is a whole percentage above 0")
     with working_space(documents.sparkSession), settings(documents.sparkSession, PLAIN_ENCODING):
         lines = checkpoint(_tokenized_lines(documents))
-        firsts = first_per_key(prefix_join.sketch(lines, percent), ["set_hash", "bitmap"], PLACE)
-        firsts = materialize(firsts.drop("set_hash"), "firsts")
+        firsts = prefix_join.sketch_sets(lines, PLACE, percent)
         crowds = materialize(prefix_join.crowded_tokens(firsts, percent), "crowds")
 
         settled = _later_matches(prefix_join.likely_pairs(firsts, crowds, percent), lines, percent)
@@ -114,13 +113,10 @@ def _later_matches(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFram
 def _may_be_in(pairs: DataFrame, n_words: int) -> Column:
     """A test of `line_id` by a bit table of bounded size, to keep most lines out of a shuffle."""
     draw = F.hash("line_id")
-    word, bit = F.pmod(F.shiftright(draw, 6), n_words).alias("word"), prefix_join.one_bit(draw)
+    word, bit = F.pmod(F.shiftright(draw, 6), n_words), prefix_join.one_bit(draw)
     ends = pairs.select(F.explode(F.array(*pairs.columns)).alias("line_id"))
-    blank = pairs.sparkSession.range(n_words, numPartitions=1).withColumn("bits", F.lit(0))
-    words = ends.select(word, bit.alias("bits")).union(blank)
-    words = words.groupBy("word").agg(F.bit_or("bits").alias("bits"))
-    table = words.select(F.sort_array(F.collect_list(F.struct("word", "bits"))).bits)
-    return F.get(table.scalar(), word).bitwiseAND(bit) != 0
+    table = prefix_join.lookup_table(ends.select(word, bit), n_words)
+    return F.get(table, word).bitwiseAND(bit) != 0
 
 
 def _rebuilt(documents: DataFrame) -> DataFrame:

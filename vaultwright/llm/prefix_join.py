@@ -8,14 +8,12 @@ are ruled out inside the join: by their lengths, by the token's positions, or by
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
-from vaultwright.functions.columns import array_literal
-from vaultwright.operators.frames import union_all
+from vaultwright.operators.frames import first_per_key, union_all
 from vaultwright.operators.joins import lookup_join
 from vaultwright.operators.sizing import is_small, stored_bytes
 from vaultwright.session import materialize, settings
@@ -27,7 +25,6 @@ SKETCH = ("line_id", "size", "bitmap", "half_bitmap")
 BYTES_PER_SLOT, MIN_SLOTS, MAX_SLOTS = 256, 2**10, 2**19
 # Every counting task shuffles up to one table, so it should read much more than that.
 BYTES_PER_COUNTING_TASK = 128 * 1024 * 1024
-FAST_MAP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
 # One bitmap of 64 bits says little about a line of many more tokens than that.
 LONG_LINE = 64
 # A token is crowded if it is in more short prefixes than the first, or fills more than one lane.
@@ -37,8 +34,8 @@ CROWD_SAMPLE_STEP = 11
 JOIN_TURNS = 3
 
 
-def sketch(lines: DataFrame, percent: int) -> DataFrame:
-    """Replace each non-empty line's `tokens` by `set_hash`, its bitmaps and its `prefix`."""
+def sketch_sets(lines: DataFrame, order: Sequence[str], percent: int) -> DataFrame:
+    """Write each token set's first line, with bitmaps and a `prefix` in place of its `tokens`."""
 
     def bitmap(tokens: Column) -> Column:
         def flip(bits: Column, token: Column) -> Column:
@@ -48,16 +45,25 @@ def sketch(lines: DataFrame, percent: int) -> DataFrame:
 
     size, half = F.col("size"), F.filter("tokens", lambda token: token < 0)
     prefix = F.slice("ordered", 1, _prefix_length(_share_of(size, percent, 100)))
-    ordered = lines.where(size > 0).withColumn("ordered", _by_rarity(lines))
     sketched = {
         "set_hash": F.xxhash64("ordered"),
         "bitmap": bitmap(F.col("tokens")),
         "half_bitmap": F.when(size > LONG_LINE, bitmap(half)),
         "prefix": prefix.cast("array<int>"),
     }
-    # The casts are meant to keep just the lower 32 bits of a hash.
-    with settings(lines.sparkSession, {"spark.sql.ansi.enabled": "false"}):
-        return ordered.withColumns(sketched).drop("tokens", "ordered")
+    slot_bits = table_slots(lines).bit_length() - 1
+    needed = {
+        # The casts are meant to keep just the lower 32 bits of a hash.
+        "spark.sql.ansi.enabled": "false",
+        # The rarity table is an uncorrelated subquery, so it never passes through the plan's text.
+        "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions": "true",
+        "spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(slot_bits),
+    }
+    with settings(lines.sparkSession, needed):
+        ordered = lines.where(size > 0).withColumn("ordered", _by_rarity(lines, slot_bits))
+        sketches = ordered.withColumns(sketched).drop("tokens", "ordered")
+        firsts = first_per_key(sketches, ["set_hash", "bitmap"], order)
+        return materialize(firsts.drop("set_hash"), "firsts")
 
 
 def crowded_tokens(sketches: DataFrame, percent: int) -> DataFrame:
@@ -136,14 +142,20 @@ def one_bit(number: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), number)
 
 
-def _by_rarity(lines: DataFrame) -> Column:
+def lookup_table(entries: DataFrame, slots: int) -> Column:
+    """An array that every task can read. Each slot has the union of its (slot, bits) rows' bits."""
+    blank = entries.sparkSession.range(slots, numPartitions=1).withColumn("bits", F.lit(0))
+    filled = entries.union(blank).toDF("slot", "bits").groupBy("slot").agg(F.bit_or("bits"))
+    in_order = F.sort_array(F.collect_list(F.struct("slot", "bits")))
+    return filled.toDF("slot", "bits").select(in_order.bits).scalar()
+
+
+def _by_rarity(lines: DataFrame, slot_bits: int) -> Column:
     """A line's `tokens`, rarest first, each with its class of frequency in the top byte.
 
     All lines are counted, into a table of bounded size in which tokens may share a slot. That can
     make a token look more common than it is, but the join is exact under any one order.
     """
-    classes = bytearray(table_slots(lines))
-    slot_bits = len(classes).bit_length() - 1
 
     def slot(token: Column) -> Column:
         return F.shiftrightunsigned(token, 64 - slot_bits).cast("int")
@@ -152,15 +164,11 @@ def _by_rarity(lines: DataFrame) -> Column:
     tasks = max(tasks, lines.sparkSession.sparkContext.defaultParallelism)
     tokens = lines.coalesce(tasks).select(F.explode("tokens").alias("token"))
     counts = tokens.groupBy(slot(F.col("token")).alias("slot")).count()
-    by_class = counts.groupBy(F.floor(2 * F.log2("count"))).agg(F.collect_list("slot"))
-    with settings(lines.sparkSession, {FAST_MAP_BITS: str(slot_bits)}):
-        for frequency, slots in by_class.collect():
-            for place in slots:
-                classes[place] = frequency
+    frequency = F.shiftleft(F.floor(2 * F.log2("count")), 56)
+    classes = lookup_table(counts.select("slot", frequency), 2**slot_bits)
 
     def code(token: Column) -> Column:
-        frequency = array_literal(classes, LongType())[slot(token)]
-        return F.zeroifnull(F.shiftleft(frequency, 56).bitwiseOR(F.shiftrightunsigned(token, 8)))
+        return F.zeroifnull(classes[slot(token)].bitwiseOR(F.shiftrightunsigned(token, 8)))
 
     return F.sort_array(F.transform("tokens", code))
 

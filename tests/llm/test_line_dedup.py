@@ -100,6 +100,18 @@ def test_other_thresholds_match_all_pairs(spark, percent):
     assert bag(deduped(spark, rows, percent)) == bag(compared(rows, percent))
 
 
+def test_pairs_around_the_threshold_meet_across_length_classes(spark):
+    lines = []
+    for size in (8, 9, 16, 32, 33, 64, 70, 128, 129, 256, 300):
+        least_overlap = -(-size * 80 // 100)
+        for shared in (least_overlap - 1, least_overlap, size - 2, size - 1):
+            for own in (0, 1, size // 10):
+                words = [f"w{len(lines)}x{number}" for number in range(size + own)]
+                lines += [" ".join(words[:size]), " ".join(words[size - shared :])]
+    rows = list(enumerate(lines))
+    assert bag(deduped(spark, rows)) == bag(compared(rows))
+
+
 def test_near_copies_make_few_pairs_and_no_step_runs_python(spark, pair_counts):
     line = prose(1, 60).replace("\n", " ")
     with actions(spark) as executed:

@@ -50,6 +50,8 @@ def dedupe_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
         candidates = prefix_join.candidate_pairs(_marked(firsts, settled), crowds, percent)
         matches = settled.union(_later_matches(candidates, lines, percent))
         kept = materialize(_kept_lines(firsts, matches), "kept", keep=True)
+    # Hashing the few bits per document spares the texts a sort.
+    kept = F.broadcast(kept) if is_small(kept) else kept.hint("shuffle_hash")
     return _rebuilt(join_results(documents, kept, "left"))
 
 

@@ -1,8 +1,9 @@
 """The filters of an exact set-similarity join of lines, in DataFrame functions.
 
 This follows PPJoin (Xiao, Wang, Lin and Yu, WWW 2008). Tokens are ordered by how rare they are in
-the corpus, and two similar lines must share one in short prefixes of that order. Most pairs that do
-are ruled out inside the join: by their lengths, by the token's positions, or by their bitmaps
+the corpus, and two similar lines must share one in short prefixes of that order. Lines of very
+different lengths never meet, because a length class is part of the join key. Most pairs that do
+meet are ruled out inside the join: by their lengths, by the token's positions, or by their bitmaps
 (Sandes, Teodoro and Melo, "Bitmap Filter", 2017).
 """
 
@@ -12,7 +13,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
+from vaultwright.functions.columns import array_literal
 from vaultwright.operators.frames import first_per_key, union_all
 from vaultwright.operators.joins import lookup_join
 from vaultwright.operators.sizing import is_small, stored_bytes
@@ -27,6 +30,8 @@ BYTES_PER_SLOT, MIN_SLOTS, MAX_SLOTS = 256, 2**10, 2**19
 BYTES_PER_COUNTING_TASK = 128 * 1024 * 1024
 # One bitmap of 64 bits says little about a line of many more tokens than that.
 LONG_LINE = 64
+# Spark interprets lambdas, so bitmaps spell out this many of a line's tokens as compiled terms.
+COMPILED_TOKENS = 128
 # A token is crowded if it is in more short prefixes than the first, or fills more than one lane.
 CROWD, LINES_PER_LANE = 128, 4096
 CROWD_SAMPLE_STEP = 11
@@ -36,19 +41,12 @@ JOIN_TURNS = 3
 
 def sketch_sets(lines: DataFrame, order: Sequence[str], percent: int) -> DataFrame:
     """Write each token set's first line, with bitmaps and a `prefix` in place of its `tokens`."""
-
-    def bitmap(tokens: Column) -> Column:
-        def flip(bits: Column, token: Column) -> Column:
-            return bits.bitwiseXOR(one_bit(token.cast("int")))
-
-        return F.aggregate(tokens, F.lit(0).cast("long"), flip)
-
-    size, half = F.col("size"), F.filter("tokens", lambda token: token < 0)
+    size = F.col("size")
     prefix = F.slice("ordered", 1, _prefix_length(_share_of(size, percent, 100)))
     sketched = {
         "set_hash": F.xxhash64("ordered"),
-        "bitmap": bitmap(F.col("tokens")),
-        "half_bitmap": F.when(size > LONG_LINE, bitmap(half)),
+        "bitmap": _bitmap("1L"),
+        "half_bitmap": F.when(size > LONG_LINE, _bitmap("shiftrightunsigned({token}, 63)")),
         "prefix": prefix.cast("array<int>"),
     }
     slot_bits = table_slots(lines).bit_length() - 1
@@ -58,6 +56,7 @@ def sketch_sets(lines: DataFrame, order: Sequence[str], percent: int) -> DataFra
         # The rarity table is an uncorrelated subquery, so it never passes through the plan's text.
         "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions": "true",
         "spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(slot_bits),
+        "spark.sql.codegen.aggregate.map.vectorized.enable": "true",
     }
     with settings(lines.sparkSession, needed):
         ordered = lines.where(size > 0).withColumn("ordered", _by_rarity(lines, slot_bits))
@@ -105,8 +104,11 @@ def candidate_pairs(sketches: DataFrame, crowds: DataFrame, percent: int) -> Dat
     sizes, extra = (smaller["size"], larger["size"]), _extra_matches(smaller["size"])
     in_order = F.when(sizes[0] == sizes[1], smaller["line_id"] < larger["line_id"])
     from_here_on = F.least(*(line["size"] - line["position"] for line in (smaller, larger)))
+    # Nearly all pairs fail this first and cheapest test: no partner may differ in more tokens.
+    differing = F.bit_count(smaller["bitmap"].bitwiseXOR(larger["bitmap"]))
     passes = (
-        _may_match(smaller, larger, percent)
+        (differing * percent <= sizes[0] * (100 - percent))
+        & _may_match(smaller, larger, percent)
         & suffices(extra + from_here_on, *sizes, percent)
         & in_order.otherwise(sizes[0] < sizes[1])
         & ~(smaller["settled"] & larger["settled"])
@@ -116,7 +118,7 @@ def candidate_pairs(sketches: DataFrame, crowds: DataFrame, percent: int) -> Dat
     for turn in range(turns):
         is_due = F.pmod("token", turns) == turn
         left, right = (
-            _dealt(_postings(sketches, percent, as_smaller=side).where(is_due), crowds, side)
+            _dealt(_classed_postings(sketches, percent, side).where(is_due), crowds, side)
             for side in (True, False)
         )
         matches = left.alias("smaller").join(right.alias("larger"), "key").where(passes)
@@ -144,12 +146,30 @@ def one_bit(number: Column) -> Column:
 
 def lookup_table(entries: DataFrame, slots: int) -> Column:
     """An array that every task can read. Each slot has the union of its (slot, bits) rows' bits."""
-    blank = entries.sparkSession.range(slots, numPartitions=1).withColumn("bits", F.lit(0))
+    blank = entries.sparkSession.range(slots, numPartitions=1).select("id", F.lit(0).cast("byte"))
     filled = entries.union(blank).toDF("slot", "bits").groupBy("slot").agg(F.bit_or("bits"))
     in_order = F.sort_array(F.collect_list(F.struct("slot", "bits")))
     return filled.toDF("slot", "bits").select(in_order.bits).scalar()
 
 
+def _bitmap(bit: str) -> Column:
+    """The XOR of each token's `bit`, an SQL term in `{token}`, at the place that its hash names."""
+
+    def placed(token: str) -> str:
+        return f"shiftleft({bit.format(token=token)}, int({token}))"
+
+    def spelled_out(first: int, end: int) -> str:
+        if end - first == 1:
+            return placed(f"tokens[{first}]")
+        middle = (first + end) // 2
+        upper_half = f"if(size > {middle}, {spelled_out(middle, end)}, 0L)"
+        return f"({spelled_out(first, middle)} ^ {upper_half})"
+
+    further = f"slice(tokens, {COMPILED_TOKENS + 1}, size)"
+    rest = f"aggregate({further}, 0L, (bits, token) -> bits ^ {placed('token')})"
+    return F.expr(f"{spelled_out(0, COMPILED_TOKENS)} ^ if(size > {COMPILED_TOKENS}, {rest}, 0L)")
+
+
 def _by_rarity(lines: DataFrame, slot_bits: int) -> Column:
     """A line's `tokens`, rarest first, each with its class of frequency in the top byte.
 
@@ -158,21 +178,29 @@ def _by_rarity(lines: DataFrame, slot_bits: int) -> Column:
     """
 
     def slot(token: Column) -> Column:
-        return F.shiftrightunsigned(token, 64 - slot_bits).cast("int")
+        return F.shiftrightunsigned(token, 64 - slot_bits)
 
     tasks = int(min(stored_bytes(lines) / BYTES_PER_COUNTING_TASK, 2**30))
     tasks = max(tasks, lines.sparkSession.sparkContext.defaultParallelism)
     tokens = lines.coalesce(tasks).select(F.explode("tokens").alias("token"))
-    counts = tokens.groupBy(slot(F.col("token")).alias("slot")).count()
-    frequency = F.shiftleft(F.floor(2 * F.log2("count")), 56)
+    counts = tokens.groupBy(slot(F.col("token")).cast("int").alias("slot")).count()
+    # At one byte per slot the table fits a processor's cache.
+    frequency = F.floor(2 * F.log2("count")).cast("byte")
     classes = lookup_table(counts.select("slot", frequency), 2**slot_bits)
+    top_bytes = array_literal((number << 56 for number in range(128)), LongType())
 
     def code(token: Column) -> Column:
-        return F.zeroifnull(classes[slot(token)].bitwiseOR(F.shiftrightunsigned(token, 8)))
+        coded = top_bytes[classes[slot(token)]].bitwiseOR(F.shiftrightunsigned(token, 8))
+        return _never_null(coded)
 
     return F.sort_array(F.transform("tokens", code))
 
 
+def _never_null(number: Column) -> Column:
+    """A long that Spark sorts and compares without testing for null."""
+    return F.coalesce(number, F.lit(0).cast("long"))
+
+
 def _share_of(amount: Column, numerator: int, denominator: int) -> Column:
     return F.ceil(amount.cast("long") * numerator / denominator).cast("int")
 
@@ -186,20 +214,39 @@ def _prefix_length(least_overlap: Column) -> Column:
     return F.col("size") - least_overlap + 1 + _extra_matches(F.col("size"))
 
 
-def _postings(sketches: DataFrame, percent: int, *, as_smaller: bool) -> DataFrame:
-    """One row per `token` of each prefix. The smaller line of a pair needs a shorter prefix.
+def _postings(
+    sketches: DataFrame, percent: int, *, as_smaller: bool, least_partner: str = "size"
+) -> DataFrame:
+    """One row per `token` of each prefix.
 
-    A line so short that only an equal set is similar to it has no rows.
+    The smaller line of a pair needs a shorter prefix, and the shorter the larger its
+    `least_partner` is. A line so short that only an equal set is similar to it has no rows.
     """
     size, prefix = F.col("size"), F.slice("prefix", 1, "short_prefix") if as_smaller else "prefix"
-    short_prefix = _prefix_length(_share_of(size, 2 * percent, 100 + percent))
+    short_prefix = _prefix_length(_share_of(size + F.col(least_partner), percent, 100 + percent))
     lines = sketches.where(_share_of(size + 1, percent, 100) <= size)
     lines = lines.withColumn("short_prefix", short_prefix)
     return lines.select("*", F.posexplode(prefix).alias("position", "token")).drop("prefix")
 
 
+def _classed_postings(sketches: DataFrame, percent: int, as_smaller: bool) -> DataFrame:
+    """Postings with a `length_class`. A pair meets in the power of two of its larger line."""
+
+    def class_of(size: Column) -> Column:
+        return F.floor(F.log2(size + 0.5)).cast("int")
+
+    size = F.col("size").cast("long")
+    if not as_smaller:
+        classed = sketches.withColumn("length_class", class_of(size))
+        return _postings(classed, percent, as_smaller=False)
+    within_reach = F.sequence(class_of(size), class_of(F.floor(size * 100 / percent)))
+    classed = sketches.withColumn("length_class", F.explode_outer(within_reach))
+    classed = classed.withColumn("partner", F.greatest(size, one_bit(F.col("length_class"))))
+    return _postings(classed, percent, as_smaller=True, least_partner="partner")
+
+
 def _dealt(postings: DataFrame, crowds: DataFrame, as_smaller: bool) -> DataFrame:
-    """Postings as the narrow rows that are shuffled, with a `key` of their token and lane.
+    """Postings as the narrow rows that are shuffled, with a `key` of lane, length class and token.
 
     Under a crowded token, the larger lines are spread over negative lanes and the settled smaller
     ones over positive lanes. Only unsettled lines are copied to the other side's lanes, so a group
@@ -217,13 +264,15 @@ def _dealt(postings: DataFrame, crowds: DataFrame, as_smaller: bool) -> DataFram
         lanes = lanes.when(~settled & has_lanes, copied).otherwise(own)
     postings = lookup_join(postings, crowds, "token", "left", salt_by=["line_id"])
     position_and_flag = 2 * F.col("position") + F.col("settled").cast("int")
-    return postings.withColumn("lane", F.explode(lanes)).select(
-        (F.shiftleft(F.col("lane").cast("long"), 32) + F.col("token")).alias("key"),
-        (F.shiftleft(F.col("size").cast("long"), 32) + position_and_flag).alias("shape"),
-        "line_id",
-        "bitmap",
-        "half_bitmap",
-    )
+    lane_and_class = F.shiftleft(F.col("lane").cast("long"), 6) + F.col("length_class")
+    fields = {
+        "key": F.shiftleft(lane_and_class, 32) + F.col("token"),
+        "shape": F.shiftleft(F.col("size").cast("long"), 32) + position_and_flag,
+        "line_id": F.col("line_id"),
+        "bitmap": F.col("bitmap"),
+    }
+    present = [_never_null(field).alias(name) for name, field in fields.items()]
+    return postings.withColumn("lane", F.explode(lanes)).select(*present, "half_bitmap")
 
 
 def _unpacked(alias: str) -> Line:

@@ -45,6 +45,15 @@ def base_results(rows):
         yield doc_id, *counts, counts[0] < 50 or 100 * counts[4] > 50 * counts[0]
 
 
+def with_symbols(text):
+    """Junk made up for the tests: every word trails symbols."""
+    return " ".join(word + ("#$%", "&|<")[n % 2] for n, word in enumerate(text.split()))
+
+
+def rejected_ids(corpus):
+    return {row.doc_id for row in rate_documents(corpus).where("NOT kept").collect()}
+
+
 @given(st.lists(st.one_of(st.text("ab #é \n\r\x0b\x1c\u00a0", max_size=60), st.none()), min_size=1))
 def test_counts_match_plain_python(texts):
     found = [tuple(row[name] for name in COUNTS) for row in measured(texts)]
@@ -92,6 +101,25 @@ def test_each_script_has_its_band_and_near_copies_do_not_bend_it(spark, either_p
     assert all("fallback_share" in row.outside for row in rejected)
 
 
+def test_a_text_far_longer_than_its_peers_is_judged(spark):
+    rows = [
+        *((n, prose(n, n)) for n in range(100, 200)),
+        (1, prose(1, 20_000)),
+        *((n, with_symbols(prose(2, 5_000))) for n in range(2, 32)),
+    ]
+    assert rejected_ids(documents(spark, rows)) == set(range(2, 32))
+
+
+@pytest.mark.parametrize("n_latin", [0, 40])
+def test_a_script_without_peers_is_held_to_fixed_limits(spark, n_latin):
+    clean = prose(1, 120).translate(TO_CYRILLIC)
+    # Rare signs, made up to look like text in a broken encoding.
+    garbled = " ".join(word + 2 * chr(0x13000 + n) for n, word in enumerate(clean.split()))
+    signs = " ".join(3 * chr(0x13000 + n) for n in range(120))
+    rows = [(1, clean), (2, garbled), (3, signs), *((9 + n, prose(n, 120)) for n in range(n_latin))]
+    assert rejected_ids(documents(spark, rows)) == {2, 3}
+
+
 def test_an_empty_table(spark):
     assert rate_documents(documents(spark, [])).isEmpty()
 

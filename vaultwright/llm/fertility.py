@@ -1,7 +1,8 @@
 """Quality rules by tokenizer fertility: a document must tokenize as its peers do.
 
 Peers have the same language, script and length class; length matters because short texts cannot
-reach a high token entropy. Where a language has too few, all documents of the script stand in.
+reach a high token entropy. Where a class has too few, the language's other lengths stand in, then
+all documents of the script, and last the script's fixed limits. So every document is judged.
 """
 
 from __future__ import annotations
@@ -29,6 +30,20 @@ LEAST_MARGINS = {
 }
 # A script's median is that of its main language, so its bands are wider for the sake of the others.
 SCRIPT_LEEWAY = 1.75
+# The measures that do not depend on a text's length, and the one that does.
+RATIOS, ENTROPY = ("chars_per_token", "chars_per_byte_token", "fallback_share"), "token_entropy"
+# Half octaves of the token count, up to the longest possible string.
+N_CLASSES = 66
+# Twice the tokens have at most one more bit of entropy, so a class adds at most half a bit.
+BITS_PER_CLASS = 0.5
+# For texts without peers: the range of each of the `RATIOS` that any prose in a script should meet.
+# Vocabularies may spell the other scripts byte by byte, at three tokens for a letter.
+FIXED_LIMITS = {
+    ("latin",): ((0.7, 10.0), (0.7, 10.0), (0.0, 0.4)),
+    ("greek", "cyrillic", "hebrew", "arabic"): ((0.6, 10.0), (0.45, 10.0), (0.0, 0.4)),
+}
+OTHER_LIMITS = ((0.27, 10.0), (0.27, 10.0), (0.0, 1.0))
+LEAST_ENTROPY = 3.0
 
 
 @dataclass(frozen=True)
@@ -56,7 +71,7 @@ def rate_documents(documents: DataFrame, rules: FertilityRules = FertilityRules(
     """Measure every whole `text`, fit bands on all documents, and judge each document by them.
 
     A null or empty text has no words and fails. A null `lang` is judged by its script. A document
-    without enough peers has no band, and only the base rules can reject it. Every row gets its own
+    whose script has too few texts for a band is held to `FIXED_LIMITS`. Every row gets its own
     result, also if it is repeated or has no id. Other columns are ignored.
 
     Returns:
@@ -96,14 +111,17 @@ def fit_bands(measures: DataFrame, rules: FertilityRules = FertilityRules()) ->
     Quartiles are exact over values rounded to hundredths, so a group's state stays small however
     many documents it has. Copies count once. A class also accepts what its two neighbors accept,
     so a mass of near copies that takes over one class cannot get its other documents rejected.
+    Any other class takes the `RATIOS` of all lengths together, and the nearest class's entropy.
     """
     sound = measures.where("NOT base_failed")
     sound = sound.select("text_hash", "lang", "script", "n_tokens", *LEAST_MARGINS).distinct()
     members = sound.withColumn("peers", F.explode(F.array_compact(F.array(*_peer_groups()))))
-    quartiles = members.groupBy("peers", _length_class().alias("own_class")).agg(
-        F.count("*").alias("n_peers"),
-        *(F.percentile(F.round(name, 2), [0.25, 0.5, 0.75]).alias(name) for name in LEAST_MARGINS),
-    )
+
+    def quartiles(*keys: Column) -> DataFrame:
+        shares = [0.25, 0.5, 0.75]
+        found = (F.percentile(F.round(name, 2), shares).alias(name) for name in LEAST_MARGINS)
+        groups = members.groupBy("peers", *keys).agg(F.count("*").alias("n_peers"), *found)
+        return groups.where(F.col("n_peers") >= rules.min_peers)
 
     def band(name: str) -> Column:
         lower, median, upper = (F.col(name)[place] for place in range(3))
@@ -113,9 +131,19 @@ def fit_bands(measures: DataFrame, rules: FertilityRules = FertilityRules()) ->
         return F.struct(F.min(median - margin).alias("low"), F.max(median + margin).alias("high"))
 
     served = F.explode(F.sequence(F.col("own_class") - 1, F.col("own_class") + 1))
-    shared = quartiles.where(F.col("n_peers") >= rules.min_peers).withColumn("length_class", served)
-    bands = F.struct(*(band(name).alias(name) for name in LEAST_MARGINS))
-    return shared.groupBy("peers", "length_class").agg(bands.alias("bands"))
+    shared = quartiles(_length_class().alias("own_class")).withColumn("served", served)
+    fitted = shared.groupBy("peers", "served").agg(*(band(key).alias(key) for key in LEAST_MARGINS))
+    overall = F.struct(*(band(name).alias(name) for name in RATIOS)).alias("overall")
+    classes = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(N_CLASSES - 1)))
+    wanted = quartiles().groupBy("peers").agg(overall).withColumn("length_class", classes)
+
+    gain = BITS_PER_CLASS * (F.col("length_class") - F.col("served"))
+    low, high = F.col(ENTROPY).low, F.col(ENTROPY).high
+    entropy = _band(F.least(low, low + gain), F.greatest(high, high + gain))
+    ratios = {key: F.when(gain == 0, F.col(key)).otherwise(F.col("overall")[key]) for key in RATIOS}
+    bands = F.struct(*(ratios[key].alias(key) for key in RATIOS), entropy.alias(ENTROPY))
+    nearest = F.min_by(bands, F.struct(F.abs(gain), "served")).alias("bands")
+    return wanted.join(fitted, "peers", "left").groupBy("peers", "length_class").agg(nearest)
 
 
 def apply_bands(measures: DataFrame, bands: DataFrame) -> DataFrame:
@@ -128,12 +156,31 @@ def apply_bands(measures: DataFrame, bands: DataFrame) -> DataFrame:
         keys, salt_by = [group, "length_class"], ["doc_id", "text_hash"]
         rows = lookup_join(rows, of_group, keys, "left", profile=keyed, salt_by=salt_by)
 
-    band = F.coalesce("language_bands", "script_bands")
-    outside = {key: ~F.col(key).between(band[key].low, band[key].high) for key in LEAST_MARGINS}
+    def is_outside(name: str) -> Column:
+        choices = [F.col("language_bands")[name], F.col("script_bands")[name], _fixed_band(name)]
+        low, high = (F.coalesce(*(band[end] for band in choices)) for end in ("low", "high"))
+        return ~F.col(name).between(low, high)
+
+    outside = {name: is_outside(name) for name in LEAST_MARGINS}
     judged = rows.select(*measures.columns, names_where(outside).alias("outside"))
     return judged.withColumn("kept", F.expr("NOT base_failed AND outside = ''"))
 
 
+def _fixed_band(name: str) -> Column:
+    if name == ENTROPY:
+        return _band(LEAST_ENTROPY, float("inf"))
+    place = RATIOS.index(name)
+    listed = (
+        F.when(F.col("script").isin(*scripts), _band(*limits[place]))
+        for scripts, limits in FIXED_LIMITS.items()
+    )
+    return F.coalesce(*listed, _band(*OTHER_LIMITS[place]))
+
+
+def _band(low: Column | float, high: Column | float) -> Column:
+    return F.struct(F.lit(low).alias("low"), F.lit(high).alias("high"))
+
+
 def _peer_groups() -> list[Column]:
     return [F.concat("script", F.lit("/"), "lang"), F.col("script")]
 

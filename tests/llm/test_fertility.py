@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import base64
 import math
+import random
 import re
 from collections import Counter
 
@@ -50,6 +52,17 @@ def with_symbols(text):
     return " ".join(word + ("#$%", "&|<")[n % 2] for n, word in enumerate(text.split()))
 
 
+def encoded(seed, n_words):
+    """Junk made up for the tests: random bytes in base64."""
+    draw = random.Random(seed)
+    return " ".join(base64.b64encode(draw.randbytes(3)).decode() for _ in range(n_words))
+
+
+def stuffed(seed, n_words):
+    """Junk made up for the tests: a few ordinary words over and over, in random order."""
+    return " ".join(random.Random(seed).choices(prose(3, 16).split(), k=n_words))
+
+
 def rejected_ids(corpus):
     return {row.doc_id for row in rate_documents(corpus).where("NOT kept").collect()}
 
@@ -120,6 +133,41 @@ def test_a_script_without_peers_is_held_to_fixed_limits(spark, n_latin):
     assert rejected_ids(documents(spark, rows)) == {2, 3}
 
 
+@pytest.mark.parametrize(
+    ("junk", "source"),
+    [
+        (lambda n: edited(with_symbols(prose(1, 80)), n, 1), "CAST(NULL AS string)"),
+        (lambda n: edited(stuffed(1, 200), n, 1), "doc_id % 5"),
+        (lambda n: encoded(n, n - 940), "if(doc_id < 1000, 'web', 'dump')"),
+        (lambda n: stuffed(n, n - 900), "if(doc_id < 1000, 'web', 'spam')"),
+    ],
+    ids=["near copies", "near copies in all sources", "base64 source", "stuffed source"],
+)
+def test_junk_in_a_third_of_the_rows_does_not_set_the_bands(spark, junk, source):
+    rows = [*((n, prose(n, n)) for n in range(80, 480)), *((n, junk(n)) for n in range(1000, 1200))]
+    # The junk is half of its language, unless that would leave two sources in a tie.
+    lang = "'en'" if "web" in source else "if(doc_id < 1000 AND doc_id % 2 = 0, 'de', 'en')"
+    corpus = documents(spark, rows).withColumns({"source": F.expr(source), "lang": F.expr(lang)})
+    assert rejected_ids(corpus) == set(range(1000, 1200))
+
+
+def test_several_sources_outvote_one_that_holds_most_rows(spark, either_plan):
+    rows = [
+        *((n, prose(n, 100 + n % 150)) for n in range(400)),
+        *((n, encoded(n, 70 + n % 150)) for n in range(1000, 1600)),
+    ]
+    corpus = documents(spark, rows).withColumn("source", F.expr("if(doc_id < 1000, doc_id % 4, 4)"))
+    assert rejected_ids(corpus) == set(range(1000, 1600))
+
+
+def test_near_copies_of_a_sound_text_get_nothing_rejected(spark):
+    rows = [
+        *((n, prose(n, n)) for n in range(80, 480)),
+        *((n, edited(prose(1, 150), n, 1)) for n in range(1000, 1400)),
+    ]
+    assert rejected_ids(documents(spark, rows).drop("source")) == set()
+
+
 def test_an_empty_table(spark):
     assert rate_documents(documents(spark, [])).isEmpty()
 

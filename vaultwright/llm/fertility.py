@@ -9,13 +9,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultwright.functions.columns import names_where
+from vaultwright.llm import consensus
 from vaultwright.llm.documents import join_results, text_hash
-from vaultwright.llm.tasks import Columns, text_function
+from vaultwright.llm.tasks import Columns, arrow_schema, ship_library, text_function
 from vaultwright.llm.text_measures import MEASURES, TextMeter
 from vaultwright.llm.tokens import resident, vocabulary_path
 from vaultwright.operators.joins import lookup_join
@@ -44,6 +46,17 @@ FIXED_LIMITS = {
 }
 OTHER_LIMITS = ((0.27, 10.0), (0.27, 10.0), (0.0, 1.0))
 LEAST_ENTROPY = 3.0
+# A cell whose median is off by more than this share of a band's margin has no say in the band.
+TOLERATED_SHARE = 0.5
+# Sources vote by hash slot, so that a language's cells fit one task however many sources it has.
+SOURCE_SLOTS = 1024
+# The slot of a class's small sources taken together, and the class of all lengths taken together.
+POOLED = -1
+
+CELL = ("peers", "length_class", "slot")
+CELLS = "peers string, length_class long, slot long"
+RANGES = ", ".join(f"{name}: struct<low: double, high: double>" for name in LEAST_MARGINS)
+BANDS = f"peers string, length_class long, bands struct<{RANGES}>"
 
 
 @dataclass(frozen=True)
@@ -72,16 +85,17 @@ def rate_documents(documents: DataFrame, rules: FertilityRules = FertilityRules(
 
     A null or empty text has no words and fails. A null `lang` is judged by its script. A document
     whose script has too few texts for a band is held to `FIXED_LIMITS`. Every row gets its own
-    result, also if it is repeated or has no id. Other columns are ignored.
+    result, also if it is repeated or has no id. A `source` column is optional; rows without one
+    count as one source. Other columns are ignored.
 
     Returns:
-        The columns of `measure_documents`; `outside`, the measures that are out of their band,
-        joined by commas; and `kept`.
+        The columns of `measure_documents` except `source`; `outside`, the measures that are out of
+        their band, joined by commas; and `kept`.
     """
     with working_space(documents.sparkSession):
         measures = materialize(measure_documents(documents, rules), "measures", keep=True)
         bands = materialize(fit_bands(measures, rules), "bands", keep=True)
-    return apply_bands(measures, bands)
+    return apply_bands(measures.drop("source"), bands)
 
 
 def drop_rejected(documents: DataFrame, rules: FertilityRules = FertilityRules()) -> DataFrame:
@@ -91,17 +105,18 @@ def drop_rejected(documents: DataFrame, rules: FertilityRules = FertilityRules()
 
 
 def measure_documents(documents: DataFrame, rules: FertilityRules = FertilityRules()) -> DataFrame:
-    """`doc_id`, `text_hash`, `lang`, the `text_measures.MEASURES` and `base_failed`."""
+    """`doc_id`, `text_hash`, `lang`, `source`, the `text_measures.MEASURES` and `base_failed`."""
     paths = [vocabulary_path(name) for name in (rules.piece_model, rules.rank_file)]
 
     def measure(texts: pa.Array) -> Columns:
         return resident(TextMeter, *paths).measure(texts)
 
     measures = text_function(documents.sparkSession, measure, MEASURES)("text").alias("measures")
-    rows = documents.select("doc_id", text_hash(), "lang", measures)
+    source = (F.col("source") if "source" in documents.columns else F.lit(None)).cast("string")
+    rows = documents.select("doc_id", text_hash(), "lang", source.alias("source"), measures)
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     failed = (F.col("n_words") < rules.min_words) | repetitive
-    rows = rows.select("doc_id", "text_hash", "lang", "measures.*")
+    rows = rows.select("doc_id", "text_hash", "lang", "source", "measures.*")
     return rows.withColumn("base_failed", failed)
 
 
@@ -109,41 +124,25 @@ def fit_bands(measures: DataFrame, rules: FertilityRules = FertilityRules()) ->
     """The accepted range of each measure, by `peers` and `length_class`.
 
     Quartiles are exact over values rounded to hundredths, so a group's state stays small however
-    many documents it has. Copies count once. A class also accepts what its two neighbors accept,
-    so a mass of near copies that takes over one class cannot get its other documents rejected.
-    Any other class takes the `RATIOS` of all lengths together, and the nearest class's entropy.
+    many documents it has. Copies count once. The texts of one source and class, a cell, count only
+    if their medians are in line with the `consensus` of all cells. The others are still judged.
     """
-    sound = measures.where("NOT base_failed")
-    sound = sound.select("text_hash", "lang", "script", "n_tokens", *LEAST_MARGINS).distinct()
-    members = sound.withColumn("peers", F.explode(F.array_compact(F.array(*_peer_groups()))))
-
-    def quartiles(*keys: Column) -> DataFrame:
-        shares = [0.25, 0.5, 0.75]
-        found = (F.percentile(F.round(name, 2), shares).alias(name) for name in LEAST_MARGINS)
-        groups = members.groupBy("peers", *keys).agg(F.count("*").alias("n_peers"), *found)
-        return groups.where(F.col("n_peers") >= rules.min_peers)
-
-    def band(name: str) -> Column:
-        lower, median, upper = (F.col(name)[place] for place in range(3))
-        spread = F.least(median - lower, upper - median)
-        margin = F.greatest(rules.spreads * spread, F.lit(LEAST_MARGINS[name]))
-        margin *= F.when(F.col("peers").contains("/"), 1).otherwise(SCRIPT_LEEWAY)
-        return F.struct(F.min(median - margin).alias("low"), F.max(median + margin).alias("high"))
-
-    served = F.explode(F.sequence(F.col("own_class") - 1, F.col("own_class") + 1))
-    shared = quartiles(_length_class().alias("own_class")).withColumn("served", served)
-    fitted = shared.groupBy("peers", "served").agg(*(band(key).alias(key) for key in LEAST_MARGINS))
-    overall = F.struct(*(band(name).alias(name) for name in RATIOS)).alias("overall")
-    classes = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(N_CLASSES - 1)))
-    wanted = quartiles().groupBy("peers").agg(overall).withColumn("length_class", classes)
-
-    gain = BITS_PER_CLASS * (F.col("length_class") - F.col("served"))
-    low, high = F.col(ENTROPY).low, F.col(ENTROPY).high
-    entropy = _band(F.least(low, low + gain), F.greatest(high, high + gain))
-    ratios = {key: F.when(gain == 0, F.col(key)).otherwise(F.col("overall")[key]) for key in RATIOS}
-    bands = F.struct(*(ratios[key].alias(key) for key in RATIOS), entropy.alias(ENTROPY))
-    nearest = F.min_by(bands, F.struct(F.abs(gain), "served")).alias("bands")
-    return wanted.join(fitted, "peers", "left").groupBy("peers", "length_class").agg(nearest)
+    ship_library(measures.sparkSession)
+
+    def in_line(cells: pa.Table) -> pa.Table:
+        return _cells_in_line(cells.sort_by([(key, "ascending") for key in CELL]), rules)
+
+    def bands(classes: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist(_class_bands(classes, rules), schema)
+
+    schema = arrow_schema(BANDS)
+    members = materialize(_members(measures, rules), "members")
+    cells = _quartiles(members, *CELL).groupBy("peers").applyInArrow(in_line, CELLS)
+    cells = materialize(cells, "cells")
+    typical = lookup_join(members, cells, CELL, "left_semi", salt_by=["text_hash"])
+    typical = typical.withColumn("length_class", F.explode(F.array("length_class", F.lit(POOLED))))
+    classes = _quartiles(typical, "peers", "length_class").where(F.col("size") >= rules.min_peers)
+    return classes.groupBy("peers").applyInArrow(bands, BANDS)
 
 
 def apply_bands(measures: DataFrame, bands: DataFrame) -> DataFrame:
@@ -157,15 +156,88 @@ def apply_bands(measures: DataFrame, bands: DataFrame) -> DataFrame:
         rows = lookup_join(rows, of_group, keys, "left", profile=keyed, salt_by=salt_by)
 
     def is_outside(name: str) -> Column:
-        choices = [F.col("language_bands")[name], F.col("script_bands")[name], _fixed_band(name)]
-        low, high = (F.coalesce(*(band[end] for band in choices)) for end in ("low", "high"))
-        return ~F.col(name).between(low, high)
+        band = F.coalesce(f"language_bands.{name}", f"script_bands.{name}", _fixed_band(name))
+        return ~F.col(name).between(band.low, band.high)
 
     outside = {name: is_outside(name) for name in LEAST_MARGINS}
     judged = rows.select(*measures.columns, names_where(outside).alias("outside"))
     return judged.withColumn("kept", F.expr("NOT base_failed AND outside = ''"))
 
 
+def _members(measures: DataFrame, rules: FertilityRules) -> DataFrame:
+    """Each distinct sound text in its `CELL`, once for its language and once for its script."""
+    texts = measures.where("NOT base_failed").withColumn("length_class", _length_class())
+    texts = texts.groupBy("text_hash", "lang", "script", "length_class", *LEAST_MARGINS)
+    texts = texts.agg(F.min(F.pmod(F.xxhash64("source"), SOURCE_SLOTS)).alias("slot"))
+    peers = F.explode(F.array_compact(F.array(*_peer_groups())))
+    members = materialize(texts, "texts").withColumn("peers", peers)
+
+    large = members.groupBy(*CELL).count().where(F.col("count") >= rules.min_peers)
+    members = lookup_join(members, materialize(large, "large"), CELL, "left", salt_by=["text_hash"])
+    members = members.withColumn("slot", F.when(F.isnull("count"), POOLED).otherwise(F.col("slot")))
+    return members.select(*CELL, "text_hash", *(F.round(m, 2).alias(m) for m in LEAST_MARGINS))
+
+
+def _quartiles(members: DataFrame, *keys: str) -> DataFrame:
+    quartiles = (F.percentile(name, [0.25, 0.5, 0.75]).alias(name) for name in LEAST_MARGINS)
+    return members.groupBy(*keys).agg(F.count("*").alias("size"), *quartiles)
+
+
+def _medians_and_margins(
+    groups: pa.Table, name: str, rules: FertilityRules
+) -> tuple[np.ndarray, np.ndarray]:
+    lower, median, upper = np.array(groups[name].to_pylist()).T
+    spread = np.minimum(median - lower, upper - median)
+    leeway = 1 if "/" in groups["peers"][0].as_py() else SCRIPT_LEEWAY
+    return median, leeway * np.maximum(rules.spreads * spread, LEAST_MARGINS[name])
+
+
+def _cells_in_line(cells: pa.Table, rules: FertilityRules) -> pa.Table:
+    """The cells of one language or script that are close to the consensus in every measure."""
+    for name in (*RATIOS, ENTROPY):
+        if not len(cells):
+            break
+        sizes, slots, classes = (cells[key].to_numpy() for key in ("size", "slot", "length_class"))
+        medians, margins = _medians_and_margins(cells, name, rules)
+        if name == ENTROPY:
+            expected = consensus.trend(medians, sizes, classes, rules.min_peers)
+        else:
+            expected = consensus.center(medians, sizes, slots, classes)
+        margin = consensus.center(margins, sizes, slots, classes)
+        cells = cells.filter(np.abs(medians - expected) <= TOLERATED_SHARE * margin)
+    return cells.select(CELL)
+
+
+def _class_bands(groups: pa.Table, rules: FertilityRules) -> list[dict]:
+    """The `BANDS` of one language or script, for every possible length.
+
+    The `RATIOS` have one center for all lengths, entropy follows its trend, and a margin is the
+    median of the nearest classes' margins. So near copies of a sound text cannot shift or narrow
+    the band of their class. If no class is large enough, all lengths together give the `RATIOS`.
+    """
+    by_length = groups.filter(groups["length_class"].to_numpy() != POOLED)
+    fitted, names = (by_length, LEAST_MARGINS) if len(by_length) else (groups, RATIOS)
+    sizes, classes = fitted["size"].to_numpy(), fitted["length_class"].to_numpy()
+    peers = fitted["peers"][0].as_py()
+    rows = [{"peers": peers, "length_class": k, "bands": {}} for k in range(N_CLASSES)]
+    for name in names:
+        medians, margins = _medians_and_margins(fitted, name, rules)
+        if name == ENTROPY:
+            centers = consensus.trend(medians, sizes, classes, rules.min_peers)
+        else:
+            centers = np.full(len(medians), np.median(medians))
+        for length_class, row in enumerate(rows):
+            near = consensus.nearest(classes, length_class)
+            center, margin = centers[near[0]], np.median(margins[near])
+            gain = BITS_PER_CLASS * (length_class - classes[near[0]]) if name == ENTROPY else 0
+            # The longest texts of a class can reach the entropy of the next one.
+            following = centers[consensus.nearest(classes, length_class + 1)[0]]
+            low = min(center, center + gain) - margin
+            high = max(center, center + gain, following) + margin
+            row["bands"][name] = {"low": low, "high": high}
+    return rows
+
+
 def _fixed_band(name: str) -> Column:
     if name == ENTROPY:
         return _band(LEAST_ENTROPY, float("inf"))
@@ -177,7 +249,7 @@ def _fixed_band(name: str) -> Column:
     return F.coalesce(*listed, _band(*OTHER_LIMITS[place]))
 
 
-def _band(low: Column | float, high: Column | float) -> Column:
+def _band(low: float, high: float) -> Column:
     return F.struct(F.lit(low).alias("low"), F.lit(high).alias("high"))
 
 

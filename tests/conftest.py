@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tests import messy_tables
 from tests.support import as_if_large
+from vaultwright.operators import skew
 from vaultwright.session import build_session
 from vaultwright.sources.staging import read_feed
 from vaultwright.sources.warehouse import Warehouse
@@ -86,6 +87,15 @@ def large_plans(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def bulk_plans(spark: SparkSession) -> Iterator[None]:
+    """The plans for large inputs with hot keys, but with no history long enough to be sliced."""
+    usual = skew.LONG_HISTORY
+    with as_if_large(spark), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "LONG_HISTORY", usual)
+        yield
+
+
 @pytest.fixture(params=["small", "large"])
 def either_plan(request: pytest.FixtureRequest) -> None:
     """Runs a test once with the plans for small inputs and once with those for large ones."""

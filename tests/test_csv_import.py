@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 from datetime import date, datetime
 from decimal import Decimal
@@ -156,3 +157,12 @@ def test_two_deliveries_one_of_them_late_reach_the_report(spark, tmp_path, targe
     assert bag(quarantine) == bag([(2, "unknown_value"), (5, "long_key")])
     history = target.read("sat_product").where("sub_category = 'Tables'").first()
     assert history[1:3] == (datetime(2024, 1, 8), datetime(2024, 2, 5))
+
+
+def test_the_header_of_a_compressed_delivery_is_recognized(spark, tmp_path):
+    for row_id, header in enumerate([ORDER_FILE_SCHEMA.names, ORDER_FILE_HEADER], start=1):
+        folder = tmp_path / f"record_source=shop/load_date=2024-01-0{row_id}"
+        folder.mkdir(parents=True)
+        text = f"{','.join(header)}\n{ORDER_RECORD.format(row_id)}\n"
+        (folder / "orders.csv.gz").write_bytes(gzip.compress(text.encode()))
+    assert bag(import_deliveries(spark, str(tmp_path)).select("row_id")) == bag([(1,), (2,)])

@@ -23,7 +23,8 @@ def load_deliveries(inbox: str, target: Warehouse) -> Vault:
         run = f"import-{imported.number}"
         if not loader.has_finished(run):
             rows = target.spark.read.schema(FEED_SCHEMA).parquet(imported.path)
-            clean, faulty = split_by_faults(rows, {**value_faults(), "long_key": has_long_key()})
+            faults = {**value_faults(), "long_key": has_long_key()}
+            clean, faulty = split_by_faults(rows, faults, keep_clean_copies=True)
             target.append(QUARANTINE, faulty, run)
             loader.load(run, clean)
     return Vault.from_warehouse(target)

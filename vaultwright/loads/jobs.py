@@ -171,7 +171,9 @@ def feed_csv_to_category_sales(spark: SparkSession, folder: str, target: str = "
 
     Categories are shown as they are compared: trimmed, in upper case and with a token for null.
     """
-    details = views.order_details(load_deliveries(folder, Warehouse.at(spark, target)))
+    warehouse = Warehouse.at(spark, target)
+    load_deliveries(folder, warehouse)
+    details = views.order_details(Vault.packed_from(warehouse))
     compared = {name: hash_input(name) for name in ("category", "sub_category")}
     return sales.category_totals(details.withColumns(compared))
 

@@ -65,11 +65,17 @@ def has_long_key() -> Column:
     return any_of(F.length(hub.business_key.name) > hub.business_key.max_length for hub in HUBS)
 
 
-def split_by_faults(feed: DataFrame, faults: Mapping[str, Column]) -> tuple[DataFrame, DataFrame]:
-    """The distinct rows that are clean, and the others with their sorted `faults`."""
+def split_by_faults(
+    feed: DataFrame, faults: Mapping[str, Column], keep_clean_copies: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The distinct rows that are clean, and the others with their sorted `faults`.
+
+    `keep_clean_copies` saves shuffling the clean rows where their reader counts copies once anyway.
+    """
     rows, is_faulty = feed.distinct(), F.coalesce(any_of(faults.values()), F.lit(False))
     listed = names_where(dict(sorted(faults.items())))
-    return rows.where(~is_faulty), rows.where(is_faulty).withColumn("faults", listed)
+    clean = (feed if keep_clean_copies else rows).where(~is_faulty)
+    return clean, rows.where(is_faulty).withColumn("faults", listed)
 
 
 def domain_violations(tables: Mapping[str, DataFrame], domains: Domains = DOMAINS) -> DataFrame:

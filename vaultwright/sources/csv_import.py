@@ -5,7 +5,7 @@ doubled. An empty field is null, whereas a quoted empty field is empty text. A w
 malformed record fails the import and leaves the staging table as it was.
 
 Quoted fields may hold line breaks, so a file cannot be split between tasks: large inputs should
-come as many files.
+come as many files. They may be compressed, as in `orders.csv.gz`.
 """
 
 from __future__ import annotations

@@ -7,18 +7,20 @@ import pytest
 from tests import messy_tables
 from tests.support import (
     NO_BROADCAST,
+    actions,
     as_if_large,
     assert_matches_sql,
     bag,
     file_contents,
     largest_share,
     plan_of,
+    shuffled_columns,
 )
-from vaultwright.loads import deploy
+from vaultwright.loads import deploy, deployed
 from vaultwright.loads.deployed import merge_into_schema
 from vaultwright.loads.jobs import deployed_vault_load, feed_vault_merge, vault_deploy
 from vaultwright.loads.sql import VAULT_DEPLOY
-from vaultwright.plans.retail import FEED_PLAN, TABLES
+from vaultwright.plans.retail import FEED_PLAN, LINK_ORDER_PRODUCT, TABLES
 from vaultwright.reports import sql
 from vaultwright.session import settings
 from vaultwright.sources.warehouse import Warehouse
@@ -108,3 +110,15 @@ def test_loads_add_up_in_the_deployed_tables(spark, messy_folder, messy_feed, ta
     assert deployed_files.items() <= file_contents(folder).items()
     deployed_again = vault_deploy(spark, messy_folder, folder, "loaded")
     assert_matches_sql(deployed_again, VAULT_DEPLOY, messy_folder)
+
+
+def test_a_large_load_goes_to_its_buckets_in_one_shuffle(spark, messy_folder, target, monkeypatch):
+    feed_vault_merge(spark, messy_folder, target.root, verify=False)
+    monkeypatch.setattr(deploy, "BYTES_PER_BUCKET", 8_000)
+    monkeypatch.setattr(deployed, "stored_bytes", lambda rows: 0)
+    with settings(spark, NO_BROADCAST), actions(spark) as executed:
+        deployed_vault_load(spark, messy_folder, schema="bulk")
+    written = [rows for rows in executed if rows.columns == LINK_ORDER_PRODUCT.columns]
+    assert [len(shuffled_columns(rows)) for rows in written] == [1, 1]
+    for table in TABLES:
+        assert bag(spark.table(f"bulk.{table.name}")) == bag(target.read(table.name))

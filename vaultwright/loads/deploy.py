@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from vaultwright.functions.hashing import create_hash_functions
 from vaultwright.loads.sql_views import create_views
-from vaultwright.operators.sizing import shuffle_partitions, stored_bytes
+from vaultwright.operators.gather import gather
+from vaultwright.operators.sizing import is_small, shuffle_partitions, stored_bytes
 from vaultwright.operators.skew import find_hot_keys, may_have_long_histories
 from vaultwright.plans.model import Satellite, Table
 from vaultwright.plans.retail import TABLES
 from vaultwright.session import run_together
+from vaultwright.sources.warehouse import COMPRESSION
 from vaultwright.vault import Vault
 
 BYTES_PER_BUCKET = 256 * 1024 * 1024
@@ -79,6 +81,7 @@ def _create_table(
     spark.sql(
         f"""
         CREATE TABLE IF NOT EXISTS {storage_table(spark, schema, table)} ({columns}) USING parquet
+        OPTIONS (compression '{COMPRESSION}')
         CLUSTERED BY ({table.key}) SORTED BY ({table.key}) INTO {buckets} BUCKETS
         COMMENT :description LOCATION :location TBLPROPERTIES (buckets = {buckets})
         """,
@@ -89,14 +92,19 @@ def _create_table(
 def _write_buckets(stored: Vault, table: Table, schema: str, folder: str) -> str:
     """Write a table's rows to a new folder, and return that folder.
 
-    Spark only writes buckets through the catalog, hence the short-lived external table.
+    Spark only writes buckets through the catalog, hence the short-lived external table. Unless a
+    key is hot, the copies in a large table are removed after the shuffle that fills its buckets.
     """
     buckets = declared_buckets(stored.spark, schema, table)
-    rows = dealt_to_buckets(stored.rows(table), table, buckets, stored.stored(table))
+    rows = stored.stored(table)
+    if is_small(rows) or find_hot_keys(rows, [table.key]):
+        rows = dealt_to_buckets(stored.rows(table), table, buckets, rows)
+    else:
+        rows = gather(rows, table.key, table.hashes, buckets).dropDuplicates(table.primary_key)
     suffix = uuid.uuid4().hex
     twin, location = f"{schema}.{table.name}_{suffix}", f"{folder}/{table.name}/rows-{suffix}"
     writer = rows.write.bucketBy(buckets, table.key).sortBy(table.key)
-    writer.saveAsTable(twin, format="parquet", path=location)
+    writer.saveAsTable(twin, format="parquet", path=location, compression=COMPRESSION)
     stored.spark.sql(f"DROP TABLE {twin}")
     return location
 

@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultwright.loads.deploy import dealt_to_buckets, declared_buckets, storage_table
+from vaultwright.loads.merge import gather_new_keys
 from vaultwright.loads.stage import Stage
 from vaultwright.loads.tables import new_keys
 from vaultwright.operators.joins import history_join
-from vaultwright.operators.versions import merge_versions
+from vaultwright.operators.sizing import stored_bytes
+from vaultwright.operators.versions import merge_gathered, merge_versions
 from vaultwright.plans.load_plan import LoadPlan
 from vaultwright.plans.model import Satellite, Table
 from vaultwright.session import materialize, run_together, scratch_scope
@@ -31,14 +33,18 @@ def merge_into_schema(schema: str, rows: DataFrame, plan: LoadPlan, logs: Wareho
     spark = logs.spark
 
     def load(table: Table) -> None:
+        name, revision = f"{schema}.{table.name}", []
         if isinstance(table, Satellite):
-            changes = _new_revisions(spark, schema, stage, table)
+            revision = [F.lit(_next_revision(spark, name, table)).alias("revision")]
+        storage = storage_table(spark, schema, table)
+        files, buckets = spark.table(storage), declared_buckets(spark, schema, table)
+        # A table that is larger than the source is better left in its buckets and joined.
+        if stored_bytes(files) <= stored_bytes(stage.rows) and stage.can_gather(files, table):
+            changes = _gathered_changes(spark.table(name), stage, table, buckets)
         else:
-            stored = spark.table(f"{schema}.{table.name}")
-            changes = new_keys(stored, stage.candidates(table), table)
-        changes = materialize(changes.drop("action"), table.name)
-        dealt = dealt_to_buckets(changes, table, declared_buckets(spark, schema, table), changes)
-        dealt.write.insertInto(storage_table(spark, schema, table))
+            changes = materialize(_joined_changes(spark.table(name), stage, table), table.name)
+            changes = dealt_to_buckets(changes, table, buckets, changes)
+        changes.select(*table.columns, *revision).write.insertInto(storage)
 
     with scratch_scope(spark):
         stage = Stage(rows, plan)
@@ -51,16 +57,28 @@ def schema_folder(spark: SparkSession, schema: str) -> str:
     return dict(spark.sql(f"DESCRIBE SCHEMA {schema}").collect())["Location"]
 
 
-def _new_revisions(
-    spark: SparkSession, schema: str, stage: Stage, satellite: Satellite
-) -> DataFrame:
-    """The versions that the stage inserts or closes, under the satellite's next `revision`."""
-    name, key, observed = f"{schema}.{satellite.name}", satellite.key, stage.candidates(satellite)
+def _joined_changes(stored: DataFrame, stage: Stage, table: Table) -> DataFrame:
+    """The rows that the stage inserts or closes. Stored rows of other keys are not shuffled."""
+    key, arriving = table.key, stage.candidates(table)
+    if not isinstance(table, Satellite):
+        return new_keys(stored, arriving, table)
+    mentioned = history_join(stored, arriving.select(key).distinct(), key, "left_semi")
+    return merge_versions(mentioned, arriving, key).where("action != 'keep'")
+
+
+def _gathered_changes(stored: DataFrame, stage: Stage, table: Table, buckets: int) -> DataFrame:
+    """The same rows from a single shuffle, which also deals them to their buckets."""
+    if not isinstance(table, Satellite):
+        return gather_new_keys(stage, stored, table, buckets)
+    entries = stage.gathered(stored, table, buckets=buckets)
+    return merge_gathered(entries, table.key).where("action != 'keep'")
+
+
+def _next_revision(spark: SparkSession, name: str, satellite: Satellite) -> int:
+    """Prepare a satellite for revisions, and return the number of its next one."""
     _allow_revisions(spark, name, satellite)
     [last] = spark.table(f"{name}_revisions").select(F.zeroifnull(F.max("revision"))).first()
-    stored = history_join(spark.table(name), observed.select(key).distinct(), key, "left_semi")
-    changed = merge_versions(stored, observed, key).where("action != 'keep'")
-    return changed.select(*satellite.columns, F.lit(last + 1).alias("revision"))
+    return last + 1
 
 
 def _allow_revisions(spark: SparkSession, name: str, satellite: Satellite) -> None:

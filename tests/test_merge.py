@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 from functools import partial
 
 import pytest
 
 from tests import messy_tables
-from tests.support import actions, assert_matches_sql, bag, file_contents, frame, md5_key, reading
+from tests.support import (
+    NO_BROADCAST,
+    actions,
+    assert_matches_sql,
+    bag,
+    file_contents,
+    frame,
+    md5_key,
+    reading,
+    shuffled_columns,
+)
 from vaultwright.loads import sql
 from vaultwright.loads.backfill import backfill
 from vaultwright.loads.extensions import integrate_sources
@@ -38,6 +49,7 @@ from vaultwright.plans.retail import (
     SATELLITES,
     TABLES,
 )
+from vaultwright.session import settings
 from vaultwright.sources.staging import read_feed
 from vaultwright.sources.warehouse import Warehouse
 from vaultwright.vault import Vault
@@ -173,3 +185,24 @@ def test_the_source_that_arrives_first_wins_the_hub_row(spark, target):
     assert bag(integrate_sources([late, punctual], target, HUB_CUSTOMER)) == bag(
         [(md5_key("CU-1"), "cu-1 ", february, "shop", "edi,shop", february)]
     )
+
+
+def test_a_gathered_merge_fills_all_tables_alike(spark, merged, messy_folder, target, bulk_plans):
+    feed_vault_merge(spark, messy_folder, target.root)
+    for name in ALL_WRITTEN:
+        assert bag(target.read(name)) == bag(merged.read(name))
+
+
+def test_a_large_rehearsal_counts_every_missing_row_in_one_shuffle_per_table(
+    spark, merged, messy_vault, messy_feed
+):
+    plan = FEED_PLAN.into(HUB_ORDER, SAT_ORDER)
+    with settings(spark, NO_BROADCAST), actions(spark) as executed:
+        with pytest.raises(LoadCheckError) as failure:
+            require_nothing_to_merge(messy_vault, Stage(messy_feed, plan))
+        shuffles = [each for each in shuffled_columns(executed[-1]) if "count" not in each]
+    assert len(shuffles) == len(plan.tables)
+    assert not any(columns & {"hash_key", *SAT_ORDER.hashes} for columns in shuffles)
+    for table in plan.tables:
+        missing = merged.read(table.name).count() - messy_vault.rows(table).count()
+        assert re.search(rf"'{table.name}': {missing}\b", str(failure.value))

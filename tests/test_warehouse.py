@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, crash_before_writing, frame, md5_key, rows_scanned
+from tests.support import bag, crash_before_writing, frame, md5_key, rows_scanned, shuffled_columns
 from vaultwright.sources import warehouse
 from vaultwright.sources.warehouse import Warehouse
 
@@ -135,3 +135,10 @@ def test_a_history_is_upserted_from_a_date_on_and_files_open_rows_apart(spark, t
 def test_a_lookup_by_id_skips_row_groups(spark, target):
     target.append("hub", spark.range(0, 8_000, 1, 8).selectExpr("md5(string(id)) AS order_id"))
     assert rows_scanned(target.read("hub").where(F.col("order_id") == md5_key(7))) == 1_000
+
+
+def test_the_keys_of_all_upserts_are_shuffled_once(target, rows):
+    for value, keys in enumerate(["abc", "ab", "bd"]):
+        target.upsert("facts", rows(*((key, value) for key in keys)))
+    assert len(shuffled_columns(target.read("facts"))) == 1
+    assert bag(target.read("facts")) == bag([("a", 1), ("b", 2), ("c", 0), ("d", 2)])

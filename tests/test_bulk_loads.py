@@ -20,6 +20,7 @@ from tests.support import (
 from vaultwright.loads.merge import merge_into
 from vaultwright.loads.runs import RunLoader
 from vaultwright.loads.stage import Stage
+from vaultwright.operators import sizing
 from vaultwright.operators.gather import gather
 from vaultwright.plans.retail import (
     FEED_PLAN,
@@ -30,6 +31,8 @@ from vaultwright.plans.retail import (
 )
 from vaultwright.session import settings
 from vaultwright.sources.warehouse import Warehouse
+from vaultwright.streaming import vault_load
+from vaultwright.streaming.feed import read_feed_stream
 from vaultwright.vault import Vault
 
 POSITIONS = FEED_PLAN.into(LINK_ORDER_PRODUCT, SAT_ORDER_PRODUCT)
@@ -92,3 +95,17 @@ def test_a_customer_with_a_third_of_the_rows_fills_no_task(spark, target):
         entries = stage.gathered(stored, SAT_CUSTOMER, buckets=8)
         assert entries.count() == 6_001 and largest_share(entries) < 0.2
         assert "Join" not in plan_of(entries)
+
+
+def test_a_batch_of_many_files_is_staged_without_a_shuffle(
+    spark, messy_feed, target, tmp_path, monkeypatch
+):
+    files = spark.sparkContext.defaultParallelism
+    messy_feed.repartition(files).write.parquet(str(tmp_path / "order_feed.parquet"))
+    monkeypatch.setattr(sizing, "BYTES_WORTH_A_TASK", 1)
+    stream, plan = read_feed_stream(spark, str(tmp_path)), FEED_PLAN.into(HUB_CUSTOMER)
+    with actions(spark) as executed:
+        vault_load.start(stream, target, plan).awaitTermination()
+    [staged] = [rows for rows in executed if "_load_day" in rows.columns]
+    assert not shuffled_columns(staged)
+    assert target.read(plan.staged_table).count() == messy_feed.count()

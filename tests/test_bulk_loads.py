@@ -109,3 +109,14 @@ def test_a_batch_of_many_files_is_staged_without_a_shuffle(
     [staged] = [rows for rows in executed if "_load_day" in rows.columns]
     assert not shuffled_columns(staged)
     assert target.read(plan.staged_table).count() == messy_feed.count()
+
+
+def test_an_initial_load_writes_hashes_only_into_the_vault(spark, messy_feed, target):
+    small = Warehouse.at(spark)
+    merge_into(small, messy_feed, POSITIONS)
+    with settings(spark, NO_BROADCAST), actions(spark) as executed:
+        merge_into(target, messy_feed, POSITIONS)
+    hashed = [rows for rows in executed if LINK_ORDER_PRODUCT.key in rows.columns]
+    assert [len(shuffled_columns(rows)) for rows in hashed] == [1, 1]
+    for table in POSITIONS.tables:
+        assert bag(target.read(table.name)) == bag(small.read(table.name))

@@ -200,7 +200,8 @@ def test_a_large_rehearsal_counts_every_missing_row_in_one_shuffle_per_table(
     with settings(spark, NO_BROADCAST), actions(spark) as executed:
         with pytest.raises(LoadCheckError) as failure:
             require_nothing_to_merge(messy_vault, Stage(messy_feed, plan))
-        shuffles = [each for each in shuffled_columns(executed[-1]) if "count" not in each]
+        planned = shuffled_columns(executed[-1].select("*"))
+    shuffles = [columns for columns in planned if "count" not in columns]
     assert len(shuffles) == len(plan.tables)
     assert not any(columns & {"hash_key", *SAT_ORDER.hashes} for columns in shuffles)
     for table in plan.tables:

@@ -25,6 +25,7 @@ from vaultwright.operators.gather import gather
 from vaultwright.plans.retail import (
     FEED_PLAN,
     HUB_CUSTOMER,
+    HUB_PRODUCT,
     LINK_ORDER_PRODUCT,
     SAT_CUSTOMER,
     SAT_ORDER_PRODUCT,
@@ -120,3 +121,18 @@ def test_an_initial_load_writes_hashes_only_into_the_vault(spark, messy_feed, ta
     assert [len(shuffled_columns(rows)) for rows in hashed] == [1, 1]
     for table in POSITIONS.tables:
         assert bag(target.read(table.name)) == bag(small.read(table.name))
+
+
+def test_a_source_that_compresses_well_is_still_sorted_in_small_tasks(spark, target):
+    rows = spark.range(2_000_000, numPartitions=4).selectExpr(
+        "string(id div 500) AS customer_id",
+        "'PR-1' AS product_id",
+        "TIMESTAMP_NTZ '2024-01-01 00:00:00' AS load_date",
+        "'shop' AS record_source",
+    )
+    with settings(spark, NO_BROADCAST):
+        stage = Stage(rows, FEED_PLAN.into(HUB_CUSTOMER, HUB_PRODUCT))
+        entries = stage.gathered(Vault.from_warehouse(target).stored(HUB_CUSTOMER), HUB_CUSTOMER)
+        sizes = dict(entries.groupBy(F.spark_partition_id()).count().collect())
+    assert sum(sizes.values()) == 2_000_000
+    assert max(sizes.values()) < 600_000
